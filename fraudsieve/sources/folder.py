@@ -1,0 +1,206 @@
+"""Output folders on any file system that Spark can reach.
+
+Nothing is overwritten in place. A job publishes all of its outputs as the next numbered version::
+
+    <output>/features/v000002/table/...
+    <output>/features/v000002/feature_list.txt
+    <output>/features/v000002/_COMPLETE
+
+Readers take the highest complete version. So a rerun replaces the earlier outputs all at once, and
+a run that stops half way leaves them untouched.
+"""
+
+from __future__ import annotations
+
+import csv
+import hashlib
+import io
+import json
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from fraudsieve.session import log, small_frame
+
+COMPLETE = "_COMPLETE"
+
+# RFC 4180 with text kept exactly as it is. Null is an empty field and empty text is "".
+CSV_FORMAT = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
+@dataclass(frozen=True)
+class Folder:
+    """A location that holds tables, exports and small documents, each written once."""
+
+    spark: SparkSession
+    path: str
+
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
+
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rstrip("/").rsplit("/", 1)[-1]
+
+    def _hadoop(self):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def _glob(self, pattern: str) -> list[str]:
+        file_system, path = (self / pattern)._hadoop()
+        return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
+
+    def exists(self) -> bool:
+        """Whether there is a file or folder at this path."""
+        file_system, path = self._hadoop()
+        return file_system.exists(path)
+
+    def require(self, what: str) -> Folder:
+        """Return this location, or raise a ``FileNotFoundError`` that says what is missing."""
+        if not self.exists():
+            raise FileNotFoundError(f"{what} not found at {self.path}")
+        return self
+
+    def qualified(self) -> str:
+        """The absolute path, with its file system's scheme."""
+        file_system, path = self._hadoop()
+        return file_system.makeQualified(path).toString()
+
+    def size(self) -> int:
+        """The bytes in all files here."""
+        file_system, path = self._hadoop()
+        return file_system.getContentSummary(path).getLength()
+
+    def fingerprint(self) -> str:
+        """A short text that changes when files are added, removed or rewritten here."""
+        file_system, path = self._hadoop()
+        content = file_system.getContentSummary(path)
+        changed = file_system.getFileStatus(path).getModificationTime()
+        facts = (self.qualified(), content.getFileCount(), content.getLength(), changed)
+        return hashlib.sha256(repr(facts).encode()).hexdigest()
+
+    def versions(self, name: str) -> list[Folder]:
+        """The complete versions of ``name``, oldest first."""
+        markers = (self / name)._glob(f"v*/{COMPLETE}")
+        versions = [self / name / marker.split("/")[-2] for marker in markers]
+        return sorted(versions, key=lambda version: version_number(version.name))
+
+    def latest(self, name: str) -> Folder:
+        """The current version of ``name``."""
+        versions = self.versions(name)
+        if not versions:
+            raise FileNotFoundError(f"no complete '{name}' under {self.path}")
+        return versions[-1]
+
+    @contextmanager
+    def publish(self, name: str, label: str = "") -> Iterator[Folder]:
+        """Give a new folder that becomes the current version of ``name`` if the block succeeds."""
+        begun = [version_number(path.rsplit("/", 1)[-1]) for path in (self / name)._glob("v[0-9]*")]
+        number = f"v{max(begun, default=0) + 1:06d}"
+        version = self / name / (f"{number}-{label}" if label else number)
+        yield version
+        version.write_text(COMPLETE, "")
+        log.info("published %s", version.path)
+
+    def stage(self, name: str, build: Callable[..., None], *inputs: Folder, **settings) -> Folder:
+        """The version of ``name`` that ``build(folder, *inputs, **settings)`` writes.
+
+        The current version is reused if it was made from the same inputs and settings.
+        """
+        origin = {"inputs": [source.fingerprint() for source in inputs], "settings": repr(settings)}
+        finished = self.versions(name)
+        if finished and finished[-1].read_json("origin.json") == origin:
+            log.debug("reusing %s", finished[-1].path)
+            return finished[-1]
+        with self.publish(name) as folder:
+            build(folder, *inputs, **settings)
+            folder.write_json("origin.json", origin)
+        return folder
+
+    def write_table(self, name: str, table: DataFrame) -> DataFrame:
+        """Store ``table`` as Parquet and return it as read from storage."""
+        table.write.parquet((self / name).path)
+        return self.spark.read.schema(table.schema).parquet((self / name).path)
+
+    def read_table(self, name: str) -> DataFrame:
+        """Read a stored table with the schema it was written with."""
+        return self.spark.read.parquet((self / name).path)
+
+    def write_csv(self, name: str, table: DataFrame) -> None:
+        """Export ``table`` as CSV files, each with a header."""
+        table.write.options(**CSV_FORMAT).csv((self / name).path)
+
+    def read_csv(self, name: str, schema: StructType | str) -> DataFrame:
+        """Read a CSV export back, telling null from empty text."""
+        reader = self.spark.read.options(**CSV_FORMAT, multiLine=True, nullValue="\0")
+        return reader.schema(schema).csv((self / name).path)
+
+    def write_summary(self, name: str, table: DataFrame) -> DataFrame:
+        """Store a table whose size doesn't depend on the data as the one file ``<name>.csv``."""
+        rows, text = table.collect(), io.StringIO()
+        csv.writer(text, lineterminator="\n").writerows([table.columns, *rows])
+        self.write_text(f"{name}.csv", text.getvalue())
+        return small_frame(self.spark, rows, table.schema)
+
+    def write_records(self, name: str, table: DataFrame) -> None:
+        """Export ``table`` as JSON, one record per line."""
+        table.write.json((self / name).path, ignoreNullFields=False)
+
+    def read_records(self, name: str, schema: StructType | str) -> DataFrame:
+        """Read a JSON export back."""
+        return self.spark.read.schema(schema).json((self / name).path)
+
+    def write_text(self, name: str, text: str) -> None:
+        """Store a small UTF-8 file."""
+        file_system, path = (self / name)._hadoop()
+        stream = file_system.create(path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_text(self, name: str) -> str:
+        """Read a small UTF-8 file."""
+        file_system, path = (self / name).require(name)._hadoop()
+        stream = file_system.open(path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_lines(self, name: str, lines: Iterable[str]) -> None:
+        """Store a short ordered list, one item per line."""
+        self.write_text(name, "".join(f"{line}\n" for line in lines))
+
+    def read_lines(self, name: str) -> list[str]:
+        """Read an ordered list, without padding and empty lines."""
+        return [line.strip() for line in self.read_text(name).splitlines() if line.strip()]
+
+    def write_json(self, name: str, document: Any) -> None:
+        """Store a small document, such as a configuration."""
+        self.write_text(name, json.dumps(document, indent=2, ensure_ascii=False, default=str))
+
+    def read_json(self, name: str) -> Any:
+        """Read a small document."""
+        return json.loads(self.read_text(name))
+
+    def report(self, name: str, figures: Any) -> None:
+        """Log a few figures and keep them beside the outputs as ``<name>.json``."""
+        log.info("%s: %s", name, figures)
+        self.write_json(f"{name}.json", figures)
+
+
+def version_number(name: str) -> int:
+    """The number in the name of a version folder, such as 12 in ``v000012-label``."""
+    return int(name[1:].partition("-")[0])

@@ -1,0 +1,58 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+from __future__ import annotations
+
+import re
+import tempfile
+import threading
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fraudsieve.sources.folder import Folder
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_setup = threading.Lock()
+
+
+def shared_folder(spark: SparkSession) -> Folder:
+    """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    with _setup:
+        in_use = context.getCheckpointDir()
+        path = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
+        if not path:
+            if not re.fullmatch(r"local(\[.*\])?", context.master):
+                raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+            path = tempfile.mkdtemp(prefix="fraudsieve-")
+        if not in_use:
+            context.setCheckpointDir(path)
+    return Folder(spark, path)
+
+
+def output_folder(spark: SparkSession, output: str | None) -> Folder:
+    """Where a job writes: ``output``, or without it a new folder in the shared one."""
+    if output is not None:
+        return Folder(spark, str(output))
+    return shared_folder(spark) / f"fraudsieve-output-{uuid.uuid4().hex}"
+
+
+def scratch_folder(spark: SparkSession) -> Folder:
+    """Make a folder for intermediate tables. It is removed when the application ends."""
+    folder = shared_folder(spark) / f"fraudsieve-scratch-{uuid.uuid4().hex}"
+    file_system, path = folder._hadoop()
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
+def checkpointed(table: DataFrame) -> DataFrame:
+    """Compute a narrow table once and cut its lineage."""
+    shared_folder(table.sparkSession)
+    return table.checkpoint()
+
+
+def stored(table: DataFrame) -> DataFrame:
+    """Compute a wide table once, as Parquet, so that later passes read only their own columns."""
+    return scratch_folder(table.sparkSession).write_table("table", table)

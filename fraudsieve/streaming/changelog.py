@@ -1,0 +1,111 @@
+"""Stored tables that take upserts at a cost in proportion to the change, not to the table."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from fraudsieve.session import small_frame
+from fraudsieve.sources.folder import Folder, version_number
+
+# The table is rewritten once its pending changes are this many, or this large beside its snapshot.
+MAX_PENDING_CHANGES = 500
+MAX_PENDING_SHARE = 0.5
+
+
+class ChangeLog:
+    """A Parquet table kept as its last snapshot plus the changes since, for one writer at a time.
+
+    ``combine`` folds the rows of several of those parts into one table of the same schema; without
+    it the table is append-only. A change has a name and is published whole or not at all, so
+    applying it again after a stop can neither lose nor repeat rows.
+    """
+
+    def __init__(
+        self,
+        folder: Folder,
+        schema: StructType,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+        cluster_by: Sequence[str] = (),
+    ):
+        self.folder, self.schema, self.combine, self.cluster_by = folder, schema, combine, cluster_by
+        self._changes = {_label(change): change for change in folder.versions("changes")}
+        self._snapshot = folder.versions("snapshots")[-1:]
+        covered = int(_label(self._snapshot[0])) if self._snapshot else 0
+        self._pending = [c for c in self._changes.values() if version_number(c.name) > covered]
+
+    def applied(self) -> list[str]:
+        """The names of the changes that the table holds, in the order they were applied."""
+        return list(self._changes)
+
+    def apply(self, name: str | int, rows: DataFrame) -> DataFrame:
+        """Store ``rows``, already combined among themselves, unless this change was applied before.
+
+        Returns the change as it is stored.
+        """
+        name = str(name)
+        if not re.fullmatch(r"[\w.-]+", name, re.ASCII):
+            raise ValueError(f"a change is named with letters, digits, '_', '.' and '-', not {name!r}")
+        if name not in self._changes:
+            with self.folder.publish("changes", name) as change:
+                change.write_table("rows", rows.to(self.schema.toNullable()))
+            self._changes[name] = change
+            self._pending.append(change)
+            if self._compaction_is_due():
+                self.compact()
+        return self._read([self._changes[name]])
+
+    def read(self) -> DataFrame:
+        """The table as of the last complete change."""
+        parts = self._snapshot + self._pending
+        return self.combine(self._read(parts)) if self.combine and len(parts) > 1 else self._read(parts)
+
+    def compact(self) -> None:
+        """Write the table as a new snapshot, from which replaced rows are physically gone."""
+        if not self._pending:
+            return
+        table = self.read()
+        if self.cluster_by:
+            table = clustered(table, self.cluster_by)
+        with self.folder.publish("snapshots", str(version_number(self._pending[-1].name))) as snapshot:
+            snapshot.write_table("rows", table)
+        self._snapshot, self._pending = [snapshot], []
+
+    def _compaction_is_due(self) -> bool:
+        base, *later = self._snapshot + self._pending
+        if len(later) >= MAX_PENDING_CHANGES:
+            return True
+        return bool(later) and sum(part.size() for part in later) >= MAX_PENDING_SHARE * base.size()
+
+    def _read(self, parts: Sequence[Folder]) -> DataFrame:
+        spark = self.folder.spark
+        if not parts:
+            return small_frame(spark, [], self.schema)
+        return spark.read.schema(self.schema).parquet(*((part / "rows").path for part in parts))
+
+
+def clustered(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Lay a table out so that a filter on the first of ``columns`` skips most of its files."""
+    return table.repartitionByRange(*columns).sortWithinPartitions(*columns)
+
+
+def latest_by(version: str, keys: Sequence[str], totals: Sequence[str] = ()) -> Callable[[DataFrame], DataFrame]:
+    """A ``combine`` under which the row with the highest ``version`` wins and ``totals`` add up."""
+
+    def combine(rows: DataFrame) -> DataFrame:
+        content = [column for column in rows.columns if column not in (*keys, *totals)]
+        folded = rows.groupBy(*keys).agg(
+            F.expr(f"max_by(struct({', '.join(content)}), {version}) AS latest"),
+            *(F.sum(column).alias(column) for column in totals),
+        )
+        return folded.select("*", "latest.*").selectExpr(*rows.columns)
+
+    return combine
+
+
+def _label(version: Folder) -> str:
+    return version.name.partition("-")[2]

@@ -1,0 +1,82 @@
+"""Loading export files as they land."""
+
+from __future__ import annotations
+
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fraudsieve.session import concurrently
+from fraudsieve.sources.exports import FEEDS, STATUSES, Feed, delivered_lines
+from fraudsieve.sources.folder import Folder
+from fraudsieve.sources.scratch import output_folder
+from fraudsieve.sources.tables import stream_table
+from fraudsieve.streaming.batches import cached, process_available
+from fraudsieve.streaming.changelog import ChangeLog, latest_by
+
+_latest_delivery = latest_by("file_id", ["feed", "file_name"], totals=["deliveries"])
+
+
+class IngestedExports:
+    """The list of delivered files, and per feed a typed table and a quarantine of their lines."""
+
+    def __init__(self, folder: Folder, deliveries: DataFrame):
+        self.files = ChangeLog(folder / "files", _file_list(deliveries).schema, _latest_delivery)
+        self.accepted, self.quarantine = {}, {}
+        for feed in FEEDS:
+            accepted, rejected = _sorted_out(_parsed(deliveries, feed))
+            location = folder / feed.name
+            self.accepted[feed.name] = ChangeLog(location / "table", accepted.schema, self._current)
+            self.quarantine[feed.name] = ChangeLog(location / "quarantine", rejected.schema, self._current)
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        """Remove what belongs to a version of a file that a later one has replaced."""
+        return rows.join(self.files.read().select("file_id"), "file_id", "semi")
+
+    def load(self, deliveries: DataFrame, batch_no: int) -> None:
+        """Apply one batch of deliveries."""
+
+        def load_feed(feed: Feed) -> None:
+            with cached(self._current(_parsed(deliveries, feed))) as lines:
+                accepted, rejected = _sorted_out(lines)
+                self.accepted[feed.name].apply(batch_no, accepted)
+                self.quarantine[feed.name].apply(batch_no, rejected)
+
+        self.files.apply(batch_no, _file_list(deliveries))
+        concurrently(deliveries.sparkSession, *(partial(load_feed, feed) for feed in FEEDS))
+
+    def overview(self) -> DataFrame:
+        """One row per file with its current version and the counts of its stored lines."""
+        lines = [log.read().selectExpr("file_id", "'ok' AS status") for log in self.accepted.values()]
+        lines += [log.read().select("file_id", "status") for log in self.quarantine.values()]
+        counts = (F.expr(f"count_if(status = '{status}') AS {status}_lines") for status in STATUSES)
+        per_file = reduce(DataFrame.union, lines).groupBy("file_id").agg(*counts)
+        files = self.files.read()
+        return files.join(per_file, "file_id", "left").fillna(0).select(*files.columns, *per_file.columns[1:])
+
+
+def stream_ingest_exports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load newly delivered export files; a file delivered again replaces all lines of its earlier version.
+
+    Returns one row per file with the counts of its stored lines.
+    """
+    folder = output_folder(spark, output) / "streamed_exports"
+    deliveries = stream_table(spark, data_dir, "export_files")
+    deliveries = deliveries.where(F.col("feed").isin([feed.name for feed in FEEDS]))
+    exports = IngestedExports(folder, deliveries)
+    process_available(deliveries, folder, exports.load)
+    return exports.overview()
+
+
+def _file_list(deliveries: DataFrame) -> DataFrame:
+    return _latest_delivery(deliveries.selectExpr("feed", "file_name", "file_id", "1L AS deliveries"))
+
+
+def _parsed(deliveries: DataFrame, feed: Feed) -> DataFrame:
+    return feed.parse(delivered_lines(deliveries.where(F.col("feed") == feed.name), "file_id", "file_name"))
+
+
+def _sorted_out(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    rejected = lines.where("status != 'ok'").select("file_id", "file_name", "line_no", "raw_text", "status")
+    return lines.where("status = 'ok'").drop("status", "raw_text"), rejected
