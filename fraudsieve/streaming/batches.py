@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
@@ -47,13 +47,14 @@ def store_updates(
     return table.read()
 
 
-def is_first_arrival() -> Column:
-    """A streaming aggregate that is true only in the batch in which its group first occurs.
+def track_groups(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate a stream and add ``is_new``, true only in the batch in which a group first occurs.
 
-    It does the work of ``dropDuplicates``, but copies are merged before the shuffle, so a flood of
+    That does the work of ``dropDuplicates``, but copies are merged before the shuffle, so a flood of
     one row doesn't land in one task. A batch has one timestamp, and keeps it when it is run again.
     """
-    return F.min(F.current_timestamp()) == F.max(F.current_timestamp())
+    stamped = stream.withColumn("batch_time", F.current_timestamp())
+    return stamped.groupBy(*keys).agg(*aggregates, F.expr("min(batch_time) = max(batch_time) AS is_new"))
 
 
 @contextmanager

@@ -16,7 +16,7 @@ from fraudsieve.operators.score_log import by_model, labelled_part
 from fraudsieve.session import concurrently
 from fraudsieve.sources.scratch import output_folder
 from fraudsieve.sources.tables import stream_table
-from fraudsieve.streaming.batches import is_first_arrival, process_available, store_updates
+from fraudsieve.streaming.batches import process_available, store_updates, track_groups
 from fraudsieve.streaming.changelog import ChangeLog, latest_by
 
 
@@ -27,13 +27,9 @@ def stream_client_statistics(spark: SparkSession, data_dir: str, output: str | N
     of recipients. Each batch adds the pairs that it is the first to see.
     """
     transfers = stream_table(spark, data_dir, "transfers").where(F.isnotnull(CLIENT_KEY))
-    groups = (
-        transfers.withColumn("amount", finite("amount"))
-        # The group with a null recipient stands for the client as a whole.
-        .withColumn(RECIPIENT_KEY, F.expr(f"explode(array_distinct(array(NULL, {RECIPIENT_KEY})))"))
-        .groupBy(CLIENT_KEY, RECIPIENT_KEY)
-        .agg(*client_activity(), is_first_arrival().alias("is_new"))
-    )
+    # The group with a null recipient stands for the client as a whole.
+    twice = transfers.withColumn(RECIPIENT_KEY, F.expr(f"explode(array_distinct(array(NULL, {RECIPIENT_KEY})))"))
+    groups = track_groups(twice.withColumn("amount", finite("amount")), [CLIENT_KEY, RECIPIENT_KEY], *client_activity())
     *activity, recipients = CLIENT_STATISTICS
 
     def to_change(updates: DataFrame, batch_no: int) -> DataFrame:
@@ -88,7 +84,7 @@ def stream_daily_profile(spark: SparkSession, data_dir: str, output: str | None
 def stream_model_quality(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Track each model's daily catch rate and false alarms, counting a repeated log row only once."""
     score_log = labelled_part(stream_table(spark, data_dir, "holdout_scores")).drop("holdout")
-    arrivals = score_log.groupBy(*score_log.columns).agg(is_first_arrival().alias("is_new"))
+    arrivals = track_groups(score_log, score_log.columns)
     keys = ["model", "score_date"]
 
     def with_metrics(counts: DataFrame) -> DataFrame:
