@@ -18,10 +18,10 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from fraudsieve.columns import ROW_KEY
 from fraudsieve.functions.metrics import ratio, sums
 from fraudsieve.functions.scores import SEED, draw, probability
 from fraudsieve.functions.vectors import from_matrix, to_matrix, vector
-from fraudsieve.columns import ROW_KEY
 from fraudsieve.models import dense
 from fraudsieve.operators.attribution import unpack_explanation
 from fraudsieve.operators.balancing import class_sizes, class_weight_columns
@@ -82,7 +82,7 @@ class Network:
 
         start = dense.initial_weights(len(features), SEED)
         state = np.stack([start, 0 * start, 0 * start])
-        snapshots, history, best_epoch = {}, [], 1
+        snapshots, history, best_epoch = {}, [], 0
         # All epochs up to PATIENCE past the best one are due anyway, so one pass judges them together.
         while len(history) < (due := min(best_epoch + PATIENCE, max_epochs)):
             epochs = range(len(history) + 1, due + 1)
@@ -91,7 +91,8 @@ class Network:
                 snapshots[epoch] = state[0]
             history += _learning_curves(examples, {epoch: snapshots[epoch] for epoch in epochs})
             judged = [row for row in history if row.val_auc is not None]
-            best_epoch = max(judged, key=lambda row: row.val_auc, default=history[-1]).epoch
+            best_epoch = max(judged, key=lambda row: row.val_auc).epoch if judged else 0
+        best_epoch = best_epoch or len(history)
         log.info("trained %d epochs and kept epoch %d", len(history), best_epoch)
         schema = f"epoch int, {', '.join(f'{curve} double' for curve in CURVES)}, is_best boolean"
         curves = small_frame(spark, [(*row, row.epoch == best_epoch) for row in history], schema)

@@ -26,7 +26,7 @@ from fraudsieve.functions.scores import (
     probability,
 )
 from fraudsieve.functions.vectors import from_matrix, to_matrix, vector
-from fraudsieve.session import log
+from fraudsieve.session import collect_at_most, log
 from fraudsieve.sources.tables import require_columns
 
 TREE_MODELS = ("main", *BLEND_MEMBERS)
@@ -98,9 +98,7 @@ def with_margins(
 
 def load_trees(saved_trees: DataFrame, models: Sequence[str] = TREE_MODELS) -> dict[str, list[Tree]]:
     """The trees of each of ``models`` in boosting order; none for a model that isn't there."""
-    rows = saved_trees.where(F.col("model").isin(*models)).limit(MAX_TREES + 1).collect()
-    if len(rows) > MAX_TREES:
-        raise ValueError(f"the saved models have more than {MAX_TREES} trees")
+    rows = collect_at_most(saved_trees.where(F.col("model").isin(*models)), MAX_TREES, "saved trees")
     forests = {model: [] for model in models}
     for row in sorted(rows, key=lambda row: (row.round_no, row.tree_id)):
         if not len(row.leaf_values) == len(row.leaf_weights) == 2 ** len(row.splits):

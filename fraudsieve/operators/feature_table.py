@@ -83,6 +83,12 @@ class FeatureBuilder:
         )
         return cls(clients, recipients, codes, code_lookups, folder.read_json("medians.json"))
 
+    def narrowed_to(self, transfers: DataFrame) -> FeatureBuilder:
+        """A builder for just these transfers, which is cheaper if they are few and the parties many."""
+        return replace(
+            self, clients=self.clients.narrowed_to(transfers), recipients=self.recipients.narrowed_to(transfers)
+        )
+
     def transform(self, merged: DataFrame) -> DataFrame:
         """The feature table of any merged rows, including new clients, recipients and categories."""
         return self._with_gaps(with_row_features(merged)).fillna(self.fill_values)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -9,20 +10,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudsieve.functions.scores import draw, uniform
-from fraudsieve.session import shuffle_partitions, small_frame
+from fraudsieve.session import concurrently, shuffle_partitions, small_frame
+from fraudsieve.sources.scratch import checkpointed
 
-BROADCAST_SETTING = "spark.fraudsieve.broadcastBytes"
-BROADCAST_BYTES = 64 * 2**20
+# A table up to this size may be broadcast, and can't overload a task however its keys are spread.
+SMALL_TABLE_SETTING = "spark.fraudsieve.smallTableBytes"
+SMALL_TABLE_BYTES = 64 * 2**20
 
-# Hot keys are found in a sample of this many rows per shuffle task. A key gets one salt for every
-# quarter of a task's share that it holds, so there are about four hot keys per task at most.
-SAMPLE_PER_TASK = 400
+# A hot key gets one salt for every quarter of a task's fair share that it holds in a sample.
+SAMPLE_SHARE = 0.01
 SALTS_PER_TASK = 4
+LEAST_SAMPLE_ROWS_PER_SALT = 20
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that a table may measure and still be broadcast."""
-    return int(spark.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+def is_small(spark: SparkSession, size_bytes: int) -> bool:
+    """Whether a table of this size fits comfortably into one task."""
+    return size_bytes <= int(spark.conf.get(SMALL_TABLE_SETTING, str(SMALL_TABLE_BYTES)))
 
 
 def row_bytes(table: DataFrame) -> Column:
@@ -52,60 +55,99 @@ class Lookup:
         size = table.agg(F.sum(row_bytes(table))).collect()[0][0]
         return cls(table, keys, size or 0)
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the table may be broadcast."""
+        return is_small(self.table.sparkSession, self.size_bytes)
+
+    def narrowed_to(self, rows: DataFrame) -> Lookup:
+        """Keep the keys that a small batch of rows has, so that a large lookup needn't be shuffled for it."""
+        if self.is_small:
+            return self
+        wanted = Lookup.measure(checkpointed(rows.select(*self.keys).distinct()), *self.keys)
+        if not wanted.is_small:
+            return self
+        narrow = self.table.join(F.broadcast(wanted.table), list(self.keys), "semi")
+        return Lookup.measure(checkpointed(narrow), *self.keys)
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys that would overload a task. ``table`` has each as the struct ``_key``, with its ``_salts``.
+
+    A hot key's salts count from 1. Every other key has the single salt 0.
+    """
+
+    table: DataFrame
+    keys: tuple[str, ...]
+
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str], row_id: Sequence[str]) -> HotKeys:
+        """Find them, null included; there can't be more than ``SALTS_PER_TASK`` per shuffle task.
+
+        The sample only steers where rows go. A key that it misjudges is still joined correctly.
+        """
+        salts = SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+        sample = rows.where(uniform(draw("hot keys", *row_id)) < SAMPLE_SHARE)
+        # The extra null counts the whole sample.
+        listed = sample.select(F.explode(F.array(F.struct(*keys), F.lit(None))).alias("_key"))
+        counts = listed.groupBy("_key").agg(F.count("*").alias("_salts"))
+        largest = dict(counts.orderBy(F.desc("_salts")).limit(salts + 1).collect())
+        per_salt = max(largest.pop(None, 0) / salts, LEAST_SAMPLE_ROWS_PER_SALT)
+        hot = [(key, math.ceil(count / per_salt)) for key, count in largest.items() if count > per_salt]
+        return cls(small_frame(rows.sparkSession, hot, counts.schema), tuple(keys))
+
+    def spread(self, rows: DataFrame, row_id: Sequence[str], name: str) -> DataFrame:
+        """Give each row one of its key's salts, as the column ``name``."""
+        return self._salted(rows, name, F.coalesce(F.pmod(draw("salt", *row_id), "_salts") + 1, F.lit(0)))
+
+    def copy(self, rows: DataFrame, name: str) -> DataFrame:
+        """Repeat each row for every salt of its key, as the column ``name``."""
+        return self._salted(rows, name, F.expr("explode(nvl(sequence(1L, _salts), array(0L)))"))
+
+    def _salted(self, rows: DataFrame, name: str, salt: Column) -> DataFrame:
+        marked = rows.withColumn("_key", F.struct(*self.keys)).join(F.broadcast(self.table), "_key", "left")
+        return marked.withColumn(name, salt).drop("_key", "_salts")
+
 
 def attach(rows: DataFrame, *lookups: Lookup, row_id: Sequence[str] = ("txn_id",)) -> DataFrame:
     """Add the columns of each lookup to ``rows``; they are null where the key is null or unknown.
 
-    A lookup within the broadcast limit is sent to the rows, which then don't move at all. A larger
-    one is joined by a shuffle in which the rows of hot keys are spread out by their ``row_id``.
+    A small lookup is sent to the rows, which then don't move at all. A large one is joined by a
+    shuffle in which the rows of hot keys are spread out by their ``row_id``.
     """
-    limit = broadcast_limit(rows.sparkSession)
     joined = rows
     for lookup in lookups:
-        keys = list(lookup.keys)
-        if lookup.size_bytes <= limit:
-            joined = joined.join(F.broadcast(lookup.table), keys, "left")
+        if lookup.is_small:
+            joined = joined.join(F.broadcast(lookup.table), list(lookup.keys), "left")
         else:
-            hot = hot_keys(rows, keys, row_id)
-            spread = with_one_salt(joined, keys, hot, row_id, "_salt")
-            copies = with_every_salt(lookup.table, keys, hot, "_salt")
-            joined = spread.join(copies.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
+            hot = HotKeys.find(rows, lookup.keys, row_id)
+            spread, copies = hot.spread(joined, row_id, "_salt"), hot.copy(lookup.table, "_salt")
+            joined = spread.join(copies.hint("merge"), [*lookup.keys, "_salt"], "left").drop("_salt")
     return joined
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], row_id: Sequence[str]) -> DataFrame:
-    """The keys that would overload a task, null included: their ``_key_hash`` and ``_salts``.
+def join_all_matches(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: Sequence[str], right_id: Sequence[str]
+) -> DataFrame:
+    """Left-join two tables that both grow, and in either of which a key may be hot.
 
-    The sample only steers where rows go; a key that it misjudges is still joined correctly.
+    The rows of a hot key are spread over salts, and their partners on the other side are repeated
+    for each. The ids must not be null. Neither side is ever broadcast.
     """
-    spark = rows.sparkSession
-    tasks = shuffle_partitions(spark)
-    fraction = SAMPLE_PER_TASK * tasks / max(rows.count(), 1)
-    sample_rows_per_salt = SAMPLE_PER_TASK / SALTS_PER_TASK
-    hot = (
-        rows.where(uniform(draw("hot keys", *row_id)) < fraction)
-        .groupBy(F.xxhash64(*keys).alias("_key_hash"))
-        .agg(F.ceil(F.count("*") / sample_rows_per_salt).alias("_salts"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"))
-        .limit(2 * SALTS_PER_TASK * tasks)
+    spark, right = left.sparkSession, right.dropna(subset=list(keys))
+    if is_small(spark, _estimated_bytes(left) + _estimated_bytes(right)):
+        return left.join(right.hint("merge"), list(keys), "left")
+    hot_left, hot_right = concurrently(
+        spark, lambda: HotKeys.find(left, keys, left_id), lambda: HotKeys.find(right, keys, right_id)
     )
-    return small_frame(spark, hot.collect(), hot.schema)
-
-
-def with_one_salt(
-    rows: DataFrame, keys: Sequence[str], hot: DataFrame, row_id: Sequence[str], name: str
-) -> DataFrame:
-    """Give each row one of its key's salts; keys that aren't hot have the single salt 0."""
-    return _salted(rows, keys, hot, name, F.pmod(draw("salt", *row_id), "_salts"))
-
-
-def with_every_salt(rows: DataFrame, keys: Sequence[str], hot: DataFrame, name: str) -> DataFrame:
-    """Repeat each row for every salt of its key."""
-    return _salted(rows, keys, hot, name, F.expr("explode(sequence(0L, _salts - 1))"))
+    left = hot_right.copy(hot_left.spread(left, left_id, "_left_salt"), "_right_salt")
+    right = hot_left.copy(hot_right.spread(right, right_id, "_right_salt"), "_left_salt")
+    pairs = left.join(right.hint("merge"), [*keys, "_left_salt", "_right_salt"], "left")
+    # A key that is hot on the right has matches, so a copy that found none isn't an unmatched row.
+    return pairs.where(f"{right_id[0]} IS NOT NULL OR _right_salt = 0").drop("_left_salt", "_right_salt")
 
 
-def _salted(rows: DataFrame, keys: Sequence[str], hot: DataFrame, name: str, salt: Column):
-    marked = rows.withColumn("_key_hash", F.xxhash64(*keys))
-    marked = marked.join(F.broadcast(hot), "_key_hash", "left").fillna({"_salts": 1})
-    return marked.withColumn(name, salt).drop("_key_hash", "_salts")
+def _estimated_bytes(table: DataFrame) -> int:
+    """The optimizer's estimate, which comes from file sizes and costs no job."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fraudsieve.columns import MEASURES, PATTERN_CONTENT, ROW_KEY
 from fraudsieve.functions.parsing import finite, read_date, read_time, with_numbers, without_quotes
+from fraudsieve.operators.joins import join_all_matches
 
 # Rows match on the client and on the day as written, without quotes. Null keys match nothing.
 DAY_KEY = ("cst_dim_id", "day_text")
@@ -19,13 +20,9 @@ def with_day_text(rows: DataFrame) -> DataFrame:
     return rows.withColumn("day_text", without_quotes("transdate")).drop("transdate")
 
 
-def join_patterns(transactions: DataFrame, patterns: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join all matching patterns.
-
-    Both sides grow with the data, so neither is broadcast. Both are shuffled as they are, which
-    lets adaptive execution split the partition of a hot or null key.
-    """
-    return transactions.join(patterns.hint("merge"), list(keys), "left")
+def join_patterns(transfers: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Pair raw rows that both have ``day_text``, keeping the transfers without a pattern."""
+    return join_all_matches(transfers, patterns, DAY_KEY, ["txn_id"], ["profile_id"])
 
 
 def typed_merged_rows(pairs: DataFrame) -> DataFrame:
@@ -44,8 +41,7 @@ def typed_merged_rows(pairs: DataFrame) -> DataFrame:
 
 def merge(transfers: DataFrame, patterns: DataFrame) -> DataFrame:
     """The merged table: one row per transfer and matching pattern, or one without a pattern."""
-    pairs = join_patterns(with_day_text(transfers), with_day_text(patterns), DAY_KEY)
-    return typed_merged_rows(pairs)
+    return typed_merged_rows(join_patterns(with_day_text(transfers), with_day_text(patterns)))
 
 
 def match_counts(pattern_id: str) -> list[Column]:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fraudsieve.columns import ROW_KEY
 from fraudsieve.functions.vectors import to_matrix, vector
 from fraudsieve.operators.cells import Cells
-from fraudsieve.operators.joins import with_every_salt, with_one_salt
+from fraudsieve.operators.joins import HotKeys
 from fraudsieve.sources.scratch import checkpointed
 
 NEIGHBOURS = 3
@@ -70,12 +70,12 @@ def nearest_neighbours(
 def _search(visitors: DataFrame, residents: DataFrame, count: int) -> DataFrame:
     """Pair each visitor with up to ``count`` nearest residents of its cell within its radius."""
     # A cell with many visitors is copied, so that no group outgrows a task. One row per cell at most.
-    crowded = visitors.groupBy(F.xxhash64("cell").alias("_key_hash")).agg(
+    salts = visitors.groupBy(F.struct("cell").alias("_key")).agg(
         F.ceil(F.count("*") / VISITORS_PER_GROUP).alias("_salts")
     )
-    crowded = checkpointed(crowded.where("_salts > 1"))
-    visitors = with_one_salt(visitors, ["cell"], crowded, ["id"], "salt")
-    hosts = with_every_salt(residents, ["cell"], crowded, "host_salt").selectExpr(
+    crowded = HotKeys(checkpointed(salts.where("_salts > 1")), ("cell",))
+    visitors = crowded.spread(visitors, ["id"], "salt")
+    hosts = crowded.copy(residents, "host_salt").selectExpr(
         "cell AS host_cell", "host_salt", "id AS neighbour", "vector AS place"
     )
 

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 QUARTILES = (0.25, 0.5, 0.75)
 
-# The first pass knows no range, so its buckets grow with the value: each is 0.8% wide.
-FIRST_BUCKET = "floor(signum(value) * log1p(abs(double(value))) * 128)"
+# The first pass knows no range, so it buckets by the 16th root: each of at most 32,769 buckets is
+# about 1% wide up to 2**64. Square roots are several times cheaper than a logarithm on the JVM.
+FIRST_BUCKET = "floor(signum(value) * least(sqrt(sqrt(sqrt(sqrt(abs(double(value)))))), 16) * 1024)"
 BUCKETS_PER_RANGE = 8192
 
 

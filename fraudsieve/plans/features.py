@@ -27,10 +27,12 @@ from fraudsieve.operators.parties import CLIENT_KEY, CLIENT_STATISTICS, RECIPIEN
 from fraudsieve.operators.splitting import with_logged_holdout
 from fraudsieve.plans.inputs import feature_rows, merged_rows, read_score_log, read_transfers
 from fraudsieve.plans.stages import Stages
-from fraudsieve.session import concurrently, log
+from fraudsieve.session import collect_at_most, concurrently, log
 from fraudsieve.sources.scratch import checkpointed, output_folder, stored
 from fraudsieve.sources.tables import read_table
 
+MAX_LIST_LINES = 100_000
+
 
 def merge_transactions_patterns(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Attach the client's login patterns of the day to every transfer; store and export the result.
@@ -146,7 +148,7 @@ def project_feature_list(spark: SparkSession, data_dir: str, output: str | None
     """Assemble each row's model input in the order of a hand-edited list, skipping unknown names."""
     features = feature_rows(spark, data_dir)
     known = feature_names(features)
-    lines = sorted(read_table(spark, data_dir, "feature_lines").dropna().collect())
+    lines = sorted(collect_at_most(read_table(spark, data_dir, "feature_lines").dropna(), MAX_LIST_LINES, "lines"))
     names = dict.fromkeys(name for _, text in lines if (name := text.strip()))
     kept = [name for name in names if name in known]
     with output_folder(spark, output).publish("feature_list") as folder:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudsieve.columns import PATTERN_CONTENT
-from fraudsieve.operators.merge import join_patterns, match_counts
+from fraudsieve.operators.joins import join_all_matches
+from fraudsieve.operators.merge import match_counts
 from fraudsieve.session import concurrently
 from fraudsieve.sources.exports import PATTERNS, STATUSES, TRANSACTIONS, ExportFiles, Feed
 from fraudsieve.sources.folder import Folder
@@ -63,8 +64,12 @@ def merge_exports(transactions: ExportFiles, patterns: ExportFiles, output: Fold
             names = {"file_name": f"{prefix}_file", "line_no": f"{prefix}_line"}
             return lines.where("status = 'ok'").drop("status").withColumnsRenamed(names)
 
-        pairs = join_patterns(
-            accepted(transaction_lines, "txn"), accepted(pattern_lines, "pattern"), ["cst_dim_id", "transdate"]
+        pairs = join_all_matches(
+            accepted(transaction_lines, "txn"),
+            accepted(pattern_lines, "pattern"),
+            keys=["cst_dim_id", "transdate"],
+            left_id=["txn_file", "txn_line"],
+            right_id=["pattern_file", "pattern_line"],
         )
         merged = folder.write_table(
             "table",

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fraudsieve.functions.parsing import finite
 from fraudsieve.operators.feature_table import FeatureBuilder
 from fraudsieve.operators.merge import merge
+from fraudsieve.operators.score_log import distinct_scores, labelled_part
 from fraudsieve.sources.scratch import scratch_folder, stored
 from fraudsieve.sources.tables import read_table
 
@@ -21,6 +22,11 @@ def read_score_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "holdout_scores")
 
 
+def logged_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled transfers that both the main model and the net scored, each once."""
+    return distinct_scores(labelled_part(read_score_log(spark, data_dir)), ["main", "net"])
+
+
 def merged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged table as a lazy plan, so that a job reads and shuffles only the columns it uses."""
     return merge(read_table(spark, data_dir, "transfers"), read_table(spark, data_dir, "login_patterns"))

@@ -30,9 +30,8 @@ from fraudsieve.sources.tables import table_path
 
 def stratified_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split the labelled transfers 64/16/20 into train, val and test, exactly so in each class."""
-    with output_folder(spark, output).publish("split_assignment") as folder:
-        write_split(folder, Folder(spark, table_path(data_dir, "transfers")))
-    return folder.read_table("table")
+    transfers = Folder(spark, table_path(data_dir, "transfers")).require("transfers")
+    return output_folder(spark, output).stage("split", write_split, transfers).read_table("table")
 
 
 def split_report(spark: SparkSession, data_dir: str) -> DataFrame:

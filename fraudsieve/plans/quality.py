@@ -19,8 +19,8 @@ from fraudsieve.models.trees import load_trees, with_margins
 from fraudsieve.operators import evaluation
 from fraudsieve.operators.score_log import ensemble_members, labelled_part, model_scores, stored_recall
 from fraudsieve.operators.splitting import with_logged_holdout
-from fraudsieve.plans.ensembling import compare, logged_pairs, pair_scores
-from fraudsieve.plans.inputs import feature_rows, read_score_log, read_transfers
+from fraudsieve.plans.ensembling import compare, pair_scores
+from fraudsieve.plans.inputs import feature_rows, logged_pairs, read_score_log, read_transfers
 from fraudsieve.session import concurrently, small_frame
 from fraudsieve.sources.scratch import checkpointed, output_folder
 from fraudsieve.sources.tables import read_table

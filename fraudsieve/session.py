@@ -11,7 +11,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -24,6 +24,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -60,6 +61,14 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     return [future.result() for future in futures]
 
 
+def collect_at_most(table: DataFrame, limit: int, what: str) -> list[Row]:
+    """Fetch a table that is meant to be small, such as a model, and refuse it if it isn't."""
+    rows = table.limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"expected at most {limit} {what}")
+    return rows
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """Turn a few Python rows, such as a parameter grid, into a table that needs no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

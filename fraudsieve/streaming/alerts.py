@@ -9,7 +9,7 @@ from fraudsieve.columns import ROW_KEY
 from fraudsieve.functions.scores import risk_band
 from fraudsieve.models.trees import SavedEnsemble
 from fraudsieve.operators.feature_table import FeatureBuilder
-from fraudsieve.operators.merge import DAY_KEY, join_patterns, merge, typed_merged_rows
+from fraudsieve.operators.merge import join_patterns, merge, typed_merged_rows
 from fraudsieve.session import concurrently
 from fraudsieve.sources.folder import Folder
 from fraudsieve.sources.scratch import output_folder, stored
@@ -39,8 +39,8 @@ def stream_fraud_alerts(spark: SparkSession, data_dir: str, output: str | None =
     alerts = ChangeLog(folder / "table", StructType.fromDDL(ALERT_SCHEMA))
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        merged = typed_merged_rows(join_patterns(batch, on_days_of(patterns, batch), DAY_KEY))
-        suspicious = ensemble.score(builder.transform(merged)).where("prediction = 1")
+        merged = typed_merged_rows(join_patterns(batch, on_days_of(patterns, batch)))
+        suspicious = ensemble.score(builder.narrowed_to(batch).transform(merged)).where("prediction = 1")
         band = risk_band("fraud_probability").alias("risk_band")
         alerts.apply(batch_no, suspicious.select(*ROW_KEY, "cst_dim_id", "direction", "fraud_probability", band))
 

@@ -55,7 +55,7 @@ def stream_merge_patterns(spark: SparkSession, data_dir: str, output: str | None
             lambda: on_days_of(patterns.read(), new_transfers),
             lambda: on_days_of(transfers.read().where(f"batch_no < {batch_no}"), new_patterns),
         )
-        arriving = join_patterns(new_transfers, known_patterns, DAY_KEY)
+        arriving = join_patterns(new_transfers, known_patterns)
         late = earlier_transfers.join(new_patterns, list(DAY_KEY))
         merged.apply(batch_no, _merged_rows(arriving, is_late=False).union(_merged_rows(late, is_late=True)))
 

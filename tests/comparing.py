@@ -1,5 +1,7 @@
-"""Comparing a job's result with its statement in SQL."""
+"""Independent ways to check a result."""
 
+import contextlib
+import io
 from pathlib import Path
 
 import duckdb
@@ -39,5 +41,22 @@ def assert_same_rows(actual, expected):
         np.testing.assert_allclose(left.to_numpy(), right.to_numpy(), rtol=1e-9, atol=1e-9, err_msg=name)
 
 
+def physical_plan(table):
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        table.explain("formatted")
+    return text.getvalue()
+
+
+def largest_task_share(table):
+    """The share of the rows that the busiest task of the last stage produces."""
+    sizes = np.bincount(table.selectExpr("*", "spark_partition_id() AS task").toArrow()["task"].to_numpy())
+    return sizes.max() / sizes.sum()
+
+
+def pairwise_roc_auc(labels, scores):
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    return (np.sign(scores[labels == 1, None] - scores[labels == 0]).mean() + 1) / 2
+
+
 def assert_matches_sql(result, sql, data_dir):
     assert_same_rows(result.toArrow(), run_sql(sql, data_dir))

@@ -5,6 +5,7 @@ import pytest
 
 from fraudsieve.session import build_session
 from fraudsieve.sources.folder import Folder
+from tests.made_up import awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +33,16 @@ def small_data(data_root):
     return str(data_root / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def awkward_data(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture
 def output(spark, tmp_path):
     return Folder(spark, str(tmp_path / "output"))
@@ -60,7 +71,7 @@ def as_if_large(configure):
     """Take the code paths of large inputs: nothing is broadcast and small partitions stay apart."""
     configure(
         {
-            "spark.fraudsieve.broadcastBytes": "0",
+            "spark.fraudsieve.smallTableBytes": "0",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }
