@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -25,8 +26,9 @@ TOP_FEATURES = 20
 ROWS_PER_TASK = (16_000, 2_000_000)
 
 # Once the classes are balanced, one fraud outweighs dozens of clean rows and could claim a leaf for
-# itself. Spark's trees have no penalty on leaf values, so a leaf must weigh as much as this many.
-FRAUDS_PER_LEAF = 10
+# itself. Spark's trees have no penalty on leaf values, and such splits fit noise and blur the gain
+# importances. So a leaf must weigh as much as this many times the square root of all frauds.
+LEAF_FRAUDS_FACTOR = 1.5
 LARGEST_LEAF_SHARE = 0.05
 
 
@@ -49,7 +51,7 @@ class Boosting:
     tolerance: float = 0.001
 
 
-MAIN = Boosting(depth=6, learning_rate=0.05, max_rounds=1000, feature_share=1 / 3)
+MAIN = Boosting(depth=6, learning_rate=0.05, max_rounds=1000)
 PLAIN = Boosting(
     depth=6, learning_rate=0.1, max_rounds=1000, balanced=False, min_leaf_rows=20, tolerance=0.01
 )
@@ -82,7 +84,7 @@ class BoostedModel:
         if settings.balanced:
             train, val = (class_weight_columns(*s)["balanced_weight"] for s in (train_sizes, val_sizes))
             weight = F.when(is_val, val).otherwise(train)
-            leaf_share = min(FRAUDS_PER_LEAF / (2 * max(real_frauds, 1)), LARGEST_LEAF_SHARE)
+            leaf_share = min(LEAF_FRAUDS_FACTOR / (2 * math.sqrt(max(real_frauds, 1))), LARGEST_LEAF_SHARE)
         examples = rows.where("split IN ('train', 'val')").select(
             draw("order", *(c for c in (*ROW_KEY, "gap") if c in rows.columns)).alias("order"),
             array_to_vector(vector(features)).alias("features"),

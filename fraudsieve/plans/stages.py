@@ -148,7 +148,7 @@ def train_net(folder: Folder, features: Folder, split: Folder) -> None:
     network, history = Network.fit(rows, names)
     network.save(folder)
     scores, _ = concurrently(
-        folder.spark, lambda: score_table(network.score(rows)), lambda: folder.write_table("history", history)
+        folder.spark, lambda: score_table(network.score(rows)), lambda: folder.write_table("history", history.coalesce(1))
     )
     concurrently(
         folder.spark,
