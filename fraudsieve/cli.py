@@ -49,7 +49,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
     for name, job in jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             option, default = f"--{parameter.name.replace('_', '-')}", parameter.default
             if default is inspect.Parameter.empty:

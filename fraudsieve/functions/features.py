@@ -38,11 +38,14 @@ AMOUNT = {
     "is_round_1000": "if(amount % 1000 = 0, 1, 0)",
 }
 
+# From the client's statistics alone.
+RECIPIENT_VARIETY = {"recipient_frequency_ratio": "1D / (client_unique_recipients + 1)"}
+
 # From the amount and the client's statistics. The margin of 1e-6 keeps rounding noise from
 # flagging a client who always pays the same sum.
 AMOUNT_DEVIATION = "(amount - client_amount_mean) / (client_amount_std + 1)"
 CLIENT = {
-    "recipient_frequency_ratio": "1D / (client_unique_recipients + 1)",
+    **RECIPIENT_VARIETY,
     "amount_deviation_from_mean": AMOUNT_DEVIATION,
     "is_unusual_amount": "if(amount - (client_amount_mean + 2 * client_amount_std) > 1e-6, 1, 0)",
 }

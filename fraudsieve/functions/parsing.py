@@ -41,6 +41,12 @@ def read_date(text: Column | str) -> Column:
     return read_time(text).cast("date")
 
 
+def as_time_text(time: Column | str) -> Column:
+    """Write a date or wall-clock time as time text. ``date_format`` would go through the session's zone."""
+    text = as_column(time).cast("timestamp_ntz").cast("string")
+    return F.rpad(F.when(text.contains("."), text).otherwise(F.concat(text, F.lit("."))), 23, "0")
+
+
 def finite(number: Column | str) -> Column:
     """A double with NaN and the infinities made null."""
     value = as_column(number)

@@ -151,25 +151,28 @@ class BoostedModel:
         nodes = {(node.treeID, node.id): node for node in saved}
         # Spark ML's trees add up to half the log-odds.
         return [
-            tree
+            tree._replace(round_no=tree_id + 1)
             for tree_id, weight in enumerate(self.classifier.treeWeights)
             for tree in self._paths(nodes, nodes[tree_id, 0], 2 * weight * scale)
         ]
 
     def _paths(self, nodes: dict[tuple[int, int], Row], root: Row, scale: float) -> Iterator[Tree]:
-        """One tree per leaf: it makes the tests on the way there, and is 0 wherever one differs."""
+        """One tree per node with leaves: it makes the tests down to there, and is 0 off that path."""
+        if root.leftChild < 0:
+            yield Tree((), (), np.array([scale * root.prediction]), np.ones(1))
+            return
         pending = [(root, (), (), 0, np.ones(1))]
         while pending:
-            node, features, borders, leaf, weights = pending.pop()
-            if node.leftChild < 0:
-                values = np.zeros(len(weights))
-                values[leaf] = scale * node.prediction
-                yield Tree(features, borders, values, weights)
-                continue
+            node, features, borders, path, above = pending.pop()
             children = [nodes[node.treeID, child] for child in (node.leftChild, node.rightChild)]
             features += (self.features[node.split.featureIndex],)
             borders += (node.split.leftCategoriesOrThreshold[0],)
-            both_sides = np.concatenate([weights * child.impurityStats[0] for child in children])
-            both_sides /= both_sides.sum()
-            for side, child in enumerate(children):
-                pending.append((child, features, borders, leaf + side * len(weights), both_sides))
+            weights = np.concatenate([above * child.impurityStats[0] / node.impurityStats[0] for child in children])
+            values = np.zeros(len(weights))
+            for leaf, child in zip((path, path + len(above)), children):
+                if child.leftChild < 0:
+                    values[leaf] = scale * child.prediction
+                else:
+                    pending.append((child, features, borders, leaf, weights))
+            if values.any():
+                yield Tree(features, borders, values, weights)

@@ -83,15 +83,15 @@ class Network:
         start = dense.initial_weights(len(features), SEED)
         state = np.stack([start, 0 * start, 0 * start])
         snapshots, history, best_epoch = {}, [], 0
-        # All epochs up to PATIENCE past the best one are due anyway, so one pass judges them together.
+        # All epochs up to PATIENCE past the best one are due anyway, so one pass measures them together.
         while len(history) < (due := min(best_epoch + PATIENCE, max_epochs)):
             epochs = range(len(history) + 1, due + 1)
             for epoch in epochs:
                 state = _train_epoch(examples.where("is_val = 0"), shards, state, epoch)
                 snapshots[epoch] = state[0]
             history += _learning_curves(examples, {epoch: snapshots[epoch] for epoch in epochs})
-            judged = [row for row in history if row.val_auc is not None]
-            best_epoch = max(judged, key=lambda row: row.val_auc).epoch if judged else 0
+            measured = [row for row in history if row.val_auc is not None]
+            best_epoch = max(measured, key=lambda row: row.val_auc).epoch if measured else 0
         best_epoch = best_epoch or len(history)
         log.info("trained %d epochs and kept epoch %d", len(history), best_epoch)
         schema = f"epoch int, {', '.join(f'{curve} double' for curve in CURVES)}, is_best boolean"

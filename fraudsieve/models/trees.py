@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudsieve.columns import BLEND_MEMBERS
@@ -26,8 +26,8 @@ from fraudsieve.functions.scores import (
     probability,
 )
 from fraudsieve.functions.vectors import from_matrix, to_matrix, vector
-from fraudsieve.session import collect_at_most, log
-from fraudsieve.sources.tables import require_columns
+from fraudsieve.session import collect_at_most, log, small_frame
+from fraudsieve.sources.tables import SCHEMAS, require_columns
 
 TREE_MODELS = ("main", *BLEND_MEMBERS)
 
@@ -110,6 +110,16 @@ def load_trees(saved_trees: DataFrame, models: Sequence[str] = TREE_MODELS) -> d
     return forests
 
 
+def trees_as_table(spark: SparkSession, forests: Mapping[str, Iterable[Tree]]) -> DataFrame:
+    """The table that ``load_trees`` reads."""
+    rows = [
+        (model, tree.round_no, list(zip(tree.features, tree.borders)), tree.leaf_values, tree.leaf_weights)
+        for model, trees in forests.items()
+        for tree in trees
+    ]
+    return small_frame(spark, [(number, *row) for number, row in enumerate(rows, start=1)], SCHEMAS["saved_trees"])
+
+
 class SavedEnsemble(NamedTuple):
     """The main model and the three members of the tree blend, with the weights between them."""
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudsieve.functions.scores import draw, uniform
@@ -78,8 +78,7 @@ class Cells:
                 nodes = 2 * nodes + ((offset > 0) | ((offset == 0) & (lots > self.lot[nodes])))
             return pa.array(nodes)
 
-        cell = cell_of("vector", _lot()) if self.depth else F.expr("1L")
-        return points.withColumn("cell", cell)
+        return points.withColumn("cell", cell_of("vector", _lot()))
 
     def others_in_reach(self, located: DataFrame, reach: float) -> DataFrame:
         """Repeat each point for every other cell within ``reach`` times its ``radius``."""
@@ -114,7 +113,7 @@ class Cells:
             pending += zip(*(np.array_split(part, pieces) for part in (rows, nodes, gaps)))
 
 
-def _lot():
+def _lot() -> Column:
     return uniform(draw("cut ties", "id"))
 
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudsieve.operators.joins import Lookup, attach, row_bytes
+from fraudsieve.operators.joins import Lookup, attach, is_small, row_bytes
 from fraudsieve.operators.ordering import numbered
 from fraudsieve.operators.parties import RECIPIENT_KEY, by_recipient, outcome_counts
 from fraudsieve.sources.folder import Folder
@@ -38,44 +38,49 @@ class CategoryCodes:
     """Saved codes. A category's code is its place from 0 in its column, in code-point order."""
 
     table: DataFrame
-    columns: tuple[str, ...]
+    size_bytes: dict[str, int]
+
+    @property
+    def columns(self) -> list[str]:
+        """The text columns that there are codes for."""
+        return list(self.size_bytes)
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str], folder: Folder) -> CategoryCodes:
         """Save the codes of the categories in ``rows``, of which there may be any number."""
-        counts = category_counts(name_missing_categories(rows, columns), columns)
-        codes = numbered(counts, "place", ["category"], by=["column_name"]).selectExpr(
-            "column_name", "category", "int(place - 1) AS code", "n_rows"
-        )
-        return cls(folder.write_table("codes", codes), tuple(columns))
+        counts = checkpointed(category_counts(name_missing_categories(rows, columns), columns))
+        sizes = dict.fromkeys(columns, 0) | dict(counts.groupBy("column_name").agg(F.sum(row_bytes(counts))).collect())
+        if is_small(folder.spark, max(sizes.values())):
+            in_column = Window.partitionBy("column_name").orderBy("category")
+            placed = counts.withColumn("place", F.row_number().over(in_column))
+        else:
+            placed = numbered(counts, "place", ["category"], by=["column_name"])
+        folder.write_json("code_sizes.json", sizes)
+        codes = placed.selectExpr("column_name", "category", "int(place - 1) AS code", "n_rows")
+        return cls(folder.write_table("codes", codes), sizes)
 
     @classmethod
-    def load(cls, columns: Sequence[str], folder: Folder) -> CategoryCodes:
+    def load(cls, folder: Folder) -> CategoryCodes:
         """Load what ``fit`` saved."""
-        return cls(folder.read_table("codes"), tuple(columns))
+        return cls(folder.read_table("codes"), folder.read_json("code_sizes.json"))
 
     def lookups(self) -> list[Lookup]:
-        """One measured lookup per column, from the category to ``<column>_encoded``."""
-        sizes = dict(self.table.groupBy("column_name").agg(F.sum(row_bytes(self.table))).collect())
-        return [
-            Lookup(
-                self.table.where(f"column_name = '{column}'").selectExpr(
-                    f"category AS {column}", f"code AS {column}_encoded"
-                ),
-                (column,),
-                sizes.get(column, 0),
-            )
-            for column in self.columns
-        ]
-
-    def mark_unseen(self, rows: DataFrame) -> DataFrame:
-        """Give ``UNSEEN_CODE`` to the categories for which the lookups had no code."""
-        return rows.fillna(UNSEEN_CODE, [f"{column}_encoded" for column in self.columns])
+        """One lookup per column, from the category to ``<column>_encoded``."""
+
+        def codes_of(column: str) -> DataFrame:
+            own = self.table.where(f"column_name = '{column}'")
+            return own.selectExpr(f"category AS {column}", f"code AS {column}_encoded")
+
+        return [Lookup(codes_of(column), (column,), size) for column, size in self.size_bytes.items()]
+
+    def unseen_codes(self) -> dict[str, int]:
+        """What to put into the encoded columns where the lookups have no code."""
+        return {f"{column}_encoded": UNSEEN_CODE for column in self.columns}
 
     def encode(self, rows: DataFrame, row_id: Sequence[str]) -> DataFrame:
         """Add ``<column>_encoded`` for every column."""
         named = name_missing_categories(rows, self.columns)
-        return self.mark_unseen(attach(named, *self.lookups(), row_id=row_id))
+        return attach(named, *self.lookups(), row_id=row_id).fillna(self.unseen_codes())
 
 
 def leave_one_out_fraud_rate(rows: DataFrame) -> DataFrame:

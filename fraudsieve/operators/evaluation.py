@@ -1,14 +1,14 @@
-"""Judging scores against labels.
+"""Measuring scores against labels.
 
 The operators take scored rows in long form: some grouping ``keys`` such as the model, a ``label``
-of 0 or 1, a non-null ``score`` and, where decisions are judged, a ``prediction``.
+of 0 or 1, a non-null ``score`` and, where decisions are counted, a ``prediction``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudsieve.functions.metrics import COUNTS, RATIOS, REPORTED, confusion_counts, metrics, ratio, sums
@@ -29,10 +29,10 @@ def with_every_model(rows: DataFrame, models: Sequence[str]) -> DataFrame:
     return rows.unionByName(listed, allowMissingColumns=True)
 
 
-def score_counts(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+def score_counts(scored: DataFrame, keys: Sequence[str], *also: Column) -> DataFrame:
     """The ``frauds`` and ``cleans`` per distinct score. Ties collapse before anything is shuffled."""
     return scored.groupBy(*keys, "score").agg(
-        F.expr("count_if(label = 1) AS frauds"), F.expr("count_if(label = 0) AS cleans")
+        F.expr("count_if(label = 1) AS frauds"), F.expr("count_if(label = 0) AS cleans"), *also
     )
 
 

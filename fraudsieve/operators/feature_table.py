@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -12,6 +13,7 @@ from fraudsieve.functions.features import (
     BEHAVIOUR,
     CLIENT,
     RECIPIENT,
+    RECIPIENT_VARIETY,
     TEMPORAL,
     derive,
     transaction_time,
@@ -22,10 +24,16 @@ from fraudsieve.operators.joins import Lookup, attach
 from fraudsieve.operators.quantiles import medians
 from fraudsieve.session import concurrently
 from fraudsieve.sources.folder import Folder
-from fraudsieve.sources.scratch import stored
+from fraudsieve.sources.scratch import checkpointed
 
 FEATURE_LIST = "feature_list.txt"
 
+# The features that can have gaps, by what they depend on. Flags and codes have none.
+OF_ROW = ("amount", "amount_log", "hour", "day_of_week", "day_of_month", "month", *MEASURES)
+OF_CLIENT = (*parties.CLIENT_STATISTICS, "recipient_frequency_ratio")
+OF_RECIPIENT = parties.RECIPIENT_STATISTICS
+OF_ROW_AND_CLIENT = ("amount_deviation_from_mean", "login_to_trans_ratio")
+
 
 @dataclass(frozen=True)
 class FeatureBuilder:
@@ -34,54 +42,60 @@ class FeatureBuilder:
     The same builder gives a row the same features in any batch, so it is saved with a model.
     """
 
+    features: list[str]
     clients: Lookup
     recipients: Lookup
     codes: CategoryCodes
-    code_lookups: list[Lookup]
-    fill_values: dict[str, float] = field(default_factory=dict)
+    medians: dict[str, float]
 
     @classmethod
-    def fit_transform(cls, merged: DataFrame, folder: Folder) -> tuple[FeatureBuilder, DataFrame]:
-        """Fit to a stored merged table, save into ``folder``, and also return its feature table.
+    def fit(cls, merged: DataFrame, folder: Folder) -> FeatureBuilder:
+        """Fit to a stored merged table and save into ``folder``.
 
-        Behaviour features are left out if ``merged`` has no pattern columns.
+        Behaviour features are left out if ``merged`` has no pattern columns. The medians are those
+        over all rows, but the wide table isn't built for them: a party's statistic is the same in
+        all of its rows, so it is enough to count it that many times.
         """
-        rows = with_row_features(merged)
-
-        def fit_codes() -> tuple[CategoryCodes, list[Lookup]]:
-            present = [column for column in CATEGORY_COLUMNS if column in rows.columns]
-            codes = CategoryCodes.fit(rows, present, folder)
-            return codes, codes.lookups()
-
-        clients, recipients, codes = concurrently(
-            folder.spark,
-            lambda: parties.fit_clients(merged, folder),
-            lambda: parties.fit_recipients(merged, folder),
-            fit_codes,
+        spark, rows = folder.spark, with_row_features(merged)
+
+        def fit_clients() -> tuple[Lookup, dict[str, float]]:
+            clients = parties.fit_clients(merged, folder)
+            of_client, of_both = concurrently(
+                spark,
+                lambda: _medians(derive(clients.table, RECIPIENT_VARIETY), OF_CLIENT, weight="client_trans_count"),
+                lambda: _medians_with_client(merged, clients),
+            )
+            return clients, of_client | of_both
+
+        def fit_recipients() -> tuple[Lookup, dict[str, float]]:
+            recipients = parties.fit_recipients(merged, folder)
+            return recipients, _medians(recipients.table, OF_RECIPIENT, weight="recipient_popularity")
+
+        (clients, of_client), (recipients, of_recipient), codes, of_row = concurrently(
+            spark,
+            fit_clients,
+            fit_recipients,
+            lambda: CategoryCodes.fit(rows, _present(rows, CATEGORY_COLUMNS), folder),
+            lambda: _medians(rows, _present(rows, OF_ROW)),
         )
-        builder = cls(clients, recipients, *codes)
-        derived = builder._with_gaps(rows)
-        features = feature_names(derived)
-        with_gaps = stored(derived)
-        found = medians(with_gaps, [name for name in features if derived.schema[name].nullable])
-        fill_values = {name: 0.0 if value is None else value for name, value in found.items()}
-        folder.write_json("medians.json", fill_values)
+        found = of_row | of_client | of_recipient
+        available = {*rows.columns, *found, *RECIPIENT, *_client_definitions(merged), *codes.unseen_codes()}
+        features = [name for name in FEATURES if name in available]
+        folder.write_json("medians.json", found)
         folder.write_lines(FEATURE_LIST, features)
-        return replace(builder, fill_values=fill_values), with_gaps.fillna(fill_values)
+        return cls(features, clients, recipients, codes, found)
 
     @classmethod
     def load(cls, folder: Folder) -> FeatureBuilder:
-        """Load what ``fit_transform`` saved."""
+        """Load what ``fit`` saved."""
         features = folder.read_lines(FEATURE_LIST)
-        encoded = [column for column in CATEGORY_COLUMNS if f"{column}_encoded" in features]
-        codes = CategoryCodes.load(encoded, folder)
-        clients, recipients, code_lookups = concurrently(
+        tables = concurrently(
             folder.spark,
             lambda: parties.load_clients(folder),
             lambda: parties.load_recipients(folder),
-            codes.lookups,
+            lambda: CategoryCodes.load(folder),
         )
-        return cls(clients, recipients, codes, code_lookups, folder.read_json("medians.json"))
+        return cls(features, *tables, folder.read_json("medians.json"))
 
     def narrowed_to(self, transfers: DataFrame) -> FeatureBuilder:
         """A builder for just these transfers, which is cheaper if they are few and the parties many."""
@@ -90,24 +104,17 @@ class FeatureBuilder:
         )
 
     def transform(self, merged: DataFrame) -> DataFrame:
-        """The feature table of any merged rows, including new clients, recipients and categories."""
-        return self._with_gaps(with_row_features(merged)).fillna(self.fill_values)
-
-    def _with_gaps(self, rows: DataFrame) -> DataFrame:
-        """Derive every feature before any gap is filled, so no flag sees a filled value."""
-        given = set(rows.columns)
-        rows = attach(
-            name_missing_categories(rows, self.codes.columns),
-            self.clients,
-            self.recipients,
-            *self.code_lookups,
-            row_id=[column for column in ROW_KEY if column in given],
-        )
-        rows = parties.count_newcomers_as_zero(self.codes.mark_unseen(rows))
-        rows = derive(rows, CLIENT | RECIPIENT | (BEHAVIOUR if given >= set(MEASURES) else {}))
+        """The feature table of any merged rows, including new clients, recipients and categories.
+
+        Gaps are filled last, so that no flag or ratio sees a filled value.
+        """
+        rows = name_missing_categories(with_row_features(merged), self.codes.columns)
+        rows = attach(rows, self.recipients, self.clients, *self.codes.lookups(), row_id=_present(merged, ROW_KEY))
+        rows = derive(parties.count_newcomers_as_zero(rows), _client_definitions(merged) | RECIPIENT)
+        fills = self.medians | self.codes.unseen_codes()
         return rows.selectExpr(
-            *(column for column in ROW_LABELS if column in given),
-            *(f"double({name}) AS {name}" for name in feature_names(rows)),
+            *_present(merged, ROW_LABELS),
+            *(f"nvl(double({name}), {fills.get(name, 0)!r}D) AS {name}" for name in self.features),
         )
 
 
@@ -117,7 +124,23 @@ def with_row_features(merged: DataFrame) -> DataFrame:
     return derive(timed, TEMPORAL | AMOUNT)
 
 
-def feature_names(table: DataFrame) -> list[str]:
-    """The model features that ``table`` has, in model input order."""
-    present = set(table.columns)
-    return [name for name in FEATURES if name in present]
+def _client_definitions(merged: DataFrame) -> dict[str, str]:
+    return CLIENT | BEHAVIOUR if set(MEASURES) <= set(merged.columns) else CLIENT
+
+
+def _medians(table: DataFrame, features: Iterable[str], weight: str = "1") -> dict[str, float]:
+    """The fill value of each feature: its median, or 0 if it has no value."""
+    values = {name: f"double({name})" for name in features}
+    found = medians(table, list(values.values()), weight)
+    return {name: found[value] or 0.0 for name, value in values.items()}
+
+
+def _medians_with_client(merged: DataFrame, clients: Lookup) -> dict[str, float]:
+    rows = derive(attach(merged, clients, row_id=_present(merged, ROW_KEY)), _client_definitions(merged))
+    features = _present(rows, OF_ROW_AND_CLIENT)
+    return _medians(checkpointed(rows.selectExpr(*features)), features)
+
+
+def _present(table: DataFrame, names: Iterable[str]) -> list[str]:
+    columns = set(table.columns)
+    return [name for name in names if name in columns]

@@ -117,7 +117,8 @@ def attach(rows: DataFrame, *lookups: Lookup, row_id: Sequence[str] = ("txn_id",
     shuffle in which the rows of hot keys are spread out by their ``row_id``.
     """
     joined = rows
-    for lookup in lookups:
+    # Small lookups go first, so that key columns which they make unnecessary aren't shuffled.
+    for lookup in sorted(lookups, key=lambda lookup: not lookup.is_small):
         if lookup.is_small:
             joined = joined.join(F.broadcast(lookup.table), list(lookup.keys), "left")
         else:

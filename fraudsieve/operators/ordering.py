@@ -2,7 +2,7 @@
 
 A window over a whole table, or over a few large groups, runs in a few tasks. These operators cut
 the ordered rows into ranges of similar size, work inside each range, and add the totals of the
-ranges before it.
+ranges before it. Only those totals, one row per range and group, are gathered or broadcast.
 """
 
 from __future__ import annotations
@@ -37,7 +37,6 @@ def running_sums(
     totals = ranged.groupBy(*by, RANGE).agg(
         *(F.expr(f"sum({term}) AS {name}") for name, term in sums.items())
     )
-    # One row per range and group: these are all that the offsets below are computed from.
     group = Window.partitionBy(*by)
     earlier = group.orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
@@ -55,7 +54,14 @@ def numbered(
     rows: DataFrame, name: str, order: Sequence[Column | str], by: Sequence[str] = ()
 ) -> DataFrame:
     """Number the rows from 1 in ``order``, separately for each of a few groups ``by``."""
-    return running_sums(rows, by, order, {name: "1"}).drop(f"{name}_total")
+    # Ids that count up within each sorted range need only a shift per range, and no second shuffle.
+    ordered = in_ranges(rows, *by, *order).sortWithinPartitions(*by, *order)
+    ranged = checkpointed(ordered.withColumn(name, F.monotonically_increasing_id()))
+    sizes = ranged.groupBy(*by, RANGE).agg(F.count("*").alias("n"), F.max(name).alias("last_id"))
+    last_number = F.sum("n").over(Window.partitionBy(*by).orderBy(RANGE))
+    shifts = sizes.select(*by, RANGE, (last_number - F.col("last_id")).alias("_shift"))
+    shifted = ranged.join(F.broadcast(shifts), [*by, RANGE]).withColumn(name, F.col(name) + F.col("_shift"))
+    return shifted.drop(RANGE, "_shift")
 
 
 def top(rows: DataFrame, count: int, name: str, *order: Column | str) -> DataFrame:

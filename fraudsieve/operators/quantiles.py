@@ -102,9 +102,9 @@ def quantiles(
     return {column: [interpolate(found[column], p) for p in probabilities] for column in columns}
 
 
-def medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
+def medians(rows: DataFrame, columns: Sequence[str], weight: str = "1") -> dict[str, float | None]:
     """The exact median of each column; None without values."""
-    return {column: median for column, (median,) in quantiles(rows, columns, [0.5]).items()}
+    return {column: median for column, (median,) in quantiles(rows, columns, [0.5], weight).items()}
 
 
 def _histograms(

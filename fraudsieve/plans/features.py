@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudsieve.columns import CATEGORY_COLUMNS, DEVICE_COLUMNS, MEASURES, PATTERN_CONTENT, ROW_KEY
+from fraudsieve.columns import CATEGORY_COLUMNS, DEVICE_COLUMNS, FEATURES, MEASURES, PATTERN_CONTENT, ROW_KEY
 from fraudsieve.functions.features import (
     AMOUNT,
     AMOUNT_DEVIATION,
@@ -19,7 +19,7 @@ from fraudsieve.functions.features import (
 from fraudsieve.functions.vectors import vector
 from fraudsieve.operators import parties
 from fraudsieve.operators.encoding import CategoryCodes, leave_one_out_fraud_rate
-from fraudsieve.operators.feature_table import FEATURE_LIST, feature_names, with_row_features
+from fraudsieve.operators.feature_table import FEATURE_LIST, with_row_features
 from fraudsieve.operators.history import point_in_time_statistics
 from fraudsieve.operators.imputation import fill_gaps, fit_fill_values
 from fraudsieve.operators.joins import Lookup, attach
@@ -147,11 +147,10 @@ def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def project_feature_list(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Assemble each row's model input in the order of a hand-edited list, skipping unknown names."""
     features = feature_rows(spark, data_dir)
-    known = feature_names(features)
     lines = sorted(collect_at_most(read_table(spark, data_dir, "feature_lines").dropna(), MAX_LIST_LINES, "lines"))
     names = dict.fromkeys(name for _, text in lines if (name := text.strip()))
-    kept = [name for name in names if name in known]
+    kept = [name for name in names if name in FEATURES]
     with output_folder(spark, output).publish("feature_list") as folder:
         folder.write_lines(FEATURE_LIST, kept)
-        folder.report("unknown_names", [name for name in names if name not in known])
+        folder.report("unknown_names", [name for name in names if name not in FEATURES])
     return features.select(*ROW_KEY, F.lit(len(kept)).alias("n_features"), vector(kept).alias("feature_values"))

@@ -6,15 +6,18 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fraudsieve.columns import PATTERN_CONTENT
+from fraudsieve.functions.parsing import as_time_text
 from fraudsieve.operators.joins import join_all_matches
 from fraudsieve.operators.merge import match_counts
+from fraudsieve.operators.ordering import numbered
 from fraudsieve.session import concurrently
 from fraudsieve.sources.exports import PATTERNS, STATUSES, TRANSACTIONS, ExportFiles, Feed
 from fraudsieve.sources.folder import Folder
 from fraudsieve.sources.scratch import output_folder, stored
-from fraudsieve.sources.tables import read_table
+from fraudsieve.sources.tables import SCHEMAS, read_table
 
 
 def ingest_transaction_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -35,9 +38,17 @@ def ingest_pattern_files(spark: SparkSession, data_dir: str, output: str | None
 
 def merge_export_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load both kinds of delivered exports and attach the day's login patterns to each transaction."""
-    deliveries = read_table(spark, data_dir, "export_files")
-    unpacking = [partial(ExportFiles.unpack, deliveries, feed) for feed in (TRANSACTIONS, PATTERNS)]
-    return merge_exports(*concurrently(spark, *unpacking), output_folder(spark, output))
+    return merge_exports(*_unpack_both(spark, data_dir), output_folder(spark, output))
+
+
+def tables_from_exports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Turn the delivered exports into ``transfers`` and ``login_patterns`` tables; return the transfers.
+
+    The published folder can be given to any job that reads those two as its ``data_dir``.
+    """
+    with output_folder(spark, output).publish("delivered_tables") as folder:
+        write_raw_tables(folder, *_unpack_both(spark, data_dir))
+    return read_table(spark, folder.path, "transfers")
 
 
 def merge_export_folders(
@@ -54,19 +65,10 @@ def merge_export_folders(
 def merge_exports(transactions: ExportFiles, patterns: ExportFiles, output: Folder) -> DataFrame:
     """Ingest both feeds, then publish and return the merge of their accepted lines."""
     with output.publish("merged_exports") as folder:
-        transaction_lines, pattern_lines = concurrently(
-            output.spark,
-            lambda: ingest(transactions, TRANSACTIONS, folder / TRANSACTIONS.name),
-            lambda: ingest(patterns, PATTERNS, folder / PATTERNS.name),
-        )
-
-        def accepted(lines: DataFrame, prefix: str) -> DataFrame:
-            names = {"file_name": f"{prefix}_file", "line_no": f"{prefix}_line"}
-            return lines.where("status = 'ok'").drop("status").withColumnsRenamed(names)
-
+        transaction_lines, pattern_lines = _accepted_lines(folder, transactions, patterns)
         pairs = join_all_matches(
-            accepted(transaction_lines, "txn"),
-            accepted(pattern_lines, "pattern"),
+            transaction_lines.withColumnsRenamed({"file_name": "txn_file", "line_no": "txn_line"}),
+            pattern_lines.withColumnsRenamed({"file_name": "pattern_file", "line_no": "pattern_line"}),
             keys=["cst_dim_id", "transdate"],
             left_id=["txn_file", "txn_line"],
             right_id=["pattern_file", "pattern_line"],
@@ -84,6 +86,24 @@ def merge_exports(transactions: ExportFiles, patterns: ExportFiles, output: Fold
     return merged
 
 
+def write_raw_tables(folder: Folder, transactions: ExportFiles, patterns: ExportFiles) -> None:
+    """Store the accepted lines of both feeds as the raw tables, with ids in order of file name and line."""
+
+    def write(name: str, feed: Feed, lines: DataFrame) -> None:
+        row_id, *fields = StructType.fromDDL(SCHEMAS[name])
+        rows = numbered(lines, row_id.name, ["file_name", "line_no"])
+        rows = rows.withColumns({time: as_time_text(time) for time in feed.times})
+        typed = (F.col(field.name).try_cast(field.dataType).alias(field.name) for field in fields)
+        folder.write_table(f"{name}.parquet", rows.select(row_id.name, *typed))
+
+    transaction_lines, pattern_lines = _accepted_lines(folder, transactions, patterns)
+    concurrently(
+        folder.spark,
+        lambda: write("transfers", TRANSACTIONS, transaction_lines),
+        lambda: write("login_patterns", PATTERNS, pattern_lines),
+    )
+
+
 def ingest(files: ExportFiles, feed: Feed, folder: Folder) -> DataFrame:
     """Write a feed's typed ``table``, its ``quarantine`` and a profile; return all parsed lines."""
     lines = stored(feed.parse(files.lines()))
@@ -104,6 +124,20 @@ def ingest(files: ExportFiles, feed: Feed, folder: Folder) -> DataFrame:
     return lines.drop("raw_text")
 
 
+def _accepted_lines(folder: Folder, transactions: ExportFiles, patterns: ExportFiles) -> list[DataFrame]:
+    parsed = concurrently(
+        folder.spark,
+        lambda: ingest(transactions, TRANSACTIONS, folder / TRANSACTIONS.name),
+        lambda: ingest(patterns, PATTERNS, folder / PATTERNS.name),
+    )
+    return [lines.where("status = 'ok'").drop("status") for lines in parsed]
+
+
+def _unpack_both(spark: SparkSession, data_dir: str) -> list[ExportFiles]:
+    deliveries = read_table(spark, data_dir, "export_files")
+    return concurrently(spark, *(partial(ExportFiles.unpack, deliveries, feed) for feed in (TRANSACTIONS, PATTERNS)))
+
+
 def _ingest_deliveries(spark: SparkSession, data_dir: str, feed: Feed, output: str | None) -> DataFrame:
     files = ExportFiles.unpack(read_table(spark, data_dir, "export_files"), feed)
     with output_folder(spark, output).publish(feed.name) as folder:

@@ -64,3 +64,9 @@ SELECT t.file_name AS txn_file, t.line_no AS txn_line, p.file_name AS pattern_fi
     {", ".join(PATTERN_CONTENT)}
 FROM ({INGEST_TRANSACTION_FILES}) t LEFT JOIN ({INGEST_PATTERN_FILES}) p USING (status, cst_dim_id, transdate)
 WHERE status = 'ok'"""
+
+TABLES_FROM_EXPORTS = f"""
+SELECT row_number() OVER (ORDER BY file_name, line_no) AS txn_id, cst_dim_id,
+    strftime(transdate, '%Y-%m-%d 00:00:00.000') AS transdate,
+    strftime(transdatetime, '%Y-%m-%d %H:%M:%S.%g') AS transdatetime, amount, direction, target
+FROM ({INGEST_TRANSACTION_FILES}) WHERE status = 'ok'"""

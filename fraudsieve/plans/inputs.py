@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudsieve.functions.parsing import finite
 from fraudsieve.operators.feature_table import FeatureBuilder
 from fraudsieve.operators.merge import merge
 from fraudsieve.operators.score_log import distinct_scores, labelled_part
-from fraudsieve.sources.scratch import scratch_folder, stored
+from fraudsieve.sources.scratch import checkpointed, scratch_folder, stored
 from fraudsieve.sources.tables import read_table
 
 
@@ -32,7 +34,16 @@ def merged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge(read_table(spark, data_dir, "transfers"), read_table(spark, data_dir, "login_patterns"))
 
 
-def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table, computed at once and kept in the scratch folder."""
+def feature_rows(
+    spark: SparkSession, data_dir: str, only: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """The feature table as a plan over the stored merged table; store it before reading it repeatedly.
+
+    The statistics always cover all rows. ``only`` picks the merged rows that features are built for.
+    """
     merged = stored(merged_rows(spark, data_dir).drop("trans_date"))
-    return FeatureBuilder.fit_transform(merged, scratch_folder(spark))[1]
+    builder = FeatureBuilder.fit(merged, scratch_folder(spark))
+    if only is None:
+        return builder.transform(merged)
+    wanted = checkpointed(only(merged))
+    return builder.narrowed_to(wanted).transform(wanted)

@@ -24,7 +24,7 @@ from fraudsieve.operators.splitting import (
 from fraudsieve.plans.inputs import feature_rows, read_score_log, read_transfers
 from fraudsieve.plans.stages import write_split
 from fraudsieve.sources.folder import Folder
-from fraudsieve.sources.scratch import checkpointed, output_folder
+from fraudsieve.sources.scratch import checkpointed, output_folder, stored
 from fraudsieve.sources.tables import table_path
 
 
@@ -51,11 +51,12 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Scale all rows so that every feature has mean 0 and variance 1 on the training rows."""
     rows = with_logged_holdout(feature_rows(spark, data_dir), read_score_log(spark, data_dir))
+    rows = stored(rows.selectExpr(*ROW_KEY, "is_train", *FEATURES))
     scaler = Scaler.fit(rows.where("is_train"), FEATURES)
     with output_folder(spark, output).publish("scaling") as folder:
         scaler.save(folder)
         folder.report("scaled_range", [scaler.smallest_scaled, scaler.largest_scaled])
-    return scaler.transform(rows).selectExpr(*ROW_KEY, "is_train", *FEATURES)
+    return scaler.transform(rows)
 
 
 def select_features_anova(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -79,7 +80,7 @@ def approx_minority_neighbours(spark: SparkSession, data_dir: str, reach: float
 
 def oversample_minority(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balance the training rows with synthetic ones between near neighbours of the smaller class."""
-    return oversample(checkpointed(_training_features(spark, data_dir)), FEATURES)
+    return oversample(stored(_training_features(spark, data_dir)), FEATURES)
 
 
 def sample_test_rows(spark: SparkSession, data_dir: str, count: int = 500) -> DataFrame:

@@ -7,22 +7,16 @@ from pyspark.sql import functions as F
 
 from fraudsieve.columns import MODELS
 from fraudsieve.functions.metrics import COUNTS, confusion_counts, metric, metrics, ratio
-from fraudsieve.functions.scores import (
-    BLEND_SLACK,
-    DEFAULT_WEIGHTS,
-    decide,
-    ensemble_probability,
-    is_labelled,
-    rounded,
-)
-from fraudsieve.models.trees import load_trees, with_margins
+from fraudsieve.functions.scores import BLEND_SLACK, DEFAULT_WEIGHTS, decide, ensemble_probability, is_labelled
+from fraudsieve.models.replay import boosting_history
+from fraudsieve.models.trees import load_trees
 from fraudsieve.operators import evaluation
 from fraudsieve.operators.score_log import ensemble_members, labelled_part, model_scores, stored_recall
 from fraudsieve.operators.splitting import with_logged_holdout
 from fraudsieve.plans.ensembling import compare, pair_scores
 from fraudsieve.plans.inputs import feature_rows, logged_pairs, read_score_log, read_transfers
-from fraudsieve.session import concurrently, small_frame
-from fraudsieve.sources.scratch import checkpointed, output_folder
+from fraudsieve.session import concurrently
+from fraudsieve.sources.scratch import output_folder
 from fraudsieve.sources.tables import read_table
 
 COMPARED_METRICS = ("f1", "f2", "precision", "recall", "roc_auc")
@@ -95,36 +89,10 @@ def estimate_fraud_catch(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_boosting_rounds(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Trace the saved main model's loss and validation ROC area tree by tree; save it cut to its best."""
     saved_trees = read_table(spark, data_dir, "saved_trees").where("model = 'main'")
-    trees = load_trees(saved_trees, ["main"])["main"]
-    numbers = sorted({tree.round_no for tree in trees})
     rows = with_logged_holdout(feature_rows(spark, data_dir).where(is_labelled()), read_score_log(spark, data_dir))
-
-    def margins(condition: str) -> DataFrame:
-        steps = [[tree for tree in trees if tree.round_no == number] for number in numbers]
-        traced = with_margins(rows.where(condition), steps, "margins", cumulative=True)
-        return traced.selectExpr("is_train", "target AS label", "posexplode(margins) AS (step, margin)")
-
-    loss = "greatest(if(label = 1, -margin, margin), 0) + log1p(exp(-abs(margin)))"
-    losses = (
-        margins("is_train OR holdout = 'val'")
-        .withColumn("loss", F.expr(loss))
-        .groupBy("step")
-        .agg(
-            F.expr("avg(loss) FILTER (WHERE is_train) AS train_logloss"),
-            F.expr("avg(loss) FILTER (WHERE NOT is_train) AS val_logloss"),
-        )
-    )
-    validation = margins("holdout = 'val'").withColumn("score", rounded("margin"))
-    areas = evaluation.roc_auc(evaluation.score_counts(validation, ["step"]), ["step"])
-    history = checkpointed(
-        small_frame(spark, enumerate(numbers), "step int, round_no int")
-        .join(losses, "step", "left")
-        .join(areas, "step", "left")
-        .selectExpr("round_no", "train_logloss", "val_logloss", "roc_auc AS val_auc")
-    )
-    choice = "max_by(round_no, (val_auc, nvl2(val_auc, -round_no, round_no)))"
-    best = F.lit(history.selectExpr(choice).collect()[0][0]).cast("int")
-    history = history.withColumns({"is_best": F.col("round_no") == best, "kept": F.col("round_no") <= best})
+    rows = rows.withColumn("split", F.expr("if(is_train, 'train', 'val')")).where("is_train OR holdout = 'val'")
+    history = boosting_history(rows, load_trees(saved_trees, ["main"])["main"])
     with output_folder(spark, output).publish("replay") as folder:
-        folder.write_table("saved_trees", saved_trees.where(F.col("round_no") <= best))
+        kept = history.where("kept").select("round_no")
+        folder.write_table("saved_trees", saved_trees.join(kept, "round_no", "semi").select(*saved_trees.columns))
         return folder.write_summary("history", history)

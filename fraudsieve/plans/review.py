@@ -28,7 +28,8 @@ def score_with_saved_models(spark: SparkSession, data_dir: str, output: str | No
 def export_flagged_transactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the flagged test transfers with their full feature rows, as CSV and as JSON."""
     flagged = cases.flagged_scores(read_score_log(spark, data_dir))
-    rows = feature_rows(spark, data_dir).join(flagged, "txn_id").withColumn("prediction", F.lit(1))
+    features = feature_rows(spark, data_dir, only=lambda merged: merged.join(flagged, "txn_id", "semi"))
+    rows = features.join(flagged, "txn_id").withColumn("prediction", F.lit(1))
     with output_folder(spark, output).publish("flagged_export") as folder:
         return cases.export_cases(rows, folder)
 

@@ -29,7 +29,9 @@ from fraudsieve.operators.feature_table import FEATURE_LIST, FeatureBuilder
 from fraudsieve.operators.merge import match_counts, merge
 from fraudsieve.operators.splitting import StratifiedSplit, split_sizes
 from fraudsieve.operators.tuning import best, sweep_models
+from fraudsieve.plans.ingest import write_raw_tables
 from fraudsieve.session import concurrently
+from fraudsieve.sources.exports import ExportFiles
 from fraudsieve.sources.folder import Folder
 from fraudsieve.sources.scratch import checkpointed, output_folder
 from fraudsieve.sources.tables import read_checked, table_path
@@ -46,13 +48,16 @@ class Stages:
     output: Folder
 
     @classmethod
-    def at(cls, spark: SparkSession, transfers: str, patterns: str, output: str | None) -> Stages:
-        """Start from the given locations, refusing absent ones before any work is done."""
-        return cls(
-            Folder(spark, str(transfers)).require("transfers"),
-            Folder(spark, str(patterns)).require("login patterns"),
-            output_folder(spark, output),
-        )
+    def at(
+        cls, spark: SparkSession, transfers: str, patterns: str, output: str | None, from_exports: bool = False
+    ) -> Stages:
+        """Start from two Parquet tables, or from export files. Absent ones are refused before any work."""
+        inputs = [Folder(spark, transfers).require("transfers"), Folder(spark, patterns).require("login patterns")]
+        destination = output_folder(spark, output)
+        if from_exports:
+            tables = destination.stage("raw_tables", read_exports, *inputs)
+            inputs = [Folder(spark, path) for path in raw_paths(tables.path)]
+        return cls(*inputs, destination)
 
     @classmethod
     def over(cls, spark: SparkSession, data_dir: str, output: str | None) -> Stages:
@@ -90,6 +95,11 @@ def raw_paths(data_dir: str) -> tuple[str, str]:
     return table_path(data_dir, "transfers"), table_path(data_dir, "login_patterns")
 
 
+def read_exports(folder: Folder, transactions: Folder, patterns: Folder) -> None:
+    """Make the two raw tables from export files."""
+    write_raw_tables(folder, ExportFiles(transactions), ExportFiles(patterns))
+
+
 def write_merged(folder: Folder, transfers: Folder, patterns: Folder) -> None:
     """Check the inputs' columns, merge them and report how well they matched."""
     left, right = concurrently(
@@ -98,9 +108,10 @@ def write_merged(folder: Folder, transfers: Folder, patterns: Folder) -> None:
         lambda: read_checked(folder.spark, patterns.path, "login_patterns"),
     )
     matches = Observation()
+    merged = merge(left, right).observe(matches, *match_counts("profile_id"))
     _, null_key_rows = concurrently(
         folder.spark,
-        lambda: folder.write_table("table", merge(left, right).observe(matches, *match_counts("profile_id"))),
+        lambda: folder.write_table("table", merged),
         left.where("cst_dim_id IS NULL OR transdate IS NULL").count,
     )
     folder.report("matches", matches.get | {"null_key_rows": null_key_rows})
@@ -108,7 +119,8 @@ def write_merged(folder: Folder, transfers: Folder, patterns: Folder) -> None:
 
 def write_features(folder: Folder, merged: Folder) -> None:
     """Build the feature table from the stored merged table."""
-    folder.write_table("table", FeatureBuilder.fit_transform(merged.read_table("table"), folder)[1])
+    rows = merged.read_table("table")
+    folder.write_table("table", FeatureBuilder.fit(rows, folder).transform(rows))
 
 
 def write_split(folder: Folder, transfers: Folder) -> None:
@@ -147,11 +159,10 @@ def train_net(folder: Folder, features: Folder, split: Folder) -> None:
     rows, names = labelled_features(features, split)
     network, history = Network.fit(rows, names)
     network.save(folder)
-    scores, _ = concurrently(
-        folder.spark, lambda: score_table(network.score(rows)), lambda: folder.write_table("history", history.coalesce(1))
-    )
+    scores = score_table(network.score(rows))
     concurrently(
         folder.spark,
+        lambda: folder.write_table("history", history.coalesce(1)),
         lambda: write_decisions(folder, "net", scores, tune_threshold(folder, "net", scores, "f2")),
         lambda: folder.write_table("roc_points", curve_points(as_scored(scores, "net", "test"))),
     )

@@ -53,7 +53,7 @@ def frozen_statistics(folder: Folder, data_dir: str) -> FeatureBuilder:
     if not folder.versions("statistics"):
         raw = (read_table(folder.spark, data_dir, name) for name in ("transfers", "login_patterns"))
         with folder.publish("statistics") as statistics:
-            FeatureBuilder.fit_transform(stored(merge(*raw)), statistics)
+            FeatureBuilder.fit(stored(merge(*raw)), statistics)
     return FeatureBuilder.load(folder.latest("statistics"))
 
 

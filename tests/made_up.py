@@ -95,7 +95,8 @@ def awkward_tables():
     ]
     patterns += [pattern | {"profile_id": 1000 + pattern["profile_id"]} for pattern in patterns[:5]]
 
-    scores = [0.0, 0.001, 0.02, 0.1, 0.15, 0.3, 0.49999, 0.5, 0.5, 0.61235, 0.7, 0.85, 1.0] * 3 + [-1.0, 2.0, *NOT_FINITE]
+    scores = [0.0, 0.001, 0.02, 0.1, 0.15, 0.3, 0.49999, 0.5, 0.5, 0.61235, 0.7, 0.85, 1.0] * 3
+    scores += [-1.0, 2.0, *NOT_FINITE]
     log = [
         {
             "txn_id": txn_id,
@@ -137,7 +138,8 @@ def awkward_tables():
         tree(100 - number, model, number // 4 + 1, (tests * 2)[number % 5 :][: number % 6 + 1], number)
         for number, model in zip(range(12), itertools.cycle(["main", "a", "c", "retired"]))
     ]
-    runs = [("main", 0, 0.2), ("main", 1, 0.3), ("main", 1, 0.4), ("main", 2, None), ("final", 0, 0.5), ("final", 3, 7.0)]
+    runs = [("main", 0, 0.2), ("main", 1, 0.3), ("main", 1, 0.4), ("main", 2, None)]
+    runs += [("final", 0, 0.5), ("final", 3, 7.0)]
     lines = ["\thour ", None, "", "AMOUNT", "target", "amount\r", "hour", "gone"]
     return {
         "transfers": transfers,

@@ -74,9 +74,8 @@ def test_estimated_roc_areas_of_the_log(spark, data_dir):
 def test_roc_areas_depend_only_on_the_order_of_the_scores(spark, as_if_large):
     rows = spark.range(90_000).selectExpr("int(id % 50 = 0) AS label", "pmod(xxhash64(id), 30000) AS noise")
     base = "greatest(noise + 9000 * label, 10000)"
-    scored = rows.selectExpr(
-        "label", f"stack(3, 'wide', {base} / 4e4, 'low', {base} * 1e-30, 'tight', 0.5 + {base} * 1e-14) AS (model, score)"
-    )
+    scales = f"'wide', {base} / 4e4, 'low', {base} * 1e-30, 'tight', 0.5 + {base} * 1e-14"
+    scored = rows.selectExpr("label", f"stack(3, {scales}) AS (model, score)")
     exact = {row.roc_auc for row in roc_auc(score_counts(scored, ["model"]), ["model"]).collect()}
     values = scored.where("model = 'wide'").toPandas()
     ranks = values.score.rank()[values.label == 1]

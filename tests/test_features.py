@@ -37,7 +37,7 @@ def test_the_merge_names_absent_columns(spark, awkward_data, output):
 
 
 def test_a_loaded_builder_gives_any_batch_the_same_features(merged, output):
-    _, table = FeatureBuilder.fit_transform(merged, output)
+    table = FeatureBuilder.fit(merged, output).transform(merged)
     assert output.read_lines(FEATURE_LIST) == list(FEATURES)
     builder, some = FeatureBuilder.load(output), "txn_id % 7 = 0"
     assert_same_rows(builder.transform(merged.where(some)).toArrow(), table.where(some).toArrow())
@@ -49,7 +49,8 @@ def test_a_loaded_builder_gives_any_batch_the_same_features(merged, output):
 
 
 def test_behaviour_features_are_left_out_without_pattern_columns(merged, output):
-    _, table = FeatureBuilder.fit_transform(merged.drop("profile_id", *PATTERN_CONTENT), output)
+    plain = merged.drop("profile_id", *PATTERN_CONTENT)
+    table = FeatureBuilder.fit(plain, output).transform(plain)
     expected = [*FEATURES[: FEATURES.index(MEASURES[0])], "time_of_day_encoded", "amount_category_encoded"]
     assert output.read_lines(FEATURE_LIST) == table.columns[4:] == expected
 

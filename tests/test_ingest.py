@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fraudsieve.plans.ingest import ingest_transaction_files, merge_export_folders
+from fraudsieve.plans.stages import Stages
 from fraudsieve.session import small_frame
 from fraudsieve.sources.exports import TRANSACTIONS, ExportFiles
 from fraudsieve.sources.folder import Folder
@@ -65,6 +66,16 @@ def test_exports_in_folders_are_merged_and_reported(spark, tmp_path, output):
     assert {"ok_lines": 2, "bad_shape_lines": 1, "missing_amount": 1, "fraud_rows": 1}.items() <= profile.items()
 
 
+def test_a_run_can_start_from_export_files(spark, tmp_path, output):
+    write_export(tmp_path / "t.csv", [f"1;{DAY};'2024-03-10 02:30:00.250';5;Ёлка;1", "1;2", f"2;{DAY};{DAY};;x;0"])
+    write_export(tmp_path / "p.csv", [f"1;{DAY};Зарница;;3;12.0;0.5;;;;;;+2;нет;-0.25"])
+    inputs = (str(tmp_path / "t.csv"), str(tmp_path / "p.csv"), output.path)
+    staged = Stages.at(spark, *inputs, from_exports=True).merged().read_table("table").sort("txn_id").collect()
+    direct = merge_export_folders(spark, *inputs).sort("txn_line").collect()
+    assert [row[:2] for row in staged] == [(1, 1), (2, None)]
+    assert [row[2:] for row in staged] == [row[4:] for row in direct]
+
+
 def test_an_absent_location_is_refused(spark, tmp_path, output):
     with pytest.raises(FileNotFoundError, match="login-pattern exports"):
         merge_export_folders(spark, str(tmp_path), str(tmp_path / "nowhere"), output.path)

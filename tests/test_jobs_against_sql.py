@@ -31,7 +31,7 @@ def one_feature_table_per_folder(monkeypatch):
 
 
 def test_all_statements_are_found():
-    assert len(EXACT_JOBS) == 72
+    assert len(EXACT_JOBS) == 73
 
 
 @every_exact_job
