@@ -7,11 +7,13 @@ ranges before it. Only those totals, one row per range and group, are gathered o
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fraudsieve.session import small_frame
 from fraudsieve.sources.scratch import checkpointed
 
 RANGE = "_range"
@@ -57,9 +59,12 @@ def numbered(
     # Ids that count up within each sorted range need only a shift per range, and no second shuffle.
     ordered = in_ranges(rows, *by, *order).sortWithinPartitions(*by, *order)
     ranged = checkpointed(ordered.withColumn(name, F.monotonically_increasing_id()))
-    sizes = ranged.groupBy(*by, RANGE).agg(F.count("*").alias("n"), F.max(name).alias("last_id"))
-    last_number = F.sum("n").over(Window.partitionBy(*by).orderBy(RANGE))
-    shifts = sizes.select(*by, RANGE, (last_number - F.col("last_id")).alias("_shift"))
+    sizes = ranged.groupBy(*by, RANGE).agg(F.count("*"), F.max(name)).collect()
+    counted, offsets = Counter(), []
+    for *group, part, size, last_id in sorted(sizes, key=lambda row: row[RANGE]):
+        counted[tuple(group)] += size
+        offsets.append((*group, part, counted[tuple(group)] - last_id))
+    shifts = small_frame(rows.sparkSession, offsets, ranged.selectExpr(*by, RANGE, "0L AS _shift").schema)
     shifted = ranged.join(F.broadcast(shifts), [*by, RANGE]).withColumn(name, F.col(name) + F.col("_shift"))
     return shifted.drop(RANGE, "_shift")
 
