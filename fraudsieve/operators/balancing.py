@@ -69,14 +69,15 @@ def oversample(labelled: DataFrame, features: Sequence[str], seed: int = SEED) -
         "true AS is_synthetic",
         *pair_keys(),
         "gap",
-        *(f"base[{i}] + gap * (tip[{i}] - base[{i}]) AS {name}" for i, name in enumerate(features)),
+        *(f"get(base, {i}) + gap * get(step, {i}) AS {name}" for i, name in enumerate(features)),
     )
     return originals.unionByName(synthetic)
 
 
 def _lines(points: DataFrame) -> DataFrame:
-    """Number the lines from each point, the ``base``, to each of its neighbours, the ``tip``."""
+    """Number the lines from each point, the ``base``, to each of its neighbours, a ``step`` away."""
     bases = Lookup.measure(points.toDF("id", "base"), "id")
     tips = Lookup(points.toDF("neighbour", "tip"), ("neighbour",), bases.size_bytes)
     pairs = numbered(nearest_neighbours(points), "line_no", ["id", "neighbour_rank"])
-    return checkpointed(attach(pairs, bases, tips, row_id=["line_no"]))
+    lines = attach(pairs, bases, tips, row_id=["line_no"])
+    return checkpointed(lines.withColumn("step", F.zip_with("tip", "base", lambda tip, base: tip - base)).drop("tip"))

@@ -8,7 +8,9 @@ of rows and four a trillion, for all columns at once and however often a value r
 
 from __future__ import annotations
 
+import itertools
 import math
+from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 
@@ -56,25 +58,19 @@ def order_statistics(
     many times a row counts. ``rows`` is read once per pass and should be cheap to read.
     """
     found = {column: RankedValues() for column in columns}
+    if not columns:
+        return found
     ranges = []
-    for series, buckets in _histograms(rows, columns, FIRST_BUCKET, weight):
+    for series, buckets in _histograms(_values(rows, columns, weight), "series", FIRST_BUCKET):
         column = columns[series]
         found[column].count = int(buckets["n"].sum())
         whole = _Range(column, -math.inf, math.inf, 0, sorted(set(ranks(found[column].count))))
         ranges += _narrow(whole, buckets, found[column])
     while ranges:
-        lows, highs = [_literal(r.low) for r in ranges], [_literal(r.high) for r in ranges]
-        widths = [_literal(r.high - r.low) for r in ranges]
-        inside = [
-            f"if(({r.column}) >= {low} AND ({r.column}) <= {high}, {r.column}, NULL)"
-            for r, low, high in zip(ranges, lows, highs)
-        ]
-        position = f"(value - array({', '.join(lows)})[series]) / array({', '.join(widths)})[series]"
-        histograms = _histograms(rows, inside, f"floor({position} * {BUCKETS_PER_RANGE})", weight)
         ranges = [
             narrower
-            for series, buckets in histograms
-            for narrower in _narrow(ranges[series], buckets, found[ranges[series].column])
+            for searched, buckets in _look_into(rows, ranges, weight)
+            for narrower in _narrow(searched, buckets, found[searched.column])
         ]
     return found
 
@@ -107,21 +103,34 @@ def medians(rows: DataFrame, columns: Sequence[str], weight: str = "1") -> dict[
     return {column: median for column, (median,) in quantiles(rows, columns, [0.5], weight).items()}
 
 
-def _histograms(
-    rows: DataFrame, series: Sequence[str], bucket: str, weight: str
-) -> list[tuple[int, pd.DataFrame]]:
-    """Count each series into buckets. What is collected is bounded by series times buckets."""
-    if not series:
-        return []
-    counts = (
-        rows.selectExpr(
-            f"posexplode(array({', '.join(series)})) AS (series, value)", f"{weight} AS weight"
-        )
-        .where("value IS NOT NULL")
-        .groupBy("series", F.expr(f"{bucket} AS bucket"))
-        .agg(F.expr("sum(weight) AS n"), F.expr("min(value) AS low"), F.expr("max(value) AS high"))
+def _values(rows: DataFrame, columns: Sequence[str], weight: str) -> DataFrame:
+    """One row per non-null ``value``, with the place of its column as ``series``."""
+    listed = rows.selectExpr(f"posexplode(array({', '.join(columns)})) AS (series, value)", f"{weight} AS weight")
+    return listed.where("value IS NOT NULL")
+
+
+def _histograms(values: DataFrame, key: str, bucket: str) -> list[tuple[int, pd.DataFrame]]:
+    """Count the values of each key into buckets. What is collected is bounded by keys times buckets."""
+    counts = values.groupBy(key, F.expr(f"{bucket} AS bucket")).agg(
+        F.expr("sum(weight) AS n"), F.expr("min(value) AS low"), F.expr("max(value) AS high")
+    )
+    return list(counts.toArrow().to_pandas().sort_values("bucket").groupby(key))
+
+
+def _look_into(rows: DataFrame, ranges: Sequence[_Range], weight: str) -> list[tuple[_Range, pd.DataFrame]]:
+    """A finer histogram of each range. The ranges of one column stand next to each other."""
+    # The limits are looked up in constant arrays: a test per range would outgrow what the JVM compiles.
+    per_column = Counter(searched.column for searched in ranges)
+    starts = _array(itertools.accumulate(per_column.values(), initial=0))
+    lows, highs = _array(r.low for r in ranges), _array(r.high for r in ranges)
+    tries = (f"{starts}[series] + {step}" for step in range(max(per_column.values())))
+    cases = " ".join(
+        f"WHEN {at} < {starts}[series + 1] AND value >= {lows}[{at}] AND value <= {highs}[{at}] THEN {at}"
+        for at in tries
     )
-    return list(counts.toArrow().to_pandas().sort_values("bucket").groupby("series"))
+    inside = _values(rows, list(per_column), weight).selectExpr("*", f"CASE {cases} END AS part").where("part >= 0")
+    bucket = f"floor((value - {lows}[part]) / ({highs}[part] - {lows}[part]) * {BUCKETS_PER_RANGE})"
+    return [(ranges[part], buckets) for part, buckets in _histograms(inside, "part", bucket)]
 
 
 def _narrow(searched: _Range, buckets: pd.DataFrame, found: RankedValues) -> list[_Range]:
@@ -142,5 +151,6 @@ def _narrow(searched: _Range, buckets: pd.DataFrame, found: RankedValues) -> lis
     return list(narrower.values())
 
 
-def _literal(number: float) -> str:
-    return f"{number}L" if isinstance(number, int) else f"{number!r}D"
+def _array(numbers: Iterable[float]) -> str:
+    literals = (f"{number}L" if isinstance(number, int) else f"{number!r}D" for number in numbers)
+    return f"array({', '.join(literals)})"

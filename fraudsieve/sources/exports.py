@@ -126,30 +126,25 @@ class ExportFiles:
         else:
             blocks = blocks.join(self.names, "stored_as")
         numbered = attach(lines, Lookup.measure(checkpointed(blocks), *block), row_id=["line_id"])
-        return _data_lines(
-            numbered.select(
-                "file_name", F.expr("line_id + shift AS line_no"), decode_cp1251("bytes").alias("line")
-            )
-        )
+        return _data_lines(numbered.selectExpr("file_name", "line_id + shift AS line_no", "bytes"))
 
 
-def delivered_lines(deliveries: DataFrame, *keep: str) -> DataFrame:
-    """The data lines of files that arrive whole, each in the ``content`` of one row."""
+def delivered_lines(deliveries: DataFrame) -> DataFrame:
+    """The data lines, with their ``file_id``, of files that arrive whole in the ``content`` of one row each."""
     lines = F.posexplode(F.split(F.decode("content", "ISO-8859-1"), "\n")).alias("at", "latin")
+    numbered = deliveries.select("file_id", "file_name", lines)
     return _data_lines(
-        deliveries.select(*keep, lines).select(
-            *keep,
-            F.expr("at + 1L AS line_no"),
-            decode_cp1251(F.encode("latin", "ISO-8859-1")).alias("line"),
-        )
+        numbered.selectExpr("file_id", "file_name", "at + 1L AS line_no", "encode(latin, 'ISO-8859-1') AS bytes")
     )
 
 
 def _data_lines(lines: DataFrame) -> DataFrame:
-    """Drop titles, headers and empty lines, and take the carriage return off the others."""
+    """Drop titles, headers and empty lines, and decode the others without their carriage return."""
+    data = lines.where(f"line_no > {LEADING_LINES} AND bytes NOT IN (X'', X'0D')")
+    # Parsing a line costs far more than moving it, so even out huge and tiny files first.
+    data = data.repartition("file_name", "line_no").withColumn("line", decode_cp1251("bytes"))
     text = F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line)")
-    data = lines.where(rf"line_no > {LEADING_LINES} AND line NOT IN ('', '\r')")
-    return data.withColumn("raw_text", text).drop("line")
+    return data.withColumn("raw_text", text).drop("bytes", "line")
 
 
 def _write_files(files: DataFrame, folder: Folder) -> None:

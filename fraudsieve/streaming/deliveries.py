@@ -74,7 +74,7 @@ def _file_list(deliveries: DataFrame) -> DataFrame:
 
 
 def _parsed(deliveries: DataFrame, feed: Feed) -> DataFrame:
-    return feed.parse(delivered_lines(deliveries.where(F.col("feed") == feed.name), "file_id", "file_name"))
+    return feed.parse(delivered_lines(deliveries.where(F.col("feed") == feed.name)))
 
 
 def _sorted_out(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudsieve.columns import MEASURES, PATTERN_CONTENT
+from fraudsieve.columns import MEASURES, PATTERN_CONTENT, ROW_KEY
 from fraudsieve.functions.parsing import read_date, with_numbers
 from fraudsieve.operators.merge import DAY_KEY, join_patterns, typed_merged_rows, with_day_text
 from fraudsieve.session import concurrently
@@ -36,30 +36,31 @@ def stream_merge_patterns(spark: SparkSession, data_dir: str, output: str | None
     both sides are stored instead, and each batch is joined with the stored rows of its own days.
     """
     folder = output_folder(spark, output) / "streamed_merge"
-    streams = [with_day_number(stream_table(spark, data_dir, name)) for name in ("transfers", "login_patterns")]
-    numbered = streams[0].withColumn("batch_no", F.lit(0).cast("bigint"))
-    transfers = ChangeLog(folder / "transfers", numbered.schema, cluster_by=[*BY_DAY, "txn_id"])
-    patterns = ChangeLog(folder / "patterns", streams[1].schema, cluster_by=[*BY_DAY, "profile_id"])
-    schema = _merged_rows(streams[0].join(streams[1], list(DAY_KEY)), is_late=False).schema
+    transfers, patterns = (
+        with_day_number(stream_table(spark, data_dir, name)) for name in ("transfers", "login_patterns")
+    )
+    both = transfers.unionByName(patterns, allowMissingColumns=True)
+    arrivals = ChangeLog(folder / "arrivals", both.selectExpr("*", "0L AS batch_no").schema, None, BY_DAY + ROW_KEY)
+    schema = _merged_rows(transfers.join(patterns, list(DAY_KEY)), is_late=False).schema
     merged = ChangeLog(folder / "table", schema, _drop_replaced)
 
-    def handle(batch: DataFrame, batch_no: int) -> None:
-        batch = batch.withColumn("batch_no", F.lit(batch_no))
-        new_transfers, new_patterns = concurrently(
-            spark,
-            lambda: transfers.apply(batch_no, batch.where("txn_id IS NOT NULL")),
-            lambda: patterns.apply(batch_no, batch.where("profile_id IS NOT NULL")),
+    def sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return (
+            rows.where("txn_id IS NOT NULL").selectExpr(*transfers.columns),
+            rows.where("profile_id IS NOT NULL").selectExpr(*patterns.columns),
         )
-        known_patterns, earlier_transfers = concurrently(
-            spark,
-            lambda: on_days_of(patterns.read(), new_transfers),
-            lambda: on_days_of(transfers.read().where(f"batch_no < {batch_no}"), new_patterns),
-        )
-        arriving = join_patterns(new_transfers, known_patterns)
-        late = earlier_transfers.join(new_patterns, list(DAY_KEY))
-        merged.apply(batch_no, _merged_rows(arriving, is_late=False).union(_merged_rows(late, is_late=True)))
 
-    process_available(streams[0].unionByName(streams[1], allowMissingColumns=True), folder, handle)
+    def handle(batch: DataFrame, batch_no: int) -> None:
+        new_transfers, new_patterns = sides(arrivals.apply(batch_no, batch.withColumn("batch_no", F.lit(batch_no))))
+        _, all_patterns = sides(arrivals.read())
+        change = _merged_rows(join_patterns(new_transfers, on_days_of(all_patterns, new_transfers)), is_late=False)
+        if batch_no:
+            earlier_transfers, _ = sides(arrivals.read().where(f"batch_no < {batch_no}"))
+            late = join_patterns(on_days_of(earlier_transfers, new_patterns), new_patterns)
+            change = change.union(_merged_rows(late.where("profile_id IS NOT NULL"), is_late=True))
+        merged.apply(batch_no, change)
+
+    process_available(both, folder, handle)
     return merged.read().drop("is_late")
 
 
