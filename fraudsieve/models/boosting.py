@@ -9,18 +9,18 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fraudsieve.columns import ROW_KEY
 from fraudsieve.functions.scores import SEED, draw
 from fraudsieve.functions.vectors import vector
 from fraudsieve.models.trees import Tree
-from fraudsieve.operators.balancing import class_weight_columns
-from fraudsieve.session import log, small_frame, task_count
-from fraudsieve.sources.folder import Folder
-from fraudsieve.sources.scratch import checkpointed
+from fraudsieve.operators.balancing import class_sizes, class_weight_columns
+from fraudsieve.session import concurrently, log, small_frame, task_count
 from fraudsieve.sources.tables import require_columns
+from fraudsieve.storage.folder import Folder
+from fraudsieve.storage.scratch import checkpointed
 
 TOP_FEATURES = 20
 ROWS_PER_TASK = (16_000, 2_000_000)
@@ -50,11 +50,27 @@ class Boosting:
     bins: int = 32
     tolerance: float = 0.001
 
+    def trainer(self, real_frauds: int) -> GBTClassifier:
+        """The estimator for a training set with this many frauds, synthetic ones not counted."""
+        leaf_share = min(LEAF_FRAUDS_FACTOR / (2 * math.sqrt(max(real_frauds, 1))), LARGEST_LEAF_SHARE)
+        return GBTClassifier(
+            labelCol="target",
+            weightCol="weight",
+            maxDepth=self.depth,
+            stepSize=self.learning_rate,
+            maxIter=self.max_rounds,
+            subsamplingRate=self.row_share,
+            featureSubsetStrategy=str(float(self.feature_share)),
+            minInstancesPerNode=self.min_leaf_rows,
+            minWeightFractionPerNode=leaf_share if self.balanced else 0.0,
+            maxBins=self.bins,
+            validationTol=self.tolerance,
+            seed=SEED,
+        )
+
 
 MAIN = Boosting(depth=6, learning_rate=0.05, max_rounds=1000)
-PLAIN = Boosting(
-    depth=6, learning_rate=0.1, max_rounds=1000, balanced=False, min_leaf_rows=20, tolerance=0.01
-)
+PLAIN = Boosting(depth=6, learning_rate=0.1, max_rounds=1000, balanced=False, min_leaf_rows=20, tolerance=0.01)
 
 
 @dataclass(frozen=True)
@@ -66,50 +82,24 @@ class BoostedModel:
     folder: Folder
 
     @classmethod
-    def fit(
-        cls, rows: DataFrame, features: Sequence[str], settings: Boosting, folder: Folder
-    ) -> BoostedModel:
+    def fit(cls, rows: DataFrame, features: Sequence[str], settings: Boosting, folder: Folder) -> BoostedModel:
         """Train on the stored rows whose ``split`` is 'train', stop on 'val', and save the model."""
-        real = "NOT is_synthetic" if "is_synthetic" in rows.columns else "true"
-        sizes = rows.selectExpr(
-            *(f"count_if(split = '{s}' AND target = {t})" for s in ("train", "val") for t in (0, 1)),
-            f"count_if(split = 'train' AND target = 1 AND {real})",
-        ).collect()[0]
-        train_sizes, val_sizes, real_frauds = sizes[:2], sizes[2:4], sizes[4]
+        training = rows.where("split = 'train'")
+        real = training.where("NOT is_synthetic") if "is_synthetic" in rows.columns else training
+        train_sizes, val_sizes, real_frauds = concurrently(
+            folder.spark,
+            lambda: class_sizes(training),
+            lambda: class_sizes(rows.where("split = 'val'")),
+            real.where("target = 1").count,
+        )
         if not sum(train_sizes):
             raise ValueError("there are no labelled training rows")
-
-        is_val = F.col("split") == "val"
-        weight, leaf_share = F.lit(1.0), 0.0
+        weight = F.lit(1.0)
         if settings.balanced:
-            train, val = (class_weight_columns(*s)["balanced_weight"] for s in (train_sizes, val_sizes))
-            weight = F.when(is_val, val).otherwise(train)
-            leaf_share = min(LEAF_FRAUDS_FACTOR / (2 * math.sqrt(max(real_frauds, 1))), LARGEST_LEAF_SHARE)
-        examples = rows.where("split IN ('train', 'val')").select(
-            draw("order", *(c for c in (*ROW_KEY, "gap") if c in rows.columns)).alias("order"),
-            array_to_vector(vector(features)).alias("features"),
-            "target",
-            weight.alias("weight"),
-            is_val.alias("is_val"),
-        )
-        # The trainer samples by position, so a fixed layout is what makes training repeatable.
-        tasks = task_count(rows.sparkSession, sum(sizes[:4]), *ROWS_PER_TASK)
-        examples = checkpointed(examples.repartition(tasks, "order").sortWithinPartitions("order"))
-
-        trainer = GBTClassifier(
-            labelCol="target",
-            weightCol="weight",
-            maxDepth=settings.depth,
-            stepSize=settings.learning_rate,
-            maxIter=settings.max_rounds,
-            subsamplingRate=settings.row_share,
-            featureSubsetStrategy=str(float(settings.feature_share)),
-            minInstancesPerNode=settings.min_leaf_rows,
-            minWeightFractionPerNode=leaf_share,
-            maxBins=settings.bins,
-            validationTol=settings.tolerance,
-            seed=SEED,
-        )
+            train, val = (class_weight_columns(*sizes)["balanced_weight"] for sizes in (train_sizes, val_sizes))
+            weight = F.when(F.col("split") == "val", val).otherwise(train)
+        examples = _examples(rows, features, weight, sum(train_sizes) + sum(val_sizes))
+        trainer = settings.trainer(real_frauds)
         if sum(val_sizes):
             trainer.setValidationIndicatorCol("is_val")
         classifier = trainer.fit(examples)
@@ -176,3 +166,17 @@ class BoostedModel:
                     pending.append((child, features, borders, leaf, weights))
             if values.any():
                 yield Tree(features, borders, values, weights)
+
+
+def _examples(rows: DataFrame, features: Sequence[str], weight: Column, count: int) -> DataFrame:
+    """The trainer's input. It samples by position, so a fixed layout is what makes training repeatable."""
+    identity = (*ROW_KEY, "gap") if "is_synthetic" in rows.columns else ROW_KEY
+    examples = rows.where("split IN ('train', 'val')").select(
+        draw("order", *identity).alias("order"),
+        array_to_vector(vector(features)).alias("features"),
+        "target",
+        weight.alias("weight"),
+        F.expr("split = 'val' AS is_val"),
+    )
+    tasks = task_count(rows.sparkSession, count, *ROWS_PER_TASK)
+    return checkpointed(examples.repartition(tasks, "order").sortWithinPartitions("order"))

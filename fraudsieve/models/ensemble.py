@@ -13,14 +13,14 @@ from fraudsieve.columns import BLEND_MEMBERS, ROW_KEY
 from fraudsieve.functions.scores import EnsembleWeights, ensemble_probability
 from fraudsieve.models.boosting import BoostedModel, Boosting
 from fraudsieve.models.network import Network
+from fraudsieve.models.shapley import explain
 from fraudsieve.models.trees import Tree
-from fraudsieve.operators.attribution import explain
 from fraudsieve.operators.balancing import oversample
 from fraudsieve.operators.scaling import anova_scores, selected_names
 from fraudsieve.operators.tuning import choose_tree_blend, sweep_tree_blend
 from fraudsieve.session import concurrently, log
-from fraudsieve.sources.folder import Folder
-from fraudsieve.sources.scratch import stored
+from fraudsieve.storage.folder import Folder
+from fraudsieve.storage.scratch import stored
 
 # The members of the tree blend. Depth 5 is the deepest that keeps member 'a' within 50 leaves.
 _MEMBER = partial(Boosting, learning_rate=0.03, max_rounds=2000)

@@ -28,8 +28,8 @@ from fraudsieve.operators.balancing import class_sizes, class_weight_columns
 from fraudsieve.operators.evaluation import roc_auc
 from fraudsieve.operators.scaling import Scaler
 from fraudsieve.session import concurrently, log, small_frame, task_count
-from fraudsieve.sources.folder import Folder
-from fraudsieve.sources.scratch import checkpointed
+from fraudsieve.storage.folder import Folder
+from fraudsieve.storage.scratch import checkpointed
 
 MAX_EPOCHS = 100
 PATIENCE = 15
@@ -43,9 +43,7 @@ FAN_IN = 64
 BINS_PER_UNIT = 128
 BINS = 8192
 
-CURVES = tuple(
-    f"{split}_{figure}" for figure in ("loss", "auc", "precision", "recall") for split in ("train", "val")
-)
+CURVES = tuple(f"{split}_{figure}" for figure in ("loss", "auc", "precision", "recall") for split in ("train", "val"))
 
 
 @dataclass(frozen=True)
@@ -56,18 +54,14 @@ class Network:
     scaler: Scaler
 
     @classmethod
-    def fit(
-        cls, rows: DataFrame, features: Sequence[str], max_epochs: int = MAX_EPOCHS
-    ) -> tuple[Network, DataFrame]:
+    def fit(cls, rows: DataFrame, features: Sequence[str], max_epochs: int = MAX_EPOCHS) -> tuple[Network, DataFrame]:
         """Train on the stored rows whose ``split`` is 'train', with both classes weighing the same.
 
         Stops after ``PATIENCE`` epochs without a higher ROC area on 'val'. Returns the network of
         the best epoch and the learning curves.
         """
         spark, training = rows.sparkSession, rows.where("split = 'train'")
-        scaler, sizes = concurrently(
-            spark, lambda: Scaler.fit(training, features), lambda: class_sizes(training)
-        )
+        scaler, sizes = concurrently(spark, lambda: Scaler.fit(training, features), lambda: class_sizes(training))
         if not sum(sizes):
             raise ValueError("there are no labelled training rows")
         shards = task_count(spark, sum(sizes), *ROWS_PER_SHARD)

@@ -84,9 +84,7 @@ def sum_leaf_tables(
     return rows.withColumn(name, sums.asNondeterministic()(vector(features or ["0"])))
 
 
-def with_margins(
-    rows: DataFrame, forests: Sequence[Iterable[Tree]], name: str, cumulative: bool = False
-) -> DataFrame:
+def with_margins(rows: DataFrame, forests: Sequence[Iterable[Tree]], name: str, cumulative: bool = False) -> DataFrame:
     """Add the array ``name`` with the log-odds that each of ``forests`` gives the row."""
     tables = [
         LeafTable(tree.features, tree.borders, [slot], tree.leaf_values[None, :])

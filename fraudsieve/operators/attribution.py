@@ -1,4 +1,4 @@
-"""Splitting tree scores into exact, additive contributions of the features, and reporting on them.
+"""Reports on scores that were split into additive contributions of the features.
 
 An explained table has a row's feature values under their names, and ``base_value``, ``margin`` and
 one ``attribution_<feature>`` per feature. The base value plus the attributions is the margin.
@@ -6,16 +6,12 @@ one ``attribution_<feature>`` per feature. The base value plus the attributions
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from functools import cache
 
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudsieve.columns import ROW_KEY
-from fraudsieve.models.trees import LeafTable, Tree, sum_leaf_tables
 from fraudsieve.operators.ordering import top
 from fraudsieve.operators.profiling import correlation
 from fraudsieve.operators.quantiles import QUARTILES, quantiles
@@ -26,24 +22,6 @@ DEPENDENCE_FEATURES = 6
 SUMMARY_FEATURES = 20
 
 
-def explain(rows: DataFrame, trees: Sequence[Tree], features: Sequence[str]) -> DataFrame:
-    """Explain every row by the Shapley values of ``features`` for the summed margin of ``trees``."""
-    unknown = sorted({name for tree in trees for name in tree.features} - set(features))
-    if unknown:
-        raise ValueError(f"the models need features that the table lacks: {', '.join(unknown)}")
-    slot_of = {name: slot for slot, name in enumerate(features, start=1)}
-    base_value, tables = 0.0, []
-    for tree in trees:
-        players = list(dict.fromkeys(tree.features))
-        expected = _expectations(tree)
-        index, shares = _coalitions(tuple(players.index(name) for name in tree.features))
-        values = np.vstack([tree.leaf_values, shares @ expected[index]])
-        tables.append(LeafTable(tree.features, tree.borders, [0, *map(slot_of.get, players)], values))
-        base_value += float(expected[-1])
-    summed = sum_leaf_tables(rows, tables, len(features) + 1, "parts")
-    return unpack_explanation(summed, base_value, features)
-
-
 def unpack_explanation(rows: DataFrame, base_value: float, features: Sequence[str]) -> DataFrame:
     """Make an explained table from the array ``parts``: the margin, then each attribution."""
     return rows.selectExpr(
@@ -54,37 +32,6 @@ def unpack_explanation(rows: DataFrame, base_value: float, features: Sequence[st
     ).drop("parts")
 
 
-def _expectations(tree: Tree) -> np.ndarray:
-    """The expected leaf value when each level goes left (0), right (1) or both ways by weight (2).
-
-    It is indexed by those digits in base 3, root first; the last entry is the tree's mean.
-    """
-    depth = len(tree.features)
-    expected = tree.leaf_values.reshape([2] * depth, order="F")
-    weights = tree.leaf_weights.reshape([2] * depth, order="F")
-    for level in reversed(range(depth)):
-        node_weights = weights.sum(axis=level, keepdims=True)
-        mean = (expected * weights).sum(axis=level, keepdims=True) / node_weights
-        expected, weights = np.concatenate([expected, mean], axis=level), node_weights
-    return expected.ravel()
-
-
-@cache
-def _coalitions(player_of_level: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
-    """Where ``_expectations`` has each [coalition, leaf], and Shapley's [player, coalition] weights."""
-    players = len(set(player_of_level))
-    coalitions, leaves = np.arange(2**players)[:, None], np.arange(2 ** len(player_of_level))
-    index = np.zeros((len(coalitions), len(leaves)), np.int32)
-    for level, player in enumerate(player_of_level):
-        index += 2 * index + np.where(coalitions >> player & 1, leaves >> level & 1, 2)
-    shares = np.zeros((players, len(coalitions)))
-    for player, coalition in np.ndindex(shares.shape):
-        others = (coalition & ~(1 << player)).bit_count()
-        sign = 1 if coalition >> player & 1 else -1
-        shares[player, coalition] = sign / (players * math.comb(players - 1, others))
-    return index, shares
-
-
 def attribution_table(explained: DataFrame, features: Sequence[str]) -> DataFrame:
     """The explanations alone, with each attribution under its feature's name."""
     attributions = (f"attribution_{name} AS {name}" for name in features)
@@ -101,9 +48,7 @@ def long_form(explained: DataFrame, features: Sequence[str], *keep: str) -> Data
 def rank_features(explained: DataFrame, features: Sequence[str]) -> DataFrame:
     """Rank the features by mean absolute attribution. The result is computed at once and kept."""
     means = ", ".join(f"'{name}', nvl(avg(abs(attribution_{name})), 0D)" for name in features)
-    importances = explained.selectExpr(f"map({means}) AS means").selectExpr(
-        "explode(means) AS (feature, importance)"
-    )
+    importances = explained.selectExpr(f"map({means}) AS means").selectExpr("explode(means) AS (feature, importance)")
     ranked = top(importances, len(features), "importance_rank", F.round("importance", 9).desc(), "feature")
     return small_frame(explained.sparkSession, ranked.collect(), IMPORTANCE_SCHEMA)
 
@@ -117,9 +62,7 @@ def leading_features(ranking: DataFrame, count: int) -> list[str]:
 def dependence(explained: DataFrame, ranking: DataFrame, count: int = DEPENDENCE_FEATURES) -> DataFrame:
     """Every value of the most important features, paired with its attribution."""
     pairs = long_form(explained, leading_features(ranking, count), *ROW_KEY)
-    return pairs.selectExpr(
-        *ROW_KEY, "feature", "place AS importance_rank", "feature_value", "attribution"
-    )
+    return pairs.selectExpr(*ROW_KEY, "feature", "place AS importance_rank", "feature_value", "attribution")
 
 
 def first_of_each_class(rows: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from fraudsieve.operators.joins import Lookup, attach
 from fraudsieve.operators.neighbours import NEIGHBOURS, as_points, nearest_neighbours, pair_keys
 from fraudsieve.operators.ordering import numbered
 from fraudsieve.session import log
-from fraudsieve.sources.scratch import checkpointed
+from fraudsieve.storage.scratch import checkpointed
 
 
 def class_sizes(labelled: DataFrame) -> tuple[int, int]:

@@ -11,8 +11,8 @@ from fraudsieve.functions.scores import DEFAULT_THRESHOLD, decide, risk_band
 from fraudsieve.operators.joins import Lookup, attach
 from fraudsieve.operators.ordering import top
 from fraudsieve.session import concurrently, small_frame
-from fraudsieve.sources.folder import Folder
-from fraudsieve.sources.scratch import checkpointed
+from fraudsieve.storage.folder import Folder
+from fraudsieve.storage.scratch import checkpointed
 
 PAGE_ROWS = 100
 RECIPIENT_DISPLAY_LENGTH = 30
@@ -91,7 +91,5 @@ def run_summary(scored: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> Data
 def export_cases(flagged_rows: DataFrame, folder: Folder) -> DataFrame:
     """Store flagged feature rows as a table, as CSV and as JSON records."""
     table = folder.write_table("table", flagged_rows)
-    concurrently(
-        folder.spark, lambda: folder.write_csv("csv", table), lambda: folder.write_records("json", table)
-    )
+    concurrently(folder.spark, lambda: folder.write_csv("csv", table), lambda: folder.write_records("json", table))
     return table

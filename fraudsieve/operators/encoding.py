@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from fraudsieve.operators.joins import Lookup, attach, is_small, row_bytes
 from fraudsieve.operators.ordering import numbered
 from fraudsieve.operators.parties import RECIPIENT_KEY, by_recipient, outcome_counts
-from fraudsieve.sources.folder import Folder
-from fraudsieve.sources.scratch import checkpointed
+from fraudsieve.storage.folder import Folder
+from fraudsieve.storage.scratch import checkpointed
 
 MISSING_CATEGORY = "nan"
 UNSEEN_CODE = -1

@@ -23,8 +23,8 @@ from fraudsieve.operators.encoding import CategoryCodes, name_missing_categories
 from fraudsieve.operators.joins import Lookup, attach
 from fraudsieve.operators.quantiles import medians
 from fraudsieve.session import concurrently
-from fraudsieve.sources.folder import Folder
-from fraudsieve.sources.scratch import checkpointed
+from fraudsieve.storage.folder import Folder
+from fraudsieve.storage.scratch import checkpointed
 
 FEATURE_LIST = "feature_list.txt"
 

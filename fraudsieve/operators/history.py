@@ -20,7 +20,7 @@ from fraudsieve.functions.features import AMOUNT_DEVIATION
 from fraudsieve.functions.metrics import sums
 from fraudsieve.operators.parties import CLIENT_KEY, RECIPIENT_KEY
 from fraudsieve.session import shuffle_partitions
-from fraudsieve.sources.scratch import checkpointed
+from fraudsieve.storage.scratch import checkpointed
 
 MOMENT = "timestampdiff(MILLISECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', trans_datetime)"
 CELL = ["party", "slice", "salt"]

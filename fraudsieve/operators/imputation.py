@@ -12,9 +12,7 @@ from fraudsieve.operators.quantiles import medians
 from fraudsieve.session import concurrently
 
 
-def fit_fill_values(
-    rows: DataFrame, numeric: Sequence[str], text: Sequence[str]
-) -> dict[str, float | str]:
+def fit_fill_values(rows: DataFrame, numeric: Sequence[str], text: Sequence[str]) -> dict[str, float | str]:
     """The median of each numeric column and the most frequent value of each text column.
 
     Columns without any value are left out.

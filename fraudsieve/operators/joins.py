@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fraudsieve.functions.scores import draw, uniform
 from fraudsieve.session import concurrently, shuffle_partitions, small_frame
-from fraudsieve.sources.scratch import checkpointed
+from fraudsieve.storage.scratch import checkpointed
 
 # A table up to this size may be broadcast, and can't overload a task however its keys are spread.
 SMALL_TABLE_SETTING = "spark.fraudsieve.smallTableBytes"

@@ -19,7 +19,7 @@ from fraudsieve.columns import ROW_KEY
 from fraudsieve.functions.vectors import to_matrix, vector
 from fraudsieve.operators.cells import Cells
 from fraudsieve.operators.joins import HotKeys
-from fraudsieve.sources.scratch import checkpointed
+from fraudsieve.storage.scratch import checkpointed
 
 NEIGHBOURS = 3
 CELL_ROWS = 1024

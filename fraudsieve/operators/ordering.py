@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudsieve.session import small_frame
-from fraudsieve.sources.scratch import checkpointed
+from fraudsieve.storage.scratch import checkpointed
 
 RANGE = "_range"
 
@@ -36,9 +36,7 @@ def running_sums(
     and the groups must be a fixed few, such as models; each may have any size.
     """
     ranged = checkpointed(in_ranges(rows, *by, *order))
-    totals = ranged.groupBy(*by, RANGE).agg(
-        *(F.expr(f"sum({term}) AS {name}") for name, term in sums.items())
-    )
+    totals = ranged.groupBy(*by, RANGE).agg(*(F.expr(f"sum({term}) AS {name}") for name, term in sums.items()))
     group = Window.partitionBy(*by)
     earlier = group.orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
@@ -52,9 +50,7 @@ def running_sums(
     return ranged.join(F.broadcast(offsets), [*by, RANGE]).withColumns(running).drop(RANGE)
 
 
-def numbered(
-    rows: DataFrame, name: str, order: Sequence[Column | str], by: Sequence[str] = ()
-) -> DataFrame:
+def numbered(rows: DataFrame, name: str, order: Sequence[Column | str], by: Sequence[str] = ()) -> DataFrame:
     """Number the rows from 1 in ``order``, separately for each of a few groups ``by``."""
     # Ids that count up within each sorted range need only a shift per range, and no second shuffle.
     ordered = in_ranges(rows, *by, *order).sortWithinPartitions(*by, *order)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fraudsieve.functions.parsing import finite
 from fraudsieve.operators.joins import Lookup
-from fraudsieve.sources.folder import Folder
+from fraudsieve.storage.folder import Folder
 
 CLIENT_KEY = "cst_dim_id"
 RECIPIENT_KEY = "direction"
@@ -91,6 +91,4 @@ def load_recipients(folder: Folder) -> Lookup:
 def count_newcomers_as_zero(rows: DataFrame) -> DataFrame:
     """Give parties that the statistics don't know counts of 0. Rows without a party keep nulls."""
     keys = dict.fromkeys(CLIENT_COUNTS, CLIENT_KEY) | {"recipient_popularity": RECIPIENT_KEY}
-    return rows.withColumns(
-        {name: F.expr(f"if({key} IS NULL, NULL, nvl({name}, 0))") for name, key in keys.items()}
-    )
+    return rows.withColumns({name: F.expr(f"if({key} IS NULL, NULL, nvl({name}, 0))") for name, key in keys.items()})

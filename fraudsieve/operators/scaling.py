@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fraudsieve.operators.ordering import top
 from fraudsieve.session import small_frame
-from fraudsieve.sources.folder import Folder
+from fraudsieve.storage.folder import Folder
 
 SELECTED_FEATURES = 30
 
@@ -70,9 +70,7 @@ class Scaler:
         return cls(**folder.read_json("scaling.json"))
 
 
-def anova_scores(
-    labelled: DataFrame, features: Sequence[str], keep: int = SELECTED_FEATURES
-) -> DataFrame:
+def anova_scores(labelled: DataFrame, features: Sequence[str], keep: int = SELECTED_FEATURES) -> DataFrame:
     """Rank the features by their F statistic between the classes and mark the best ``keep``.
 
     A feature that is constant within each class has no score. It ranks first if the two constants

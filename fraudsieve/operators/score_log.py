@@ -11,9 +11,7 @@ from fraudsieve.columns import BLEND_MEMBERS, MODELS
 from fraudsieve.functions.scores import is_labelled, member_mean, valid_score
 
 
-def distinct_scores(
-    score_log: DataFrame, required: Sequence[str], optional: Sequence[str] = ()
-) -> DataFrame:
+def distinct_scores(score_log: DataFrame, required: Sequence[str], optional: Sequence[str] = ()) -> DataFrame:
     """Each transfer once, if the ``required`` models scored it; missing ``optional`` scores are null."""
     scores = [valid_score(f"p_{model}").alias(f"p_{model}") for model in (*required, *optional)]
     for model in required:

@@ -12,8 +12,8 @@ from fraudsieve.functions.metrics import ratio
 from fraudsieve.functions.scores import SEED, draw, is_labelled
 from fraudsieve.operators.ordering import top
 from fraudsieve.operators.quantiles import order_statistics
-from fraudsieve.sources.folder import Folder
-from fraudsieve.sources.scratch import checkpointed
+from fraudsieve.storage.folder import Folder
+from fraudsieve.storage.scratch import checkpointed
 
 # Each held-out set takes its share of the rows that the ones before it left. The rest is 'train'.
 TEST_THEN_VALIDATION = {"test": 0.2, "val": 0.2}
@@ -32,9 +32,7 @@ class StratifiedSplit:
     seed: int = SEED
 
     @classmethod
-    def fit(
-        cls, transfers: DataFrame, shares: Mapping[str, float] | None = None, seed: int = SEED
-    ) -> StratifiedSplit:
+    def fit(cls, transfers: DataFrame, shares: Mapping[str, float] | None = None, seed: int = SEED) -> StratifiedSplit:
         """Find the cut-offs for a table with one row per ``txn_id``."""
         shares = shares or TEST_THEN_VALIDATION
 
@@ -97,9 +95,7 @@ def logged_training_rows(rows: DataFrame, score_log: DataFrame) -> DataFrame:
 def split_sizes(rows: DataFrame) -> DataFrame:
     """The size and fraud rate of each ``split``, and its share of all rows and of all fraud."""
     counts = checkpointed(
-        rows.groupBy("split").agg(
-            F.count("*").alias("n_rows"), F.expr("count_if(target = 1) AS fraud_rows")
-        )
+        rows.groupBy("split").agg(F.count("*").alias("n_rows"), F.expr("count_if(target = 1) AS fraud_rows"))
     )
     all_rows, all_fraud = counts.agg(F.sum("n_rows"), F.sum("fraud_rows")).collect()[0]
     return counts.withColumns(

@@ -29,9 +29,7 @@ def weightings(members: int, step: int) -> list[tuple[int, ...]]:
     return [(*shares, 100 - sum(shares)) for shares in leading if sum(shares) <= 100]
 
 
-def sweep(
-    scored: DataFrame, candidates: DataFrame, thresholds: Sequence[float], slack: float = 0.0
-) -> DataFrame:
+def sweep(scored: DataFrame, candidates: DataFrame, thresholds: Sequence[float], slack: float = 0.0) -> DataFrame:
     """Confusion counts and objectives for every candidate and ascending threshold, even without rows.
 
     ``scored`` has ``label``, ``score`` and the columns of ``candidates``.
@@ -63,17 +61,13 @@ def _count_reached(cutoffs: Sequence[float], passed: int = 0) -> str:
     return f"if(score >= {cutoffs[middle]!r}D, {above}, {_count_reached(cutoffs[:middle], passed)})"
 
 
-def sweep_models(
-    scored: DataFrame, models: Sequence[str], thresholds: Sequence[float] = MODEL_THRESHOLDS
-) -> DataFrame:
+def sweep_models(scored: DataFrame, models: Sequence[str], thresholds: Sequence[float] = MODEL_THRESHOLDS) -> DataFrame:
     """Sweep the cut-offs for each of ``models``."""
     listed = small_frame(scored.sparkSession, [(model,) for model in models], "model string")
     return sweep(scored, listed, thresholds)
 
 
-def blended(
-    scores: DataFrame, members: Sequence[str], grid: Sequence[Sequence[int]]
-) -> tuple[DataFrame, DataFrame]:
+def blended(scores: DataFrame, members: Sequence[str], grid: Sequence[Sequence[int]]) -> tuple[DataFrame, DataFrame]:
     """Score every row under every weighting of ``grid``; returns those scores and the candidates.
 
     The weightings are a constant of the query and stand in the columns ``w_<member>_pct``.

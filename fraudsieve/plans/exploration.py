@@ -16,8 +16,8 @@ from fraudsieve.operators.parties import by_recipient, outcome_counts
 from fraudsieve.operators.quantiles import medians, quantiles
 from fraudsieve.plans.inputs import merged_rows, read_transfers
 from fraudsieve.session import small_frame
-from fraudsieve.sources.scratch import checkpointed
 from fraudsieve.sources.tables import read_table
+from fraudsieve.storage.scratch import checkpointed
 
 # 2**14 registers give a standard error of 0.8%, a sixth of the promised 5%.
 SKETCH_REGISTER_BITS = 14
@@ -74,9 +74,7 @@ def pattern_profile(patterns: DataFrame) -> DataFrame:
 def missing_values_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the null, NaN and infinite cells in each column of both raw tables that has any."""
     transfers, patterns = (
-        profiling.missing_by_column(read_table(spark, data_dir, name)).select(
-            F.lit(name).alias("table_name"), "*"
-        )
+        profiling.missing_by_column(read_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
         for name in ("transfers", "login_patterns")
     )
     return transfers.union(patterns)
@@ -84,9 +82,7 @@ def missing_values_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accuracy_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score always predicting clean and always predicting fraud: the yardstick for any accuracy."""
-    sizes = read_transfers(spark, data_dir).selectExpr(
-        "count_if(target = 0) AS clean", "count_if(target = 1) AS fraud"
-    )
+    sizes = read_transfers(spark, data_dir).selectExpr("count_if(target = 0) AS clean", "count_if(target = 1) AS fraud")
     outcomes = sizes.selectExpr(
         "stack(2, 0, 0L, 0L, fraud, clean, 1, fraud, clean, 0L, 0L) AS (always_predict, tp, fp, fn, tn)"
     )
@@ -170,9 +166,7 @@ def audit_target_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     recipients, weighted by their rows.
     """
     outcomes = by_recipient(read_transfers(spark, data_dir).where(is_labelled()), *outcome_counts())
-    rates = checkpointed(
-        outcomes.selectExpr("labelled_rows AS n", "fraud_rows", "fraud_rows / labelled_rows AS rate")
-    )
+    rates = checkpointed(outcomes.selectExpr("labelled_rows AS n", "fraud_rows", "fraud_rows / labelled_rows AS rate"))
     mean = rates.selectExpr("nvl(sum(fraud_rows) / sum(n), 0D)").collect()[0][0]
     squares = f"if(min(rate) = max(rate), 0, sum(n * pow(rate - {mean!r}D, 2)))"
     # A group mean's covariance with the label is its own variance.

@@ -28,8 +28,8 @@ from fraudsieve.operators.splitting import with_logged_holdout
 from fraudsieve.plans.inputs import feature_rows, merged_rows, read_score_log, read_transfers
 from fraudsieve.plans.stages import Stages
 from fraudsieve.session import collect_at_most, concurrently, log
-from fraudsieve.sources.scratch import checkpointed, output_folder, stored
 from fraudsieve.sources.tables import read_table
+from fraudsieve.storage.scratch import checkpointed, output_folder, stored
 
 MAX_LIST_LINES = 100_000
 

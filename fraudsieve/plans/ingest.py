@@ -15,9 +15,9 @@ from fraudsieve.operators.merge import match_counts
 from fraudsieve.operators.ordering import numbered
 from fraudsieve.session import concurrently
 from fraudsieve.sources.exports import PATTERNS, STATUSES, TRANSACTIONS, ExportFiles, Feed
-from fraudsieve.sources.folder import Folder
-from fraudsieve.sources.scratch import output_folder, stored
 from fraudsieve.sources.tables import SCHEMAS, read_table
+from fraudsieve.storage.folder import Folder
+from fraudsieve.storage.scratch import output_folder, stored
 
 
 def ingest_transaction_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -51,9 +51,7 @@ def tables_from_exports(spark: SparkSession, data_dir: str, output: str | None =
     return read_table(spark, folder.path, "transfers")
 
 
-def merge_export_folders(
-    spark: SparkSession, transactions: str, patterns: str, output: str | None = None
-) -> DataFrame:
+def merge_export_folders(spark: SparkSession, transactions: str, patterns: str, output: str | None = None) -> DataFrame:
     """Load and merge exports that lie as files: ``transactions`` and ``patterns`` are their locations."""
     return merge_exports(
         ExportFiles(Folder(spark, transactions).require("transaction exports")),

@@ -10,8 +10,8 @@ from fraudsieve.functions.parsing import finite
 from fraudsieve.operators.feature_table import FeatureBuilder
 from fraudsieve.operators.merge import merge
 from fraudsieve.operators.score_log import distinct_scores, labelled_part
-from fraudsieve.sources.scratch import checkpointed, scratch_folder, stored
 from fraudsieve.sources.tables import read_table
+from fraudsieve.storage.scratch import checkpointed, scratch_folder, stored
 
 
 def read_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,9 +34,7 @@ def merged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge(read_table(spark, data_dir, "transfers"), read_table(spark, data_dir, "login_patterns"))
 
 
-def feature_rows(
-    spark: SparkSession, data_dir: str, only: Callable[[DataFrame], DataFrame] | None = None
-) -> DataFrame:
+def feature_rows(spark: SparkSession, data_dir: str, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """The feature table as a plan over the stored merged table; store it before reading it repeatedly.
 
     The statistics always cover all rows. ``only`` picks the merged rows that features are built for.

@@ -15,17 +15,12 @@ from fraudsieve.operators.balancing import class_sizes, class_weight_columns, ov
 from fraudsieve.operators.feature_table import FEATURE_LIST
 from fraudsieve.operators.neighbours import as_points, nearest_neighbours, pair_keys
 from fraudsieve.operators.scaling import Scaler, anova_scores, selected_names
-from fraudsieve.operators.splitting import (
-    logged_training_rows,
-    sample_exactly,
-    split_sizes,
-    with_logged_holdout,
-)
+from fraudsieve.operators.splitting import logged_training_rows, sample_exactly, split_sizes, with_logged_holdout
 from fraudsieve.plans.inputs import feature_rows, read_score_log, read_transfers
 from fraudsieve.plans.stages import write_split
-from fraudsieve.sources.folder import Folder
-from fraudsieve.sources.scratch import checkpointed, output_folder, stored
 from fraudsieve.sources.tables import table_path
+from fraudsieve.storage.folder import Folder
+from fraudsieve.storage.scratch import checkpointed, output_folder, stored
 
 
 def stratified_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

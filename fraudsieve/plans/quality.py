@@ -16,8 +16,8 @@ from fraudsieve.operators.splitting import with_logged_holdout
 from fraudsieve.plans.ensembling import compare, pair_scores
 from fraudsieve.plans.inputs import feature_rows, logged_pairs, read_score_log, read_transfers
 from fraudsieve.session import concurrently
-from fraudsieve.sources.scratch import output_folder
 from fraudsieve.sources.tables import read_table
+from fraudsieve.storage.scratch import output_folder
 
 COMPARED_METRICS = ("f1", "f2", "precision", "recall", "roc_auc")
 

@@ -10,13 +10,18 @@ from fraudsieve.models.trees import TREE_MODELS, SavedEnsemble
 from fraudsieve.operators import cases
 from fraudsieve.operators.score_log import distinct_scores
 from fraudsieve.plans.inputs import feature_rows, read_score_log
-from fraudsieve.sources.scratch import output_folder
 from fraudsieve.sources.tables import read_table
+from fraudsieve.storage.scratch import output_folder
 
 
-def score_with_saved_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Score every row with the saved main model and tree blend, carrying on without a neural net."""
-    ensemble = SavedEnsemble.load(read_table(spark, data_dir, "saved_trees"))
+def score_with_saved_models(
+    spark: SparkSession, data_dir: str, output: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Score every row with the saved main model and tree blend, carrying on without a neural net.
+
+    The ``saved_trees`` table is taken from ``model_dir``, if that is given.
+    """
+    ensemble = SavedEnsemble.load(read_table(spark, model_dir or data_dir, "saved_trees"))
     scores = ensemble.score(feature_rows(spark, data_dir)).select(
         *ROW_KEY, *(f"p_{model}" for model in TREE_MODELS), "p_blend", "fraud_probability", "prediction"
     )

@@ -18,13 +18,7 @@ from fraudsieve.functions.scores import BLEND_SLACK, decide
 from fraudsieve.models.boosting import MAIN, BoostedModel
 from fraudsieve.models.ensemble import TreeBlend
 from fraudsieve.models.network import Network
-from fraudsieve.operators.evaluation import (
-    EVALUATION_COLUMNS,
-    class_report,
-    curve_points,
-    evaluate,
-    with_every_model,
-)
+from fraudsieve.operators.evaluation import EVALUATION_COLUMNS, class_report, curve_points, evaluate, with_every_model
 from fraudsieve.operators.feature_table import FEATURE_LIST, FeatureBuilder
 from fraudsieve.operators.merge import match_counts, merge
 from fraudsieve.operators.splitting import StratifiedSplit, split_sizes
@@ -32,9 +26,9 @@ from fraudsieve.operators.tuning import best, sweep_models
 from fraudsieve.plans.ingest import write_raw_tables
 from fraudsieve.session import concurrently
 from fraudsieve.sources.exports import ExportFiles
-from fraudsieve.sources.folder import Folder
-from fraudsieve.sources.scratch import checkpointed, output_folder
 from fraudsieve.sources.tables import read_checked, table_path
+from fraudsieve.storage.folder import Folder
+from fraudsieve.storage.scratch import checkpointed, output_folder
 
 SCORE_KEYS = (*ROW_KEY, "target", "split")
 
@@ -196,15 +190,12 @@ def tune_threshold(folder: Folder, model: str, scores: DataFrame, objective: str
     return threshold
 
 
-def write_decisions(
-    folder: Folder, model: str, scores: DataFrame, threshold: float, slack: float = 0.0
-) -> DataFrame:
-    """Store and return the row scores with their predictions, and report on the 'test' rows."""
+def write_decisions(folder: Folder, model: str, scores: DataFrame, threshold: float, slack: float = 0.0) -> None:
+    """Store the row scores with their predictions, and report on the 'test' rows."""
     decisions = {"threshold": F.lit(threshold), "prediction": decide("fraud_probability", threshold, slack)}
     scores = folder.write_table("scores", scores.withColumns(decisions))
     tested = with_every_model(as_scored(scores, model, "test"), [model])
     folder.write_summary("class_report", class_report(folder.write_summary("metrics", evaluate(tested))))
-    return scores
 
 
 def read_metrics(folder: Folder) -> DataFrame:

@@ -1 +1 @@
-"""Reading inputs and storing outputs."""
+"""Reading the input tables and the export files."""

@@ -14,17 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudsieve.columns import DEVICE_COLUMNS, MEASURES
-from fraudsieve.functions.parsing import (
-    as_column,
-    decode_cp1251,
-    read_date,
-    read_number,
-    read_time,
-    read_whole_number,
-)
+from fraudsieve.functions.parsing import as_column, decode_cp1251, read_date, read_number, read_time, read_whole_number
 from fraudsieve.operators.joins import Lookup, attach
-from fraudsieve.sources.folder import Folder
-from fraudsieve.sources.scratch import checkpointed, scratch_folder
+from fraudsieve.storage.folder import Folder
+from fraudsieve.storage.scratch import checkpointed, scratch_folder
 
 LEADING_LINES = 2
 FIELD_FORMAT = {"sep": ";", "quote": '"', "escape": '"', "columnNameOfCorruptRecord": "misshapen"}

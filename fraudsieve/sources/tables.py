@@ -39,6 +39,8 @@ SCHEMAS = {
     "feature_lines": "line_no bigint, line_text string",
 }
 
+# About how many bytes of input files a stream takes at a time.
+MICRO_BATCH_SETTING = "spark.fraudsieve.microBatchBytes"
 MICRO_BATCH_BYTES = 64 * 2**30
 
 
@@ -60,10 +62,9 @@ def read_checked(spark: SparkSession, path: str, name: str) -> DataFrame:
     return table.selectExpr(*columns)
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, batch_bytes: int = MICRO_BATCH_BYTES
-) -> DataFrame:
-    """Read the files of an input table as they arrive, about ``batch_bytes`` at a time."""
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read the files of an input table as they arrive, with its declared schema."""
+    batch_bytes = spark.conf.get(MICRO_BATCH_SETTING, str(MICRO_BATCH_BYTES))
     # The file source takes a plain path for a folder. A glob matches a single file too.
     folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(data_dir))
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)

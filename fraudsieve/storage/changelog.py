@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fraudsieve.session import small_frame
-from fraudsieve.sources.folder import Folder, version_number
+from fraudsieve.storage.folder import Folder, version_number
 
 # The table is rewritten once its pending changes are this many, or this large beside its snapshot.
 MAX_PENDING_CHANGES = 500

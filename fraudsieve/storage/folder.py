@@ -21,6 +21,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -53,17 +54,18 @@ class Folder:
         """The last part of the path."""
         return self.path.rstrip("/").rsplit("/", 1)[-1]
 
-    def _hadoop(self):
+    def on_hadoop(self) -> tuple[JavaObject, JavaObject]:
+        """The Hadoop file system that holds this location, and its path there."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def _glob(self, pattern: str) -> list[str]:
-        file_system, path = (self / pattern)._hadoop()
+        file_system, path = (self / pattern).on_hadoop()
         return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
     def exists(self) -> bool:
         """Whether there is a file or folder at this path."""
-        file_system, path = self._hadoop()
+        file_system, path = self.on_hadoop()
         return file_system.exists(path)
 
     def require(self, what: str) -> Folder:
@@ -74,17 +76,17 @@ class Folder:
 
     def qualified(self) -> str:
         """The absolute path, with its file system's scheme."""
-        file_system, path = self._hadoop()
+        file_system, path = self.on_hadoop()
         return file_system.makeQualified(path).toString()
 
     def size(self) -> int:
         """The bytes in all files here."""
-        file_system, path = self._hadoop()
+        file_system, path = self.on_hadoop()
         return file_system.getContentSummary(path).getLength()
 
     def fingerprint(self) -> str:
         """A short text that changes when files are added, removed or rewritten here."""
-        file_system, path = self._hadoop()
+        file_system, path = self.on_hadoop()
         content = file_system.getContentSummary(path)
         changed = file_system.getFileStatus(path).getModificationTime()
         facts = (self.qualified(), content.getFileCount(), content.getLength(), changed)
@@ -163,7 +165,7 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Store a small UTF-8 file."""
-        file_system, path = (self / name)._hadoop()
+        file_system, path = (self / name).on_hadoop()
         stream = file_system.create(path, False)
         try:
             stream.write(text.encode())
@@ -172,7 +174,7 @@ class Folder:
 
     def read_text(self, name: str) -> str:
         """Read a small UTF-8 file."""
-        file_system, path = (self / name).require(name)._hadoop()
+        file_system, path = (self / name).require(name).on_hadoop()
         stream = file_system.open(path)
         try:
             return bytes(stream.readAllBytes()).decode()

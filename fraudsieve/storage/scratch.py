@@ -9,7 +9,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudsieve.sources.folder import Folder
+from fraudsieve.storage.folder import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -26,9 +26,10 @@ def shared_folder(spark: SparkSession) -> Folder:
             if not re.fullmatch(r"local(\[.*\])?", context.master):
                 raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
             path = tempfile.mkdtemp(prefix="fraudsieve-")
-        if not in_use:
+        folder = Folder(spark, path)
+        if not (in_use or "").startswith(folder.qualified()):
             context.setCheckpointDir(path)
-    return Folder(spark, path)
+    return folder
 
 
 def output_folder(spark: SparkSession, output: str | None) -> Folder:
@@ -41,7 +42,7 @@ def output_folder(spark: SparkSession, output: str | None) -> Folder:
 def scratch_folder(spark: SparkSession) -> Folder:
     """Make a folder for intermediate tables. It is removed when the application ends."""
     folder = shared_folder(spark) / f"fraudsieve-scratch-{uuid.uuid4().hex}"
-    file_system, path = folder._hadoop()
+    file_system, path = folder.on_hadoop()
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
     return folder

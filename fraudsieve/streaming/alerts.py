@@ -11,11 +11,11 @@ from fraudsieve.models.trees import SavedEnsemble
 from fraudsieve.operators.feature_table import FeatureBuilder
 from fraudsieve.operators.merge import join_patterns, merge, typed_merged_rows
 from fraudsieve.session import concurrently
-from fraudsieve.sources.folder import Folder
-from fraudsieve.sources.scratch import output_folder, stored
 from fraudsieve.sources.tables import read_table, stream_table, table_path
+from fraudsieve.storage.changelog import ChangeLog, clustered
+from fraudsieve.storage.folder import Folder
+from fraudsieve.storage.scratch import output_folder, stored
 from fraudsieve.streaming.batches import process_available
-from fraudsieve.streaming.changelog import ChangeLog, clustered
 from fraudsieve.streaming.merging import BY_DAY, on_days_of, with_day_number
 
 ALERT_SCHEMA = """
@@ -23,18 +23,21 @@ ALERT_SCHEMA = """
     fraud_probability double, risk_band string"""
 
 
-def stream_fraud_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_fraud_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Score arriving transfers with the saved models, and store one alert for each suspicious row.
 
     The first call fits the feature statistics on the whole tables and freezes them, so no score
-    depends on which rows share its batch.
+    depends on which rows share its batch. The ``saved_trees`` table is taken from ``model_dir``, if
+    that is given.
     """
     folder = output_folder(spark, output) / "alerts"
     builder, patterns, ensemble = concurrently(
         spark,
         lambda: frozen_statistics(folder, data_dir),
         lambda: _patterns_by_day(folder, data_dir),
-        lambda: SavedEnsemble.load(read_table(spark, data_dir, "saved_trees")),
+        lambda: SavedEnsemble.load(read_table(spark, model_dir or data_dir, "saved_trees")),
     )
     alerts = ChangeLog(folder / "table", StructType.fromDDL(ALERT_SCHEMA))
 

@@ -8,8 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudsieve.sources.folder import Folder
-from fraudsieve.streaming.changelog import ChangeLog
+from fraudsieve.storage.changelog import ChangeLog
+from fraudsieve.storage.folder import Folder
 
 
 def process_available(

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from fraudsieve.session import concurrently
 from fraudsieve.sources.exports import FEEDS, STATUSES, Feed, delivered_lines
-from fraudsieve.sources.folder import Folder
-from fraudsieve.sources.scratch import output_folder
 from fraudsieve.sources.tables import stream_table
+from fraudsieve.storage.changelog import ChangeLog, latest_by
+from fraudsieve.storage.folder import Folder
+from fraudsieve.storage.scratch import output_folder
 from fraudsieve.streaming.batches import cached, process_available
-from fraudsieve.streaming.changelog import ChangeLog, latest_by
 
 _latest_delivery = latest_by("file_id", ["feed", "file_name"], totals=["deliveries"])
 

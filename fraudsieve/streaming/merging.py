@@ -9,10 +9,10 @@ from fraudsieve.columns import MEASURES, PATTERN_CONTENT, ROW_KEY
 from fraudsieve.functions.parsing import read_date, with_numbers
 from fraudsieve.operators.merge import DAY_KEY, join_patterns, typed_merged_rows, with_day_text
 from fraudsieve.session import concurrently
-from fraudsieve.sources.scratch import output_folder
 from fraudsieve.sources.tables import stream_table
+from fraudsieve.storage.changelog import ChangeLog, latest_by
+from fraudsieve.storage.scratch import output_folder
 from fraudsieve.streaming.batches import process_available
-from fraudsieve.streaming.changelog import ChangeLog, latest_by
 
 BY_DAY = ("day_no", "cst_dim_id")
 
@@ -40,7 +40,8 @@ def stream_merge_patterns(spark: SparkSession, data_dir: str, output: str | None
         with_day_number(stream_table(spark, data_dir, name)) for name in ("transfers", "login_patterns")
     )
     both = transfers.unionByName(patterns, allowMissingColumns=True)
-    arrivals = ChangeLog(folder / "arrivals", both.selectExpr("*", "0L AS batch_no").schema, None, BY_DAY + ROW_KEY)
+    numbered = both.selectExpr("*", "0L AS batch_no")
+    arrivals = ChangeLog(folder / "arrivals", numbered.schema, cluster_by=[*BY_DAY, *ROW_KEY])
     schema = _merged_rows(transfers.join(patterns, list(DAY_KEY)), is_late=False).schema
     merged = ChangeLog(folder / "table", schema, _drop_replaced)
 

@@ -14,10 +14,10 @@ from fraudsieve.functions.scores import decide
 from fraudsieve.operators.parties import CLIENT_KEY, CLIENT_STATISTICS, RECIPIENT_KEY, client_activity
 from fraudsieve.operators.score_log import by_model, labelled_part
 from fraudsieve.session import concurrently
-from fraudsieve.sources.scratch import output_folder
 from fraudsieve.sources.tables import stream_table
+from fraudsieve.storage.changelog import ChangeLog, latest_by
+from fraudsieve.storage.scratch import output_folder
 from fraudsieve.streaming.batches import process_available, store_updates, track_groups
-from fraudsieve.streaming.changelog import ChangeLog, latest_by
 
 
 def stream_client_statistics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

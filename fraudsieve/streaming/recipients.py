@@ -12,10 +12,10 @@ from fraudsieve.functions.features import RECIPIENT, derive
 from fraudsieve.functions.metrics import sums
 from fraudsieve.functions.parsing import finite
 from fraudsieve.operators.parties import RECIPIENT_KEY, by_recipient, outcome_counts
-from fraudsieve.sources.folder import Folder
-from fraudsieve.sources.scratch import output_folder
 from fraudsieve.sources.tables import read_table
-from fraudsieve.streaming.changelog import ChangeLog
+from fraudsieve.storage.changelog import ChangeLog
+from fraudsieve.storage.folder import Folder
+from fraudsieve.storage.scratch import output_folder
 
 TOTALS = """
     direction string, recipient_popularity bigint, amount_sum double, amount_count bigint,

@@ -11,6 +11,13 @@ import pyarrow.compute as pc
 
 from fraudsieve.sources.tables import SCHEMAS
 
+# Settings that force the code paths of large inputs: nothing is broadcast and small partitions stay apart.
+AS_IF_LARGE = {
+    "spark.fraudsieve.smallTableBytes": "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def run_sql(sql, data_dir):
     with duckdb.connect() as connection:

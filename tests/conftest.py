@@ -4,7 +4,8 @@ from pathlib import Path
 import pytest
 
 from fraudsieve.session import build_session
-from fraudsieve.sources.folder import Folder
+from fraudsieve.storage.folder import Folder
+from tests.comparing import AS_IF_LARGE
 from tests.made_up import awkward_tables, write_tables
 
 
@@ -13,8 +14,6 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
-        # Thousands of tiny queries never repay the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone with daylight saving, to show that wall-clock times are left alone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -70,11 +69,4 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Take the code paths of large inputs: nothing is broadcast and small partitions stay apart."""
-    configure(
-        {
-            "spark.fraudsieve.smallTableBytes": "0",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    configure(AS_IF_LARGE)

@@ -11,7 +11,7 @@ from fraudsieve.plans import features
 from fraudsieve.plans.inputs import merged_rows
 from fraudsieve.plans.stages import Stages, raw_paths
 from fraudsieve.session import small_frame
-from fraudsieve.sources.scratch import stored
+from fraudsieve.storage.scratch import stored
 from tests.comparing import assert_same_rows, physical_plan
 from tests.made_up import NOON
 

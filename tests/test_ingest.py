@@ -11,7 +11,7 @@ from fraudsieve.plans.ingest import ingest_transaction_files, merge_export_folde
 from fraudsieve.plans.stages import Stages
 from fraudsieve.session import small_frame
 from fraudsieve.sources.exports import TRANSACTIONS, ExportFiles
-from fraudsieve.sources.folder import Folder
+from fraudsieve.storage.folder import Folder
 from tests.made_up import export
 
 DAY = "'2024-03-10 00:00:00.000'"

@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
 import pytest
@@ -9,7 +10,9 @@ import pytest
 from fraudsieve.cli import JOB_MODULES, jobs
 from fraudsieve.plans import inputs
 from fraudsieve.streaming import final_tables_sql
-from tests.comparing import assert_matches_sql, physical_plan
+from tests.comparing import AS_IF_LARGE, assert_same_rows, physical_plan, run_sql
+
+UNSCALABLE_NODES = ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")
 
 
 def sql_of(job):
@@ -19,34 +22,40 @@ def sql_of(job):
 
 
 EXACT_JOBS = {name: job for name, job in jobs().items() if sql_of(job)}
-every_exact_job = pytest.mark.parametrize("job", EXACT_JOBS.values(), ids=EXACT_JOBS)
-shared_feature_rows = cache(inputs.feature_rows)
-
 
-@pytest.fixture(autouse=True)
-def one_feature_table_per_folder(monkeypatch):
-    for module in JOB_MODULES:
-        if hasattr(module, "feature_rows"):
-            monkeypatch.setattr(module, "feature_rows", shared_feature_rows)
 
+@pytest.fixture(scope="module", params=["small_data", "awkward_data", "empty_data"])
+def runs(request, spark):
+    """Start the selected jobs, several at a time, since each is too small to fill the cores.
 
-def test_all_statements_are_found():
-    assert len(EXACT_JOBS) == 73
+    They share one feature table. The awkward tables take the code paths of large inputs.
+    """
+    data_dir, session = request.getfixturevalue(request.param), spark.newSession()
+    for name, value in AS_IF_LARGE.items() if request.param == "awkward_data" else ():
+        session.conf.set(name, value)
 
+    def run(job):
+        result = job(session, data_dir)
+        return result.toArrow(), physical_plan(result)
 
-@every_exact_job
-def test_ordinary_tables(spark, small_data, job):
-    result = job(spark, small_data)
-    assert_matches_sql(result, sql_of(job), small_data)
-    plan = physical_plan(result)
-    assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if node in plan]
+    tests = [item for item in request.session.items if "runs" in item.fixturenames]
+    selected = dict.fromkeys(test.callspec.params["job"] for test in tests)
+    feature_rows = cache(inputs.feature_rows)
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        for module in JOB_MODULES:
+            if hasattr(module, "feature_rows"):
+                patch.setattr(module, "feature_rows", feature_rows)
+        yield data_dir, {job: pool.submit(run, job) for job in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@every_exact_job
-def test_awkward_tables_without_broadcasts(spark, awkward_data, as_if_large, job):
-    assert_matches_sql(job(spark, awkward_data), sql_of(job), awkward_data)
+def test_all_statements_are_found():
+    assert len(EXACT_JOBS) == 73
 
 
-@every_exact_job
-def test_empty_tables(spark, empty_data, job):
-    assert_matches_sql(job(spark, empty_data), sql_of(job), empty_data)
+@pytest.mark.parametrize("job", EXACT_JOBS.values(), ids=EXACT_JOBS)
+def test_the_job_matches_its_sql(runs, job):
+    data_dir, started = runs
+    rows, plan = started[job].result()
+    assert_same_rows(rows, run_sql(sql_of(job), data_dir))
+    assert not [node for node in UNSCALABLE_NODES if node in plan]

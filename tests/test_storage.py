@@ -2,8 +2,8 @@ import pytest
 from pyspark import SparkContext
 
 from fraudsieve.session import collect_at_most, small_frame
-from fraudsieve.sources.folder import Folder
-from fraudsieve.sources.scratch import CHECKPOINT_SETTING, output_folder, shared_folder, stored
+from fraudsieve.storage.folder import Folder
+from fraudsieve.storage.scratch import CHECKPOINT_SETTING, output_folder, shared_folder, stored
 from tests.comparing import assert_same_rows
 from tests.made_up import AWKWARD_TEXT
 

@@ -3,8 +3,8 @@
 import pytest
 
 from fraudsieve.columns import FEATURES
+from fraudsieve.models.shapley import explain
 from fraudsieve.models.trees import SavedEnsemble, load_trees
-from fraudsieve.operators.attribution import explain
 from fraudsieve.plans import ensembling, explanation, quality, review
 from fraudsieve.plans.explanation_sql import ATTRIBUTION_DEPENDENCE
 from tests.comparing import assert_matches_sql, assert_same_rows

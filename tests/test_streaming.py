@@ -8,10 +8,10 @@ from pyspark.errors import StreamingQueryException
 
 from fraudsieve.plans.ingest_sql import INGEST_TRANSACTION_FILES
 from fraudsieve.session import small_frame
-from fraudsieve.sources.folder import COMPLETE, Folder
-from fraudsieve.sources.tables import read_table
+from fraudsieve.sources.tables import MICRO_BATCH_SETTING, read_table
+from fraudsieve.storage.changelog import ChangeLog, latest_by
+from fraudsieve.storage.folder import COMPLETE, Folder
 from fraudsieve.streaming import alerts, deliveries, final_tables_sql, merging, monitoring, recipients
-from fraudsieve.streaming.changelog import ChangeLog, latest_by
 from tests.comparing import assert_matches_sql
 from tests.made_up import awkward_tables, deliver, write_tables
 
@@ -59,6 +59,15 @@ def test_shuffled_arrivals_with_stops(spark, awkward_data, tmp_path, output, mon
     assert_matches_sql(job(spark, data_dir, output.path), expected, awkward_data)
 
 
+def test_a_backlog_is_taken_in_several_micro_batches(spark, awkward_data, tmp_path, output, configure):
+    configure({MICRO_BATCH_SETTING: "1"})
+    for rows in itertools.batched(awkward_tables()["transfers"], 80):
+        deliver(tmp_path, "transfers", rows)
+    result = monitoring.stream_client_statistics(spark, tmp_path, output.path)
+    assert len((output / "client_statistics/table").versions("changes")) == 4
+    assert_matches_sql(result, final_tables_sql.STREAM_CLIENT_STATISTICS, awkward_data)
+
+
 def test_a_shorter_redelivery_removes_the_earlier_lines(spark, tmp_path, output):
     shorter, *earlier = awkward_tables()["export_files"]
     for files in (earlier, [shorter]):
