@@ -37,7 +37,8 @@ class Boosting:
     """Training settings.
 
     Training ends, and the model is cut back, at the first round that lowers the validation log loss
-    by less than the share ``tolerance``. With ``balanced``, both classes weigh the same in total.
+    by less than the share ``tolerance``. ``balanced`` gives both classes the same total weight in
+    training, and ``balanced_validation`` does so in that loss.
     """
 
     depth: int
@@ -48,7 +49,8 @@ class Boosting:
     feature_share: float = 1.0
     min_leaf_rows: int = 1
     bins: int = 32
-    tolerance: float = 0.001
+    balanced_validation: bool = False
+    tolerance: float = 0.01
 
     def trainer(self, real_frauds: int) -> GBTClassifier:
         """The estimator for a training set with this many frauds, synthetic ones not counted."""
@@ -69,8 +71,8 @@ class Boosting:
         )
 
 
-MAIN = Boosting(depth=6, learning_rate=0.05, max_rounds=1000)
-PLAIN = Boosting(depth=6, learning_rate=0.1, max_rounds=1000, balanced=False, min_leaf_rows=20, tolerance=0.01)
+MAIN = Boosting(depth=6, learning_rate=0.05, max_rounds=1000, balanced_validation=True, tolerance=0.001)
+PLAIN = Boosting(depth=6, learning_rate=0.1, max_rounds=1000, balanced=False, min_leaf_rows=20)
 
 
 @dataclass(frozen=True)
@@ -94,10 +96,8 @@ class BoostedModel:
         )
         if not sum(train_sizes):
             raise ValueError("there are no labelled training rows")
-        weight = F.lit(1.0)
-        if settings.balanced:
-            train, val = (class_weight_columns(*sizes)["balanced_weight"] for sizes in (train_sizes, val_sizes))
-            weight = F.when(F.col("split") == "val", val).otherwise(train)
+        val_weight = _weight(val_sizes, settings.balanced_validation)
+        weight = F.when(F.col("split") == "val", val_weight).otherwise(_weight(train_sizes, settings.balanced))
         examples = _examples(rows, features, weight, sum(train_sizes) + sum(val_sizes))
         trainer = settings.trainer(real_frauds)
         if sum(val_sizes):
@@ -168,6 +168,10 @@ class BoostedModel:
                 yield Tree(features, borders, values, weights)
 
 
+def _weight(sizes: tuple[int, int], balanced: bool) -> Column:
+    return class_weight_columns(*sizes)["balanced_weight"] if balanced else F.lit(1.0)
+
+
 def _examples(rows: DataFrame, features: Sequence[str], weight: Column, count: int) -> DataFrame:
     """The trainer's input. It samples by position, so a fixed layout is what makes training repeatable."""
     identity = (*ROW_KEY, "gap") if "is_synthetic" in rows.columns else ROW_KEY

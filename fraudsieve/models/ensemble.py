@@ -23,6 +23,8 @@ from fraudsieve.storage.folder import Folder
 from fraudsieve.storage.scratch import stored
 
 # The members of the tree blend. Depth 5 is the deepest that keeps member 'a' within 50 leaves.
+# They stop on the plain validation loss: real frauds score lower than synthetic ones, so a loss that
+# balances the classes would end training after the first few trees.
 _MEMBER = partial(Boosting, learning_rate=0.03, max_rounds=2000)
 MEMBER_SETTINGS = {
     "a": _MEMBER(depth=5, row_share=0.75, feature_share=0.75, min_leaf_rows=20),
