@@ -53,10 +53,12 @@ def gradient(
 ) -> np.ndarray:
     """The gradient of the mean log loss, weighted by ``cost``, under dropout and with the penalty."""
     network = layers(weights, x.shape[1])
-    inputs, gates = [x], [1]
+    inputs, gates = [x], []
     for (matrix, bias), rate in zip(network, DROPOUT):
         sums = inputs[-1] @ matrix + bias
-        kept = (sums > 0) & (random.random(sums.shape, np.float32) >= rate)
+        # Each 64-bit draw decides the dropout of four units.
+        lots = random.bit_generator.random_raw((len(sums), len(bias) // 4)).view(np.uint16)
+        kept = (sums > 0) & (lots >= int(rate * 2**16))
         gates.append(kept * np.float32(1 / (1 - rate)))
         inputs.append(sums * gates[-1])
     margin = (inputs[-1] @ network[-1][0] + network[-1][1])[:, 0]
@@ -65,7 +67,8 @@ def gradient(
     for at, (matrix, _) in reversed(list(enumerate(network))):
         penalty = 2 * L2_PENALTY * matrix if at < len(HIDDEN_UNITS) else 0
         parts += [error.sum(axis=0), (inputs[at].T @ error + penalty).ravel()]
-        error = error @ matrix.T * gates[at]
+        if at:
+            error = error @ matrix.T * gates[at - 1]
     return np.concatenate(parts[::-1])
 
 
@@ -82,9 +85,10 @@ def train_pass(
         square += 0.001 * (slope * slope - square)
         rate = LEARNING_RATE * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
         weights -= rate * mean / (np.sqrt(square) + 1e-7)
-        # The penalty shrinks unused weights without end, and subnormal numbers are very slow.
+        # The penalty shrinks unused weights and their moments without end, and subnormal numbers are slow.
         if step % 16 == 0:
             state[:2] *= np.abs(state[:2]) > 1e-12
+            np.maximum(square, 1e-24, out=square)
     return state
 
 

@@ -58,7 +58,8 @@ class Network:
         """Train on the stored rows whose ``split`` is 'train', with both classes weighing the same.
 
         Stops after ``PATIENCE`` epochs without a higher ROC area on 'val'. Returns the network of
-        the best epoch and the learning curves.
+        the best epoch and the learning curves. Their training loss is the class-weighted one that
+        is being minimised; the validation loss is a plain mean.
         """
         spark, training = rows.sparkSession, rows.where("split = 'train'")
         scaler, sizes = concurrently(spark, lambda: Scaler.fit(training, features), lambda: class_sizes(training))
@@ -166,11 +167,12 @@ def _learning_curves(examples: DataFrame, snapshots: Mapping[int, np.ndarray]) -
     def histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x, y, is_val = to_matrix(batch["x"]), batch["target"].to_numpy(), batch["is_val"].to_numpy()
+            cost = np.where(is_val, 1, batch["cost"].to_numpy())
             for epoch, weights in snapshots.items():
                 margin = dense.margins(weights, x)
                 score = np.floor(margin * BINS_PER_UNIT).clip(-BINS // 2, BINS // 2).astype(int)
                 bins, of_row = np.unique(2 * score + is_val, return_inverse=True)
-                loss = np.logaddexp(0, np.where(y, -margin, margin))
+                loss = cost * np.logaddexp(0, np.where(y, -margin, margin))
                 totals = {"frauds": y, "cleans": 1 - y, "loss": loss}
                 yield pa.record_batch(
                     {"epoch": np.full(len(bins), epoch), "is_val": bins % 2, "score": bins // 2}
