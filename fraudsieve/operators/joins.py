@@ -15,7 +15,7 @@ from fraudsieve.storage.scratch import checkpointed
 
 # A table up to this size may be broadcast, and can't overload a task however its keys are spread.
 SMALL_TABLE_SETTING = "spark.fraudsieve.smallTableBytes"
-SMALL_TABLE_BYTES = 64 * 2**20
+SMALL_TABLE_BYTES = 16 * 2**20
 
 # A hot key gets one salt for every quarter of a task's fair share that it holds in a sample.
 SAMPLE_SHARE = 0.01
