@@ -5,7 +5,6 @@ from __future__ import annotations
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -20,24 +19,37 @@ K1, B = 1.2, 0.75
 BUCKETS = 2**18
 COUNTERS = ("term_documents", "topic_documents", "topic_terms", "topic_bytes")
 
-# Terms ignore the case of A-Z and end at ASCII punctuation.
+# Terms ignore the case of A-Z and end at ASCII punctuation or white space.
+SEPARATORS = string.punctuation + string.whitespace
 TERM_BYTES = bytes.maketrans(
-    (string.ascii_uppercase + string.punctuation).encode(),
-    (string.ascii_lowercase + " " * len(string.punctuation)).encode(),
+    (string.ascii_uppercase + SEPARATORS).encode(), (string.ascii_lowercase + " " * len(SEPARATORS)).encode()
 )
 
+# 2**64 divided by the golden ratio: multiplying by it mixes a word into its upper bits.
+MIXER = np.uint64(0x9E3779B97F4A7C15)
+
 # What a document weighs in a shard besides its text. It bounds the number of documents there.
 ROW_BYTES = 1024
 
 
 def terms_of(text: bytes) -> np.ndarray:
-    """The 32-bit hash of each term, repeats included."""
-    return np.fromiter(map(crc32, text.translate(TERM_BYTES).split()), np.int64)
+    """A 32-bit hash of each term's first and last eight bytes, repeats included."""
+    spaced = b" " + text.translate(TERM_BYTES) + b" " * 8
+    inside = np.frombuffer(spaced, np.uint8) != ord(" ")
+    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+    starts, lengths, runs = edges[::2], edges[1::2] - edges[::2], _runs_of_eight(spaced)
+    beyond = 8 * np.maximum(8 - lengths, 0).view(np.uint64)
+    first, last = runs[starts] << beyond >> beyond, runs[starts + np.maximum(lengths - 8, 0)] << beyond
+    return (((first * MIXER).byteswap() ^ last) * MIXER >> 32).view(np.int64)
 
 
 def topic_of(text: bytes) -> int:
-    """The bucket of the least term hash. The more terms two texts share, the likelier it is the same."""
-    return min(map(crc32, text.translate(TERM_BYTES).split()), default=0) % BUCKETS
+    """A MinHash of the text's runs of eight bytes. The more wording two texts share, the likelier it is the same."""
+    return int((_runs_of_eight(text.translate(TERM_BYTES).ljust(8)) * MIXER).min() >> 24) % BUCKETS
+
+
+def _runs_of_eight(text: bytes) -> np.ndarray:
+    return np.ndarray(len(text) - 7, "<u8", text, strides=(1,))
 
 
 @dataclass(frozen=True)
@@ -74,8 +86,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for value in batch["text"]:
             text = value.as_py()
-            terms = terms_of(text)
-            topic = terms.min() % BUCKETS if len(terms) else 0
+            terms, topic = terms_of(text), topic_of(text)
             # Indexed addition counts a repeated bucket once.
             with_term[terms & (BUCKETS - 1)] += 1
             documents[topic] += 1

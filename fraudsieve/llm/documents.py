@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,18 +39,23 @@ def text_bytes() -> Column:
     return text_of().cast("binary")
 
 
-def per_row(function: Callable, schema: str, *columns: Column | str) -> Column:
-    """The value of ``function`` for each row, computed once, on Arrow batches."""
+def per_batch(function: Callable[..., Iterable], schema: str, *columns: Column | str) -> Column:
+    """The values that ``function`` gives for the rows of Arrow arrays, computed once."""
     result_type = DataType.fromDDL(schema)
     arrow_type = to_arrow_type(result_type)
 
     def on_batch(*arrays: pa.Array) -> pa.Array:
-        return pa.array([function(*(value.as_py() for value in row)) for row in zip(*arrays)], arrow_type)
+        return pa.array(list(function(*arrays)), arrow_type)
 
     # The optimizer would copy a deterministic call into every filter on its result.
     return F.arrow_udf(on_batch, result_type).asNondeterministic()(*columns)
 
 
+def per_row(function: Callable, schema: str, *columns: Column | str) -> Column:
+    """The value of ``function`` for each row, computed once."""
+    return per_batch(lambda *arrays: (function(*(cell.as_py() for cell in row)) for row in zip(*arrays)), schema, *columns)
+
+
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """The documents as operators see them that refer to one by its id.
 

@@ -1,6 +1,6 @@
 """Training sequences of related documents, chosen by lexical retrieval.
 
-Documents are dealt to shards of equal size, those with common terms together. In a shard, the document
+Documents are dealt to shards of equal size, those with common wording together. In a shard, the document
 that opens a window is its seed, and its best unused BM25 neighbours fill the window. The one that
 overflows goes on in the next window as its seed, so only the last window of a shard needs padding.
 The texts are shuffled once, and their tokens not at all.
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -94,9 +95,8 @@ class _ShardPacker:
 
     def pack(self, rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        texts, end = rows["text"].to_pylist(), np.array(self.end_id, TOKEN_ID).tobytes()
-        encoded = [self.encoder.ids(text.decode()) + end for text in texts]
-        lengths = np.array([len(ids) for ids in encoded]) // TOKEN_ID.itemsize
+        ids = self.encoder.ids(rows["text"].combine_chunks())
+        lengths = np.array([len(of_text) + 1 for of_text in ids])
 
         seen, pools = Counter(), defaultdict(list)
         for row, document in enumerate(rows["doc_id"].to_pylist()):
@@ -104,7 +104,7 @@ class _ShardPacker:
             seen[document] += 1
         order, filled = [], 0
         for pool in pools.values():
-            index = InvertedIndex([texts[row] for row in pool], self.statistics.value)
+            index = InvertedIndex(rows["text"].take(pool).to_pylist(), self.statistics.value)
             order += [pool[place] for place in self._retrieval_order(index, lengths[pool].tolist(), filled)]
             filled = (filled + int(lengths[pool].sum())) % self.window
         copies = np.repeat(list(pools), [len(pool) for pool in pools.values()])
@@ -112,18 +112,18 @@ class _ShardPacker:
         edges = np.append(0, np.cumsum(lengths[order]))
         cuts = np.union1d(edges, np.arange(0, edges[-1], self.window))
         place = np.searchsorted(edges, cuts[:-1], side="right") - 1
-        owner, starts, sizes = np.array(order)[place], cuts[:-1] - edges[place], np.diff(cuts)
-        spans = zip(owner.tolist(), (starts * TOKEN_ID.itemsize).tolist(), (sizes * TOKEN_ID.itemsize).tolist())
+        owner, end = np.array(order)[place], np.array([self.end_id], TOKEN_ID)
+        stream = np.concatenate([part for row in order for part in (ids[row], end)])
         return pa.table(
             {
                 "doc_id": rows["doc_id"].take(owner),
                 "copy": copies[place],
-                "start": starts,
-                "length": sizes,
+                "start": cuts[:-1] - edges[place],
+                "length": np.diff(cuts),
                 "doc_tokens": lengths[owner],
                 "sequence_id": rows["shard"][0].as_py() * SEQUENCES_PER_SHARD + cuts[:-1] // self.window,
                 "offset": cuts[:-1] % self.window,
-                "ids": pa.array((encoded[row][start : start + size] for row, start, size in spans), pa.binary()),
+                "ids": pa.array((stream[start:stop].tobytes() for start, stop in pairwise(cuts.tolist())), pa.binary()),
             }
         )
 

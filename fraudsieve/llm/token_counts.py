@@ -7,14 +7,15 @@ sections' spans. The counts then add up exactly, and nothing is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudsieve.llm.documents import doc_id, per_row, text_of
+from fraudsieve.llm.documents import doc_id, per_batch, text_of
 from fraudsieve.llm.tokens import Encoder
 
 # A token that crosses an edge goes to the section with its first character, its last one, or most of them.
@@ -69,16 +70,20 @@ def count_section_tokens(
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {', '.join(RULES)}")
-    attribute = partial(_attribute, Encoder(docs.sparkSession, tokenizer), rule)
-    counted = docs.select(doc_id(), per_row(attribute, COUNTS, text_of(), sections.cast(SECTIONS)).alias("counts"))
+    encoder = Encoder(docs.sparkSession, tokenizer)
+
+    def attribute(texts: pa.Array, spans: pa.Array) -> Iterator[list[tuple]]:
+        for length, offsets, of_text in zip(pc.utf8_length(texts).to_pylist(), encoder.offsets(texts), spans):
+            yield _attribute(length, *offsets, of_text.as_py(), rule)
+
+    counted = docs.select(doc_id(), per_batch(attribute, COUNTS, text_of(), sections.cast(SECTIONS)).alias("counts"))
     return counted.select("doc_id", F.inline("counts"))
 
 
-def _attribute(encoder: Encoder, rule: str, text: str, sections: list[dict | None] | None) -> list[tuple]:
+def _attribute(length: int, starts: np.ndarray, ends: np.ndarray, sections: list | None, rule: str) -> list[tuple]:
     sections = [part for part in sections or [] if part]
     names = list(dict.fromkeys([None, *(part["name"] for part in sections)]))
-    edges, owners = _intervals(sections, names, len(text))
-    starts, ends = encoder.offsets(text)
+    edges, owners = _intervals(sections, names, length)
     first = np.searchsorted(edges[:-1], starts, side="right") - 1
     last = np.maximum(np.searchsorted(edges[:-1], ends, side="left") - 1, first)
     allocated, crossing = owners[last if rule == "last" else first], np.flatnonzero(first != last)

@@ -5,10 +5,13 @@ from __future__ import annotations
 import codecs
 import json
 import os
-import re
-import struct
+import string
+from collections.abc import Iterator
+from itertools import accumulate, pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -21,17 +24,15 @@ TOKEN_ID = np.dtype("<u4")
 UNPRINTABLE = [byte for byte in range(256) if byte <= 0x20 or 0x7F <= byte <= 0xA0 or byte == 0xAD]
 BYTE_CHARACTERS = "".join(chr(256 + UNPRINTABLE.index(byte) if byte in UNPRINTABLE else byte) for byte in range(256))
 
-# A byte-level tokenizer never merges across a space that precedes a word, nor from letters into punctuation.
-WORD_START = re.compile(r" (?=\S)")
-PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+)([.,;:!?]?)")
+# The first bytes of characters that are surely no white space, in UTF-8.
+VISIBLE = bytes([*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 
-# Bounds on what a task remembers.
-REMEMBERED_WORDS = 2**20
-REMEMBERED_LENGTH = 48
+# Latin or Cyrillic letters, which a byte-level tokenizer takes in one piece with the space before them.
+PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+$"
 
 
 class Encoder:
-    """Encodes texts without special tokens; their spellings in a text are ordinary text.
+    """Encodes batches of texts without special tokens; their spellings in a text are ordinary text.
 
     It is made where the application starts, and loads its vocabulary in a task when first used.
     """
@@ -42,30 +43,30 @@ class Encoder:
         self._definition = spark.sparkContext.broadcast(Folder(spark, folder or ".").read_text(name))
         self._loaded = None
 
-    def ids(self, text: str) -> bytes:
-        """The ids of ``text``, as little-endian unsigned 32-bit integers."""
-        return self._vocabulary().ids(text)
+    def ids(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text."""
+        return self._vocabulary().ids(texts.cast(pa.large_string()))
 
-    def offsets(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """The code points at which the tokens start and end. Tokens that share a character all cover it."""
-        return self._vocabulary().offsets(text)
+    def offsets(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text, the code points at which its tokens start and end. Tokens may share a character."""
+        return self._vocabulary().offsets(texts.cast(pa.large_string()))
 
-    def _vocabulary(self) -> _WholeTexts | _WordByWord:
+    def _vocabulary(self) -> _WholeTexts:
         if self._loaded is None:
             definition = self._definition.value
-            whole = _WholeTexts(definition)
-            self._loaded = _WordByWord(whole) if _is_plain_byte_level(json.loads(definition)) else whole
+            self._loaded = (_DistinctWords if _is_plain_byte_level(json.loads(definition)) else _WholeTexts)(definition)
         return self._loaded
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
-        and not any(definition["model"].get(mark) for mark in ("end_of_word_suffix", "continuing_subword_prefix"))
+        and not any(model.get(mark) for mark in ("end_of_word_suffix", "continuing_subword_prefix"))
+        and all(character in model["vocab"] for character in BYTE_CHARACTERS)
         and all(token["special"] for token in definition.get("added_tokens", []))
     )
 
@@ -79,47 +80,81 @@ class _WholeTexts:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
 
-    def ids(self, text: str) -> bytes:
-        return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+    def ids(self, texts: pa.Array) -> list[np.ndarray]:
+        return [np.array(self.tokenizer.encode(text.as_py(), add_special_tokens=False).ids, TOKEN_ID) for text in texts]
 
-    def offsets(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        spans = np.array(self.tokenizer.encode(text, add_special_tokens=False).offsets, np.int64).reshape(-1, 2)
-        return spans[:, 0], spans[:, 1]
+    def offsets(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for text in texts:
+            spans = self.tokenizer.encode(text.as_py(), add_special_tokens=False).offsets
+            yield tuple(np.array(spans, np.int64).reshape(-1, 2).T)
 
 
-class _WordByWord(dict):
-    """A byte-level tokenizer that remembers the ids of each word with its leading space, which saves most calls."""
+class _DistinctWords(_WholeTexts):
+    """A byte-level tokenizer, called once per distinct word of a batch. The result is the same, much sooner."""
 
-    def __init__(self, whole: _WholeTexts) -> None:
-        self.whole, self.merge = whole, whole.tokenizer.model.tokenize
-        self.marks = {mark: whole.ids(mark) for mark in ".,;:!?"}
-        vocabulary = whole.tokenizer.get_vocab()
+    def __init__(self, definition: str) -> None:
+        super().__init__(definition)
+        vocabulary = self.tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
-    def __missing__(self, word: str) -> bytes:
-        plain = PLAIN_WORD.fullmatch(word)
-        if not plain:
-            ids = self.whole.ids(" " + word)
-        elif plain[2]:
-            ids = self[plain[1]] + self.marks[plain[2]]
-        else:
-            spelling, _ = codecs.charmap_decode(b" " + word.encode(), "strict", BYTE_CHARACTERS)
-            ids = _packed([token.id for token in self.merge(spelling)])
-        if len(word) <= REMEMBERED_LENGTH and len(self) < REMEMBERED_WORDS:
-            self[word] = ids
-        return ids
-
-    def ids(self, text: str) -> bytes:
-        first, *words = WORD_START.split(text)
-        return self.whole.ids(first) + b"".join(map(self.__getitem__, words))
-
-    def offsets(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        widths = self.token_bytes[np.frombuffer(self.ids(text), TOKEN_ID)]
-        ends = np.cumsum(widths)
-        begun = np.cumsum(np.frombuffer(text.encode(), np.uint8) & 0xC0 != 0x80)
-        return begun[ends - widths] - 1, begun[ends - 1]
-
-
-def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+    def ids(self, texts: pa.Array) -> list[np.ndarray]:
+        data, text_edges = _laid_out(texts)
+        word_edges = _word_edges(data, text_edges)
+        words = _cut(data, word_edges, pa.large_string()).dictionary_encode()
+        stream, id_edges = _laid_out(self._word_ids(words.dictionary).take(words.indices))
+        ends = id_edges[np.searchsorted(word_edges, text_edges[1:])] // TOKEN_ID.itemsize
+        return np.split(np.frombuffer(stream, TOKEN_ID), ends)[:-1]
+
+    def offsets(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for text, ids in zip(texts, self.ids(texts)):
+            widths = self.token_bytes.take(ids)
+            ends = widths.cumsum()
+            begun = np.cumsum(np.frombuffer(text.as_buffer(), np.uint8) & 0xC0 != 0x80)
+            yield begun.take(ends - widths) - 1, begun.take(ends - 1)
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """The ids of each word as bytes. A plain word needs no splitting, and goes straight to the merges."""
+        data, edges = _laid_out(words)
+        spelling, _ = codecs.charmap_decode(data, "strict", BYTE_CHARACTERS)
+        merge, split = self.tokenizer.model.tokenize, self.tokenizer.pre_tokenizer.pre_tokenize_str
+        cut = np.zeros(len(spelling) + 1, bool)
+        cut[edges] = True
+        for word in np.flatnonzero(pc.invert(pc.match_substring_regex(words, PLAIN_WORD))).tolist():
+            for end in accumulate((len(part) for part, _ in split(words[word].as_py())), initial=edges[word]):
+                cut[end] = True
+        parts = pairwise(np.flatnonzero(cut).tolist())
+        ids = np.array([token.id for start, end in parts for token in merge(spelling[start:end])], TOKEN_ID)
+        firsts = np.searchsorted(self.token_bytes.take(ids).cumsum(), edges, side="right")
+        return _cut(pa.py_buffer(ids), firsts * TOKEN_ID.itemsize, pa.large_binary())
+
+
+def _word_edges(data: pa.Buffer, text_edges: np.ndarray) -> np.ndarray:
+    """Places that no byte-level token crosses, and where a cut changes no token beside it.
+
+    They are before the white space that precedes a word, after it unless it is a space, and between a
+    letter and punctuation.
+    """
+    text = data.to_pybytes()
+
+    def is_in(members: bytes) -> np.ndarray:
+        return np.frombuffer(text.translate(bytes(byte in members for byte in range(256))), bool)
+
+    cut = np.zeros(len(text) + 1, bool)
+    cut[text_edges] = True
+    before_word = is_in(string.whitespace.encode())[:-1] & is_in(VISIBLE)[1:] & ~cut[1:-1]
+    cut[:-2] |= before_word
+    cut[1:-1] |= before_word & ~is_in(b" ")[:-1]
+    cut[1:-1] |= is_in(string.ascii_letters.encode())[:-1] & is_in(string.punctuation.encode())[1:]
+    return np.flatnonzero(cut)
+
+
+def _laid_out(values: pa.Array) -> tuple[pa.Buffer, np.ndarray]:
+    """The bytes of an array with 64-bit offsets, and where each value starts and the last ends."""
+    _, offsets, data = values.buffers()
+    edges = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
+    return (data or pa.py_buffer(b""))[edges[0] : edges[-1]], edges - edges[0]
+
+
+def _cut(data: pa.Buffer, edges: np.ndarray, kind: pa.DataType) -> pa.Array:
+    return pa.Array.from_buffers(kind, len(edges) - 1, [None, pa.py_buffer(edges), data])
