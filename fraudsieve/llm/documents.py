@@ -53,7 +53,11 @@ def per_batch(function: Callable[..., Iterable], schema: str, *columns: Column |
 
 def per_row(function: Callable, schema: str, *columns: Column | str) -> Column:
     """The value of ``function`` for each row, computed once."""
-    return per_batch(lambda *arrays: (function(*(cell.as_py() for cell in row)) for row in zip(*arrays)), schema, *columns)
+
+    def on_rows(*arrays: pa.Array) -> Iterable:
+        return (function(*(cell.as_py() for cell in row)) for row in zip(*arrays))
+
+    return per_batch(on_rows, schema, *columns)
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
@@ -81,7 +85,7 @@ def join_by_id(docs: DataFrame, facts: DataFrame, how: str) -> DataFrame:
     return docs.join(measured.table.hint("broadcast" if measured.is_small else "merge"), "doc_id", how)
 
 
-def keep_only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose id is in ``chosen``."""
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose id is not in ``dropped``."""
     whole = docs.select(doc_id(), F.struct("*").alias("row"))
-    return join_by_id(whole, chosen.select("doc_id"), "semi").select("row.*")
+    return join_by_id(whole, dropped.select("doc_id"), "anti").select("row.*")

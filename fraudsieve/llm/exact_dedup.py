@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudsieve.llm.documents import doc_id, join_by_id, keep_only, lookup, one_row_per_id, per_row, text_bytes, text_of
+from fraudsieve.llm.documents import doc_id, join_by_id, lookup, one_row_per_id, per_row, text_bytes, text_of, without
 from fraudsieve.llm.perfect_hash import PerfectHash
 from fraudsieve.operators.joins import HotKeys, attach
 from fraudsieve.session import shuffle_partitions
@@ -93,7 +93,7 @@ def exact_duplicates(
 def drop_exact_duplicates(docs: DataFrame, history: DigestIndex | None = None) -> DataFrame:
     """The documents that ``exact_duplicates`` keeps, with all their columns."""
     docs = one_row_per_id(docs)
-    return keep_only(docs, _verdicts(docs, history, sha256).where("kept"))
+    return without(docs, _verdicts(docs, history, sha256).where("NOT kept"))
 
 
 def _digests(docs: DataFrame, digest: Callable[[bytes], bytes]) -> DataFrame:

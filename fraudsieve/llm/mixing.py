@@ -2,7 +2,7 @@
 
 Each source is a stream of its shuffled documents, repeated as needed and cut into equal blocks. The
 slots of the mix step through the cumulative weights by the golden ratio, and the k-th slot that falls
-to a source gets its k-th block. Everything is DataFrame code over ids and sizes; no text is shuffled.
+to a source gets its k-th block. Everything is DataFrame code over ids and sizes; texts move only when asked for.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudsieve.llm.documents import NOT_SPACE, SPACE, doc_id, join_by_id, one_row_per_id, text_of
+from fraudsieve.llm.documents import NOT_SPACE, SPACE, doc_id, one_row_per_id, text_of
 from fraudsieve.llm.prefix_sums import prefix_sums
 from fraudsieve.operators.ordering import running_sums
 from fraudsieve.session import shuffle_partitions
@@ -56,7 +56,7 @@ class Mix:
         uses = self.pieces.groupBy("doc_id", "epoch").agg(F.expr("nullif(sum(words), max(size)) AS cut"))
         uses = uses.groupBy("doc_id").agg(F.collect_list(F.coalesce("cut", F.lit(0))).alias("cuts"))
         whole = self.docs.select(doc_id(), F.struct("*").alias("row"))
-        used = join_by_id(whole, uses, "inner").select("row", F.explode("cuts").alias("cut"))
+        used = whole.join(uses.hint("merge"), "doc_id").select("row", F.explode("cuts").alias("cut"))
         words = F.split(text_of("row.text"), f"(?<={NOT_SPACE})(?={SPACE})")
         shortened = F.array_join(F.slice(words, F.lit(1), F.col("cut").cast("int")), "")
         cut_row = F.col("row").withField("text", shortened)

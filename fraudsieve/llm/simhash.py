@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from fraudsieve.llm.components import connected_components, unite
-from fraudsieve.llm.documents import doc_id, keep_only, lookup, one_row_per_id, per_row, text_bytes
+from fraudsieve.llm.documents import doc_id, lookup, one_row_per_id, per_row, text_bytes, without
 from fraudsieve.llm.golay import MAX_DISTANCE, fuzzy_keys
 from fraudsieve.operators.joins import attach
 from fraudsieve.storage.scratch import stored
@@ -54,7 +54,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = 3) -> DataFrame:
     """Keep, with all its columns, the document with the smallest id of each group of ``near_duplicates``."""
     docs = one_row_per_id(docs)
-    return keep_only(docs, _with_components(docs, shingle_words, max_distance).where("doc_id = component_id"))
+    return without(docs, _with_components(docs, shingle_words, max_distance).where("doc_id != component_id"))
 
 
 def _with_components(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
