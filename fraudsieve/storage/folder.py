@@ -25,9 +25,10 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fraudsieve.session import log, small_frame
+from fraudsieve.session import collect_at_most, log, small_frame
 
 COMPLETE = "_COMPLETE"
+MAX_SUMMARY_ROWS = 100_000
 
 # RFC 4180 with text kept exactly as it is. Null is an empty field and empty text is "".
 CSV_FORMAT = {
@@ -85,12 +86,18 @@ class Folder:
         return file_system.getContentSummary(path).getLength()
 
     def fingerprint(self) -> str:
-        """A short text that changes when files are added, removed or rewritten here."""
-        file_system, path = self.on_hadoop()
-        content = file_system.getContentSummary(path)
-        changed = file_system.getFileStatus(path).getModificationTime()
-        facts = (self.qualified(), content.getFileCount(), content.getLength(), changed)
-        return hashlib.sha256(repr(facts).encode()).hexdigest()
+        """A short text that changes when a file is added, removed or rewritten here.
+
+        It covers the path, length and time of every file. A published version never changes, so its
+        marker speaks for it.
+        """
+        file_system, marker = (self / COMPLETE).on_hadoop()
+        if file_system.exists(marker):
+            facts = file_system.getFileStatus(marker).getModificationTime()
+        else:
+            files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.path)
+            facts = tuple(files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first())
+        return hashlib.sha256(repr((self.qualified(), facts)).encode()).hexdigest()
 
     def versions(self, name: str) -> list[Folder]:
         """The complete versions of ``name``, oldest first."""
@@ -150,7 +157,7 @@ class Folder:
 
     def write_summary(self, name: str, table: DataFrame) -> DataFrame:
         """Store a table whose size doesn't depend on the data as the one file ``<name>.csv``."""
-        rows, text = table.collect(), io.StringIO()
+        rows, text = collect_at_most(table, MAX_SUMMARY_ROWS, f"rows of {name}"), io.StringIO()
         csv.writer(text, lineterminator="\n").writerows([table.columns, *rows])
         self.write_text(f"{name}.csv", text.getvalue())
         return small_frame(self.spark, rows, table.schema)

@@ -34,6 +34,15 @@ def test_a_stage_is_redone_only_when_its_input_or_settings_change(spark, output,
     assert calls == [1, 2, 2]
 
 
+def test_a_rewrite_of_the_same_size_changes_the_fingerprint(spark, tmp_path):
+    part, seen = tmp_path / "day=1" / "part-0", set()
+    part.parent.mkdir()
+    for text in ("one", "two"):
+        part.write_text(text)
+        seen |= {Folder(spark, str(tmp_path)).fingerprint() for _ in range(2)}
+    assert len(seen) == 2
+
+
 def test_exports_read_back_unchanged(spark, output):
     texts = [None, *AWKWARD_TEXT, " padded ", '"', '""', "#note", "\\N", "null", "\n", "я" * 5000]
     rows = small_frame(spark, [(at, text, at / 3) for at, text in enumerate(texts)], "id int, text string, x double")
