@@ -5,17 +5,20 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudsieve.functions.scores import draw, uniform
 from fraudsieve.session import concurrently, shuffle_partitions, small_frame
+from fraudsieve.storage.folder import Folder
 from fraudsieve.storage.scratch import checkpointed
 
 # A table up to this size may be broadcast, and can't overload a task however its keys are spread.
 SMALL_TABLE_SETTING = "spark.fraudsieve.smallTableBytes"
 SMALL_TABLE_BYTES = 16 * 2**20
+FEW_FILES = 64
 
 # A hot key gets one salt for every quarter of a task's fair share that it holds in a sample.
 SAMPLE_SHARE = 0.01
@@ -137,7 +140,7 @@ def join_all_matches(
     for each. The ids must not be null. Neither side is ever broadcast.
     """
     spark, right = left.sparkSession, right.dropna(subset=list(keys))
-    if is_small(spark, _estimated_bytes(left) + _estimated_bytes(right)):
+    if _from_small_files(left) and _from_small_files(right):
         return left.join(right.hint("merge"), list(keys), "left")
     hot_left, hot_right = concurrently(
         spark, lambda: HotKeys.find(left, keys, left_id), lambda: HotKeys.find(right, keys, right_id)
@@ -149,6 +152,10 @@ def join_all_matches(
     return pairs.where(f"{right_id[0]} IS NOT NULL OR _right_salt = 0").drop("_left_salt", "_right_salt")
 
 
-def _estimated_bytes(table: DataFrame) -> int:
-    """The optimizer's estimate, which comes from file sizes and costs no job."""
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def _from_small_files(table: DataFrame) -> bool:
+    """Whether ``table`` is read from files so small that one task could unpack and sort them all.
+
+    It costs no job, and only spares the search for hot keys; no broadcast rests on it.
+    """
+    spark, files = table.sparkSession, table.inputFiles()
+    return 0 < len(files) <= FEW_FILES and is_small(spark, sum(Folder(spark, unquote(file)).size() for file in files))
