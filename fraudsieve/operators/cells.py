@@ -80,23 +80,29 @@ class Cells:
 
         return points.withColumn("cell", cell_of("vector", _lot()))
 
-    def others_in_reach(self, located: DataFrame, reach: float) -> DataFrame:
-        """Repeat each point for every other cell within ``reach`` times its ``radius``."""
+    def others_in_reach(self, located: DataFrame, probes: int | None = None) -> DataFrame:
+        """Repeat each point for every other cell within its ``radius``, or for the ``probes`` nearest of those."""
 
         def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 # The allowance keeps a cell whose distance differs from the radius only by rounding.
-                radii = batch["radius"].to_numpy() * reach * (1 + 1e-9)
-                for rows, cells in self._within(to_matrix(batch["vector"]), radii):
+                radii = batch["radius"].to_numpy() * (1 + 1e-9)
+                for rows, cells in self._within(to_matrix(batch["vector"]), radii, probes):
                     away = cells != batch["cell"].to_numpy()[rows]
                     at = batch.schema.get_field_index("cell")
                     yield batch.take(rows[away]).set_column(at, "cell", pa.array(cells[away]))
 
         return located.mapInArrow(visits, located.schema.toNullable())
 
-    def _within(self, matrix: np.ndarray, radii: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Descend with all points at once, tracking how far each is from its node on every axis."""
-        pending = [(np.arange(len(matrix)), np.ones(len(matrix), np.int64), np.zeros_like(matrix))]
+    def _within(
+        self, matrix: np.ndarray, radii: np.ndarray, probes: int | None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Descend with many points at once, tracking how far each is from its node on every axis.
+
+        With ``probes``, a point follows only that many nodes beside its nearest one on each level.
+        """
+        starts = np.array_split(np.arange(len(matrix)), math.ceil(len(matrix) * ((probes or 0) + 1) / MAX_FRONTIER))
+        pending = [(rows, np.ones(len(rows), np.int64), np.zeros_like(matrix[rows])) for rows in starts if len(rows)]
         while pending:
             rows, nodes, gaps = pending.pop()
             if nodes[0] >= len(self.axis):
@@ -109,8 +115,13 @@ class Cells:
             rows = np.concatenate([rows, rows[crosses]])
             nodes = np.concatenate([2 * nodes + (offset > 0), (2 * nodes + (offset <= 0))[crosses]])
             gaps = np.concatenate([gaps, far_gaps[crosses]])
-            pieces = math.ceil(len(rows) / MAX_FRONTIER)
-            pending += zip(*(np.array_split(part, pieces) for part in (rows, nodes, gaps)))
+            if probes is None:
+                pieces = math.ceil(len(rows) / MAX_FRONTIER)
+                pending += zip(*(np.array_split(part, pieces) for part in (rows, nodes, gaps)))
+            else:
+                order = np.lexsort((nodes, np.linalg.norm(gaps, axis=1), rows))
+                nearest = order[np.arange(len(rows)) - np.searchsorted(rows[order], rows[order]) <= probes]
+                pending.append((rows[nearest], nodes[nearest], gaps[nearest]))
 
 
 def _lot() -> Column:

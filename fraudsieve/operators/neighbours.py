@@ -38,12 +38,12 @@ def pair_keys() -> list[str]:
 
 
 def nearest_neighbours(
-    points: DataFrame, count: int = NEIGHBOURS, reach: float = 1.0, cell_rows: int = CELL_ROWS
+    points: DataFrame, count: int = NEIGHBOURS, probes: int | None = None, cell_rows: int = CELL_ROWS
 ) -> DataFrame:
     """The ``count`` nearest other points of each: ``id``, ``neighbour``, ``distance``, its rank.
 
-    Equal distances go to the lower id. With ``reach`` 1 the result is exact. A smaller one visits
-    fewer cells, and no returned distance is then more than ``1 / reach`` times the exact one.
+    Equal distances go to the lower id. Without ``probes`` the result is exact. With it, a point visits
+    only about that many other cells, the nearest ones, so the work per point doesn't grow with the points.
     """
     with_self = count + 1
     # Of any number of equal points, only the first few can be anyone's neighbours.
@@ -59,7 +59,7 @@ def nearest_neighbours(
         radius = F.expr(f"if(count(*) < {with_self}, double('inf'), max(distance)) AS radius")
         visitors = cells.others_in_reach(
             located.join(pairs.groupBy("id").agg(radius), "id", "left").fillna({"radius": math.inf}),
-            reach,
+            probes,
         )
         pairs = pairs.union(_search(visitors, residents, with_self))
     rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour"))

@@ -64,12 +64,20 @@ def test_cells_stay_even_when_most_points_share_their_values(spark):
     assert max(row["count"] for row in sizes.collect()) < 2 * 250
 
 
-def test_a_shorter_reach_finds_nearly_all_true_neighbours(spark):
-    matrix = clouds()["spread"]
-    exact, found = brute_force(matrix), search(spark, matrix, cell_rows=32, reach=0.5)
-    assert found.keys() == exact.keys()
-    assert all(found[key][1] <= 2 * exact[key][1] for key in exact)
-    assert np.mean([distance <= exact[n, 3][1] for (n, _), (_, distance) in found.items()]) > 0.9
+def test_probes_bound_the_visits_per_point_however_many_points_there_are(spark):
+    for count in (400, 4000):
+        points = as_points(rows_of(spark, np.random.default_rng(0).normal(size=(count, 4))), AXES)
+        space = cells.Cells.fit(points, 16)
+        visits = space.others_in_reach(space.locate(points).selectExpr("*", "double('inf') AS radius"), probes=4)
+        assert 4 * count <= visits.count() <= 4.1 * count
+
+
+def test_the_approximate_job_finds_nine_in_ten_true_neighbours_among_many_cells(spark, data_root):
+    data_dir, key = str(data_root / "sf0.01"), ["txn_id", "profile_id"]
+    found = preparation.approx_minority_neighbours(spark, data_dir, cell_rows=8).toPandas()
+    exact = run_sql(preparation_sql.MINORITY_NEIGHBOURS, data_dir).to_pandas()
+    both = found.merge(exact[exact.neighbour_rank == 3], on=key)
+    assert len(found) == len(exact) > 3 * 16 * 8 and (both.distance_x <= both.distance_y * (1 + 1e-9)).mean() >= 0.9
 
 
 def test_approximate_neighbours_are_exact_while_the_frauds_fit_one_cell(spark, small_data):
