@@ -3,8 +3,11 @@
 # A merged row is one transfer with one of its login patterns; profile_id is null without one.
 ROW_KEY = ("txn_id", "profile_id")
 
-# Columns that travel with the features but are never model input.
-ROW_LABELS = (*ROW_KEY, "cst_dim_id", "direction", "target")
+# The same for rows that were merged straight from export files.
+EXPORT_KEY = ("txn_file", "txn_line", "pattern_file", "pattern_line")
+
+# Columns that travel with the features, where rows have them, but are never model input.
+ROW_LABELS = (*ROW_KEY, *EXPORT_KEY, "cst_dim_id", "direction", "target")
 
 # The content of a login pattern, in the order of the bank's export.
 DEVICE_COLUMNS = ("last_phone_model_categorical", "last_os_categorical")

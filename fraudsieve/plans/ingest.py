@@ -4,20 +4,22 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fraudsieve.columns import PATTERN_CONTENT
+from fraudsieve.columns import EXPORT_KEY, PATTERN_CONTENT, ROW_KEY
 from fraudsieve.functions.parsing import as_time_text
-from fraudsieve.operators.joins import join_all_matches
+from fraudsieve.operators.joins import Lookup, attach, join_all_matches
 from fraudsieve.operators.merge import match_counts
-from fraudsieve.operators.ordering import numbered
 from fraudsieve.session import concurrently
-from fraudsieve.sources.exports import PATTERNS, STATUSES, TRANSACTIONS, ExportFiles, Feed
+from fraudsieve.sources.exports import FEEDS, PATTERNS, STATUSES, TRANSACTIONS, ExportFiles, Feed
 from fraudsieve.sources.tables import SCHEMAS, read_table
 from fraudsieve.storage.folder import Folder
-from fraudsieve.storage.scratch import output_folder, stored
+from fraudsieve.storage.scratch import output_folder
+
+# The id of a line is the id of its file times this, plus its line number.
+LINES_PER_FILE = 2**32
 
 
 def ingest_transaction_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -38,26 +40,29 @@ def ingest_pattern_files(spark: SparkSession, data_dir: str, output: str | None
 
 def merge_export_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load both kinds of delivered exports and attach the day's login patterns to each transaction."""
-    return merge_exports(*_unpack_both(spark, data_dir), output_folder(spark, output))
+    return merge_exports(*unpack_deliveries(read_table(spark, data_dir, "export_files")), output_folder(spark, output))
 
 
 def tables_from_exports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn the delivered exports into ``transfers`` and ``login_patterns`` tables; return the transfers.
 
-    The published folder can be given to any job that reads those two as its ``data_dir``.
+    The published folder can be given to any job that reads those two as its ``data_dir``. A row's id comes
+    from its file's id and its line number, so later deliveries get higher ids and change no earlier one.
     """
     with output_folder(spark, output).publish("delivered_tables") as folder:
-        write_raw_tables(folder, *_unpack_both(spark, data_dir))
+        write_raw_tables(folder, *unpack_deliveries(read_table(spark, data_dir, "export_files")))
     return read_table(spark, folder.path, "transfers")
 
 
 def merge_export_folders(spark: SparkSession, transactions: str, patterns: str, output: str | None = None) -> DataFrame:
     """Load and merge exports that lie as files: ``transactions`` and ``patterns`` are their locations."""
-    return merge_exports(
-        ExportFiles(Folder(spark, transactions).require("transaction exports")),
-        ExportFiles(Folder(spark, patterns).require("login-pattern exports")),
-        output_folder(spark, output),
-    )
+    locations = export_locations(Folder(spark, transactions), Folder(spark, patterns))
+    return merge_exports(*map(ExportFiles, locations), output_folder(spark, output))
+
+
+def export_locations(transactions: Folder, patterns: Folder) -> tuple[Folder, Folder]:
+    """Return both locations, or raise a ``FileNotFoundError`` that says which is absent."""
+    return transactions.require("transaction exports"), patterns.require("login-pattern exports")
 
 
 def merge_exports(transactions: ExportFiles, patterns: ExportFiles, output: Folder) -> DataFrame:
@@ -74,7 +79,8 @@ def merge_exports(transactions: ExportFiles, patterns: ExportFiles, output: Fold
         merged = folder.write_table(
             "table",
             pairs.selectExpr(
-                *("txn_file", "txn_line", "pattern_file", "pattern_line", "cst_dim_id"),
+                *EXPORT_KEY,
+                "cst_dim_id",
                 "transdate AS trans_date",
                 "transdatetime AS trans_datetime",
                 *("amount", "direction", "target", *PATTERN_CONTENT),
@@ -84,42 +90,60 @@ def merge_exports(transactions: ExportFiles, patterns: ExportFiles, output: Fold
     return merged
 
 
-def write_raw_tables(folder: Folder, transactions: ExportFiles, patterns: ExportFiles) -> None:
-    """Store the accepted lines of both feeds as the raw tables, with ids in order of file name and line."""
+def write_raw_tables(folder: Folder, transactions: ExportFiles, patterns: ExportFiles, declared: bool = True) -> None:
+    """Store the accepted lines of files with ids as the two raw tables.
 
-    def write(name: str, feed: Feed, lines: DataFrame) -> None:
+    Values get the tables' ``declared`` types, or stay as ingested, which keeps the fraction of a login count.
+    """
+
+    def write(name: str, feed: Feed, files: ExportFiles, lines: DataFrame) -> None:
         row_id, *fields = StructType.fromDDL(SCHEMAS[name])
-        rows = numbered(lines, row_id.name, ["file_name", "line_no"])
-        rows = rows.withColumns({time: as_time_text(time) for time in feed.times})
-        typed = (F.col(field.name).try_cast(field.dataType).alias(field.name) for field in fields)
-        folder.write_table(f"{name}.parquet", rows.select(row_id.name, *typed))
+        line_id = f"nvl(try_multiply(file_id, {LINES_PER_FILE}), raise_error('a file_id exceeds 31 bits')) + line_no"
+        rows = lines.withColumns({time: as_time_text(time) for time in feed.times})
+        if declared:
+            rows = rows.withColumns({field.name: F.col(field.name).try_cast(field.dataType) for field in fields})
+        folder.write_table(f"{name}.parquet", rows.selectExpr(f"{line_id} AS {row_id.name}", *feed.fields))
+        folder.write_table(f"{feed.name}/files", files.names.select("file_id", "file_name"))
 
     transaction_lines, pattern_lines = _accepted_lines(folder, transactions, patterns)
     concurrently(
         folder.spark,
-        lambda: write("transfers", TRANSACTIONS, transaction_lines),
-        lambda: write("login_patterns", PATTERNS, pattern_lines),
+        lambda: write("transfers", TRANSACTIONS, transactions, transaction_lines),
+        lambda: write("login_patterns", PATTERNS, patterns, pattern_lines),
     )
 
 
+def with_export_key(rows: DataFrame, raw_tables: Folder) -> DataFrame:
+    """Add the files and lines behind the ids that ``write_raw_tables`` gave."""
+    for row_id, feed, file_column, line_column in zip(ROW_KEY, FEEDS, EXPORT_KEY[::2], EXPORT_KEY[1::2]):
+        files = Lookup.measure(raw_tables.read_table(f"{feed.name}/files").toDF("file_id", file_column), "file_id")
+        rows = rows.withColumn(line_column, F.pmod(row_id, F.lit(LINES_PER_FILE)))
+        rows = rows.withColumn("file_id", F.expr(f"({row_id} - {line_column}) div {LINES_PER_FILE}"))
+        rows = attach(rows, files, row_id=ROW_KEY).drop("file_id")
+    return rows
+
+
 def ingest(files: ExportFiles, feed: Feed, folder: Folder) -> DataFrame:
-    """Write a feed's typed ``table``, its ``quarantine`` and a profile; return all parsed lines."""
-    lines = stored(feed.parse(files.lines()))
-    accepted = lines.where("status = 'ok'").drop("status", "raw_text")
-    rejected = lines.where("status != 'ok'").select("file_name", "line_no", "raw_text", "status")
+    """Parse a feed's lines, write them once, report a profile, and return them.
+
+    ``lines/status=ok`` is the typed table. The other statuses are the quarantine, and keep their ``raw_text``.
+    """
     figures = {f"{status}_lines": f"status = '{status}'" for status in STATUSES}
     figures |= {f"missing_{name}": f"status = 'ok' AND {name} IS NULL" for name in feed.fields}
     if "target" in feed.fields:
         figures["clean_rows"] = "status = 'ok' AND target = 0"
         figures["fraud_rows"] = "status = 'ok' AND target = 1"
-    profile = lines.agg(*(F.expr(f"count_if({rule}) AS {name}") for name, rule in figures.items()))
-    concurrently(
-        folder.spark,
-        lambda: folder.write_table("table", accepted),
-        lambda: folder.write_table("quarantine", rejected),
-        lambda: folder.report(f"{feed.name}_profile", profile.collect()[0].asDict()),
-    )
-    return lines.drop("raw_text")
+    profile, path = Observation(), (folder / "lines").path
+    lines = feed.parse(files.lines()).withColumn("raw_text", F.expr("if(status = 'ok', NULL, raw_text)"))
+    counted = lines.observe(profile, *(F.expr(f"count_if({rule}) AS {name}") for name, rule in figures.items()))
+    counted.write.partitionBy("status").parquet(path)
+    folder.report(f"{feed.name}_profile", profile.get)
+    return folder.spark.read.schema(lines.schema).parquet(path).select(*lines.columns).drop("raw_text")
+
+
+def unpack_deliveries(deliveries: DataFrame) -> list[ExportFiles]:
+    """Lay out the delivered files of both feeds."""
+    return concurrently(deliveries.sparkSession, *(partial(ExportFiles.unpack, deliveries, feed) for feed in FEEDS))
 
 
 def _accepted_lines(folder: Folder, transactions: ExportFiles, patterns: ExportFiles) -> list[DataFrame]:
@@ -131,12 +155,7 @@ def _accepted_lines(folder: Folder, transactions: ExportFiles, patterns: ExportF
     return [lines.where("status = 'ok'").drop("status") for lines in parsed]
 
 
-def _unpack_both(spark: SparkSession, data_dir: str) -> list[ExportFiles]:
-    deliveries = read_table(spark, data_dir, "export_files")
-    return concurrently(spark, *(partial(ExportFiles.unpack, deliveries, feed) for feed in (TRANSACTIONS, PATTERNS)))
-
-
 def _ingest_deliveries(spark: SparkSession, data_dir: str, feed: Feed, output: str | None) -> DataFrame:
     files = ExportFiles.unpack(read_table(spark, data_dir, "export_files"), feed)
     with output_folder(spark, output).publish(feed.name) as folder:
-        return ingest(files, feed, folder)
+        return ingest(files, feed, folder).drop("file_id")

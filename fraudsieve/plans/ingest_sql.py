@@ -11,12 +11,17 @@ def _whole(text: str) -> str:
     return f"if({number_of(text)} % 1 = 0, {exact}, NULL)"
 
 
-def _lines(feed: str, columns: dict[str, str], has_times: str) -> str:
+def _latest_deliveries(feed: str) -> str:
+    return f"""
+    SELECT file_name, hex(content) AS digits FROM export_files WHERE feed = '{feed}'
+    QUALIFY file_id = max(file_id) OVER (PARTITION BY file_name)"""
+
+
+def _lines(files: str, columns: dict[str, str], has_times: str) -> str:
+    quoted = '"(?:[^"]|"")*"'
     return rf"""
 WITH files AS (
-    SELECT file_name, [('0x' || byte)::INT FOR byte IN regexp_extract_all(hex(content), '..')] AS bytes
-    FROM export_files WHERE feed = '{feed}'
-    QUALIFY file_id = max(file_id) OVER (PARTITION BY file_name)),
+    SELECT file_name, [('0x' || byte)::INT FOR byte IN regexp_extract_all(digits, '..')] AS bytes FROM ({files})),
 texts AS (
     SELECT file_name, string_split(
         array_to_string([chr(if(b < 128, b, {_UPPER_HALF}[b - 127])) FOR b IN bytes], ''), chr(10)) AS lines
@@ -26,8 +31,8 @@ lines AS (
     FROM texts),
 split AS (
     SELECT file_name, line_no,
-        [nullif(if(starts_with(field, '"'), replace(field[2:-2], '""', '"'), field), '')
-            FOR field IN regexp_extract_all(line || ';', '("(?:[^"]|"")*"|[^;]*);', 1)] AS fields
+        [nullif(if(regexp_full_match(field, '{quoted}'), replace(field[2:-2], '""', '"'), field), '')
+            FOR field IN regexp_extract_all(line || ';', '({quoted}|[^;]*);', 1)] AS fields
     FROM lines WHERE line_no > 2 AND line != ''),
 typed AS (
     SELECT *, {", ".join(f"{value} AS {name}" for name, value in columns.items())}
@@ -37,36 +42,46 @@ SELECT file_name, line_no, if(f IS NULL, 'bad_shape', if({has_times}, 'ok', 'bad
 FROM typed"""
 
 
-INGEST_TRANSACTION_FILES = _lines(
-    "transactions",
-    {
+def transaction_lines(files: str) -> str:
+    """The parsed lines of a query of ``file_name`` and the file's bytes as hexadecimal ``digits``."""
+    columns = {
         "cst_dim_id": _whole("f[1]"),
         "transdate": f"{time_of('f[2]')}::DATE",
         "transdatetime": time_of("f[3]"),
         "amount": number_of("f[4]"),
         "direction": "f[5]",
         "target": f"if({_whole('f[6]')} IN (0, 1), {_whole('f[6]')}, NULL)::INT",
-    },
-    "transdate IS NOT NULL AND transdatetime IS NOT NULL",
-)
-
-INGEST_PATTERN_FILES = _lines(
-    "patterns",
-    {"cst_dim_id": _whole("f[1]"), "transdate": f"{time_of('f[2]')}::DATE"}
-    | {name: f"f[{place}]" for place, name in enumerate(DEVICE_COLUMNS, start=3)}
-    | {name: number_of(f"f[{place}]") for place, name in enumerate(MEASURES, start=5)},
-    "transdate IS NOT NULL",
-)
-
-MERGE_EXPORT_FILES = f"""
+    }
+    return _lines(files, columns, "transdate IS NOT NULL AND transdatetime IS NOT NULL")
+
+
+def pattern_lines(files: str) -> str:
+    """The same for login-pattern files."""
+    columns = {"cst_dim_id": _whole("f[1]"), "transdate": f"{time_of('f[2]')}::DATE"}
+    columns |= {name: f"f[{place}]" for place, name in enumerate(DEVICE_COLUMNS, start=3)}
+    columns |= {name: number_of(f"f[{place}]") for place, name in enumerate(MEASURES, start=5)}
+    return _lines(files, columns, "transdate IS NOT NULL")
+
+
+def merged_lines(transactions: str, patterns: str) -> str:
+    """The accepted transaction lines with the pattern lines of their client and day."""
+    return f"""
 SELECT t.file_name AS txn_file, t.line_no AS txn_line, p.file_name AS pattern_file, p.line_no AS pattern_line,
     cst_dim_id, transdate AS trans_date, transdatetime AS trans_datetime, amount, direction, target,
     {", ".join(PATTERN_CONTENT)}
-FROM ({INGEST_TRANSACTION_FILES}) t LEFT JOIN ({INGEST_PATTERN_FILES}) p USING (status, cst_dim_id, transdate)
+FROM ({transactions}) t LEFT JOIN ({patterns}) p USING (status, cst_dim_id, transdate)
 WHERE status = 'ok'"""
 
+
+INGEST_TRANSACTION_FILES = transaction_lines(_latest_deliveries("transactions"))
+INGEST_PATTERN_FILES = pattern_lines(_latest_deliveries("patterns"))
+MERGE_EXPORT_FILES = merged_lines(INGEST_TRANSACTION_FILES, INGEST_PATTERN_FILES)
+
 TABLES_FROM_EXPORTS = f"""
-SELECT row_number() OVER (ORDER BY file_name, line_no) AS txn_id, cst_dim_id,
+SELECT file_id * {2**32} + line_no AS txn_id, cst_dim_id,
     strftime(transdate, '%Y-%m-%d 00:00:00.000') AS transdate,
     strftime(transdatetime, '%Y-%m-%d %H:%M:%S.%g') AS transdatetime, amount, direction, target
-FROM ({INGEST_TRANSACTION_FILES}) WHERE status = 'ok'"""
+FROM ({INGEST_TRANSACTION_FILES})
+JOIN (SELECT file_name, max(file_id) AS file_id FROM export_files WHERE feed = 'transactions' GROUP BY file_name)
+    USING (file_name)
+WHERE status = 'ok'"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -16,19 +17,35 @@ from pyspark.sql import functions as F
 from fraudsieve.columns import DEVICE_COLUMNS, MEASURES
 from fraudsieve.functions.parsing import as_column, decode_cp1251, read_date, read_number, read_time, read_whole_number
 from fraudsieve.operators.joins import Lookup, attach
+from fraudsieve.operators.ordering import numbered
+from fraudsieve.session import small_frame
 from fraudsieve.storage.folder import Folder
 from fraudsieve.storage.scratch import checkpointed, scratch_folder
 
 LEADING_LINES = 2
-FIELD_FORMAT = {"sep": ";", "quote": '"', "escape": '"', "columnNameOfCorruptRecord": "misshapen"}
+NAME_AS_WRITTEN = "url_decode(replace(stored_as, '+', '%2B'))"
 STATUSES = ("ok", "bad_shape", "bad_time")
 
+# A field that holds ; or " stands in double quotes, with inner ones doubled. Other quotes are plain text.
+QUOTED_FIELD = '"(?:[^"]++|"")*+"'
+
 
 def _read_label(text: Column) -> Column:
     number = read_whole_number(text)
     return F.when(number.isin(0, 1), number).cast("int")
 
 
+def _split_fields(line: Column) -> Column:
+    """The fields of a line, however many. Spark's CSV parser would fail the job beyond its column limit."""
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.rlike(rf"^{QUOTED_FIELD}\z"), inner).otherwise(field)
+
+    as_written = F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(f"({QUOTED_FIELD}|[^;]*+);"), 1)
+    return F.when(line.contains('"'), F.transform(as_written, unquoted)).otherwise(F.split(line, ";"))
+
+
 @dataclass(frozen=True)
 class Feed:
     """One kind of export: how each field is read, in file order, and the times a line must have."""
@@ -39,10 +56,10 @@ class Feed:
 
     def parse(self, lines: DataFrame) -> DataFrame:
         """Add ``status`` and the typed fields of each ``raw_text``; unreadable fields are null."""
-        schema = ", ".join(f"{name} string" for name in [*self.fields, "misshapen"])
-        split = lines.withColumn("fields", F.from_csv("raw_text", schema, FIELD_FORMAT))
-        split = split.withColumn("fields", F.expr("if(fields.misshapen IS NULL, fields, NULL)"))
-        typed = split.withColumns({n: read(F.col(f"fields.{n}")) for n, read in self.fields.items()})
+        split = lines.withColumn("fields", _split_fields(F.col("raw_text")))
+        split = split.withColumn("fields", F.expr(f"if(size(fields) = {len(self.fields)}, fields, NULL)"))
+        texts = split.withColumns({name: F.expr(f"nullif(fields[{at}], '')") for at, name in enumerate(self.fields)})
+        typed = texts.withColumns({name: read(F.col(name)) for name, read in self.fields.items()})
         no_time = " OR ".join(f"{name} IS NULL" for name in self.times)
         status = f"CASE WHEN fields IS NULL THEN 'bad_shape' WHEN {no_time} THEN 'bad_time' ELSE 'ok' END"
         return typed.selectExpr(*lines.columns, f"{status} AS status", *self.fields)
@@ -75,7 +92,7 @@ FEEDS = (TRANSACTIONS, PATTERNS)
 
 @dataclass(frozen=True)
 class ExportFiles:
-    """An export file or a folder of them. ``names`` maps ``stored_as`` to the true ``file_name``."""
+    """An export file or a folder of them. ``names`` maps ``stored_as`` to ``file_id`` and true ``file_name``."""
 
     location: Folder
     names: DataFrame | None = None
@@ -92,11 +109,32 @@ class ExportFiles:
         current = attach(contents, Lookup.measure(latest, "file_id"), row_id=["file_id"])
         stored_as = "concat(file_id, '.csv') AS stored_as"
         location = scratch_folder(deliveries.sparkSession)
-        _write_files(current.where("file_name IS NOT NULL").selectExpr(stored_as, "content"), location)
-        return cls(location, latest.selectExpr(stored_as, "file_name"))
+        write_files(current.where("file_name IS NOT NULL").selectExpr(stored_as, "content"), location)
+        return cls(location, latest.selectExpr(stored_as, "file_id", "file_name"))
+
+    def in_arrival_order(self, register: Folder) -> ExportFiles:
+        """Give the files ids from 1 in the order in which they were delivered or last written.
+
+        ``register`` remembers the ids given, so no later file changes that of an earlier one.
+        """
+        spark, key = self.location.spark, ["arrival", "file_name"]
+        if self.names is None:
+            listed = spark.read.format("binaryFile").load(self.location.require("export").path)
+            listed = listed.selectExpr("_metadata.file_name AS stored_as", "unix_micros(modificationTime) AS arrival")
+            files = listed.withColumn("file_name", F.expr(NAME_AS_WRITTEN))
+        else:
+            files = self.names.withColumnRenamed("file_id", "arrival")
+        known = small_frame(spark, [], "arrival long, file_name string, file_id long")
+        if register.versions("files"):
+            known = register.latest("files").read_table("table")
+        new = numbered(files.select(*key).join(known, key, "anti"), "file_id", key)
+        with register.publish("files") as folder:
+            later = new.withColumn("file_id", F.col("file_id") + known.count())
+            known = folder.write_table("table", known.unionByName(later))
+        return ExportFiles(self.location, files.join(known, key).select("stored_as", "file_id", "file_name"))
 
     def lines(self) -> DataFrame:
-        """The data lines: ``file_name``, ``line_no`` counted from 1, and ``raw_text``.
+        """The data lines: ``file_id`` if files have one, ``file_name``, ``line_no`` from 1, and ``raw_text``.
 
         A large file is read in blocks by many tasks. A line's number is its place in its block
         plus the sizes of the file's earlier blocks.
@@ -115,20 +153,11 @@ class ExportFiles:
         last_line_no = F.sum("n").over(Window.partitionBy("stored_as").orderBy("block"))
         blocks = blocks.select(*block, (last_line_no - F.col("last_id")).alias("shift"))
         if self.names is None:
-            blocks = blocks.selectExpr("*", "url_decode(replace(stored_as, '+', '%2B')) AS file_name")
+            blocks = blocks.selectExpr("*", "bigint(NULL) AS file_id", f"{NAME_AS_WRITTEN} AS file_name")
         else:
             blocks = blocks.join(self.names, "stored_as")
-        numbered = attach(lines, Lookup.measure(checkpointed(blocks), *block), row_id=["line_id"])
-        return _data_lines(numbered.selectExpr("file_name", "line_id + shift AS line_no", "bytes"))
-
-
-def delivered_lines(deliveries: DataFrame) -> DataFrame:
-    """The data lines, with their ``file_id``, of files that arrive whole in the ``content`` of one row each."""
-    lines = F.posexplode(F.split(F.decode("content", "ISO-8859-1"), "\n")).alias("at", "latin")
-    numbered = deliveries.select("file_id", "file_name", lines)
-    return _data_lines(
-        numbered.selectExpr("file_id", "file_name", "at + 1L AS line_no", "encode(latin, 'ISO-8859-1') AS bytes")
-    )
+        placed = attach(lines, Lookup.measure(checkpointed(blocks), *block), row_id=["line_id"])
+        return _data_lines(placed.selectExpr("file_id", "file_name", "line_id + shift AS line_no", "bytes"))
 
 
 def _data_lines(lines: DataFrame) -> DataFrame:
@@ -140,8 +169,11 @@ def _data_lines(lines: DataFrame) -> DataFrame:
     return data.withColumn("raw_text", text).drop("bytes", "line")
 
 
-def _write_files(files: DataFrame, folder: Folder) -> None:
-    """Write each ``content`` as the file ``stored_as``, from the tasks that hold them."""
+def write_files(pieces: DataFrame, folder: Folder) -> None:
+    """Write ``content`` to the file ``stored_as``, from the tasks that hold it.
+
+    A file may come in several rows, which must follow each other in one partition.
+    """
     # Arrow spells two of Hadoop's schemes differently.
     uri = re.sub("^file:/+", "file:///", re.sub("^s3[an]:", "s3:", folder.qualified()))
 
@@ -149,11 +181,12 @@ def _write_files(files: DataFrame, folder: Folder) -> None:
         file_system, path = pyarrow.fs.FileSystem.from_uri(quote(uri, safe=":/@"))
         # Readers skip the hidden draft, so a task that is lost leaves no half-written file in view.
         draft = f"{path}/.draft-{TaskContext.get().taskAttemptId()}"
-        for batch in batches:
-            for name, content in zip(batch["stored_as"], batch["content"]):
-                with file_system.open_output_stream(draft, compression=None) as stream:
+        rows = (row for batch in batches for row in zip(batch["stored_as"].to_pylist(), batch["content"]))
+        for name, of_file in itertools.groupby(rows, key=lambda row: row[0]):
+            with file_system.open_output_stream(draft, compression=None) as stream:
+                for _, content in of_file:
                     stream.write(content.as_buffer())
-                file_system.move(draft, f"{path}/{name}")
-            yield batch.select(["stored_as"])
+            file_system.move(draft, f"{path}/{name}")
+            yield pa.record_batch({"stored_as": [name]})
 
-    files.mapInArrow(write, "stored_as string").write.format("noop").mode("append").save()
+    pieces.mapInArrow(write, "stored_as string").write.format("noop").mode("append").save()

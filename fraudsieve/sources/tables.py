@@ -32,6 +32,10 @@ SCHEMAS = {
         tree_id bigint, model string, round_no int,
         splits array<struct<feature: string, border: double>>,
         leaf_values array<double>, leaf_weights array<double>""",
+    "saved_net_inputs": "input_id bigint, input_no int, feature string, mean double, deviation double",
+    "saved_net_units": """
+        unit_id bigint, layer_no int, unit_no int, weights array<double>, bias double, gain double,
+        shift double""",
     "stored_metrics": """
         metric_id bigint, model string, saved_at timestamp_ntz, roc_auc double, f1 double,
         f2 double, precision double, recall double, fraud_catch_rate double,

@@ -2,17 +2,19 @@
 
 import csv
 import io
+import os
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fraudsieve.plans.ingest import ingest_transaction_files, merge_export_folders
+from fraudsieve.plans.ingest import ingest_transaction_files, merge_export_folders, tables_from_exports
 from fraudsieve.plans.stages import Stages
 from fraudsieve.session import small_frame
 from fraudsieve.sources.exports import TRANSACTIONS, ExportFiles
 from fraudsieve.storage.folder import Folder
-from tests.made_up import export
+from fraudsieve.streaming.deliveries import stream_ingest_exports
+from tests.made_up import deliver, export
 
 DAY = "'2024-03-10 00:00:00.000'"
 
@@ -26,7 +28,7 @@ def test_lines_keep_their_numbers_when_many_tasks_read_one_file(spark, tmp_path,
     configure({"spark.sql.files.maxPartitionBytes": "1000"})
     lines = ["" if number % 7 == 0 else f"строка {number}" for number in range(3, 2000)]
     write_export(tmp_path / "large 100%+.csv", lines, "\r\n")
-    read = ExportFiles(Folder(spark, str(tmp_path))).lines()
+    read = ExportFiles(Folder(spark, str(tmp_path))).lines().drop("file_id")
     assert spark.read.text(str(tmp_path), lineSep="\n").rdd.getNumPartitions() > 10
     expected = [("large 100%+.csv", number, line) for number, line in enumerate(lines, start=3) if line]
     assert sorted(map(tuple, read.collect())) == expected
@@ -48,8 +50,8 @@ def test_bad_lines_are_quarantined_and_a_rerun_adds_nothing(spark, awkward_data,
     for _ in range(2):
         lines = ingest_transaction_files(spark, awkward_data, output.path)
     stored = output.latest("transactions")
-    assert stored.read_table("table").count() == lines.where("status = 'ok'").count() == 11
-    quarantine = stored.read_table("quarantine")
+    assert stored.read_table("lines/status=ok").count() == lines.where("status = 'ok'").count() == 11
+    quarantine = stored.read_table("lines").where("status != 'ok'")
     assert quarantine.count() == lines.where("status != 'ok'").count()
     assert [(row.line_no, row.status) for row in quarantine.where("raw_text = 'Итого'").sort("line_no").collect()] == [
         (13, "bad_shape"),
@@ -72,12 +74,45 @@ def test_a_run_can_start_from_export_files(spark, tmp_path, output):
     write_export(tmp_path / "t.csv", [f"1;{DAY};'2024-03-10 02:30:00.250';5;Ёлка;1", "1;2", f"2;{DAY};{DAY};;x;0"])
     write_export(tmp_path / "p.csv", [f"1;{DAY};Зарница;;3;12.0;0.5;;;;;;+2;нет;-0.25"])
     inputs = (str(tmp_path / "t.csv"), str(tmp_path / "p.csv"), output.path)
-    staged = Stages.at(spark, *inputs, from_exports=True).merged().read_table("table").sort("txn_id").collect()
+    staged = Stages.at(spark, *inputs, from_exports=True).merged.read_table("table").sort("txn_id").collect()
     direct = merge_export_folders(spark, *inputs).sort("txn_line").collect()
-    assert [row[:2] for row in staged] == [(1, 1), (2, None)]
+    assert [row[:2] for row in staged] == [(2**32 + 3, 2**32 + 3), (2**32 + 5, None)]
     assert [row[2:] for row in staged] == [row[4:] for row in direct]
 
 
+def test_a_late_file_and_a_longer_redelivery_change_no_other_id(spark, tmp_path):
+    def delivered(*files):
+        lines = {name: [f"{client};{DAY};{DAY};5;x;0" for client in clients] for _, name, clients in files}
+        deliver(tmp_path, "export_files", [export(n, name, "transactions", lines[name]) for n, name, _ in files])
+        return dict(tables_from_exports(spark, tmp_path).select("cst_dim_id", "txn_id").collect())
+
+    before = delivered((1, "m.csv", [1]), (2, "z.csv", [2]))
+    after = delivered((3, "a.csv", [3]), (4, "m.csv", [1, 4]))
+    assert before[2] == after[2] < after[3] < after[1] < after[4]
+
+
+def test_files_in_a_folder_keep_the_ids_of_their_arrival(spark, tmp_path, output):
+    def ids_after(name, modified):
+        write_export(tmp_path / "landing" / name, ["line"])
+        os.utime(tmp_path / "landing" / name, (modified, modified))
+        files = ExportFiles(Folder(spark, str(tmp_path / "landing"))).in_arrival_order(output)
+        return dict(files.lines().select("file_name", "file_id").collect())
+
+    assert ids_after("m (1).csv", 2000) == {"m (1).csv": 1}
+    assert ids_after("a.csv", 1000) == {"m (1).csv": 1, "a.csv": 2}
+    assert ids_after("m (1).csv", 3000) == {"m (1).csv": 3, "a.csv": 2}
+
+
+def test_any_number_of_separators_is_a_bad_shape_unless_quoted(spark, tmp_path):
+    many = ";" * 100_000
+    lines = [many, f'a"{many}"b', f'"{many}', f'1;{DAY};{DAY};5;"{many}";0']
+    deliver(tmp_path, "export_files", [export(1, "t.csv", "transactions", lines), export(2, "p.csv", "patterns", lines)])
+    parsed = ingest_transaction_files(spark, tmp_path).sort("line_no").collect()
+    assert [row.status for row in parsed] == ["bad_shape"] * 3 + ["ok"] and parsed[-1].direction == many
+    streamed = stream_ingest_exports(spark, tmp_path).sort("file_id").select("ok_lines", "bad_shape_lines")
+    assert streamed.collect() == [(1, 3), (0, 4)]
+
+
 def test_an_absent_location_is_refused(spark, tmp_path, output):
     with pytest.raises(FileNotFoundError, match="login-pattern exports"):
         merge_export_folders(spark, str(tmp_path), str(tmp_path / "nowhere"), output.path)
