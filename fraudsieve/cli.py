@@ -18,6 +18,7 @@ from fraudsieve.plans import (
     preparation,
     quality,
     review,
+    scoring,
     training,
     workflows,
 )
@@ -26,7 +27,7 @@ from fraudsieve.streaming import alerts, deliveries, merging, monitoring, recipi
 
 JOB_MODULES = (
     *(workflows, ingest, exploration, features, preparation, training, ensembling, quality, explanation, review),
-    *(deliveries, merging, monitoring, alerts, recipients),
+    *(scoring, deliveries, merging, monitoring, alerts, recipients),
 )
 
 

@@ -37,9 +37,15 @@ def metrics(*names: str) -> list[Column]:
     return [metric(name) for name in names]
 
 
-def recall_first() -> Column:
+def f_score(beta: float = 2.0) -> Column:
+    """The F-score in which recall counts ``beta`` times as much as precision."""
+    square = float(beta) ** 2
+    return ratio(f"{1 + square!r}D * tp", f"{1 + square!r}D * tp + {square!r}D * fn + fp")
+
+
+def recall_first(beta: float = 2.0) -> Column:
     """The objective for those who would rather check a clean transfer than miss a fraud."""
-    return 0.7 * metric("recall") + 0.3 * metric("f2")
+    return 0.7 * metric("recall") + 0.3 * f_score(beta)
 
 
 def confusion_counts() -> list[Column]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -24,6 +25,11 @@ class EnsembleWeights(NamedTuple):
     net: float
     blend: float
 
+    @classmethod
+    def from_config(cls, config: Mapping[str, float]) -> EnsembleWeights:
+        """Read what ``as_config`` gives."""
+        return cls(*(config[f"w_{member}"] for member in cls._fields))
+
     def without_net(self) -> EnsembleWeights:
         """The weights to use when there is no net: its share goes to the main model."""
         return EnsembleWeights(self.main + self.net, 0.0, self.blend)
@@ -77,6 +83,11 @@ def decide(score: Column | str, threshold: float = DEFAULT_THRESHOLD, slack: flo
     return (as_column(score) >= threshold - slack).cast("int")
 
 
+def votes() -> Column:
+    """How many of ``p_main``, ``p_net`` and ``p_blend`` reach one half."""
+    return sum(decide(f"p_{voter}", slack=BLEND_SLACK) for voter in EnsembleWeights._fields)
+
+
 def risk_band(score: Column | str) -> Column:
     """How urgent a case is for an investigator."""
     score = as_column(score)

@@ -1,186 +1,172 @@
-"""Gradient-boosted trees, trained by Spark ML."""
+"""Gradient-boosted trees, stopped with patience on the validation ROC area.
+
+Spark ML's own booster can't go on from a fitted model, and stops at the first round that doesn't
+lower a loss. So Spark ML's tree learner is called for the splits, on the gradients of the log loss,
+and each round then takes a Newton step in the leaves of its tree.
+"""
 
 from __future__ import annotations
 
-import math
+import re
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudsieve.columns import ROW_KEY
-from fraudsieve.functions.scores import SEED, draw
-from fraudsieve.functions.vectors import vector
-from fraudsieve.models.trees import Tree
-from fraudsieve.operators.balancing import class_sizes, class_weight_columns
-from fraudsieve.session import concurrently, log, small_frame, task_count
-from fraudsieve.sources.tables import require_columns
+from fraudsieve.functions.scores import SEED
+from fraudsieve.functions.vectors import from_matrix, to_matrix, vector
+from fraudsieve.models.boosted_model import BoostedModel, DecisionTree, running_margins
+from fraudsieve.models.fitting import train_with_patience, training_sample
+from fraudsieve.models.replay import HISTORY_SCHEMA
+from fraudsieve.session import concurrently, small_frame
 from fraudsieve.storage.folder import Folder
 from fraudsieve.storage.scratch import checkpointed
 
-TOP_FEATURES = 20
-ROWS_PER_TASK = (16_000, 2_000_000)
-
-# Once the classes are balanced, one fraud outweighs dozens of clean rows and could claim a leaf for
-# itself. Spark's trees have no penalty on leaf values, and such splits fit noise and blur the gain
-# importances. So a leaf must weigh as much as this many times the square root of all frauds.
-LEAF_FRAUDS_FACTOR = 1.5
-LARGEST_LEAF_SHARE = 0.05
+MAX_DEPTH = 12
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """Training settings.
-
-    Training ends, and the model is cut back, at the first round that lowers the validation log loss
-    by less than the share ``tolerance``. ``balanced`` gives both classes the same total weight in
-    training, and ``balanced_validation`` does so in that loss.
+    """Training settings. The same settings and rows give the same model on any number of cores.
+
+    ``balanced`` gives both classes the same total weight. One fraud then outweighs dozens of clean rows,
+    so ``l2``, in rows of mean weight, holds back the values of leaves that rest on a few of them.
+    The splits of ``trees_per_pass`` trees are searched together, each on its own resample of the rows, as
+    a pass costs about the same for many trees as for one; their leaf values are fitted one after another.
+    Trees are fitted on about ``max_rows`` training rows at most, which lie in ``shards`` tasks. The
+    history and the stop are measured on all rows.
     """
 
     depth: int
     learning_rate: float
     max_rounds: int
+    patience: int = 50
     balanced: bool = True
+    l2: float = 100.0
+    min_gain: float = 0.01
     row_share: float = 1.0
-    feature_share: float = 1.0
-    min_leaf_rows: int = 1
+    feature_share: float = 0.5
+    min_leaf_rows: int = 20
     bins: int = 32
-    balanced_validation: bool = False
-    tolerance: float = 0.01
-
-    def trainer(self, real_frauds: int) -> GBTClassifier:
-        """The estimator for a training set with this many frauds, synthetic ones not counted."""
-        leaf_share = min(LEAF_FRAUDS_FACTOR / (2 * math.sqrt(max(real_frauds, 1))), LARGEST_LEAF_SHARE)
-        return GBTClassifier(
-            labelCol="target",
-            weightCol="weight",
-            maxDepth=self.depth,
-            stepSize=self.learning_rate,
-            maxIter=self.max_rounds,
-            subsamplingRate=self.row_share,
-            featureSubsetStrategy=str(float(self.feature_share)),
-            minInstancesPerNode=self.min_leaf_rows,
-            minWeightFractionPerNode=leaf_share if self.balanced else 0.0,
-            maxBins=self.bins,
-            validationTol=self.tolerance,
-            seed=SEED,
-        )
+    trees_per_pass: int = 20
+    max_rows: int = 100_000
+    shards: int = 4
 
+    def __post_init__(self) -> None:
+        if not 0 < self.depth <= MAX_DEPTH:
+            raise ValueError(f"the depth must lie between 1 and {MAX_DEPTH}")
+        if min(self.learning_rate, self.max_rounds, self.patience, self.l2, self.trees_per_pass, self.shards) <= 0:
+            raise ValueError("rate, rounds, patience, l2, trees per pass and shards must be positive")
 
-MAIN = Boosting(depth=6, learning_rate=0.05, max_rounds=1000, balanced_validation=True, tolerance=0.001)
-PLAIN = Boosting(depth=6, learning_rate=0.1, max_rounds=1000, balanced=False, min_leaf_rows=20)
 
+def fit_boosted(rows: DataFrame, features: Sequence[str], settings: Boosting, folder: Folder) -> BoostedModel:
+    """Train on the stored rows whose ``split`` is 'train', and cut back to the best round on 'val'.
 
-@dataclass(frozen=True)
-class BoostedModel:
-    """A trained model with its feature order, and the folder that it is saved in."""
-
-    classifier: GBTClassificationModel
-    features: list[str]
-    folder: Folder
-
-    @classmethod
-    def fit(cls, rows: DataFrame, features: Sequence[str], settings: Boosting, folder: Folder) -> BoostedModel:
-        """Train on the stored rows whose ``split`` is 'train', stop on 'val', and save the model."""
-        training = rows.where("split = 'train'")
-        real = training.where("NOT is_synthetic") if "is_synthetic" in rows.columns else training
-        train_sizes, val_sizes, real_frauds = concurrently(
-            folder.spark,
-            lambda: class_sizes(training),
-            lambda: class_sizes(rows.where("split = 'val'")),
-            real.where("target = 1").count,
+    Saves the model with its settings, and the ``history`` of every round that was trained.
+    """
+    booster = _Booster(rows.where("split = 'train'"), features, settings)
+    kept, train, val = train_with_patience(
+        rows, vector(features), booster.next_trees, running_margins, settings.patience, settings.max_rounds
+    )
+    history = [
+        (number, on_train.balanced_loss, on_val.loss, on_val.auc, number == len(kept), number <= len(kept))
+        for number, (on_train, on_val) in enumerate(zip(train, val), start=1)
+    ]
+    model = BoostedModel(kept, list(features))
+    concurrently(
+        folder.spark,
+        lambda: model.save(folder),
+        lambda: folder.write_table("history", small_frame(folder.spark, history, HISTORY_SCHEMA).coalesce(1)),
+    )
+    folder.write_json("settings.json", asdict(settings))
+    folder.report("best_round", {"round_no": len(kept), "val_auc": val[len(kept) - 1].auc, "rounds_trained": len(val)})
+    return model
+
+
+class _Booster:
+    """The sample that a model is fitted on, and the margins that the trees so far give it."""
+
+    def __init__(self, training: DataFrame, features: Sequence[str], settings: Boosting) -> None:
+        self.spark, self.settings, self.passes = training.sparkSession, settings, 0
+        sample = training_sample(training, vector(features), settings.max_rows, settings.balanced).toArrow()
+        sample = sample.sort_by("order")
+        self.x, self.target, self.cost = to_matrix(sample["x"]), sample["target"].to_numpy(), sample["cost"].to_numpy()
+        self.margins = np.zeros(len(sample))
+
+        # Binning once, by cost, resolves the ranges where frauds lie and spares every pass the search for borders.
+        steps = np.arange(1, settings.bins) / settings.bins
+        self.borders = [np.unique(np.quantile(x, steps, weights=self.cost, method="inverted_cdf")) for x in self.x.T]
+        bins = np.column_stack([borders.searchsorted(x) for borders, x in zip(self.borders, self.x.T)])
+        binned = self._by_row(bins=from_matrix(bins.astype(np.int16)))
+        # The learner resamples by position, so a fixed layout is what makes training repeatable.
+        laid_out = binned.repartition(settings.shards, "row").sortWithinPartitions("row")
+        self.examples = checkpointed(laid_out.select("row", array_to_vector("bins").alias("features")))
+
+    def next_trees(self) -> list[DecisionTree]:
+        """Boost for one pass."""
+        settings, (slopes, curvatures) = self.settings, self._derivatives()
+        # On these binary grids all sums are exact, so the order in which tasks end can't decide between two splits.
+        weights = np.maximum(curvatures, np.abs(slopes) / 4)
+        targets = self._by_row(
+            label=np.round(64 * slopes / weights) / 64, weight=np.ceil(2**16 * weights / weights.max()) / 2**16
         )
-        if not sum(train_sizes):
-            raise ValueError("there are no labelled training rows")
-        val_weight = _weight(val_sizes, settings.balanced_validation)
-        weight = F.when(F.col("split") == "val", val_weight).otherwise(_weight(train_sizes, settings.balanced))
-        examples = _examples(rows, features, weight, sum(train_sizes) + sum(val_sizes))
-        trainer = settings.trainer(real_frauds)
-        if sum(val_sizes):
-            trainer.setValidationIndicatorCol("is_val")
-        classifier = trainer.fit(examples)
-        log.info("kept %d trees of depth %d", classifier.getNumTrees, settings.depth)
-        classifier.write().session(folder.spark).save((folder / "model").path)
-        folder.write_lines("model_features.txt", features)
-        return cls(classifier, list(features), folder)
-
-    @classmethod
-    def load(cls, folder: Folder) -> BoostedModel:
-        """Load what ``fit`` saved."""
-        features = folder.read_lines("model_features.txt")
-        reader = GBTClassificationModel.read().session(folder.spark)
-        return cls(reader.load((folder / "model").require("model").path), features, folder)
-
-    def score(self, rows: DataFrame, name: str = "fraud_probability") -> DataFrame:
-        """Add the probability of fraud as the column ``name``."""
-        require_columns(rows, self.features, "the feature table, for this model,")
-        inputs = rows.withColumn("features", array_to_vector(vector(self.features)))
-        scored = self.classifier.transform(inputs).withColumn(name, vector_to_array("probability")[1])
-        return scored.selectExpr(*rows.columns, name)
-
-    def importances(self) -> DataFrame:
-        """Each feature's percentage of the total gain of the model's splits, ranked."""
-        shares = dict(zip(self.features, (100 * self.classifier.featureImportances.toArray()).tolist()))
-        ranked = sorted(shares, key=lambda name: (-shares[name], name))
-        return small_frame(
-            self.folder.spark,
-            [
-                (name, self.features.index(name) + 1, shares[name], rank, rank <= TOP_FEATURES)
-                for rank, name in enumerate(ranked, start=1)
-            ],
-            "feature string, feature_no int, importance double, importance_rank int, is_top boolean",
+        self.passes += 1
+        learner = RandomForestRegressor(
+            weightCol="weight",
+            numTrees=settings.trees_per_pass,
+            maxDepth=settings.depth,
+            maxBins=settings.bins,
+            subsamplingRate=settings.row_share,
+            featureSubsetStrategy=str(float(settings.feature_share)),
+            minInstancesPerNode=settings.min_leaf_rows,
+            minInfoGain=settings.min_gain,
+            seed=SEED + self.passes * settings.shards,
         )
-
-    def symmetric_trees(self, scale: float = 1.0) -> list[Tree]:
-        """Symmetric trees with ``scale`` times this model's margin and the same Shapley values."""
-        saved = self.folder.read_table("model/data").selectExpr("treeID", "nodeData.*").collect()
-        nodes = {(node.treeID, node.id): node for node in saved}
-        # Spark ML's trees add up to half the log-odds.
-        return [
-            tree._replace(round_no=tree_id + 1)
-            for tree_id, weight in enumerate(self.classifier.treeWeights)
-            for tree in self._paths(nodes, nodes[tree_id, 0], 2 * weight * scale)
-        ]
-
-    def _paths(self, nodes: dict[tuple[int, int], Row], root: Row, scale: float) -> Iterator[Tree]:
-        """One tree per node with leaves: it makes the tests down to there, and is 0 off that path."""
-        if root.leftChild < 0:
-            yield Tree((), (), np.array([scale * root.prediction]), np.ones(1))
-            return
-        pending = [(root, (), (), 0, np.ones(1))]
+        forest = learner.fit(self.examples.join(F.broadcast(targets), "row"))
+        return [self._fit_leaves(tree) for tree in splits_of(forest, settings.depth, self.borders)]
+
+    def _by_row(self, **columns: np.ndarray | pa.Array) -> DataFrame:
+        return self.spark.createDataFrame(pa.table({"row": np.arange(len(self.x))} | columns))
+
+    def _derivatives(self) -> tuple[np.ndarray, np.ndarray]:
+        """How fast each row's weighted log loss falls as its margin rises, and how that slope flattens."""
+        probability = (1 + np.tanh(self.margins / 2)) / 2
+        return self.cost * (self.target - probability), self.cost * np.maximum(probability * (1 - probability), 1e-16)
+
+    def _fit_leaves(self, tree: DecisionTree) -> DecisionTree:
+        leaves, size, l2 = tree.leaves(self.x), len(tree.borders), self.settings.l2
+        slopes, curvatures, weights = (np.bincount(leaves, part, size) for part in (*self._derivatives(), self.cost))
+        values = self.settings.learning_rate * slopes / (curvatures + l2)
+        self.margins += values[leaves]
+        worth = _node_sums(slopes) ** 2 / (_node_sums(curvatures) + l2)
+        gains = np.maximum(worth[::2] + worth[1::2] - worth[:size], 0) * np.isfinite(tree.borders)
+        return tree._replace(gains=gains, values=values, weights=weights)
+
+
+def splits_of(
+    forest: RandomForestRegressionModel, depth: int, borders: Sequence[np.ndarray]
+) -> Iterator[DecisionTree]:
+    """The trees of a forest that was fitted to bin numbers, with the bins' ``borders`` and empty leaves."""
+    # The model lists each tree's nodes root first, left before right.
+    nodes = iter(re.findall(r"If \(feature (\d+) <= (\S+)\)|Predict:", forest.toDebugString))
+    for _ in range(forest.getNumTrees):
+        tree, pending = DecisionTree.unsplit(depth), [1]
         while pending:
-            node, features, borders, path, above = pending.pop()
-            children = [nodes[node.treeID, child] for child in (node.leftChild, node.rightChild)]
-            features += (self.features[node.split.featureIndex],)
-            borders += (node.split.leftCategoriesOrThreshold[0],)
-            weights = np.concatenate([above * child.impurityStats[0] / node.impurityStats[0] for child in children])
-            values = np.zeros(len(weights))
-            for leaf, child in zip((path, path + len(above)), children):
-                if child.leftChild < 0:
-                    values[leaf] = scale * child.prediction
-                else:
-                    pending.append((child, features, borders, leaf, weights))
-            if values.any():
-                yield Tree(features, borders, values, weights)
-
-
-def _weight(sizes: tuple[int, int], balanced: bool) -> Column:
-    return class_weight_columns(*sizes)["balanced_weight"] if balanced else F.lit(1.0)
-
-
-def _examples(rows: DataFrame, features: Sequence[str], weight: Column, count: int) -> DataFrame:
-    """The trainer's input. It samples by position, so a fixed layout is what makes training repeatable."""
-    identity = (*ROW_KEY, "gap") if "is_synthetic" in rows.columns else ROW_KEY
-    examples = rows.where("split IN ('train', 'val')").select(
-        draw("order", *identity).alias("order"),
-        array_to_vector(vector(features)).alias("features"),
-        "target",
-        weight.alias("weight"),
-        F.expr("split = 'val' AS is_val"),
-    )
-    tasks = task_count(rows.sparkSession, count, *ROWS_PER_TASK)
-    return checkpointed(examples.repartition(tasks, "order").sortWithinPartitions("order"))
+            node, (feature, last_bin) = pending.pop(), next(nodes)
+            if feature:
+                tree.features[node], tree.borders[node] = int(feature), borders[int(feature)][int(float(last_bin))]
+                pending += [2 * node + 1, 2 * node]
+        yield tree
+
+
+def _node_sums(of_leaves: np.ndarray) -> np.ndarray:
+    """The sum over the leaves below each node, by node number."""
+    levels = [of_leaves]
+    while len(levels[-1]) > 1:
+        levels.append(levels[-1].reshape(-1, 2).sum(axis=1))
+    return np.concatenate([[0], *reversed(levels)])

@@ -13,9 +13,6 @@ L2_PENALTY = 0.001
 LEARNING_RATE = 0.001
 BATCH_ROWS = 128
 
-# Standardised inputs beyond this are cut off, so that single precision can't overflow.
-LARGEST_INPUT = 1e6
-
 
 def layers(weights: np.ndarray, inputs: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """Views of each layer's matrix and bias."""
@@ -37,7 +34,7 @@ def initial_weights(inputs: int, seed: int) -> np.ndarray:
 
 def forward(weights: np.ndarray, x: np.ndarray) -> list[np.ndarray]:
     """Every layer's values before the ReLU; the last holds the margins."""
-    x, sums = x.clip(-LARGEST_INPUT, LARGEST_INPUT), []
+    sums = []
     for matrix, bias in layers(weights, x.shape[1]):
         sums.append((np.maximum(sums[-1], 0) if sums else x) @ matrix + bias)
     return sums
@@ -98,7 +95,6 @@ def contributions(weights: np.ndarray, x: np.ndarray) -> np.ndarray:
     This is DeepLIFT's rescale rule (Shrikumar et al., 2017): a backward pass in which a ReLU has
     the slope of the line between its baseline and its actual value.
     """
-    weights, x = weights.astype(float), x.astype(float).clip(-LARGEST_INPUT, LARGEST_INPUT)
     actual, baseline = forward(weights, x), forward(weights, np.zeros_like(x[:1]))
     *hidden, (output, _) = layers(weights, x.shape[1])
     effect = output.T

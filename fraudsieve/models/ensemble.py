@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from fraudsieve.columns import BLEND_MEMBERS, ROW_KEY
 from fraudsieve.functions.scores import EnsembleWeights, ensemble_probability
-from fraudsieve.models.boosting import BoostedModel, Boosting
+from fraudsieve.models.boosted_model import BoostedModel, SymmetricTrees, score_together
+from fraudsieve.models.boosting import Boosting, fit_boosted
 from fraudsieve.models.network import Network
 from fraudsieve.models.shapley import explain
-from fraudsieve.models.trees import Tree
 from fraudsieve.operators.balancing import oversample
 from fraudsieve.operators.scaling import anova_scores, selected_names
 from fraudsieve.operators.tuning import choose_tree_blend, sweep_tree_blend
@@ -22,15 +22,10 @@ from fraudsieve.session import concurrently, log
 from fraudsieve.storage.folder import Folder
 from fraudsieve.storage.scratch import stored
 
-# The members of the tree blend. Depth 5 is the deepest that keeps member 'a' within 50 leaves.
-# They stop on the plain validation loss: real frauds score lower than synthetic ones, so a loss that
-# balances the classes would end training after the first few trees.
-_MEMBER = partial(Boosting, learning_rate=0.03, max_rounds=2000)
-MEMBER_SETTINGS = {
-    "a": _MEMBER(depth=5, row_share=0.75, feature_share=0.75, min_leaf_rows=20),
-    "b": _MEMBER(depth=7, row_share=0.75, feature_share=0.75, min_leaf_rows=3),
-    "c": _MEMBER(depth=8, bins=128, min_leaf_rows=10),
-}
+
+def member_folder(blend: Folder, member: str) -> Folder:
+    """Where a blend keeps one of its members."""
+    return blend / f"member_{member}"
 
 
 @dataclass(frozen=True)
@@ -46,6 +41,8 @@ class TreeBlend:
         rows: DataFrame,
         features: Sequence[str],
         folder: Folder,
+        settings: Mapping[str, Boosting],
+        beta: float = 2.0,
         select_features: bool = True,
         oversample_fraud: bool = True,
     ) -> TreeBlend:
@@ -60,13 +57,10 @@ class TreeBlend:
             balanced = oversample(training, features).withColumn("split", F.lit("train"))
             real = validation.selectExpr(*ROW_KEY, "target", "split", *features)
             rows = stored(balanced.unionByName(real, allowMissingColumns=True))
-        fits = [
-            partial(BoostedModel.fit, rows, features, MEMBER_SETTINGS[name], folder / f"member_{name}")
-            for name in BLEND_MEMBERS
-        ]
+        fits = [partial(fit_boosted, rows, features, settings[m], member_folder(folder, m)) for m in BLEND_MEMBERS]
         blend = cls(dict(zip(BLEND_MEMBERS, concurrently(folder.spark, *fits))), {})
         scores = blend.member_scores(validation).withColumnRenamed("target", "label")
-        config = choose_tree_blend(sweep_tree_blend(scores)) | {
+        config = choose_tree_blend(sweep_tree_blend(scores), beta) | {
             "features": list(features),
             "select_features": select_features,
             "oversample_fraud": oversample_fraud,
@@ -74,18 +68,21 @@ class TreeBlend:
         folder.write_json("config.json", config)
         return replace(blend, config=config)
 
+    def save(self, folder: Folder) -> None:
+        """Store the members and the configuration."""
+        folder.write_json("config.json", self.config)
+        concurrently(folder.spark, *(partial(model.save, member_folder(folder, m)) for m, model in self.members.items()))
+
     @classmethod
     def load(cls, folder: Folder) -> TreeBlend:
-        """Load what ``fit`` saved."""
+        """Load what ``fit`` or ``save`` stored."""
         config = folder.read_json("config.json")
-        loads = [partial(BoostedModel.load, folder / f"member_{name}") for name in BLEND_MEMBERS]
+        loads = [partial(BoostedModel.load, member_folder(folder, member)) for member in BLEND_MEMBERS]
         return cls(dict(zip(BLEND_MEMBERS, concurrently(folder.spark, *loads))), config)
 
     def member_scores(self, rows: DataFrame) -> DataFrame:
         """Add ``p_<member>`` for each member."""
-        for name, member in self.members.items():
-            rows = member.score(rows, f"p_{name}")
-        return rows
+        return score_together(rows, {f"p_{name}": member for name, member in self.members.items()})
 
     def score(self, rows: DataFrame, name: str = "fraud_probability") -> DataFrame:
         """Add the members' scores, their weights, and the weighted sum as ``name``."""
@@ -93,19 +90,10 @@ class TreeBlend:
         total = " + ".join(f"w_{member} * p_{member}" for member in self.members)
         return self.member_scores(rows).withColumns(weights).withColumn(name, F.expr(f"least({total}, 1)"))
 
-    def symmetric_trees(self, scale: float = 1.0) -> list[Tree]:
-        """The members as one model whose margin is the weighted mean of theirs."""
-        return [
-            tree
-            for name, member in self.members.items()
-            if self.config[f"w_{name}"]
-            for tree in member.symmetric_trees(scale * self.config[f"w_{name}"])
-        ]
-
 
 @dataclass(frozen=True)
 class Ensemble:
-    """The main model, the net and the tree blend. A member without weight is never evaluated."""
+    """The main model, the net and the tree blend, with the weights between them."""
 
     main: BoostedModel
     net: Network | None
@@ -126,21 +114,23 @@ class Ensemble:
         )
         return cls(*members, weights)
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``fraud_probability``."""
-        rows = self.main.score(rows, "p_main")
-        rows = self.net.score(rows, "p_net") if self.weights.net else rows
-        rows = self.blend.score(rows, "p_blend") if self.weights.blend else rows
+    def score(self, rows: DataFrame, every_member: bool = False) -> DataFrame:
+        """Add ``fraud_probability``, and the scores of the members that have weight or of ``every_member``."""
+        for name, weight in self.weights._asdict().items():
+            if (member := getattr(self, name)) and (weight or every_member or member is self.main):
+                rows = member.score(rows, f"p_{name}")
         return rows.withColumn("fraud_probability", ensemble_probability(self.weights))
 
     def explain(self, rows: DataFrame) -> DataFrame:
         """Explain the weighted mean of the members' margins, the net's share included."""
-        trees = self.main.symmetric_trees(self.weights.main)
-        trees += self.blend.symmetric_trees(self.weights.blend) if self.weights.blend else []
+        models = [(self.main, self.weights.main)]
+        if self.weights.blend:
+            members, shares = self.blend.members, self.blend.config
+            models += [(model, self.weights.blend * shares[f"w_{name}"]) for name, model in members.items()]
         if not self.weights.net:
-            return explain(rows, trees, self.main.features)
+            return explain(rows, SymmetricTrees(models), self.main.features)
         by_net = self.net.explain(rows)
         parts = {name: f"net_{name}" for name in by_net.columns if name not in rows.columns}
-        both = explain(by_net.withColumnsRenamed(parts), trees, self.main.features)
+        both = explain(by_net.withColumnsRenamed(parts), SymmetricTrees(models), self.main.features)
         sums = {name: F.expr(f"{name} + {self.weights.net!r}D * {net}") for name, net in parts.items()}
         return both.withColumns(sums).drop(*parts.values())

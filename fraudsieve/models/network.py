@@ -8,100 +8,117 @@ watched or stopped between epochs.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudsieve.columns import ROW_KEY
-from fraudsieve.functions.metrics import ratio, sums
-from fraudsieve.functions.scores import SEED, draw, probability
+from fraudsieve.functions.scores import SEED, probability
 from fraudsieve.functions.vectors import from_matrix, to_matrix, vector
 from fraudsieve.models import dense
+from fraudsieve.models.fitting import train_with_patience, training_sample
 from fraudsieve.operators.attribution import unpack_explanation
-from fraudsieve.operators.balancing import class_sizes, class_weight_columns
-from fraudsieve.operators.evaluation import roc_auc
 from fraudsieve.operators.scaling import Scaler
-from fraudsieve.session import concurrently, log, small_frame, task_count
+from fraudsieve.session import cached, collect_at_most, log, small_frame
+from fraudsieve.sources.tables import require_columns
 from fraudsieve.storage.folder import Folder
 from fraudsieve.storage.scratch import checkpointed
 
-MAX_EPOCHS = 100
-PATIENCE = 15
+CURVES = tuple(f"{split}_{figure}" for figure in ("loss", "auc", "precision", "recall") for split in ("train", "val"))
 
-ROWS_PER_SHARD = (3_000, 250_000)
+# Each shard returns about 1 MB per epoch.
+MAX_SHARDS = 256
+MAX_INPUTS = 10_000
 
-# The most shard results, of about 1 MB each, that are added up in one place.
-FAN_IN = 64
 
-# Learning curves are computed from histograms of the margin: bins of 1/128, from -32 to 32.
-BINS_PER_UNIT = 128
-BINS = 8192
+@dataclass(frozen=True)
+class NetTraining:
+    """Training settings. The same settings and rows give the same net on any number of cores.
 
-CURVES = tuple(f"{split}_{figure}" for figure in ("loss", "auc", "precision", "recall") for split in ("train", "val"))
+    The net is fitted on about ``max_rows`` training rows at most, dealt to ``shards`` tasks by a hash
+    of their keys. The scaling, the learning curves and the stop are measured on all rows.
+    """
+
+    max_epochs: int = 100
+    patience: int = 15
+    max_rows: int = 200_000
+    shards: int = 4
+
+    def __post_init__(self) -> None:
+        if min(self.max_epochs, self.patience, self.max_rows) < 1 or not 0 < self.shards <= MAX_SHARDS:
+            raise ValueError(f"epochs, patience and rows must be positive, and the shards 1 to {MAX_SHARDS}")
 
 
 @dataclass(frozen=True)
 class Network:
-    """Trained weights with the scaling that their inputs need."""
+    """Trained weights, in double precision, with the scaling that their inputs need."""
 
     weights: np.ndarray
     scaler: Scaler
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: Sequence[str], max_epochs: int = MAX_EPOCHS) -> tuple[Network, DataFrame]:
+    def fit(cls, rows: DataFrame, features: Sequence[str], settings: NetTraining) -> tuple[Network, DataFrame]:
         """Train on the stored rows whose ``split`` is 'train', with both classes weighing the same.
 
-        Stops after ``PATIENCE`` epochs without a higher ROC area on 'val'. Returns the network of
-        the best epoch and the learning curves. Their training loss is the class-weighted one that
-        is being minimised; the validation loss is a plain mean.
+        Returns the network of the epoch with the best ROC area on 'val', and the learning curves. Their
+        training loss is the class-weighted one that is being minimised; the validation loss is a plain mean.
+        """
+        training = rows.where("split = 'train'")
+        scaler = Scaler.fit(training, features)
+        sample = training_sample(training, _inputs(scaler, "float"), settings.max_rows, balanced=True)
+        with cached(checkpointed(sample.repartition(settings.shards, "order").sortWithinPartitions("order"))) as shards:
+            epochs = _epochs(shards, dense.initial_weights(len(features), SEED))
+            kept, train, val = train_with_patience(
+                rows,
+                _inputs(scaler),
+                lambda: [next(epochs)],
+                _margins_by_epoch,
+                settings.patience,
+                settings.max_epochs,
+                train_auc=True,
+            )
+        log.info("trained %d epochs and kept epoch %d", len(val), len(kept))
+        history = [
+            (epoch, a.balanced_loss, b.loss, a.auc, b.auc, a.precision, b.precision, a.recall, b.recall)
+            for epoch, (a, b) in enumerate(zip(train, val), start=1)
+        ]
+        curves = small_frame(rows.sparkSession, history, f"epoch int, {' double, '.join(CURVES)} double")
+        return cls(kept[-1].astype(float), scaler), curves.withColumn("is_best", F.col("epoch") == len(kept))
+
+    @classmethod
+    def from_tables(cls, inputs: DataFrame, units: DataFrame) -> Network:
+        """The net in the tables ``saved_net_inputs`` and ``saved_net_units``.
+
+        A unit's frozen gain and shift are linear, so they are folded into the layer that reads it.
         """
-        spark, training = rows.sparkSession, rows.where("split = 'train'")
-        scaler, sizes = concurrently(spark, lambda: Scaler.fit(training, features), lambda: class_sizes(training))
-        if not sum(sizes):
-            raise ValueError("there are no labelled training rows")
-        shards = task_count(spark, sum(sizes), *ROWS_PER_SHARD)
-        examples = rows.where("split IN ('train', 'val')").select(
-            draw("order", *ROW_KEY).alias("order"),
-            _inputs(scaler).alias("x"),
-            "target",
-            class_weight_columns(*sizes)["half_total_weight"].alias("cost"),
-            F.expr("int(split = 'val') AS is_val"),
-        )
-        examples = checkpointed(examples.repartition(shards, "order").sortWithinPartitions("order"))
-
-        start = dense.initial_weights(len(features), SEED)
-        state = np.stack([start, 0 * start, 0 * start])
-        snapshots, history, best_epoch = {}, [], 0
-        # All epochs up to PATIENCE past the best one are due anyway, so one pass measures them together.
-        while len(history) < (due := min(best_epoch + PATIENCE, max_epochs)):
-            epochs = range(len(history) + 1, due + 1)
-            for epoch in epochs:
-                state = _train_epoch(examples.where("is_val = 0"), shards, state, epoch)
-                snapshots[epoch] = state[0]
-            history += _learning_curves(examples, {epoch: snapshots[epoch] for epoch in epochs})
-            measured = [row for row in history if row.val_auc is not None]
-            best_epoch = max(measured, key=lambda row: row.val_auc).epoch if measured else 0
-        best_epoch = best_epoch or len(history)
-        log.info("trained %d epochs and kept epoch %d", len(history), best_epoch)
-        schema = f"epoch int, {', '.join(f'{curve} double' for curve in CURVES)}, is_best boolean"
-        curves = small_frame(spark, [(*row, row.epoch == best_epoch) for row in history], schema)
-        return cls(snapshots[best_epoch], scaler), curves
+        listed = sorted(collect_at_most(inputs, MAX_INPUTS, "inputs of the net"), key=lambda row: row.input_no)
+        means, deviations = ({row.feature: row[name] for row in listed} for name in ("mean", "deviation"))
+        sizes = (*dense.HIDDEN_UNITS, 1)
+        saved = sorted(collect_at_most(units, sum(sizes), "units of the net"), key=lambda row: row.unit_no)
+        blocks, gains, shifts = [], np.ones(len(listed)), np.zeros(len(listed))
+        for layer_no, size in enumerate(sizes, start=1):
+            layer = [unit for unit in saved if unit.layer_no == layer_no]
+            if len(layer) != size or any(len(unit.weights) != len(gains) for unit in layer):
+                raise ValueError(f"layer {layer_no} of the saved net needs {size} units of {len(gains)} weights")
+            matrix = np.array([unit.weights for unit in layer]).T
+            blocks += [(gains[:, None] * matrix).ravel(), [unit.bias for unit in layer] + shifts @ matrix]
+            gains, shifts = np.array([(unit.gain, unit.shift) for unit in layer]).T
+        return cls(np.concatenate(blocks), Scaler(means, deviations, None, None))
 
     def score(self, rows: DataFrame, name: str = "fraud_probability") -> DataFrame:
         """Add the probability of fraud as the column ``name``."""
+        require_columns(rows, self.scaler.means, "the feature table, for the net,")
         weights = self.weights
 
         @F.arrow_udf("double")
         def margin(inputs: pa.Array) -> pa.Array:
-            return pa.array(dense.margins(weights, to_matrix(inputs)))
+            return pa.array(_margins(weights, to_matrix(inputs)))
 
-        return rows.withColumn(name, probability(margin(_inputs(self.scaler))))
+        return rows.withColumn(name, probability(margin.asNondeterministic()(_inputs(self.scaler))))
 
     def explain(self, rows: DataFrame) -> DataFrame:
         """Split each row's margin among the features, starting from the average training row's."""
@@ -111,7 +128,7 @@ class Network:
         def parts(inputs: pa.Array) -> pa.Array:
             return from_matrix(dense.contributions(weights, to_matrix(inputs)))
 
-        base_value = float(dense.margins(weights.astype(float), np.zeros((1, len(features))))[0])
+        base_value = float(dense.margins(weights, np.zeros((1, len(features))))[0])
         explained = rows.withColumn("parts", parts(_inputs(self.scaler)))
         return unpack_explanation(explained, base_value, features)
 
@@ -124,80 +141,41 @@ class Network:
     @classmethod
     def load(cls, folder: Folder) -> Network:
         """Load what ``save`` stored."""
-        return cls(np.array(folder.read_json("network.json")["weights"], np.float32), Scaler.load(folder))
+        return cls(np.array(folder.read_json("network.json")["weights"]), Scaler.load(folder))
 
 
-def _inputs(scaler: Scaler) -> Column:
-    return vector(scaler.expressions().values(), "float")
+def _inputs(scaler: Scaler, precision: str = "double") -> Column:
+    return vector(scaler.expressions().values(), precision)
 
 
-def _train_epoch(training: DataFrame, shards: int, state: np.ndarray, epoch: int) -> np.ndarray:
+def _margins(weights: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """Margins to nine decimals. Rows that the net can't tell apart then tie, however they are batched."""
+    return dense.margins(weights.astype(float), x).round(9)
+
+
+def _margins_by_epoch(snapshots: Sequence[np.ndarray], skip: int, x: np.ndarray) -> Iterator[np.ndarray]:
+    return (_margins(weights, x) for weights in snapshots[skip:])
+
+
+def _epochs(shards: DataFrame, weights: np.ndarray) -> Iterator[np.ndarray]:
+    """The weights after each epoch, for as long as they are asked for."""
+    state, epoch = np.stack([weights, 0 * weights, 0 * weights]), 0
+    while True:
+        epoch += 1
+        state = _train_epoch(shards, state, epoch)
+        yield state[0].copy()
+
+
+def _train_epoch(shards: DataFrame, state: np.ndarray, epoch: int) -> np.ndarray:
     """Let every shard make a pass from ``state``, and average the results by their row counts."""
 
     def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if batches := list(batches):
-            shard = pa.Table.from_batches(batches)
-            x, y, cost = to_matrix(shard["x"]), shard["target"].to_numpy(), shard["cost"].to_numpy()
-            trained = dense.train_pass(state, x, y, cost, epoch, [SEED, TaskContext.get().partitionId()])
-            yield _as_result(len(y) * np.append(trained.ravel(), 1.0))
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if batches := list(batches):
-            yield _as_result(_sum_of_results(batches))
-
-    results = training.mapInArrow(train_shard, "total binary")
-    while shards > FAN_IN:
-        shards = math.ceil(shards / FAN_IN)
-        results = results.repartition(shards, "total").mapInArrow(add_up, "total binary")
-    total = _sum_of_results(results.toArrow().to_batches())
-    return (total[:-1] / total[-1]).reshape(state.shape).astype(np.float32)
-
-
-def _as_result(total: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"total": [total.tobytes()]})
-
-
-def _sum_of_results(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-    return sum(np.frombuffer(total.as_buffer()) for batch in batches for total in batch["total"])
-
-
-def _learning_curves(examples: DataFrame, snapshots: Mapping[int, np.ndarray]) -> list[Row]:
-    """The epoch and ``CURVES`` of several snapshots of the weights, from one pass over all rows."""
-
-    def histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            x, y, is_val = to_matrix(batch["x"]), batch["target"].to_numpy(), batch["is_val"].to_numpy()
-            cost = np.where(is_val, 1, batch["cost"].to_numpy())
-            for epoch, weights in snapshots.items():
-                margin = dense.margins(weights, x)
-                score = np.floor(margin * BINS_PER_UNIT).clip(-BINS // 2, BINS // 2).astype(int)
-                bins, of_row = np.unique(2 * score + is_val, return_inverse=True)
-                loss = cost * np.logaddexp(0, np.where(y, -margin, margin))
-                totals = {"frauds": y, "cleans": 1 - y, "loss": loss}
-                yield pa.record_batch(
-                    {"epoch": np.full(len(bins), epoch), "is_val": bins % 2, "score": bins // 2}
-                    | {name: np.bincount(of_row, values) for name, values in totals.items()}
-                )
-
-    keys = ["epoch", "is_val"]
-    schema = "epoch long, is_val long, score long, frauds double, cleans double, loss double"
-    counts = (
-        examples.mapInArrow(histograms, schema)
-        .groupBy(*keys, "score")
-        .agg(*sums("frauds", "cleans", "loss"))
-        .selectExpr("*", "if(score >= 0, frauds, 0) AS tp", "if(score >= 0, cleans, 0) AS fp")
-    )
-    figures = {
-        "loss": F.expr("loss / (frauds + cleans)"),
-        "auc": F.col("roc_auc"),
-        "precision": ratio("tp", "tp + fp"),
-        "recall": ratio("tp", "frauds"),
-    }
-    curves = (
-        roc_auc(counts, keys, "loss", "tp", "fp", bounded=True)
-        .withColumn("split", F.expr("if(is_val = 1, 'val', 'train')"))
-        .groupBy("epoch")
-        .pivot("split", ["train", "val"])
-        .agg(*(F.max(value).alias(name) for name, value in figures.items()))
-    )
-    return sorted(curves.select("epoch", *CURVES).collect())
+            rows, shard = pa.Table.from_batches(batches), TaskContext.get().partitionId()
+            x, y, cost = to_matrix(rows["x"]), rows["target"].to_numpy(), rows["cost"].to_numpy()
+            trained = dense.train_pass(state, x, y, cost, epoch, [SEED, shard])
+            yield pa.record_batch({"shard": [shard], "rows": [len(y)], "state": [trained.tobytes()]})
+
+    results = shards.mapInArrow(train_shard, "shard long, rows long, state binary").toArrow().sort_by("shard")
+    states = [np.frombuffer(result.as_buffer(), state.dtype) for result in results["state"]]
+    return np.average(states, axis=0, weights=results["rows"]).reshape(state.shape).astype(state.dtype)

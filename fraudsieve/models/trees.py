@@ -6,12 +6,12 @@ only on the leaf that it reaches. Scoring and explaining are both sums of per-le
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudsieve.columns import BLEND_MEMBERS
@@ -26,8 +26,8 @@ from fraudsieve.functions.scores import (
     probability,
 )
 from fraudsieve.functions.vectors import from_matrix, to_matrix, vector
-from fraudsieve.session import collect_at_most, log, small_frame
-from fraudsieve.sources.tables import SCHEMAS, require_columns
+from fraudsieve.session import collect_at_most, log
+from fraudsieve.sources.tables import require_columns
 
 TREE_MODELS = ("main", *BLEND_MEMBERS)
 
@@ -55,23 +55,24 @@ class LeafTable(NamedTuple):
 
 
 def sum_leaf_tables(
-    rows: DataFrame, tables: Sequence[LeafTable], width: int, name: str, cumulative: bool = False
+    rows: DataFrame, tables: Callable[[], Iterable[LeafTable]], width: int, name: str, cumulative: bool = False
 ) -> DataFrame:
     """Add the array ``name`` of ``width`` sums over the leaves that each row reaches.
 
-    With ``cumulative``, each slot also includes the ones before it.
+    ``tables`` is called in the tasks, so the tables needn't all be in memory at once. With
+    ``cumulative``, each slot also includes the ones before it.
 
     This runs on Arrow batches: as one generated expression, a few hundred trees already exceed what
     the JVM compiles, and real models have thousands.
     """
-    features = sorted({feature for table in tables for feature in table.features})
+    features = sorted({feature for table in tables() for feature in table.features})
     require_columns(rows, features, "the feature table, for these models,")
 
     @F.arrow_udf("array<double>")
     def sums(vectors: pa.Array) -> pa.Array:
         columns = dict(zip(features, np.ascontiguousarray(to_matrix(vectors).T)))
         totals = np.zeros((width, len(vectors)))
-        for table in tables:
+        for table in tables():
             leaves = np.zeros(len(vectors), np.uint16)
             for feature, border in zip(table.features[::-1], table.borders[::-1]):
                 leaves += leaves + (columns[feature] > border)
@@ -91,7 +92,7 @@ def with_margins(rows: DataFrame, forests: Sequence[Iterable[Tree]], name: str,
         for slot, trees in enumerate(forests)
         for tree in trees
     ]
-    return sum_leaf_tables(rows, tables, len(forests), name, cumulative)
+    return sum_leaf_tables(rows, lambda: tables, len(forests), name, cumulative)
 
 
 def load_trees(saved_trees: DataFrame, models: Sequence[str] = TREE_MODELS) -> dict[str, list[Tree]]:
@@ -108,16 +109,6 @@ def load_trees(saved_trees: DataFrame, models: Sequence[str] = TREE_MODELS) -> d
     return forests
 
 
-def trees_as_table(spark: SparkSession, forests: Mapping[str, Iterable[Tree]]) -> DataFrame:
-    """The table that ``load_trees`` reads."""
-    rows = [
-        (model, tree.round_no, list(zip(tree.features, tree.borders)), tree.leaf_values, tree.leaf_weights)
-        for model, trees in forests.items()
-        for tree in trees
-    ]
-    return small_frame(spark, [(number, *row) for number, row in enumerate(rows, start=1)], SCHEMAS["saved_trees"])
-
-
 class SavedEnsemble(NamedTuple):
     """The main model and the three members of the tree blend, with the weights between them."""
 

@@ -6,16 +6,16 @@ one ``attribution_<feature>`` per feature. The base value plus the attributions
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fraudsieve.columns import ROW_KEY
-from fraudsieve.operators.ordering import top
 from fraudsieve.operators.profiling import correlation
 from fraudsieve.operators.quantiles import QUARTILES, quantiles
 from fraudsieve.session import concurrently, small_frame
+from fraudsieve.storage.scratch import stored
 
 IMPORTANCE_SCHEMA = "feature string, importance double, importance_rank int"
 DEPENDENCE_FEATURES = 6
@@ -47,10 +47,24 @@ def long_form(explained: DataFrame, features: Sequence[str], *keep: str) -> Data
 
 def rank_features(explained: DataFrame, features: Sequence[str]) -> DataFrame:
     """Rank the features by mean absolute attribution. The result is computed at once and kept."""
-    means = ", ".join(f"'{name}', nvl(avg(abs(attribution_{name})), 0D)" for name in features)
-    importances = explained.selectExpr(f"map({means}) AS means").selectExpr("explode(means) AS (feature, importance)")
-    ranked = top(importances, len(features), "importance_rank", F.round("importance", 9).desc(), "feature")
-    return small_frame(explained.sparkSession, ranked.collect(), IMPORTANCE_SCHEMA)
+    return _ranking(explained.sparkSession, explained.agg(*_importances(features)).first().asDict())
+
+
+def store_and_rank(explained: DataFrame, features: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Store an explained table, and take the ranking of ``rank_features`` during the write."""
+    means = Observation()
+    table = stored(explained.observe(means, *_importances(features)))
+    return table, _ranking(explained.sparkSession, means.get)
+
+
+def _importances(features: Sequence[str]) -> list[Column]:
+    return [F.expr(f"coalesce(avg(abs(attribution_{name})), 0D) AS {name}") for name in features]
+
+
+def _ranking(spark: SparkSession, importances: Mapping[str, float]) -> DataFrame:
+    ranked = sorted(importances, key=lambda name: (-round(importances[name], 9), name))
+    rows = [(name, importances[name], rank) for rank, name in enumerate(ranked, start=1)]
+    return small_frame(spark, rows, IMPORTANCE_SCHEMA)
 
 
 def leading_features(ranking: DataFrame, count: int) -> list[str]:
@@ -90,20 +104,18 @@ def summary(explained: DataFrame, ranking: DataFrame, count: int = SUMMARY_FEATU
     """Exact spread and direction of the leading features' attributions in a stored explained table."""
     spark = explained.sparkSession
     leading = leading_features(ranking, count)
-    directions = long_form(explained, leading).groupBy("place").agg(
-        correlation("feature_value", "attribution", least_span=1e-9)
-    )
+    directions = explained.agg(*(correlation(name, f"attribution_{name}", 1e-9).alias(name) for name in leading))
     spreads, correlations = concurrently(
         spark,
         lambda: quantiles(explained, [f"attribution_{name}" for name in leading], (0, *QUARTILES, 1)),
-        lambda: dict(directions.collect()),
+        directions.first,
     )
     importances = dict(ranking.select("feature", "importance").collect())
     figures = ", ".join(f"attribution_{name} double" for name in ("min", "q1", "median", "q3", "max"))
     return small_frame(
         spark,
         [
-            (name, rank, importances[name], *spreads[f"attribution_{name}"], correlations.get(rank))
+            (name, rank, importances[name], *spreads[f"attribution_{name}"], correlations[name])
             for rank, name in enumerate(leading, start=1)
         ],
         f"feature string, importance_rank int, importance double, {figures}, value_correlation double",

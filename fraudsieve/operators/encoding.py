@@ -55,9 +55,12 @@ class CategoryCodes:
             placed = counts.withColumn("place", F.row_number().over(in_column))
         else:
             placed = numbered(counts, "place", ["category"], by=["column_name"])
-        folder.write_json("code_sizes.json", sizes)
-        codes = placed.selectExpr("column_name", "category", "int(place - 1) AS code", "n_rows")
-        return cls(folder.write_table("codes", codes), sizes)
+        return cls(placed.selectExpr("column_name", "category", "int(place - 1) AS code", "n_rows"), sizes).save(folder)
+
+    def save(self, folder: Folder) -> CategoryCodes:
+        """Store the codes, and return them as read from storage."""
+        folder.write_json("code_sizes.json", self.size_bytes)
+        return CategoryCodes(folder.write_table("codes", self.table), self.size_bytes)
 
     @classmethod
     def load(cls, folder: Folder) -> CategoryCodes:

@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from fraudsieve.columns import CATEGORY_COLUMNS, FEATURES, MEASURES, ROW_KEY, ROW_LABELS
+from fraudsieve.columns import CATEGORY_COLUMNS, EXPORT_KEY, FEATURES, MEASURES, ROW_KEY, ROW_LABELS
 from fraudsieve.functions.features import (
     AMOUNT,
     BEHAVIOUR,
@@ -85,9 +85,20 @@ class FeatureBuilder:
         folder.write_lines(FEATURE_LIST, features)
         return cls(features, clients, recipients, codes, found)
 
+    def save(self, folder: Folder) -> None:
+        """Store a copy in another folder."""
+        folder.write_json("medians.json", self.medians)
+        folder.write_lines(FEATURE_LIST, self.features)
+        concurrently(
+            folder.spark,
+            lambda: folder.write_table("clients", self.clients.table),
+            lambda: folder.write_table("recipients", self.recipients.table),
+            lambda: self.codes.save(folder),
+        )
+
     @classmethod
     def load(cls, folder: Folder) -> FeatureBuilder:
-        """Load what ``fit`` saved."""
+        """Load what ``fit`` or ``save`` stored."""
         features = folder.read_lines(FEATURE_LIST)
         tables = concurrently(
             folder.spark,
@@ -109,7 +120,7 @@ class FeatureBuilder:
         Gaps are filled last, so that no flag or ratio sees a filled value.
         """
         rows = name_missing_categories(with_row_features(merged), self.codes.columns)
-        rows = attach(rows, self.recipients, self.clients, *self.codes.lookups(), row_id=_present(merged, ROW_KEY))
+        rows = attach(rows, self.recipients, self.clients, *self.codes.lookups(), row_id=_row_id(merged))
         rows = derive(parties.count_newcomers_as_zero(rows), _client_definitions(merged) | RECIPIENT)
         fills = self.medians | self.codes.unseen_codes()
         return rows.selectExpr(
@@ -136,11 +147,15 @@ def _medians(table: DataFrame, features: Iterable[str], weight: str = "1") -> di
 
 
 def _medians_with_client(merged: DataFrame, clients: Lookup) -> dict[str, float]:
-    rows = derive(attach(merged, clients, row_id=_present(merged, ROW_KEY)), _client_definitions(merged))
+    rows = derive(attach(merged, clients, row_id=_row_id(merged)), _client_definitions(merged))
     features = _present(rows, OF_ROW_AND_CLIENT)
     return _medians(checkpointed(rows.selectExpr(*features)), features)
 
 
+def _row_id(merged: DataFrame) -> list[str]:
+    return _present(merged, (*ROW_KEY, *EXPORT_KEY))
+
+
 def _present(table: DataFrame, names: Iterable[str]) -> list[str]:
     columns = set(table.columns)
     return [name for name in names if name in columns]

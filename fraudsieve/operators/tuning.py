@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fraudsieve.columns import BLEND_MEMBERS
-from fraudsieve.functions.metrics import metrics, recall_first
-from fraudsieve.functions.scores import BLEND_SLACK, DEFAULT_THRESHOLD, rounded
+from fraudsieve.functions.metrics import f_score, metrics, recall_first
+from fraudsieve.functions.scores import BLEND_SLACK, DEFAULT_THRESHOLD, EnsembleWeights, rounded
+from fraudsieve.operators.ordering import top
 from fraudsieve.session import small_frame
+from fraudsieve.storage.scratch import checkpointed
 
 # The cut-offs that each kind of search tries.
 MODEL_THRESHOLDS = tuple(percent / 100 for percent in range(10, 86, 5))
@@ -91,16 +93,43 @@ def sweep_tree_blend(validation: DataFrame) -> DataFrame:
     return sweep(scored, candidates, BLEND_THRESHOLDS, BLEND_SLACK)
 
 
-def choose_tree_blend(results: DataFrame) -> dict[str, float]:
-    """The weights and threshold with the best F2, or equal weights and 0.5 if nothing catches fraud."""
-    choice = best(results, "f2", *(f"w_{member}_pct" for member in BLEND_MEMBERS))
-    if choice.f2 == 0:
+def choose_tree_blend(results: DataFrame, beta: float = 2.0) -> dict[str, float]:
+    """The weights and threshold with the best F-score, or equal weights and 0.5 if nothing catches fraud."""
+    choice = best(results, f_score(beta), *(f"w_{member}_pct" for member in BLEND_MEMBERS))
+    if choice.tp == 0:
         equal = {f"w_{member}": 1 / len(BLEND_MEMBERS) for member in BLEND_MEMBERS}
         return equal | {"threshold": DEFAULT_THRESHOLD}
     weights = {f"w_{member}": choice[f"w_{member}_pct"] / 100 for member in BLEND_MEMBERS}
     return weights | {"threshold": choice.threshold}
 
 
+def search_for_recall(validation: DataFrame, beta: float = 2.0) -> DataFrame:
+    """Search weights of ``p_main``, ``p_net`` and ``p_blend`` and cut-offs for recall first; mark the ``chosen``.
+
+    Candidate 0 is the main model alone at its best cut-off. It stays chosen unless it is beaten by
+    a blend in which the main model keeps at least half of the weight.
+    """
+    grid = [weights for weights in weightings(3, 10) if weights[0] >= 50]
+    scored, candidates = blended(validation, EnsembleWeights._fields, grid)
+    results = sweep(scored, candidates, MODEL_THRESHOLDS, BLEND_SLACK)
+    results = checkpointed(results.withColumn("objective", recall_first(beta)))
+    alone = results.where("w_main_pct = 100").orderBy(F.desc("objective"), "threshold").limit(1)
+    blends = results.where("threshold BETWEEN 0.2D AND 0.65D")
+    everything = len(grid) * len(MODEL_THRESHOLDS)
+    entries = alone.withColumn("candidate", F.lit(0)).union(
+        top(blends, everything, "candidate", *candidates.columns, "threshold")
+    )
+    chosen = F.col("candidate") == best(entries, "objective", "candidate").candidate
+    return entries.select(
+        "candidate", *candidates.columns, threshold_pct(), "recall", "f2", "objective", chosen.alias("chosen")
+    )
+
+
+def threshold_pct() -> Column:
+    """The ``threshold`` of a sweep in whole percent."""
+    return F.expr("int(round(threshold * 100)) AS threshold_pct")
+
+
 def tune_pair(validation: DataFrame) -> tuple[float, float]:
     """The main model's weight against the net, and the threshold, that give the best F2."""
     scored, candidates = blended(validation, ["main", "net"], weightings(2, 10))

@@ -40,7 +40,7 @@ def merge_transactions_patterns(spark: SparkSession, data_dir: str, output: str
     A transfer with several patterns gives a row for each, and one without any gives one row.
     """
     stages = Stages.over(spark, data_dir, output)
-    merged = stages.merged().read_table("table")
+    merged = stages.merged.read_table("table")
     with stages.output.publish("merged_csv") as folder:
         folder.write_csv("csv", merged)
     return merged
@@ -48,7 +48,7 @@ def merge_transactions_patterns(spark: SparkSession, data_dir: str, output: str
 
 def build_feature_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the model-ready table: 45 features per merged row, with gaps filled by exact medians."""
-    return Stages.over(spark, data_dir, output).features().read_table("table")
+    return Stages.over(spark, data_dir, output).features.read_table("table")
 
 
 def temporal_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +146,7 @@ def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_feature_list(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Assemble each row's model input in the order of a hand-edited list, skipping unknown names."""
-    features = feature_rows(spark, data_dir)
+    features = feature_rows(spark, data_dir, output)
     lines = sorted(collect_at_most(read_table(spark, data_dir, "feature_lines").dropna(), MAX_LIST_LINES, "lines"))
     names = dict.fromkeys(name for _, text in lines if (name := text.strip()))
     kept = [name for name in names if name in FEATURES]

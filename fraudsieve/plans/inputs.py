@@ -10,6 +10,7 @@ from fraudsieve.functions.parsing import finite
 from fraudsieve.operators.feature_table import FeatureBuilder
 from fraudsieve.operators.merge import merge
 from fraudsieve.operators.score_log import distinct_scores, labelled_part
+from fraudsieve.plans.stages import Stages
 from fraudsieve.sources.tables import read_table
 from fraudsieve.storage.scratch import checkpointed, scratch_folder, stored
 
@@ -34,11 +35,17 @@ def merged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge(read_table(spark, data_dir, "transfers"), read_table(spark, data_dir, "login_patterns"))
 
 
-def feature_rows(spark: SparkSession, data_dir: str, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-    """The feature table as a plan over the stored merged table; store it before reading it repeatedly.
+def feature_rows(
+    spark: SparkSession, data_dir: str, output: str | None = None, only: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """The feature table. The statistics cover all rows, and ``only`` picks the rows that are wanted.
 
-    The statistics always cover all rows. ``only`` picks the merged rows that features are built for.
+    Jobs with one ``output`` share it as a stage. Without one it is a plan over the stored merged table,
+    which spares writing the wide table; store it before reading it repeatedly.
     """
+    if output is not None:
+        table = Stages.over(spark, data_dir, output).features.read_table("table")
+        return only(table) if only else table
     merged = stored(merged_rows(spark, data_dir).drop("trans_date"))
     builder = FeatureBuilder.fit(merged, scratch_folder(spark))
     if only is None:

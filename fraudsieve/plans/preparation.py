@@ -13,7 +13,7 @@ from fraudsieve.columns import FEATURES, ROW_KEY
 from fraudsieve.functions.scores import is_labelled
 from fraudsieve.operators.balancing import class_sizes, class_weight_columns, oversample
 from fraudsieve.operators.feature_table import FEATURE_LIST
-from fraudsieve.operators.neighbours import as_points, nearest_neighbours, pair_keys
+from fraudsieve.operators.neighbours import CELL_ROWS, as_points, nearest_neighbours, pair_keys
 from fraudsieve.operators.scaling import Scaler, anova_scores, selected_names
 from fraudsieve.operators.splitting import logged_training_rows, sample_exactly, split_sizes, with_logged_holdout
 from fraudsieve.plans.inputs import feature_rows, read_score_log, read_transfers
@@ -45,7 +45,7 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Scale all rows so that every feature has mean 0 and variance 1 on the training rows."""
-    rows = with_logged_holdout(feature_rows(spark, data_dir), read_score_log(spark, data_dir))
+    rows = with_logged_holdout(feature_rows(spark, data_dir, output), read_score_log(spark, data_dir))
     rows = stored(rows.selectExpr(*ROW_KEY, "is_train", *FEATURES))
     scaler = Scaler.fit(rows.where("is_train"), FEATURES)
     with output_folder(spark, output).publish("scaling") as folder:
@@ -56,26 +56,28 @@ def standardize_features(spark: SparkSession, data_dir: str, output: str | None
 
 def select_features_anova(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score all features by analysis of variance and save the 30 that best separate the classes."""
-    training = _training_features(spark, data_dir)
+    training = _training_features(spark, data_dir, output)
     with output_folder(spark, output).publish("selection") as folder:
         scores = folder.write_summary("scores", anova_scores(training, FEATURES))
         folder.write_lines(FEATURE_LIST, selected_names(scores))
     return scores
 
 
-def minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+def minority_neighbours(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Find the three nearest other frauds of every training fraud, exactly."""
-    return _fraud_neighbours(spark, data_dir, reach=1.0)
+    return _fraud_neighbours(_training_features(spark, data_dir, output))
 
 
-def approx_minority_neighbours(spark: SparkSession, data_dir: str, reach: float = 0.5) -> DataFrame:
-    """Find three near frauds of every training fraud, searching fewer cells than the exact job."""
-    return _fraud_neighbours(spark, data_dir, reach)
+def approx_minority_neighbours(
+    spark: SparkSession, data_dir: str, output: str | None = None, probes: int = 4, cell_rows: int = CELL_ROWS
+) -> DataFrame:
+    """Find three near frauds of every training fraud, in its own cell of feature space and ``probes`` others."""
+    return _fraud_neighbours(_training_features(spark, data_dir, output), probes=probes, cell_rows=cell_rows)
 
 
-def oversample_minority(spark: SparkSession, data_dir: str) -> DataFrame:
+def oversample_minority(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Balance the training rows with synthetic ones between near neighbours of the smaller class."""
-    return oversample(stored(_training_features(spark, data_dir)), FEATURES)
+    return oversample(stored(_training_features(spark, data_dir, output)), FEATURES)
 
 
 def sample_test_rows(spark: SparkSession, data_dir: str, count: int = 500) -> DataFrame:
@@ -85,13 +87,13 @@ def sample_test_rows(spark: SparkSession, data_dir: str, count: int = 500) -> Da
     return sample_exactly(population, count).select("draw_no", "txn_id", "cst_dim_id", "direction", "target")
 
 
-def _training_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    features = feature_rows(spark, data_dir).drop("cst_dim_id", "direction")
+def _training_features(spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
+    features = feature_rows(spark, data_dir, output).drop("cst_dim_id", "direction")
     return logged_training_rows(features, read_score_log(spark, data_dir))
 
 
-def _fraud_neighbours(spark: SparkSession, data_dir: str, reach: float) -> DataFrame:
-    frauds = _training_features(spark, data_dir).where(F.col("target") == 1)
+def _fraud_neighbours(training: DataFrame, **search: int) -> DataFrame:
+    frauds = training.where(F.col("target") == 1)
     row, *neighbour = pair_keys()
-    pairs = nearest_neighbours(as_points(frauds, FEATURES), reach=reach)
+    pairs = nearest_neighbours(as_points(frauds, FEATURES), **search)
     return pairs.selectExpr(row, "neighbour_rank", *neighbour, "distance")

@@ -89,7 +89,8 @@ def estimate_fraud_catch(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_boosting_rounds(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Trace the saved main model's loss and validation ROC area tree by tree; save it cut to its best."""
     saved_trees = read_table(spark, data_dir, "saved_trees").where("model = 'main'")
-    rows = with_logged_holdout(feature_rows(spark, data_dir).where(is_labelled()), read_score_log(spark, data_dir))
+    labelled = feature_rows(spark, data_dir, output).where(is_labelled())
+    rows = with_logged_holdout(labelled, read_score_log(spark, data_dir))
     rows = rows.withColumn("split", F.expr("if(is_train, 'train', 'val')")).where("is_train OR holdout = 'val'")
     history = boosting_history(rows, load_trees(saved_trees, ["main"])["main"])
     with output_folder(spark, output).publish("replay") as folder:

@@ -14,15 +14,13 @@ from fraudsieve.sources.tables import read_table
 from fraudsieve.storage.scratch import output_folder
 
 
-def score_with_saved_models(
-    spark: SparkSession, data_dir: str, output: str | None = None, model_dir: str | None = None
-) -> DataFrame:
+def score_with_saved_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score every row with the saved main model and tree blend, carrying on without a neural net.
 
-    The ``saved_trees`` table is taken from ``model_dir``, if that is given.
+    The features are fitted on these very tables. Data that a model hasn't seen belongs in ``score_transfers``.
     """
-    ensemble = SavedEnsemble.load(read_table(spark, model_dir or data_dir, "saved_trees"))
-    scores = ensemble.score(feature_rows(spark, data_dir)).select(
+    ensemble = SavedEnsemble.load(read_table(spark, data_dir, "saved_trees"))
+    scores = ensemble.score(feature_rows(spark, data_dir, output)).select(
         *ROW_KEY, *(f"p_{model}" for model in TREE_MODELS), "p_blend", "fraud_probability", "prediction"
     )
     with output_folder(spark, output).publish("scores") as folder:
@@ -33,7 +31,7 @@ def score_with_saved_models(
 def export_flagged_transactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the flagged test transfers with their full feature rows, as CSV and as JSON."""
     flagged = cases.flagged_scores(read_score_log(spark, data_dir))
-    features = feature_rows(spark, data_dir, only=lambda merged: merged.join(flagged, "txn_id", "semi"))
+    features = feature_rows(spark, data_dir, output, only=lambda merged: merged.join(flagged, "txn_id", "semi"))
     rows = features.join(flagged, "txn_id").withColumn("prediction", F.lit(1))
     with output_folder(spark, output).publish("flagged_export") as folder:
         return cases.export_cases(rows, folder)

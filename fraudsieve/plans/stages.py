@@ -7,81 +7,121 @@ from the same inputs and settings, which is how a stopped run resumes.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fraudsieve.columns import BLEND_MEMBERS, ROW_KEY
-from fraudsieve.functions.metrics import COUNTS
+from fraudsieve.functions.metrics import COUNTS, f_score
 from fraudsieve.functions.scores import BLEND_SLACK, decide
-from fraudsieve.models.boosting import MAIN, BoostedModel
+from fraudsieve.models.boosting import Boosting, fit_boosted
 from fraudsieve.models.ensemble import TreeBlend
-from fraudsieve.models.network import Network
+from fraudsieve.models.network import NetTraining, Network
+from fraudsieve.models.settings import Changes, ModelSettings
 from fraudsieve.operators.evaluation import EVALUATION_COLUMNS, class_report, curve_points, evaluate, with_every_model
 from fraudsieve.operators.feature_table import FEATURE_LIST, FeatureBuilder
 from fraudsieve.operators.merge import match_counts, merge
 from fraudsieve.operators.splitting import StratifiedSplit, split_sizes
 from fraudsieve.operators.tuning import best, sweep_models
-from fraudsieve.plans.ingest import write_raw_tables
-from fraudsieve.session import concurrently
-from fraudsieve.sources.exports import ExportFiles
+from fraudsieve.plans.ingest import unpack_deliveries, write_raw_tables
+from fraudsieve.session import concurrently, log
+from fraudsieve.sources.exports import FEEDS, ExportFiles
 from fraudsieve.sources.tables import read_checked, table_path
 from fraudsieve.storage.folder import Folder
 from fraudsieve.storage.scratch import checkpointed, output_folder
 
 SCORE_KEYS = (*ROW_KEY, "target", "split")
+RAW_TABLES = "raw_tables"
 
 
 @dataclass(frozen=True)
 class Stages:
-    """The two raw inputs and the output folder. Each method returns a stage's finished folder."""
+    """The two raw inputs and the output folder. Each stage gives its finished folder.
+
+    With ``fit_on_train``, the features' statistics, codes and medians come from the training rows alone.
+    Those features and their models are kept apart from the others.
+    """
 
     transfers: Folder
     patterns: Folder
     output: Folder
+    settings: ModelSettings = field(default_factory=ModelSettings)
+    fit_on_train: bool = False
 
     @classmethod
     def at(
-        cls, spark: SparkSession, transfers: str, patterns: str, output: str | None, from_exports: bool = False
+        cls,
+        spark: SparkSession,
+        transfers: str,
+        patterns: str,
+        output: str | None,
+        from_exports: bool = False,
+        settings: Changes = None,
     ) -> Stages:
         """Start from two Parquet tables, or from export files. Absent ones are refused before any work."""
         inputs = [Folder(spark, transfers).require("transfers"), Folder(spark, patterns).require("login patterns")]
-        destination = output_folder(spark, output)
+        destination, chosen = output_folder(spark, output), ModelSettings.changed(settings)
         if from_exports:
-            tables = destination.stage("raw_tables", read_exports, *inputs)
+            tables = destination.stage(RAW_TABLES, read_exports, *inputs, output=destination.path)
             inputs = [Folder(spark, path) for path in raw_paths(tables.path)]
-        return cls(*inputs, destination)
+        return cls(*inputs, destination, chosen)
 
     @classmethod
-    def over(cls, spark: SparkSession, data_dir: str, output: str | None) -> Stages:
+    def over(cls, spark: SparkSession, data_dir: str, output: str | None, settings: Changes = None) -> Stages:
         """Start from the tables in ``data_dir``."""
-        return cls.at(spark, *raw_paths(data_dir), output)
+        return cls.at(spark, *raw_paths(data_dir), output, settings=settings)
+
+    @classmethod
+    def over_deliveries(cls, spark: SparkSession, data_dir: str, output: str | None, settings: Changes) -> Stages:
+        """Start from the table of delivered export files in ``data_dir``."""
+        deliveries = Folder(spark, table_path(data_dir, "export_files")).require("export files")
+        destination = output_folder(spark, output)
+        tables = destination.stage(RAW_TABLES, read_deliveries, deliveries, output=destination.path)
+        return cls.over(spark, tables.path, destination.path, settings)
 
+    @cached_property
     def merged(self) -> Folder:
         """Transfers with their login patterns."""
         return self.output.stage("merged", write_merged, self.transfers, self.patterns)
 
-    def features(self) -> Folder:
-        """The feature table, the feature list and everything that was fitted for them."""
-        return self.output.stage("features", write_features, self.merged())
-
+    @cached_property
     def split(self) -> Folder:
         """The split that all models share."""
         return self.output.stage("split", write_split, self.transfers)
 
+    @cached_property
+    def features(self) -> Folder:
+        """The feature table, the feature list and everything that was fitted for them."""
+        inputs = (self.merged, self.split) if self.fit_on_train else (self.merged,)
+        return self._fitted.stage("features", write_features, *inputs)
+
     def main_model(self) -> Folder:
         """The main boosted model with its scores and reports."""
-        return self.output.stage("main", train_main, self.features(), self.split())
+        settings = {"settings": self.settings.main, "beta": self.settings.beta}
+        return self._fitted.stage("main", train_main, self.features, self.split, **settings)
 
     def network(self) -> Folder:
         """The neural net with its scores and reports."""
-        return self.output.stage("net", train_net, self.features(), self.split())
+        settings = {"settings": self.settings.net, "beta": self.settings.beta}
+        return self._fitted.stage("net", train_net, self.features, self.split, **settings)
 
     def blend(self, select_features: bool = True, oversample_fraud: bool = True) -> Folder:
         """The tree blend with its scores and reports."""
+        settings = {"settings": self.settings.members, "beta": self.settings.beta}
         switches = {"select_features": select_features, "oversample_fraud": oversample_fraud}
-        return self.output.stage("blend", train_blend, self.features(), self.split(), **switches)
+        return self._fitted.stage("blend", train_blend, self.features, self.split, **settings, **switches)
+
+    def side_by_side(self, *models: Callable[[], Folder]) -> list[Folder]:
+        """Finish the stages that the models share, then train the models at the same time."""
+        log.debug("training on %s with %s", self.features.path, self.split.path)
+        return concurrently(self.output.spark, *models)
+
+    @property
+    def _fitted(self) -> Folder:
+        return self.output / "fitted_on_train" if self.fit_on_train else self.output
 
 
 def raw_paths(data_dir: str) -> tuple[str, str]:
@@ -89,9 +129,20 @@ def raw_paths(data_dir: str) -> tuple[str, str]:
     return table_path(data_dir, "transfers"), table_path(data_dir, "login_patterns")
 
 
-def read_exports(folder: Folder, transactions: Folder, patterns: Folder) -> None:
-    """Make the two raw tables from export files."""
-    write_raw_tables(folder, ExportFiles(transactions), ExportFiles(patterns))
+def read_exports(folder: Folder, transactions: Folder, patterns: Folder, output: str) -> None:
+    """Make the two raw tables from export files. Their rows keep their ids in all runs with one ``output``."""
+    _write_numbered(folder, [ExportFiles(transactions), ExportFiles(patterns)], output)
+
+
+def read_deliveries(folder: Folder, deliveries: Folder, output: str) -> None:
+    """The same from a table of delivered files."""
+    _write_numbered(folder, unpack_deliveries(read_checked(folder.spark, deliveries.path, "export_files")), output)
+
+
+def _write_numbered(folder: Folder, exports: Sequence[ExportFiles], output: str) -> None:
+    registers = (Folder(folder.spark, output) / "arrivals" / feed.name for feed in FEEDS)
+    numbering = (partial(files.in_arrival_order, register) for files, register in zip(exports, registers))
+    write_raw_tables(folder, *concurrently(folder.spark, *numbering), declared=False)
 
 
 def write_merged(folder: Folder, transfers: Folder, patterns: Folder) -> None:
@@ -111,10 +162,11 @@ def write_merged(folder: Folder, transfers: Folder, patterns: Folder) -> None:
     folder.report("matches", matches.get | {"null_key_rows": null_key_rows})
 
 
-def write_features(folder: Folder, merged: Folder) -> None:
-    """Build the feature table from the stored merged table."""
+def write_features(folder: Folder, merged: Folder, split: Folder | None = None) -> None:
+    """Build the feature table from the stored merged table; given a ``split``, fit on its training rows alone."""
     rows = merged.read_table("table")
-    folder.write_table("table", FeatureBuilder.fit(rows, folder).transform(rows))
+    fitted_on = rows.where(StratifiedSplit.load(split).column() == "train") if split else rows
+    folder.write_table("table", FeatureBuilder.fit(fitted_on, folder).transform(rows))
 
 
 def write_split(folder: Folder, transfers: Folder) -> None:
@@ -131,41 +183,41 @@ def labelled_features(features: Folder, split: Folder) -> tuple[DataFrame, list[
     return rows, features.read_lines(FEATURE_LIST)
 
 
-def train_main(folder: Folder, features: Folder, split: Folder) -> None:
+def train_main(folder: Folder, features: Folder, split: Folder, settings: Boosting, beta: float) -> None:
     """Train, tune and evaluate the main boosted model."""
-    fit_main(folder, *labelled_features(features, split))
+    fit_main(folder, *labelled_features(features, split), settings, beta)
 
 
-def fit_main(folder: Folder, rows: DataFrame, features: list[str]) -> None:
+def fit_main(folder: Folder, rows: DataFrame, features: list[str], settings: Boosting, beta: float) -> None:
     """Train, tune and evaluate the main boosted model on stored rows with a ``split``."""
     model, _ = concurrently(
         folder.spark,
-        lambda: BoostedModel.fit(rows, features, MAIN, folder),
+        lambda: fit_boosted(rows, features, settings, folder),
         lambda: folder.report("split_sizes", [row.asDict() for row in split_sizes(rows).collect()]),
     )
-    folder.write_summary("importances", model.importances())
+    folder.write_summary("importances", model.importances(folder.spark))
     scores = score_table(model.score(rows))
-    write_decisions(folder, "main", scores, tune_threshold(folder, "main", scores, "f2"))
+    write_decisions(folder, "main", scores, tune_threshold(folder, "main", scores, f_score(beta)))
 
 
-def train_net(folder: Folder, features: Folder, split: Folder) -> None:
+def train_net(folder: Folder, features: Folder, split: Folder, settings: NetTraining, beta: float) -> None:
     """Train, tune and evaluate the neural net."""
     rows, names = labelled_features(features, split)
-    network, history = Network.fit(rows, names)
+    network, history = Network.fit(rows, names, settings)
     network.save(folder)
     scores = score_table(network.score(rows))
     concurrently(
         folder.spark,
         lambda: folder.write_table("history", history.coalesce(1)),
-        lambda: write_decisions(folder, "net", scores, tune_threshold(folder, "net", scores, "f2")),
+        lambda: write_decisions(folder, "net", scores, tune_threshold(folder, "net", scores, f_score(beta))),
         lambda: folder.write_table("roc_points", curve_points(as_scored(scores, "net", "test"))),
     )
 
 
-def train_blend(folder: Folder, features: Folder, split: Folder, **switches: bool) -> None:
-    """Train, tune and evaluate the blend of three boosted models."""
+def train_blend(folder: Folder, features: Folder, split: Folder, **options) -> None:
+    """Train, tune and evaluate the blend of three boosted models, with the options of ``TreeBlend.fit``."""
     rows, names = labelled_features(features, split)
-    blend = TreeBlend.fit(rows, names, folder, **switches)
+    blend = TreeBlend.fit(rows, names, folder, **options)
     details = [f"{kind}_{member}" for kind in "pw" for member in BLEND_MEMBERS]
     scores = blend.score(rows).select(*SCORE_KEYS, *details, "fraud_probability")
     write_decisions(folder, "blend", scores, blend.config["threshold"], BLEND_SLACK)
@@ -182,7 +234,14 @@ def as_scored(scores: DataFrame, model: str, split: str) -> DataFrame:
     return renamed.where(F.col("split") == split).withColumn("model", F.lit(model))
 
 
-def tune_threshold(folder: Folder, model: str, scores: DataFrame, objective: str, **config) -> float:
+def with_scores_of(rows: DataFrame, model: Folder, name: str) -> DataFrame:
+    """Add the score that a trained model's stage stored for each row, or null."""
+    key = F.struct(*ROW_KEY).alias("row")
+    scores = model.read_table("scores").select(key, F.col("fraud_probability").alias(name))
+    return rows.select(key, "*").join(scores, "row", "left").drop("row")
+
+
+def tune_threshold(folder: Folder, model: str, scores: DataFrame, objective: Column, **config) -> float:
     """Store the sweep over 'val' and a configuration with its best cut-off; return that cut-off."""
     sweep = sweep_models(as_scored(scores, model, "val"), [model])
     threshold = best(folder.write_summary("threshold_sweep", sweep), objective).threshold

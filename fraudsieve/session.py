@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import logging
-import math
 import sys
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -43,10 +43,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def task_count(spark: SparkSession, rows: int, least_rows: int, most_rows: int) -> int:
-    """One task per core, unless tasks would then get fewer or more rows than given."""
-    cores = spark.sparkContext.defaultParallelism
-    return max(1, min(rows // least_rows, cores), math.ceil(rows / most_rows))
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows for several uses. Lost blocks are computed again from their source."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
