@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fraudsieve.columns import ROW_KEY
-from fraudsieve.functions.scores import risk_band
+from fraudsieve.functions.scores import BLEND_SLACK, decide, risk_band
+from fraudsieve.models.saved_run import SavedRun
 from fraudsieve.models.trees import SavedEnsemble
 from fraudsieve.operators.feature_table import FeatureBuilder
 from fraudsieve.operators.merge import join_patterns, merge, typed_merged_rows
 from fraudsieve.session import concurrently
-from fraudsieve.sources.tables import read_table, stream_table, table_path
+from fraudsieve.sources.tables import read_table, stream_table
 from fraudsieve.storage.changelog import ChangeLog, clustered
 from fraudsieve.storage.folder import Folder
 from fraudsieve.storage.scratch import output_folder, stored
 from fraudsieve.streaming.batches import process_available
-from fraudsieve.streaming.merging import BY_DAY, on_days_of, with_day_number
+from fraudsieve.streaming.merging import BY_DAY, matching, with_day_number
 
 ALERT_SCHEMA = """
     txn_id bigint, profile_id bigint, cst_dim_id bigint, direction string,
@@ -24,26 +27,23 @@ ALERT_SCHEMA = """
 
 
 def stream_fraud_alerts(
-    spark: SparkSession, data_dir: str, output: str | None = None, model_dir: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, run: str | None = None
 ) -> DataFrame:
-    """Score arriving transfers with the saved models, and store one alert for each suspicious row.
+    """Score arriving transfers with saved models, and store one alert for each suspicious row.
 
-    The first call fits the feature statistics on the whole tables and freezes them, so no score
-    depends on which rows share its batch. The ``saved_trees`` table is taken from ``model_dir``, if
-    that is given.
+    ``run`` is the output folder of a job that saved a run, whose statistics, models, weights and
+    threshold are then used. Without it, the models are those of the table ``saved_trees``, and the first
+    call freezes the statistics of the whole tables. No score depends on which rows share its batch.
     """
     folder = output_folder(spark, output) / "alerts"
-    builder, patterns, ensemble = concurrently(
-        spark,
-        lambda: frozen_statistics(folder, data_dir),
-        lambda: _patterns_by_day(folder, data_dir),
-        lambda: SavedEnsemble.load(read_table(spark, model_dir or data_dir, "saved_trees")),
+    (builder, score), patterns = concurrently(
+        spark, lambda: _scoring(folder, data_dir, run), lambda: _patterns_by_day(folder, data_dir)
     )
     alerts = ChangeLog(folder / "table", StructType.fromDDL(ALERT_SCHEMA))
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        merged = typed_merged_rows(join_patterns(batch, on_days_of(patterns, batch)))
-        suspicious = ensemble.score(builder.narrowed_to(batch).transform(merged)).where("prediction = 1")
+        merged = typed_merged_rows(join_patterns(batch, matching(patterns, batch)))
+        suspicious = score(builder.narrowed_to(batch).transform(merged)).where("prediction = 1")
         band = risk_band("fraud_probability").alias("risk_band")
         alerts.apply(batch_no, suspicious.select(*ROW_KEY, "cst_dim_id", "direction", "fraud_probability", band))
 
@@ -60,12 +60,19 @@ def frozen_statistics(folder: Folder, data_dir: str) -> FeatureBuilder:
     return FeatureBuilder.load(folder.latest("statistics"))
 
 
-def _patterns_by_day(folder: Folder, data_dir: str) -> DataFrame:
-    """The login patterns laid out by day, so that a batch reads only those of its own days."""
+def _scoring(folder: Folder, data_dir: str, run: str | None) -> tuple[FeatureBuilder, Callable[[DataFrame], DataFrame]]:
+    """What builds the features, and what adds ``fraud_probability`` and ``prediction`` to them."""
+    if run is None:
+        ensemble = SavedEnsemble.load(read_table(folder.spark, data_dir, "saved_trees"))
+        return frozen_statistics(folder, data_dir), ensemble.score
+    saved = SavedRun.latest(folder.spark, run)
+    prediction = decide("fraud_probability", saved.threshold, BLEND_SLACK)
+    return saved.builder, lambda features: saved.ensemble.score(features).withColumn("prediction", prediction)
 
-    def lay_out(target: Folder, _: Folder) -> None:
-        patterns = with_day_number(read_table(folder.spark, data_dir, "login_patterns"))
-        target.write_table("table", clustered(patterns, [*BY_DAY, "profile_id"]))
 
-    source = Folder(folder.spark, table_path(data_dir, "login_patterns"))
-    return folder.stage("patterns", lay_out, source).read_table("table")
+def _patterns_by_day(folder: Folder, data_dir: str) -> DataFrame:
+    """Append the newly arrived login patterns, laid out by day, and return all of them."""
+    arriving, order = with_day_number(stream_table(folder.spark, data_dir, "login_patterns")), [*BY_DAY, "profile_id"]
+    patterns = ChangeLog(folder / "patterns", arriving.schema, cluster_by=order)
+    process_available(arriving, patterns.folder, lambda rows, batch_no: patterns.apply(batch_no, clustered(rows, order)))
+    return patterns.read()

@@ -2,15 +2,28 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudsieve.storage.changelog import ChangeLog
 from fraudsieve.storage.folder import Folder
 
+# Rows count however late they are, so state never expires. It lies on disk, and a batch saves only its changes.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+_starting = threading.Lock()
+
 
 def process_available(
     stream: DataFrame, folder: Folder, handle: Callable[[DataFrame, int], object], mode: str = "append"
@@ -20,7 +33,8 @@ def process_available(
     After a stop, the unfinished batch comes again with the same rows and number.
     """
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", (folder / "progress").path)
-    query = writer.trigger(availableNow=True).foreachBatch(handle).start()
+    with _state_on_disk(stream.sparkSession):
+        query = writer.trigger(availableNow=True).foreachBatch(handle).start()
     try:
         query.awaitTermination()
     finally:
@@ -58,9 +72,14 @@ def track_groups(stream: DataFrame, keys: Sequence[str], *aggregates: Column) ->
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch's rows for several uses. Lost blocks are recomputed from the batch's files."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open while a query starts, which copies them."""
+    with _starting:
+        unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

@@ -7,13 +7,14 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudsieve.session import concurrently
-from fraudsieve.sources.exports import FEEDS, STATUSES, Feed, delivered_lines
+from fraudsieve.operators.joins import Lookup, attach
+from fraudsieve.session import cached, concurrently, small_frame
+from fraudsieve.sources.exports import FEEDS, STATUSES, ExportFiles, Feed
 from fraudsieve.sources.tables import stream_table
 from fraudsieve.storage.changelog import ChangeLog, latest_by
 from fraudsieve.storage.folder import Folder
-from fraudsieve.storage.scratch import output_folder
-from fraudsieve.streaming.batches import cached, process_available
+from fraudsieve.storage.scratch import checkpointed, output_folder
+from fraudsieve.streaming.batches import process_available
 
 _latest_delivery = latest_by("file_id", ["feed", "file_name"], totals=["deliveries"])
 
@@ -24,26 +25,29 @@ class IngestedExports:
     def __init__(self, folder: Folder, deliveries: DataFrame):
         self.files = ChangeLog(folder / "files", _file_list(deliveries).schema, _latest_delivery)
         self.accepted, self.quarantine = {}, {}
+        no_lines = small_frame(folder.spark, [], "file_id bigint, file_name string, line_no bigint, raw_text string")
         for feed in FEEDS:
-            accepted, rejected = _sorted_out(_parsed(deliveries, feed))
+            accepted, rejected = _sorted_out(feed.parse(no_lines))
             location = folder / feed.name
             self.accepted[feed.name] = ChangeLog(location / "table", accepted.schema, self._current)
             self.quarantine[feed.name] = ChangeLog(location / "quarantine", rejected.schema, self._current)
 
-    def _current(self, rows: DataFrame) -> DataFrame:
+    def _current(self, rows: DataFrame, row_id: str = "line_no") -> DataFrame:
         """Remove what belongs to a version of a file that a later one has replaced."""
-        return rows.join(self.files.read().select("file_id"), "file_id", "semi")
+        current = Lookup.measure(checkpointed(self.files.read().selectExpr("file_id", "true AS is_current")), "file_id")
+        return attach(rows, current, row_id=[row_id]).where("is_current").select(*rows.columns)
 
     def load(self, deliveries: DataFrame, batch_no: int) -> None:
-        """Apply one batch of deliveries."""
+        """Apply one batch of deliveries. Replaced files aren't read, and a large one is read in blocks."""
 
         def load_feed(feed: Feed) -> None:
-            with cached(self._current(_parsed(deliveries, feed))) as lines:
+            with cached(feed.parse(ExportFiles.unpack(current, feed).lines())) as lines:
                 accepted, rejected = _sorted_out(lines)
                 self.accepted[feed.name].apply(batch_no, accepted)
                 self.quarantine[feed.name].apply(batch_no, rejected)
 
         self.files.apply(batch_no, _file_list(deliveries))
+        current = self._current(deliveries, row_id="file_id")
         concurrently(deliveries.sparkSession, *(partial(load_feed, feed) for feed in FEEDS))
 
     def overview(self) -> DataFrame:
@@ -73,10 +77,6 @@ def _file_list(deliveries: DataFrame) -> DataFrame:
     return _latest_delivery(deliveries.selectExpr("feed", "file_name", "file_id", "1L AS deliveries"))
 
 
-def _parsed(deliveries: DataFrame, feed: Feed) -> DataFrame:
-    return feed.parse(delivered_lines(deliveries.where(F.col("feed") == feed.name)))
-
-
 def _sorted_out(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     rejected = lines.where("status != 'ok'").select("file_id", "file_name", "line_no", "raw_text", "status")
     return lines.where("status = 'ok'").drop("status", "raw_text"), rejected

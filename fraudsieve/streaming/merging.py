@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from fraudsieve.columns import MEASURES, PATTERN_CONTENT, ROW_KEY
 from fraudsieve.functions.parsing import read_date, with_numbers
+from fraudsieve.operators.joins import is_small, row_bytes
 from fraudsieve.operators.merge import DAY_KEY, join_patterns, typed_merged_rows, with_day_text
 from fraudsieve.session import concurrently
 from fraudsieve.sources.tables import stream_table
 from fraudsieve.storage.changelog import ChangeLog, latest_by
-from fraudsieve.storage.scratch import output_folder
+from fraudsieve.storage.scratch import checkpointed, output_folder
 from fraudsieve.streaming.batches import process_available
 
 BY_DAY = ("day_no", "cst_dim_id")
@@ -23,17 +24,25 @@ def with_day_number(rows: DataFrame) -> DataFrame:
     return keyed.withColumn("day_no", F.coalesce(F.unix_date(read_date("day_text")), F.lit(-1)))
 
 
-def on_days_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Narrow a stored table to the days in a batch, which the calendar bounds, before it is read."""
-    days = [day_no for (day_no,) in batch.select("day_no").distinct().collect()]
-    return stored.where(f"day_no IN ({', '.join(map(str, days)) or 'NULL'})").drop("day_no")
+def matching(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Narrow a stored table to the rows that a batch can match, before they are shuffled.
+
+    Only the batch's days are read, which the calendar bounds. If its keys measure small, they are sent
+    to the stored rows, and only the rows with one of them go on.
+    """
+    keys = checkpointed(batch.select("day_no", *DAY_KEY).dropna().distinct())
+    sizes = dict(keys.groupBy("day_no").agg(F.sum(row_bytes(keys))).collect())
+    on_days = stored.where(f"day_no IN ({', '.join(map(str, sizes)) or 'NULL'})").drop("day_no")
+    if is_small(stored.sparkSession, sum(sizes.values())):
+        return on_days.join(F.broadcast(keys.drop("day_no")), list(DAY_KEY), "semi")
+    return on_days
 
 
 def stream_merge_patterns(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the merged table equal to the batch merge while either side arrives, however late.
 
     A stream-to-stream join would need a limit on lateness to release unmatched transfers. Here
-    both sides are stored instead, and each batch is joined with the stored rows of its own days.
+    both sides are stored instead, and each batch is joined with the stored rows of its own keys.
     """
     folder = output_folder(spark, output) / "streamed_merge"
     transfers, patterns = (
@@ -54,10 +63,10 @@ def stream_merge_patterns(spark: SparkSession, data_dir: str, output: str | None
     def handle(batch: DataFrame, batch_no: int) -> None:
         new_transfers, new_patterns = sides(arrivals.apply(batch_no, batch.withColumn("batch_no", F.lit(batch_no))))
         _, all_patterns = sides(arrivals.read())
-        change = _merged_rows(join_patterns(new_transfers, on_days_of(all_patterns, new_transfers)), is_late=False)
+        change = _merged_rows(join_patterns(new_transfers, matching(all_patterns, new_transfers)), is_late=False)
         if batch_no:
             earlier_transfers, _ = sides(arrivals.read().where(f"batch_no < {batch_no}"))
-            late = join_patterns(on_days_of(earlier_transfers, new_patterns), new_patterns)
+            late = join_patterns(matching(earlier_transfers, new_patterns), new_patterns)
             change = change.union(_merged_rows(late.where("profile_id IS NOT NULL"), is_late=True))
         merged.apply(batch_no, change)
 

@@ -8,40 +8,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudsieve.columns import MODELS
 from fraudsieve.functions.metrics import COUNTS, confusion_counts, metrics, sums
 from fraudsieve.functions.parsing import finite, read_date
-from fraudsieve.functions.scores import decide
+from fraudsieve.functions.scores import decide, valid_score
 from fraudsieve.operators.parties import CLIENT_KEY, CLIENT_STATISTICS, RECIPIENT_KEY, client_activity
-from fraudsieve.operators.score_log import by_model, labelled_part
+from fraudsieve.operators.score_log import labelled_part
 from fraudsieve.session import concurrently
 from fraudsieve.sources.tables import stream_table
 from fraudsieve.storage.changelog import ChangeLog, latest_by
 from fraudsieve.storage.scratch import output_folder
 from fraudsieve.streaming.batches import process_available, store_updates, track_groups
 
+# The digit of a model that gave no score; a decision is 0 or 1.
+NO_SCORE = 2
+
 
 def stream_client_statistics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep each client's amount statistics, activity and exact number of recipients current.
 
-    The state has an entry per client and one per client and recipient, never a client's whole set
-    of recipients. Each batch adds the pairs that it is the first to see.
+    One query keeps the statistics of each client. Another keeps only which pairs of client and recipient
+    it has seen, never a client's whole set, and each batch adds those that it is the first to see.
     """
+    folder = output_folder(spark, output) / "client_statistics"
     transfers = stream_table(spark, data_dir, "transfers").where(F.isnotnull(CLIENT_KEY))
-    # The group with a null recipient stands for the client as a whole.
-    twice = transfers.withColumn(RECIPIENT_KEY, F.expr(f"explode(array_distinct(array(NULL, {RECIPIENT_KEY})))"))
-    groups = track_groups(twice.withColumn("amount", finite("amount")), [CLIENT_KEY, RECIPIENT_KEY], *client_activity())
-    *activity, recipients = CLIENT_STATISTICS
+    clients = transfers.withColumn("amount", finite("amount")).groupBy(CLIENT_KEY).agg(*client_activity())
+    pairs = track_groups(transfers.where(F.isnotnull(RECIPIENT_KEY)), [CLIENT_KEY, RECIPIENT_KEY])
+    recipients = CLIENT_STATISTICS[-1]
 
-    def to_change(updates: DataFrame, batch_no: int) -> DataFrame:
-        return updates.groupBy(CLIENT_KEY).agg(
-            *(F.expr(f"max({name}) FILTER (WHERE {RECIPIENT_KEY} IS NULL) AS {name}") for name in activity),
-            F.expr(f"count_if(is_new AND {RECIPIENT_KEY} IS NOT NULL) AS {recipients}"),
-            F.expr(f"{batch_no}L AS batch_no"),
-        )
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(CLIENT_KEY).agg(*sums(recipients))
 
-    folder = output_folder(spark, output) / "client_statistics"
-    combine = latest_by("batch_no", [CLIENT_KEY], totals=[recipients])
-    return store_updates(groups, folder, to_change, combine).drop("batch_no")
+    def new_pairs(updates: DataFrame, batch_no: int) -> DataFrame:
+        return add_up(updates.where("is_new").withColumn(recipients, F.lit(1)))
+
+    activity, variety = concurrently(
+        spark,
+        lambda: store_updates(clients, folder, _with_batch_no, latest_by("batch_no", [CLIENT_KEY])),
+        lambda: store_updates(pairs, folder / "recipients", new_pairs, add_up),
+    )
+    return activity.drop("batch_no").join(variety, CLIENT_KEY, "left").fillna({recipients: 0})
 
 
 def stream_daily_profile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -66,7 +72,7 @@ def stream_daily_profile(spark: SparkSession, data_dir: str, output: str | None
     )
 
     def to_change(updates: DataFrame, batch_no: int) -> DataFrame:
-        return updates.where("event_date IS NOT NULL").selectExpr("*", f"{batch_no}L AS batch_no")
+        return _with_batch_no(updates.where("event_date IS NOT NULL"), batch_no)
 
     quarantine = ChangeLog(folder / "quarantine", transfers.schema)
     profile, _ = concurrently(
@@ -82,20 +88,34 @@ def stream_daily_profile(spark: SparkSession, data_dir: str, output: str | None
 
 
 def stream_model_quality(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Track each model's daily catch rate and false alarms, counting a repeated log row only once."""
-    score_log = labelled_part(stream_table(spark, data_dir, "holdout_scores")).drop("holdout")
-    arrivals = track_groups(score_log, score_log.columns)
+    """Track each model's daily catch rate and false alarms, counting a repeated log row only once.
+
+    For each transfer, the state has its day, its label and one digit in base 3 for each model's decision.
+    """
+    score_log = labelled_part(stream_table(spark, data_dir, "holdout_scores"))
+    digits = (F.coalesce(decide(valid_score(f"p_{model}")), F.lit(NO_SCORE)) for model in MODELS)
+    arrivals = track_groups(
+        score_log,
+        ["txn_id"],
+        F.min(F.col("scored_at").cast("date")).alias("score_date"),
+        F.min("label").alias("label"),
+        F.min(sum(digit * 3**place for place, digit in enumerate(digits))).alias("decisions"),
+    )
     keys = ["model", "score_date"]
 
     def with_metrics(counts: DataFrame) -> DataFrame:
         return counts.select("*", *metrics("precision", "fraud_catch_rate", "false_positive_rate", "f2"))
 
     def to_change(updates: DataFrame, batch_no: int) -> DataFrame:
-        dated = updates.where("is_new").withColumn("score_date", F.col("scored_at").cast("date"))
-        scored = by_model(dated, "score_date").withColumn("prediction", decide("score"))
-        return with_metrics(scored.groupBy(*keys).agg(*confusion_counts()))
+        cells = ", ".join(f"'{model}', decisions div {3**place} % 3" for place, model in enumerate(MODELS))
+        scored = updates.where("is_new").selectExpr("*", f"stack({len(MODELS)}, {cells}) AS (model, prediction)")
+        return with_metrics(scored.where(F.col("prediction") != NO_SCORE).groupBy(*keys).agg(*confusion_counts()))
 
     def combine(rows: DataFrame) -> DataFrame:
         return with_metrics(rows.groupBy(*keys).agg(*sums(*COUNTS)))
 
     return store_updates(arrivals, output_folder(spark, output) / "model_quality", to_change, combine)
+
+
+def _with_batch_no(updates: DataFrame, batch_no: int) -> DataFrame:
+    return updates.selectExpr("*", f"{batch_no}L AS batch_no")

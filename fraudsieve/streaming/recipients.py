@@ -12,10 +12,14 @@ from fraudsieve.functions.features import RECIPIENT, derive
 from fraudsieve.functions.metrics import sums
 from fraudsieve.functions.parsing import finite
 from fraudsieve.operators.parties import RECIPIENT_KEY, by_recipient, outcome_counts
-from fraudsieve.sources.tables import read_table
+from fraudsieve.sources.tables import stream_table
 from fraudsieve.storage.changelog import ChangeLog
 from fraudsieve.storage.folder import Folder
 from fraudsieve.storage.scratch import output_folder
+from fraudsieve.streaming.batches import process_available
+
+# A batch of files is applied in this many loads, which limits the work that a stop can cost.
+LOADS_PER_BATCH = 3
 
 TOTALS = """
     direction string, recipient_popularity bigint, amount_sum double, amount_count bigint,
@@ -57,21 +61,22 @@ class RecipientTable:
         )
 
 
-def incremental_recipient_statistics(
-    spark: SparkSession, data_dir: str, output: str | None = None, loads: int = 3
-) -> DataFrame:
-    """Bring the stored recipient table up to date with the transfers that arrived since its last load.
+def incremental_recipient_statistics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Bring the stored recipient table up to date with the files of transfers that it hasn't taken yet.
 
-    Ids are given on arrival, so a load is a span of them and is named by its last. The backlog is
-    taken in ``loads`` steps, which limits the work that a stop can cost.
+    The stream's progress knows the files, so they may land in any order of their ids.
     """
-    table = RecipientTable(output_folder(spark, output) / "recipient_statistics")
-    backlog = read_table(spark, data_dir, "transfers")
-    if done := table.applied_loads():
-        backlog = backlog.where(F.col("txn_id") > int(done[-1]))
-    first, last = backlog.agg(F.min("txn_id"), F.max("txn_id")).collect()[0]
-    if first is not None:
-        ends = sorted({first - 1 + (last - first + 1) * step // loads for step in range(loads + 1)})
-        for before, end in itertools.pairwise(ends):
-            table.apply_load(str(end), backlog.where(F.col("txn_id").between(before + 1, end)))
+    folder = output_folder(spark, output) / "recipient_statistics"
+    table = RecipientTable(folder)
+
+    def handle(batch: DataFrame, batch_no: int) -> None:
+        first, last = batch.agg(F.min("txn_id"), F.max("txn_id")).first()
+        if first is None:
+            return
+        ends = [first - 1 + (last - first + 1) * step // LOADS_PER_BATCH for step in range(LOADS_PER_BATCH + 1)]
+        for step, (before, end) in enumerate(itertools.pairwise(ends)):
+            table.apply_load(f"{batch_no}.{step}", batch.where(F.col("txn_id").between(before + 1, end)))
+
+    transfers = stream_table(spark, data_dir, "transfers").select("txn_id", RECIPIENT_KEY, "amount", "target")
+    process_available(transfers, folder, handle)
     return table.read()

@@ -1,6 +1,7 @@
 """The streams end up with the batch results, whatever the arrival order and wherever they stop."""
 
 import itertools
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -12,7 +13,8 @@ from fraudsieve.sources.tables import MICRO_BATCH_SETTING, read_table
 from fraudsieve.storage.changelog import ChangeLog, latest_by
 from fraudsieve.storage.folder import COMPLETE, Folder
 from fraudsieve.streaming import alerts, deliveries, final_tables_sql, merging, monitoring, recipients
-from tests.comparing import assert_matches_sql
+from fraudsieve.streaming.batches import STATE_SETTINGS
+from tests.comparing import assert_matches_sql, physical_plan
 from tests.made_up import awkward_tables, deliver, write_tables
 
 STREAMS = {
@@ -66,6 +68,27 @@ def test_a_backlog_is_taken_in_several_micro_batches(spark, awkward_data, tmp_pa
     result = monitoring.stream_client_statistics(spark, tmp_path, output.path)
     assert len((output / "client_statistics/table").versions("changes")) == 4
     assert_matches_sql(result, final_tables_sql.STREAM_CLIENT_STATISTICS, awkward_data)
+    # RocksDB saves a batch's state as a changelog, and the store on the heap as a delta.
+    assert list(Path(output.path).rglob("*.changelog")) and not list(Path(output.path).rglob("*.delta"))
+    assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
+
+
+def test_a_late_batch_meets_only_the_stored_rows_of_its_keys(spark):
+    day = "if(id % 2 = 0, '2024-03-10 00:00:00.000', 'unreadable') AS transdate"
+    stored = merging.with_day_number(spark.range(50_000).selectExpr("id AS cst_dim_id", day))
+    narrowed = merging.matching(stored, stored.where("cst_dim_id IN (6, 7)"))
+    assert sorted(row.cst_dim_id for row in narrowed.collect()) == [6, 7]
+    assert "hashpartitioning" not in physical_plan(narrowed)
+
+
+def test_a_late_pattern_file_is_appended_to_the_patterns_of_the_alerts(spark, tmp_path, output):
+    *earlier, late = awkward_tables()["login_patterns"]
+    many = [row | {"profile_id": number} for number, row in enumerate(earlier * 400)]
+    for rows in (many, [late]):
+        deliver(tmp_path, "login_patterns", rows)
+        patterns = alerts._patterns_by_day(output, tmp_path)
+    assert patterns.count() == len(many) + 1 and not (output / "patterns").versions("snapshots")
+    assert (output / "patterns").latest("changes").read_table("rows").count() == 1
 
 
 def test_a_shorter_redelivery_removes_the_earlier_lines(spark, tmp_path, output):
@@ -89,12 +112,12 @@ def test_rows_without_a_usable_key_are_quarantined(spark, awkward_data, output):
     assert set_aside > 0 and kept + set_aside == len(awkward_tables()["transfers"])
 
 
-def test_a_stopped_load_leaves_the_last_state_and_is_resumed(spark, awkward_data, tmp_path, output, monkeypatch):
-    transfers = awkward_tables()["transfers"]
+def test_loads_land_in_reverse_id_order_and_a_stopped_one_is_resumed(spark, awkward_data, tmp_path, output, monkeypatch):
+    transfers = awkward_tables()["transfers"][::-1]
     deliver(tmp_path, "transfers", transfers[:100])
     before = recipients.incremental_recipient_statistics(spark, tmp_path, output.path).collect()
     deliver(tmp_path, "transfers", transfers[100:])
-    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
         stop_at_next_change(patch, after_publishing=False)
         recipients.incremental_recipient_statistics(spark, tmp_path, output.path)
     assert sorted(recipients.RecipientTable(output / "recipient_statistics").read().collect()) == sorted(before)
