@@ -172,7 +172,8 @@ def score_together(rows: DataFrame, models: Mapping[str, BoostedModel]) -> DataF
 
     # The marking only stops the optimizer from evaluating the function again for a later filter.
     scored = rows.withColumn("margins", margins.asNondeterministic()(vector(features or ["0"])))
-    return scored.withColumns({name: probability(F.col("margins")[at]) for at, name in enumerate(models)}).drop("margins")
+    scores = {name: probability(F.col("margins")[at]) for at, name in enumerate(models)}
+    return scored.withColumns(scores).drop("margins")
 
 
 @dataclass(frozen=True)

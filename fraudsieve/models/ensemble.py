@@ -71,7 +71,8 @@ class TreeBlend:
     def save(self, folder: Folder) -> None:
         """Store the members and the configuration."""
         folder.write_json("config.json", self.config)
-        concurrently(folder.spark, *(partial(model.save, member_folder(folder, m)) for m, model in self.members.items()))
+        saves = [partial(model.save, member_folder(folder, member)) for member, model in self.members.items()]
+        concurrently(folder.spark, *saves)
 
     @classmethod
     def load(cls, folder: Folder) -> TreeBlend:

@@ -74,5 +74,5 @@ def _patterns_by_day(folder: Folder, data_dir: str) -> DataFrame:
     """Append the newly arrived login patterns, laid out by day, and return all of them."""
     arriving, order = with_day_number(stream_table(folder.spark, data_dir, "login_patterns")), [*BY_DAY, "profile_id"]
     patterns = ChangeLog(folder / "patterns", arriving.schema, cluster_by=order)
-    process_available(arriving, patterns.folder, lambda rows, batch_no: patterns.apply(batch_no, clustered(rows, order)))
+    process_available(arriving, patterns.folder, lambda rows, number: patterns.apply(number, clustered(rows, order)))
     return patterns.read()

@@ -1,6 +1,6 @@
 """How trees and net are fitted, on small made-up rows."""
 
-from dataclasses import replace
+from dataclasses import astuple, replace
 
 import numpy as np
 import pytest
@@ -131,8 +131,7 @@ def test_a_model_of_the_greatest_length_and_depth_loads_back(output):
 def test_settings_are_changed_by_name():
     defaults, changed = ModelSettings(), ModelSettings.changed('{"main": {"depth": 4}, "beta": 1}')
     assert changed == replace(defaults, main=replace(defaults.main, depth=4), beta=1.0)
-    described = [(model.depth, model.learning_rate, model.max_rounds, model.patience) for model in defaults.members.values()]
-    assert described == [(depth, 0.03, 2000, 100) for depth in (5, 7, 8)]
+    assert [astuple(model)[:4] for model in defaults.members.values()] == [(d, 0.03, 2000, 100) for d in (5, 7, 8)]
     for wrong in ({"main": {"height": 4}}, {"other": {}}, {"net": {"patience": 0}}):
         with pytest.raises(ValueError):
             ModelSettings.changed(wrong)

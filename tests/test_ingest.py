@@ -106,7 +106,7 @@ def test_files_in_a_folder_keep_the_ids_of_their_arrival(spark, tmp_path, output
 def test_any_number_of_separators_is_a_bad_shape_unless_quoted(spark, tmp_path):
     many = ";" * 100_000
     lines = [many, f'a"{many}"b', f'"{many}', f'1;{DAY};{DAY};5;"{many}";0']
-    deliver(tmp_path, "export_files", [export(1, "t.csv", "transactions", lines), export(2, "p.csv", "patterns", lines)])
+    deliver(tmp_path, "export_files", [export(1, "t", "transactions", lines), export(2, "p", "patterns", lines)])
     parsed = ingest_transaction_files(spark, tmp_path).sort("line_no").collect()
     assert [row.status for row in parsed] == ["bad_shape"] * 3 + ["ok"] and parsed[-1].direction == many
     streamed = stream_ingest_exports(spark, tmp_path).sort("file_id").select("ok_lines", "bad_shape_lines")

@@ -112,7 +112,7 @@ def test_rows_without_a_usable_key_are_quarantined(spark, awkward_data, output):
     assert set_aside > 0 and kept + set_aside == len(awkward_tables()["transfers"])
 
 
-def test_loads_land_in_reverse_id_order_and_a_stopped_one_is_resumed(spark, awkward_data, tmp_path, output, monkeypatch):
+def test_loads_count_in_reverse_id_order_and_after_a_stop(spark, awkward_data, tmp_path, output, monkeypatch):
     transfers = awkward_tables()["transfers"][::-1]
     deliver(tmp_path, "transfers", transfers[:100])
     before = recipients.incremental_recipient_statistics(spark, tmp_path, output.path).collect()
