@@ -118,7 +118,7 @@ def _positioned(turns: DataFrame, tokens: Column | None) -> DataFrame:
 
 def _turn(start: Column) -> Column:
     written = F.concat("opened", F.lit(TURN_END)).alias("written")
-    return F.struct(start.cast("long").alias("start"), "tokens", (F.col("role") == "assistant").alias("target"), written)
+    return F.struct(start.cast("long").alias("start"), "tokens", F.expr("role = 'assistant' AS target"), written)
 
 
 def _cells(rows: DataFrame, budget: int, history: int) -> DataFrame:

@@ -20,6 +20,9 @@ from fraudsieve.storage.folder import Folder
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TOKEN_ID = np.dtype("<u4")
 
+# Offsets are worked out for about this much text at a time, which takes some 15 times its size in memory.
+SLICE_BYTES = 12 * 2**20
+
 # Byte-level vocabularies write a printable byte as its Latin-1 character, and the others as U+0100 onwards.
 UNPRINTABLE = [byte for byte in range(256) if byte <= 0x20 or 0x7F <= byte <= 0xA0 or byte == 0xAD]
 BYTE_CHARACTERS = "".join(chr(256 + UNPRINTABLE.index(byte) if byte in UNPRINTABLE else byte) for byte in range(256))
@@ -49,7 +52,10 @@ class Encoder:
 
     def offsets(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each text, the code points at which its tokens start and end. Tokens may share a character."""
-        return self._vocabulary().offsets(texts.cast(pa.large_string()))
+        texts = texts.cast(pa.large_string())
+        _, firsts = np.unique(_laid_out(texts)[1][:-1] // SLICE_BYTES, return_index=True)
+        for first, end in pairwise([*firsts.tolist(), len(texts)]):
+            yield from self._vocabulary().offsets(texts[first:end])
 
     def _vocabulary(self) -> _WholeTexts:
         if self._loaded is None:

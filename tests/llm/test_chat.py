@@ -35,10 +35,10 @@ def test_a_hand_worked_conversation(spark):
 @pytest.mark.parametrize("budget, history", [(100, 30), (60, 0), (40, 100)])
 def test_windows_keep_the_budget_the_system_turn_and_each_target_once(spark, monkeypatch, budget, history):
     monkeypatch.setattr(chat, "TURNS_PER_STRETCH", 7)
-    pick, talks = random.Random(budget), {}
+    pick, lengths, talks = random.Random(budget), [4, 5, 9, 15, 30, 70], {}
     for number in range(60):
-        roles = ["system"] * (number % 2) + pick.choices(["user", "assistant"], k=number % 14 or 700 * (number < 1) + 1)
-        talks[number] = [(role, f"{at}:".ljust(pick.choice([4, 5, 9, 15, 30, 70]), "x")) for at, role in enumerate(roles)]
+        roles = ["system"] * (number % 2) + pick.choices(["user", "assistant"], k=number % 14 + 1 if number else 700)
+        talks[number] = [(role, f"{at}:".ljust(pick.choice(lengths), "x")) for at, role in enumerate(roles)]
     talks[60] = [("system", "0:alone")]
     rows = [(number, at, *turn) for number, turns in talks.items() for at, turn in enumerate(turns)]
     windows = format_conversations(small_frame(spark, rows, SCHEMA), budget, history, F.length("text"))
@@ -65,7 +65,7 @@ def test_windows_keep_the_budget_the_system_turn_and_each_target_once(spark, mon
 def test_odd_turns_read_back_unchanged(spark):
     texts = [*TRICKS, *ODD_TEXTS, prose(0, 30_000)]
     rows = [(1, at, "assistant", text) for at, text in enumerate(texts)]
-    rows += [(None, -3, None, "x"), (None, 0, "a", "2"), (None, 0, "a", "2"), (None, 0, "b\n<|é+", "1"), (None, None, "a", "")]
+    rows += [(None, -3, None, "x"), *[(None, 0, "a", "2")] * 2, (None, 0, "b\n<|é+", "1"), (None, None, "a", "")]
     turns = small_frame(spark, rows[::-1], SCHEMA).withColumns(dict.fromkeys(["start", "tokens", "system"], F.lit("x")))
     windows = format_conversations(turns, budget=60, history=20)
     assert all(row.text.count("<|") == 2 * row.n_turns for row in windows.collect())

@@ -59,7 +59,8 @@ def test_edits_repeats_neighbours_and_lookalikes(spark):
     }
     found = by_id(scan_licenses(documents(spark, list(cases))))
     assert [[match.license for match in found[n].matches] for n in range(len(cases))] == list(cases.values())
-    assert 0.9 < found[0].coverage < 1 and (found[2].license, found[2].category) == ("All-Rights-Reserved", "proprietary")
+    assert 0.9 < found[0].coverage < 1
+    assert (found[2].license, found[2].category) == ("All-Rights-Reserved", "proprietary")
 
 
 def test_odd_rows_have_no_licence(spark):

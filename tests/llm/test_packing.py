@@ -58,7 +58,8 @@ def test_scores_are_bm25_with_the_statistics_of_the_whole_corpus(spark):
 
 def test_a_hot_topic_is_spread_and_the_layout_does_not_matter(spark):
     docs = documents(spark, [prose(0, 20)] * 300 + [prose(seed, 20) for seed in range(300)])
-    pieces, again = (sorted(pack_documents(rows, shard_bytes=100_000).collect()) for rows in (docs, docs.repartition(3)))
+    layouts = (docs, docs.repartition(3))
+    pieces, again = (sorted(pack_documents(rows, shard_bytes=100_000).collect()) for rows in layouts)
     per_shard = Counter(piece.sequence_id // SEQUENCES_PER_SHARD for piece in pieces if piece.start == 0)
     assert pieces == again and max(per_shard.values()) < 130
 

@@ -77,7 +77,8 @@ def test_crowded_buckets_are_split_without_losing_a_link(spark, configure):
 
 def test_chains_and_hubs_are_contracted_to_their_least_node(spark):
     nodes = random.Random(1).sample(range(-500, 500), 200)
-    links = [*zip(nodes[:80], nodes[1:80]), *((nodes[80], node) for node in nodes[81:190]), *zip(nodes[190::2], nodes[191::2])]
+    links = [*zip(nodes[:80], nodes[1:80]), *((nodes[80], node) for node in nodes[81:190])]
+    links += zip(nodes[190::2], nodes[191::2])
     found = connected_components(small_frame(spark, links * 2, "a long, b long"), links_per_task=30)
     assert dict(found.collect()) == components(nodes, links)
 
