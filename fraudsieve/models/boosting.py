@@ -16,7 +16,6 @@ import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fraudsieve.functions.scores import SEED
 from fraudsieve.functions.vectors import from_matrix, to_matrix, vector
@@ -25,10 +24,12 @@ from fraudsieve.models.fitting import train_with_patience, training_sample
 from fraudsieve.models.replay import HISTORY_SCHEMA
 from fraudsieve.session import concurrently, small_frame
 from fraudsieve.storage.folder import Folder
-from fraudsieve.storage.scratch import checkpointed
 
 MAX_DEPTH = 12
 
+# In the search for splits, no row asks for a larger change of its margin than this.
+LARGEST_STEP = 4
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -36,10 +37,11 @@ class Boosting:
 
     ``balanced`` gives both classes the same total weight. One fraud then outweighs dozens of clean rows,
     so ``l2``, in rows of mean weight, holds back the values of leaves that rest on a few of them.
-    The splits of ``trees_per_pass`` trees are searched together, each on its own resample of the rows, as
-    a pass costs about the same for many trees as for one; their leaf values are fitted one after another.
-    Trees are fitted on about ``max_rows`` training rows at most, which lie in ``shards`` tasks. The
-    history and the stop are measured on all rows.
+
+    Trees are fitted on about ``max_rows`` training rows at most; the history and the stop are measured on
+    all rows. A pass searches the splits of ``trees_per_pass`` trees together, in ``shards`` tasks, on up to
+    ``search_rows`` of the fitted rows, drawn anew with a preference for those that are still scored badly.
+    The trees' leaf values are then fitted one after another, on all fitted rows.
     """
 
     depth: int
@@ -55,7 +57,8 @@ class Boosting:
     bins: int = 32
     trees_per_pass: int = 20
     max_rows: int = 100_000
-    shards: int = 4
+    search_rows: int = 20_000
+    shards: int = 2
 
     def __post_init__(self) -> None:
         if not 0 < self.depth <= MAX_DEPTH:
@@ -92,7 +95,7 @@ class _Booster:
     """The sample that a model is fitted on, and the margins that the trees so far give it."""
 
     def __init__(self, training: DataFrame, features: Sequence[str], settings: Boosting) -> None:
-        self.spark, self.settings, self.passes = training.sparkSession, settings, 0
+        self.spark, self.settings, self.random = training.sparkSession, settings, np.random.default_rng(SEED)
         sample = training_sample(training, vector(features), settings.max_rows, settings.balanced).toArrow()
         sample = sample.sort_by("order")
         self.x, self.target, self.cost = to_matrix(sample["x"]), sample["target"].to_numpy(), sample["cost"].to_numpy()
@@ -101,21 +104,11 @@ class _Booster:
         # Binning once, by cost, resolves the ranges where frauds lie and spares every pass the search for borders.
         steps = np.arange(1, settings.bins) / settings.bins
         self.borders = [np.unique(np.quantile(x, steps, weights=self.cost, method="inverted_cdf")) for x in self.x.T]
-        bins = np.column_stack([borders.searchsorted(x) for borders, x in zip(self.borders, self.x.T)])
-        binned = self._by_row(bins=from_matrix(bins.astype(np.int16)))
-        # The learner resamples by position, so a fixed layout is what makes training repeatable.
-        laid_out = binned.repartition(settings.shards, "row").sortWithinPartitions("row")
-        self.examples = checkpointed(laid_out.select("row", array_to_vector("bins").alias("features")))
+        self.bins = np.column_stack(list(map(np.searchsorted, self.borders, self.x.T))).astype(np.int16)
 
     def next_trees(self) -> list[DecisionTree]:
         """Boost for one pass."""
-        settings, (slopes, curvatures) = self.settings, self._derivatives()
-        # On these binary grids all sums are exact, so the order in which tasks end can't decide between two splits.
-        weights = np.maximum(curvatures, np.abs(slopes) / 4)
-        targets = self._by_row(
-            label=np.round(64 * slopes / weights) / 64, weight=np.ceil(2**16 * weights / weights.max()) / 2**16
-        )
-        self.passes += 1
+        settings = self.settings
         learner = RandomForestRegressor(
             weightCol="weight",
             numTrees=settings.trees_per_pass,
@@ -125,13 +118,23 @@ class _Booster:
             featureSubsetStrategy=str(float(settings.feature_share)),
             minInstancesPerNode=settings.min_leaf_rows,
             minInfoGain=settings.min_gain,
-            seed=SEED + self.passes * settings.shards,
+            seed=int(self.random.integers(2**31)),
         )
-        forest = learner.fit(self.examples.join(F.broadcast(targets), "row"))
+        forest = learner.fit(self._search_rows())
         return [self._fit_leaves(tree) for tree in splits_of(forest, settings.depth, self.borders)]
 
-    def _by_row(self, **columns: np.ndarray | pa.Array) -> DataFrame:
-        return self.spark.createDataFrame(pa.table({"row": np.arange(len(self.x))} | columns))
+    def _search_rows(self) -> DataFrame:
+        """Rows whose weighted least squares approximate the log loss around the present margins."""
+        slopes, curvatures = self._derivatives()
+        weights = np.maximum(curvatures, np.abs(slopes) / LARGEST_STEP)
+        chances = weights * self.settings.search_rows / weights.sum()
+        rows = np.flatnonzero(self.random.random(len(chances)) < chances)
+        # On these binary grids all sums are exact, so the order in which tasks end can't decide between two splits.
+        label, weight = (np.round(64 * part[rows]) / 64 for part in (slopes / weights, np.maximum(chances, 1)))
+        table = pa.table({"row": rows, "bins": from_matrix(self.bins[rows]), "label": label, "weight": weight})
+        # The learner resamples by position, so a fixed layout is what makes training repeatable.
+        shards = self.spark.createDataFrame(table).repartition(self.settings.shards, "row")
+        return shards.sortWithinPartitions("row").withColumn("features", array_to_vector("bins"))
 
     def _derivatives(self) -> tuple[np.ndarray, np.ndarray]:
         """How fast each row's weighted log loss falls as its margin rises, and how that slope flattens."""

@@ -12,7 +12,7 @@ from fraudsieve.models.network import NetTraining
 
 Changes = str | Mapping | None
 
-_MEMBER = Boosting(depth=6, learning_rate=0.03, max_rounds=2000, patience=100, trees_per_pass=25, shards=2)
+_MEMBER = Boosting(depth=6, learning_rate=0.03, max_rounds=2000, patience=100, trees_per_pass=25)
 
 
 @dataclass(frozen=True)
