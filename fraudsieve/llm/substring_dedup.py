@@ -2,7 +2,8 @@
 
 A gear hash rolls over each text, and a chunk starts at every word whose hash is the least among its
 neighbours'. Where the cuts fall depends only on the few words around them, so a passage is cut the same
-way wherever it stands, and an insertion disturbs only the chunks next to it. Only digests are shuffled.
+way wherever it stands, and an insertion disturbs only the chunks next to it. Chunks meet by
+their digests, and the texts are shuffled once, to be cut.
 """
 
 from __future__ import annotations
@@ -14,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest, xxh32_intdigest
 
-from fraudsieve.llm.documents import doc_id, join_by_id, lookup, one_row_per_id, per_row, text_bytes
-from fraudsieve.operators.joins import attach
+from fraudsieve.llm.documents import doc_id, one_row_per_id, per_row, text_bytes
+from fraudsieve.operators.joins import HotKeys
 from fraudsieve.storage.scratch import stored
 
 # The hash is (hash << 1) + GEAR[byte] in 16 bits, so it forgets a byte after 16 more.
@@ -80,15 +81,20 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 20, radius: int =
         .where("digest IS NOT NULL")
     )
     holders = chunks.groupBy("digest").agg(F.min("doc_id").alias("owner"), F.count("*").alias("holders"))
-    shared = lookup(holders.where("holders > 1").drop("holders"), "digest")
+    shared = stored(holders.where("holders > 1").drop("holders"))
+
+    # The shared chunks, and the documents that have any, are a steady part of a corpus, so neither is broadcast.
+    hot = HotKeys.find(chunks, ["digest"], ["doc_id"])
     borrowed = (
-        attach(chunks, shared, row_id=("doc_id",))
+        hot.spread(chunks, ["doc_id"], "salt")
+        .join(hot.copy(shared, "salt").hint("merge"), ["digest", "salt"])
         .where("owner < doc_id")
         .groupBy("doc_id")
         .agg(F.collect_list("chunk").alias("borrowed"))
     )
     outcome = per_row(partial(_cut, min_words=min_words, radius=radius), OUTCOME, "text", "borrowed")
-    return join_by_id(texts, borrowed, "left").select("doc_id", outcome.alias("outcome")).select("doc_id", "outcome.*")
+    marked = texts.join(borrowed.hint("merge"), "doc_id", "left")
+    return marked.select("doc_id", outcome.alias("outcome")).select("doc_id", "outcome.*")
 
 
 def _new_chunks(text: bytes, edges: list[int]) -> list[bytes | None]:
