@@ -55,7 +55,7 @@ class Boosting:
     feature_share: float = 0.5
     min_leaf_rows: int = 20
     bins: int = 32
-    trees_per_pass: int = 20
+    trees_per_pass: int = 10
     max_rows: int = 100_000
     search_rows: int = 20_000
     shards: int = 2

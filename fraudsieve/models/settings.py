@@ -12,7 +12,8 @@ from fraudsieve.models.network import NetTraining
 
 Changes = str | Mapping | None
 
-_MEMBER = Boosting(depth=6, learning_rate=0.03, max_rounds=2000, patience=100, trees_per_pass=25)
+# Oversampled rows, like unweighted ones, all weigh the same, so their leaves need little holding back.
+_MEMBER = Boosting(depth=6, learning_rate=0.03, max_rounds=2000, patience=100, l2=3.0, trees_per_pass=25)
 
 
 @dataclass(frozen=True)
@@ -20,7 +21,7 @@ class ModelSettings:
     """How each model is trained, and the ``beta`` of the F-score that thresholds and weights are tuned for."""
 
     main: Boosting = Boosting(depth=6, learning_rate=0.05, max_rounds=1000)
-    plain: Boosting = Boosting(depth=6, learning_rate=0.1, max_rounds=1000, balanced=False, l2=3.0, trees_per_pass=10)
+    plain: Boosting = Boosting(depth=6, learning_rate=0.1, max_rounds=1000, balanced=False, l2=3.0)
     # The members of the tree blend. Depth 5 is the deepest that keeps 'a' within 50 leaves.
     a: Boosting = replace(_MEMBER, depth=5, row_share=0.75, feature_share=0.75)
     b: Boosting = replace(_MEMBER, depth=7, row_share=0.75)
