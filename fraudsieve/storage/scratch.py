@@ -17,7 +17,10 @@ _setup = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> Folder:
-    """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave it unset."""
+    """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave it unset.
+
+    It then gets a temporary folder, which is removed when the application ends.
+    """
     context = spark.sparkContext
     with _setup:
         in_use = context.getCheckpointDir()
@@ -25,7 +28,7 @@ def shared_folder(spark: SparkSession) -> Folder:
         if not path:
             if not re.fullmatch(r"local(\[.*\])?", context.master):
                 raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-            path = tempfile.mkdtemp(prefix="fraudsieve-")
+            path = _until_exit(Folder(spark, f"file://{tempfile.mkdtemp(prefix='fraudsieve-')}")).path
         folder = Folder(spark, path)
         if not (in_use or "").startswith(folder.qualified()):
             context.setCheckpointDir(path)
@@ -41,11 +44,7 @@ def output_folder(spark: SparkSession, output: str | None) -> Folder:
 
 def scratch_folder(spark: SparkSession) -> Folder:
     """Make a folder for intermediate tables. It is removed when the application ends."""
-    folder = shared_folder(spark) / f"fraudsieve-scratch-{uuid.uuid4().hex}"
-    file_system, path = folder.on_hadoop()
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
-    return folder
+    return _until_exit(shared_folder(spark) / f"fraudsieve-scratch-{uuid.uuid4().hex}")
 
 
 def checkpointed(table: DataFrame) -> DataFrame:
@@ -57,3 +56,11 @@ def checkpointed(table: DataFrame) -> DataFrame:
 def stored(table: DataFrame) -> DataFrame:
     """Compute a wide table once, as Parquet, so that later passes read only their own columns."""
     return scratch_folder(table.sparkSession).write_table("table", table)
+
+
+def _until_exit(new: Folder) -> Folder:
+    """Make a folder whose name was just drawn, and have it removed when the application ends."""
+    file_system, path = new.on_hadoop()
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return new
