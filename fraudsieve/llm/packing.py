@@ -22,8 +22,9 @@ from fraudsieve.llm.bm25 import CorpusStatistics, InvertedIndex
 from fraudsieve.llm.documents import doc_id, lookup, per_row, text_bytes
 from fraudsieve.llm.tokens import TOKEN_ID, Encoder
 from fraudsieve.operators.joins import attach
+from fraudsieve.session import shuffle_partitions
 
-SHARD_BYTES = 24 * 2**20
+SHARD_BYTES = 16 * 2**20
 SEQUENCES_PER_SHARD = 2**32
 PIECES = "doc_id long, copy long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
@@ -54,10 +55,12 @@ def pack_documents(
         raise ValueError("window, query_terms and shard_bytes must be positive")
     spark = docs.sparkSession
     statistics = spark.sparkContext.broadcast(CorpusStatistics.gather(docs))
-    shard = per_row(lambda text, draw: statistics.value.position(text, draw) // shard_bytes, "long", "text", "draw")
+    shard = per_row(lambda text, draw: statistics.value.position(text, draw) // shard_bytes, "int", "text", "draw")
     packer = _ShardPacker(Encoder(spark, tokenizer), statistics, window, end_id, query_terms)
     sharded = _with_draws(docs).select("doc_id", "text", shard.alias("shard"))
-    return sharded.groupBy("shard").applyInArrow(lambda rows: packer.pack(rows), PIECES)
+    # Dealing the shards out in turn loads the tasks more evenly than hashing them would.
+    dealt = sharded.repartitionById(shuffle_partitions(spark), "shard")
+    return dealt.groupBy("shard").applyInArrow(lambda rows: packer.pack(rows), PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -> DataFrame:
@@ -97,6 +100,8 @@ class _ShardPacker:
         rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         ids = self.encoder.ids(rows["text"].combine_chunks())
         lengths = np.array([len(of_text) + 1 for of_text in ids])
+        # The index is built by NumPy, which can't reuse the memory that Arrow holds on to.
+        pa.default_memory_pool().release_unused()
 
         seen, pools = Counter(), defaultdict(list)
         for row, document in enumerate(rows["doc_id"].to_pylist()):

@@ -60,7 +60,8 @@ class Encoder:
     def _vocabulary(self) -> _WholeTexts:
         if self._loaded is None:
             definition = self._definition.value
-            self._loaded = (_DistinctWords if _is_plain_byte_level(json.loads(definition)) else _WholeTexts)(definition)
+            kind = _DistinctWords if _is_plain_byte_level(json.loads(definition)) else _WholeTexts
+            self._loaded = kind(definition)
         return self._loaded
 
 
@@ -130,7 +131,7 @@ class _DistinctWords(_WholeTexts):
             for end in accumulate((len(part) for part, _ in split(words[word].as_py())), initial=edges[word]):
                 cut[end] = True
         parts = pairwise(np.flatnonzero(cut).tolist())
-        ids = np.array([token.id for start, end in parts for token in merge(spelling[start:end])], TOKEN_ID)
+        ids = np.fromiter((token.id for start, end in parts for token in merge(spelling[start:end])), TOKEN_ID)
         firsts = np.searchsorted(self.token_bytes.take(ids).cumsum(), edges, side="right")
         return _cut(pa.py_buffer(ids), firsts * TOKEN_ID.itemsize, pa.large_binary())
 

@@ -6,6 +6,7 @@ import numpy as np
 
 from fraudsieve.llm.bm25 import CorpusStatistics, InvertedIndex
 from fraudsieve.llm.packing import SEQUENCES_PER_SHARD, assemble_sequences, pack_documents
+from tests.comparing import physical_plan
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 
@@ -66,3 +67,8 @@ def test_a_hot_topic_is_spread_and_the_layout_does_not_matter(spark):
 
 def test_an_empty_table_has_no_pieces(spark):
     assert pack_documents(documents(spark, [])).collect() == []
+
+
+def test_the_texts_are_shuffled_once(spark):
+    tree = physical_plan(pack_documents(documents(spark, ["text"]))).split("\n\n")[0]
+    assert tree.count("- Exchange") == 1
