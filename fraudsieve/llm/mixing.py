@@ -166,11 +166,13 @@ def _schedule(plan: DataFrame, block_words: int) -> DataFrame:
     point = f"bigint(cast(id AS decimal(19)) * {golden_step(count)}BD % {count}BD)"
     points = spark.range(0, slots, numPartitions=tasks).selectExpr("id AS slot", f"{point} AS point")
     # Cells of neighbouring points turn the search for a point's range into a join on equal keys.
-    cell = 256
+    cell, run = 256, 512
     ranges = plan.where("quota > 0").selectExpr(
         "stream", f"blocks - (quota + {block_words - 1}) div {block_words} AS low", "blocks - 1 AS high"
     )
-    cells = ranges.withColumn("cell", F.expr(f"explode(sequence(low div {cell}, high div {cell}))"))
+    # They are listed in runs, so that no row holds all cells of a large source.
+    runs = ranges.withColumn("run", F.expr(f"explode(sequence(low div {cell}, high div {cell}, {run}))"))
+    cells = runs.withColumn("cell", F.expr(f"explode(sequence(run, least(run + {run - 1}, high div {cell})))"))
     owned = points.withColumn("cell", F.expr(f"point div {cell}")).join(cells, "cell")
     owned = owned.where("point BETWEEN low AND high").select("slot", "stream")
     ranked = prefix_sums(owned, "stream", F.expr(f"slot div {math.ceil(count / tasks)}"), ["slot"], F.lit(1))
