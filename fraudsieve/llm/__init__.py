@@ -1,5 +1,6 @@
 """Operators that prepare a text corpus for training language models.
 
-They take and return DataFrames. Documents have an integer ``doc_id`` and a ``text``; further columns
-are ignored or passed on, whatever they are called. Nothing else in the library depends on this package.
+They take and return DataFrames. Documents have an integer ``doc_id`` and a ``text``, which is read whole
+however long it is. Further columns are ignored or passed on, whatever they are called. Nothing else in
+the library depends on this package.
 """

@@ -52,6 +52,7 @@ def format_conversations(
 
     Null texts and roles are empty, and a null ``conv_id`` is one conversation. Turns without a position
     come last, ties go by role and text, and a repeated row is another turn. No rows give no windows.
+    Columns that ``tokens`` doesn't name are ignored.
     """
     if budget < 1 or history < 0:
         raise ValueError("budget must be positive, and history must not be negative")

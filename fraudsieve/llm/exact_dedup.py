@@ -86,6 +86,7 @@ def exact_duplicates(
     documents of ``docs``. The result is exact even if ``digest``, which gives 32 bytes, collides.
 
     Rows without an id are left out and rows that share one count once. An empty table gives an empty result.
+    Long texts are read whole, and other columns are ignored.
     """
     return _summarised(_verdicts(one_row_per_id(docs), history, digest))
 

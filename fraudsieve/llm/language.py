@@ -56,7 +56,7 @@ class LanguageModel:
 
         A text that is null or has no letter is "und" with score 0, and a tie goes to the first language
         in code point order. Each row gets a result, also if it is repeated or has no id. An empty table
-        gives an empty result.
+        gives an empty result. Long texts are read whole, and other columns are ignored.
         """
         found = per_row(self.identify, "lang_pred string, score double", text_of())
         return docs.select(doc_id(), found.alias("found")).select("doc_id", "found.*")

@@ -42,6 +42,7 @@ def scan_licenses(
 
     Without a match, as for null and empty texts, licence and category are null and coverage is 0. Each
     row gets a result, also if it is repeated or has no id. An empty table gives an empty result.
+    Long texts are read whole, and other columns are ignored.
     """
     if not 0 < min_coverage <= 1:
         raise ValueError("min_coverage must be above 0 and at most 1")

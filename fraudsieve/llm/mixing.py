@@ -81,7 +81,8 @@ def mix_sources(
     then gives its target to the nearest word. The result depends on ``seed`` but not on partitioning.
 
     A null source is a source. Null and blank texts have size 0 and aren't taken. Rows without an id are
-    left out and rows that share one count once. An empty table gives an empty mix.
+    left out and rows that share one count once. A long text spans several blocks. An empty table gives an
+    empty mix, and other columns are passed on by ``Mix.documents``.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(*values, budget, max_epochs) < 0 or block_words < 1:

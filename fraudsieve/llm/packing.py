@@ -49,7 +49,8 @@ def pack_documents(
     Every row is packed, also one without an id. Repeated rows are all packed, since a mix repeats on
     purpose; ``copy`` numbers the rows of an id in their shard, and a seed doesn't retrieve its own
     copies. A null text is just ``end_id``. Of equally good neighbours the smallest id comes first.
-    An empty table gives no pieces.
+    A long text runs through as many windows as it needs. An empty table gives no pieces, and other
+    columns are ignored.
     """
     if min(window, query_terms, shard_bytes) < 1:
         raise ValueError("window, query_terms and shard_bytes must be positive")

@@ -100,7 +100,7 @@ class Ledger:
         """Evaluate every rule on every whole text and store the outcome, in ``folder`` if one is given.
 
         Each row gets one entry, also if it is repeated or has no id. A null text has no words. A rule
-        that is null for a document doesn't fail. An empty table gives an empty ledger.
+        that is null for a document doesn't fail. An empty table gives an empty ledger. Other columns are ignored.
         """
         if not 0 < len(rules) <= MOST_RULES:
             raise ValueError(f"a ledger holds 1 to {MOST_RULES} rules")

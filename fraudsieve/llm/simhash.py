@@ -47,6 +47,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
     Shingles ignore the case of A-Z. A text with too few words is one shingle, and null and blank texts
     have the fingerprint zero, so they link to each other. Rows without an id are left out and rows that
     share one count once. An empty table gives an empty result.
+    Long texts are read whole, and other columns are ignored.
     """
     return _with_components(one_row_per_id(docs), shingle_words, max_distance)
 

@@ -30,7 +30,7 @@ UNSPACED_LEAD = 0xE3
 # 96 bits keep collisions unlikely among trillions of chunks.
 DIGEST_BYTES = 12
 OUTCOME = """
-    text string, n_chunks long, repeated_chunks long, removed_chars long,
+    text string, n_chunks long, removed_chunks long, removed_chars long,
     removed_spans array<struct<start: long, end: long>>"""
 
 
@@ -66,10 +66,11 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 20, radius: int =
     least once. Chunks have about 2 * ``radius`` + 1 words, and about one chunk's worth stays at either end
     of a passage; the defaults are meant for passages of 50 words and more, and spare stock phrases.
 
-    Returns ``doc_id``, the remaining ``text``, ``n_chunks``, ``repeated_chunks``, ``removed_chars`` and
+    Returns ``doc_id``, the remaining ``text``, ``n_chunks``, ``removed_chunks``, ``removed_chars`` and
     ``removed_spans``, the code points of the original from ``start`` up to ``end``. Every document has a
     row, even if nothing is left of it; a null text comes back empty. Rows without an id are left out and
     rows that share one count once. An empty table gives an empty result.
+    Long texts are read whole, and other columns are ignored.
     """
     if min_words < 1 or radius < 0:
         raise ValueError("min_words must be positive, and radius must not be negative")
@@ -114,12 +115,13 @@ def _cut(text: bytes, borrowed: list[int] | None, min_words: int, radius: int) -
     repeated = np.array([chunk is None for chunk in _new_chunks(text, edges)], bool)
     repeated[borrowed or []] = True
     runs = np.flatnonzero(np.diff(repeated, prepend=False, append=False)).reshape(-1, 2) if repeated.any() else ()
+    runs = [(first, end) for first, end in runs if words[end] - words[first] >= min_words]
     kept, spans, read_bytes, read_chars = [], [], 0, 0
     for first, end in runs:
-        if words[end] - words[first] >= min_words:
-            kept.append(text[read_bytes : edges[first]].decode())
-            start = read_chars + len(kept[-1])
-            read_bytes, read_chars = edges[end], start + len(text[edges[first] : edges[end]].decode())
-            spans.append((start, read_chars))
+        kept.append(text[read_bytes : edges[first]].decode())
+        start = read_chars + len(kept[-1])
+        read_bytes, read_chars = edges[end], start + len(text[edges[first] : edges[end]].decode())
+        spans.append((start, read_chars))
     kept.append(text[read_bytes:].decode())
-    return "".join(kept), len(repeated), int(repeated.sum()), sum(end - start for start, end in spans), spans
+    removed_chunks, removed_chars = (int(sum(end - start for start, end in ranges)) for ranges in (runs, spans))
+    return "".join(kept), len(repeated), removed_chunks, removed_chars, spans

@@ -66,7 +66,7 @@ def count_section_tokens(
     a tie goes to the earlier characters.
 
     A null text is empty. Each row is counted, also if it is repeated or has no id. An empty table gives
-    an empty result.
+    an empty result. Long texts are read whole, and columns that ``sections`` doesn't name are ignored.
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {', '.join(RULES)}")

@@ -42,7 +42,8 @@ class Encoder:
 
     def __init__(self, spark: SparkSession, path: str | None = None) -> None:
         """``path`` is any file that Spark can read. By default it is in the local folder ``$TOKENIZER_DIR``."""
-        folder, _, name = (path or f"file://{os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}").rpartition("/")
+        path = path or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{TOKENIZER_FILE}"
+        folder, _, name = path.rpartition("/")
         self._definition = spark.sparkContext.broadcast(Folder(spark, folder or ".").read_text(name))
         self._loaded = None
 
