@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import threading
 from pathlib import Path
 
 import duckdb
@@ -18,6 +19,9 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
+# Standard output belongs to the whole process, and plans are read from several threads.
+_redirecting = threading.Lock()
+
 
 def run_sql(sql, data_dir):
     with duckdb.connect() as connection:
@@ -49,7 +53,7 @@ def assert_same_rows(actual, expected):
 
 
 def physical_plan(table):
-    with contextlib.redirect_stdout(io.StringIO()) as text:
+    with _redirecting, contextlib.redirect_stdout(io.StringIO()) as text:
         table.explain("formatted")
     return text.getvalue()
 
