@@ -7,9 +7,13 @@ and each round then takes a Newton step in the leaves of its tree.
 
 from __future__ import annotations
 
+import math
 import re
+from collections import deque
 from collections.abc import Iterator, Sequence
+from contextlib import closing
 from dataclasses import asdict, dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +26,7 @@ from fraudsieve.functions.vectors import from_matrix, to_matrix, vector
 from fraudsieve.models.boosted_model import BoostedModel, DecisionTree, running_margins
 from fraudsieve.models.fitting import train_with_patience, training_sample
 from fraudsieve.models.replay import HISTORY_SCHEMA
-from fraudsieve.session import concurrently, small_frame
+from fraudsieve.session import concurrently, in_background, small_frame
 from fraudsieve.storage.folder import Folder
 
 MAX_DEPTH = 12
@@ -30,6 +34,9 @@ MAX_DEPTH = 12
 # In the search for splits, no row asks for a larger change of its margin than this.
 LARGEST_STEP = 4
 
+# Gradients change fast at first, so the searches get one pass further ahead only after each this many passes.
+PASSES_PER_LEAD = 3
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -41,7 +48,8 @@ class Boosting:
     Trees are fitted on about ``max_rows`` training rows at most; the history and the stop are measured on
     all rows. A pass searches the splits of ``trees_per_pass`` trees together, in ``shards`` tasks, on up to
     ``search_rows`` of the fitted rows, drawn anew with a preference for those that are still scored badly.
-    The trees' leaf values are then fitted one after another, on all fitted rows.
+    The trees' leaf values are then fitted one after another, on all fitted rows. The searches of up to
+    ``passes_ahead`` later passes run meanwhile, on gradients that are that many passes old.
     """
 
     depth: int
@@ -56,6 +64,7 @@ class Boosting:
     min_leaf_rows: int = 20
     bins: int = 32
     trees_per_pass: int = 10
+    passes_ahead: int = 3
     max_rows: int = 100_000
     search_rows: int = 20_000
     shards: int = 2
@@ -65,6 +74,8 @@ class Boosting:
             raise ValueError(f"the depth must lie between 1 and {MAX_DEPTH}")
         if min(self.learning_rate, self.max_rounds, self.patience, self.l2, self.trees_per_pass, self.shards) <= 0:
             raise ValueError("rate, rounds, patience, l2, trees per pass and shards must be positive")
+        if self.passes_ahead < 0:
+            raise ValueError("passes_ahead must not be negative")
 
 
 def fit_boosted(rows: DataFrame, features: Sequence[str], settings: Boosting, folder: Folder) -> BoostedModel:
@@ -72,10 +83,10 @@ def fit_boosted(rows: DataFrame, features: Sequence[str], settings: Boosting, fo
 
     Saves the model with its settings, and the ``history`` of every round that was trained.
     """
-    booster = _Booster(rows.where("split = 'train'"), features, settings)
-    kept, train, val = train_with_patience(
-        rows, vector(features), booster.next_trees, running_margins, settings.patience, settings.max_rounds
-    )
+    with closing(_Booster(rows.where("split = 'train'"), features, settings).passes()) as passes:
+        kept, train, val = train_with_patience(
+            rows, vector(features), partial(next, passes), running_margins, settings.patience, settings.max_rounds
+        )
     history = [
         (number, on_train.balanced_loss, on_val.loss, on_val.auc, number == len(kept), number <= len(kept))
         for number, (on_train, on_val) in enumerate(zip(train, val), start=1)
@@ -106,8 +117,19 @@ class _Booster:
         self.borders = [np.unique(np.quantile(x, steps, weights=self.cost, method="inverted_cdf")) for x in self.x.T]
         self.bins = np.column_stack(list(map(np.searchsorted, self.borders, self.x.T))).astype(np.int16)
 
-    def next_trees(self) -> list[DecisionTree]:
-        """Boost for one pass."""
+    def passes(self) -> Iterator[list[DecisionTree]]:
+        """The trees of each pass. What a search sees depends on its number, never on how long another took."""
+        settings, searches = self.settings, deque()
+        total = math.ceil(settings.max_rounds / settings.trees_per_pass)
+        with in_background(self.spark, settings.passes_ahead + 1) as start:
+            for made in range(total):
+                while len(searches) <= min(settings.passes_ahead, made // PASSES_PER_LEAD, total - made - 1):
+                    seed = int(self.random.integers(2**31))
+                    searches.append(start(partial(self._search, self._search_rows(), seed)))
+                yield [self._fit_leaves(tree, leaves) for tree, leaves in searches.popleft().result()]
+
+    def _search(self, rows: pa.Table, seed: int) -> list[tuple[DecisionTree, np.ndarray]]:
+        """Trees without leaf values, each with the leaf that every fitted row reaches."""
         settings = self.settings
         learner = RandomForestRegressor(
             weightCol="weight",
@@ -118,12 +140,14 @@ class _Booster:
             featureSubsetStrategy=str(float(settings.feature_share)),
             minInstancesPerNode=settings.min_leaf_rows,
             minInfoGain=settings.min_gain,
-            seed=int(self.random.integers(2**31)),
+            seed=seed,
         )
-        forest = learner.fit(self._search_rows())
-        return [self._fit_leaves(tree) for tree in splits_of(forest, settings.depth, self.borders)]
+        # The learner resamples by position, so a fixed layout is what makes training repeatable.
+        shards = self.spark.createDataFrame(rows).repartition(settings.shards, "row").sortWithinPartitions("row")
+        forest = learner.fit(shards.withColumn("features", array_to_vector("bins")))
+        return [(tree, tree.leaves(self.x)) for tree in splits_of(forest, settings.depth, self.borders)]
 
-    def _search_rows(self) -> DataFrame:
+    def _search_rows(self) -> pa.Table:
         """Rows whose weighted least squares approximate the log loss around the present margins."""
         slopes, curvatures = self._derivatives()
         weights = np.maximum(curvatures, np.abs(slopes) / LARGEST_STEP)
@@ -131,18 +155,15 @@ class _Booster:
         rows = np.flatnonzero(self.random.random(len(chances)) < chances)
         # On these binary grids all sums are exact, so the order in which tasks end can't decide between two splits.
         label, weight = (np.round(64 * part[rows]) / 64 for part in (slopes / weights, np.maximum(chances, 1)))
-        table = pa.table({"row": rows, "bins": from_matrix(self.bins[rows]), "label": label, "weight": weight})
-        # The learner resamples by position, so a fixed layout is what makes training repeatable.
-        shards = self.spark.createDataFrame(table).repartition(self.settings.shards, "row")
-        return shards.sortWithinPartitions("row").withColumn("features", array_to_vector("bins"))
+        return pa.table({"row": rows, "bins": from_matrix(self.bins[rows]), "label": label, "weight": weight})
 
     def _derivatives(self) -> tuple[np.ndarray, np.ndarray]:
         """How fast each row's weighted log loss falls as its margin rises, and how that slope flattens."""
         probability = (1 + np.tanh(self.margins / 2)) / 2
         return self.cost * (self.target - probability), self.cost * np.maximum(probability * (1 - probability), 1e-16)
 
-    def _fit_leaves(self, tree: DecisionTree) -> DecisionTree:
-        leaves, size, l2 = tree.leaves(self.x), len(tree.borders), self.settings.l2
+    def _fit_leaves(self, tree: DecisionTree, leaves: np.ndarray) -> DecisionTree:
+        size, l2 = len(tree.borders), self.settings.l2
         slopes, curvatures, weights = (np.bincount(leaves, part, size) for part in (*self._derivatives(), self.cost))
         values = self.settings.learning_rate * slopes / (curvatures + l2)
         self.margins += values[leaves]

@@ -13,7 +13,10 @@ from fraudsieve.models.network import NetTraining
 Changes = str | Mapping | None
 
 # Oversampled rows, like unweighted ones, all weigh the same, so their leaves need little holding back.
-_MEMBER = Boosting(depth=6, learning_rate=0.03, max_rounds=2000, patience=100, l2=3.0, trees_per_pass=25)
+# The members train side by side, which keeps the cores busy without searching ahead.
+_MEMBER = Boosting(
+    depth=6, learning_rate=0.03, max_rounds=2000, patience=100, l2=3.0, trees_per_pass=25, passes_ahead=0
+)
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
@@ -52,13 +52,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def in_background(spark: SparkSession, threads: int) -> Iterator[Callable[[Callable[[], Any]], Future]]:
+    """Gives a function that starts a Spark action without waiting for it. All have ended when the block is left."""
+    with ThreadPoolExecutor(threads) as pool:
+        yield lambda step: pool.submit(inheritable_thread_target(spark)(step))
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that one fills the cores another leaves idle.
 
     Returns their results in order. The first failure is raised once all steps have ended.
     """
-    with ThreadPoolExecutor(len(steps)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    with in_background(spark, len(steps)) as start:
+        futures = [start(step) for step in steps]
     return [future.result() for future in futures]
 
 

@@ -10,12 +10,13 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from fraudsieve.functions.vectors import to_matrix, vector
-from fraudsieve.models import fitting
+from fraudsieve.models import boosting, fitting
 from fraudsieve.models.boosted_model import BoostedModel, DecisionTree
 from fraudsieve.models.boosting import Boosting, fit_boosted, splits_of
 from fraudsieve.models.ensemble import TreeBlend
 from fraudsieve.models.network import NetTraining, Network
 from fraudsieve.models.settings import ModelSettings
+from fraudsieve.session import in_background
 from tests.comparing import pairwise_roc_auc
 
 INPUTS = list("xyz")
@@ -61,6 +62,15 @@ def test_every_round_is_a_newton_step_from_the_round_before(toy_rows, output):
     assert len(model.trees) > 2
 
 
+def test_searches_that_run_ahead_give_the_same_trees_as_in_single_file(toy_rows, output, monkeypatch):
+    monkeypatch.setattr(boosting, "PASSES_PER_LEAD", 1)
+    settings, x = replace(BRIEFLY, max_rounds=12), np.random.default_rng(0).random((200, 3))
+    side_by_side = fit_boosted(toy_rows, INPUTS, settings, output / "side_by_side")
+    monkeypatch.setattr(boosting, "in_background", lambda spark, threads: in_background(spark, 1))
+    single_file = fit_boosted(toy_rows, INPUTS, settings, output / "single_file")
+    assert len(side_by_side.trees) > 4 and side_by_side.margins(x).tolist() == single_file.margins(x).tolist()
+
+
 def test_the_splits_read_from_a_forest_send_rows_to_its_leaves(toy_rows):
     rows = toy_rows.withColumn("bins", vector(f"floor({name} * 10)" for name in INPUTS))
     rows = rows.withColumn("features", array_to_vector("bins"))
@@ -132,6 +142,6 @@ def test_settings_are_changed_by_name():
     defaults, changed = ModelSettings(), ModelSettings.changed('{"main": {"depth": 4}, "beta": 1}')
     assert changed == replace(defaults, main=replace(defaults.main, depth=4), beta=1.0)
     assert [astuple(model)[:4] for model in defaults.members.values()] == [(d, 0.03, 2000, 100) for d in (5, 7, 8)]
-    for wrong in ({"main": {"height": 4}}, {"other": {}}, {"net": {"patience": 0}}):
+    for wrong in ({"main": {"height": 4}}, {"other": {}}, {"net": {"patience": 0}}, {"a": {"passes_ahead": -1}}):
         with pytest.raises(ValueError):
             ModelSettings.changed(wrong)
