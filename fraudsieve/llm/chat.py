@@ -1,19 +1,21 @@
 """Conversations as training windows that fit a token budget, in DataFrame code alone.
 
 A turn is written as ``<|im_start|>role\\ntext<|im_end|>\\n``. Prefix sums of the turns' tokens lay a
-conversation on a grid, and the turns that start in one cell make a window. So no task ever holds more
-of a conversation than a stretch of its turns, however long it is.
+conversation on a grid, and the turns that start in one cell make a window. An ordinary conversation
+is shuffled once and formatted in one task. A long one is summed stretch by stretch and gathered cell
+by cell, so no task holds more of it than a stretch of its turns. Both ways give the same windows.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudsieve.llm.documents import text_of
+from fraudsieve.llm.documents import lookup, text_of
 from fraudsieve.llm.prefix_sums import prefix_sums
+from fraudsieve.operators.joins import attach
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
@@ -24,6 +26,7 @@ TEMPLATE_TOKENS = 5
 TOKEN_ESTIMATE = r"\p{L}{1,4}|\p{N}{1,3}|[^\s\p{L}\p{N}]"
 
 TURNS_PER_STRETCH = 4096
+TURN_ORDER = ("place", "role", "text", "tokens")
 
 
 def escape(text: Column) -> Column:
@@ -49,6 +52,7 @@ def format_conversations(
     - ``text``, with ``n_turns`` turns of which the first ``n_repeated`` were in an earlier window
     - ``loss_spans``: ``start`` (code points, from 0) and ``length`` of the new assistant texts
     - ``n_tokens``, and ``over_budget``: one turn, with the system turn, exceeds ``budget``; it isn't cut
+    - ``is_long``: the conversation has more turns than a stretch, so its windows come from several tasks
 
     Null texts and roles are empty, and a null ``conv_id`` is one conversation. Turns without a position
     come last, ties go by role and text, and a repeated row is another turn. No rows give no windows.
@@ -56,7 +60,10 @@ def format_conversations(
     """
     if budget < 1 or history < 0:
         raise ValueError("budget must be positive, and history must not be negative")
-    cells = _cells(_positioned(turns, tokens), budget, history)
+    rows = _escaped_turns(turns, tokens)
+    ordinary = _cells(_positioned_in_one_task(rows.where("NOT is_long")), budget, history)
+    long = _cells(_positioned_by_stretch(rows.where("is_long")), budget, history)
+    cells = ordinary.withColumn("is_long", F.lit(False)).union(long.withColumn("is_long", F.lit(True)))
 
     # Only the last turn of a cell can overrun the room. It then gets a window of its own.
     fits = "turn.start + turn.tokens <= fresh[0].start + room"
@@ -71,7 +78,8 @@ def format_conversations(
         .withColumn("n_repeated", F.expr("if(position = 0, 0, size(shown) - size(span))"))
     )
     return windows.select(
-        F.col("conversation.conv_id"),
+        "conv_id",
+        "is_long",
         "position",
         F.array_join("shown.written", "").alias("text"),
         F.size("shown").alias("n_turns"),
@@ -98,27 +106,48 @@ def loss_texts() -> Column:
     return F.transform("loss_spans", lambda span: unescape(F.col("text").substr(span["start"] + 1, span["length"])))
 
 
-def _positioned(turns: DataFrame, tokens: Column | None) -> DataFrame:
-    """Write out each turn, and add the tokens before it and its conversation's ``system`` turn."""
+def _escaped_turns(turns: DataFrame, tokens: Column | None) -> DataFrame:
+    """Escape and count each turn. ``conversation`` is its ``conv_id`` as a key that joins even when null."""
     counted = F.regexp_count(text_of(), F.lit(TOKEN_ESTIMATE)) if tokens is None else tokens
-    header = F.concat(F.lit(TURN_START), F.url_encode(text_of("role")), F.lit("\n"))
+    conversation = F.struct("conv_id").alias("conversation")
     rows = turns.select(
-        F.struct("conv_id").alias("conversation"),
+        "conv_id",
+        conversation,
         F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)).alias("place"),
         text_of("role").alias("role"),
-        F.concat(header, escape(text_of())).alias("opened"),
+        escape(text_of()).alias("text"),
         (F.greatest(counted.cast("long"), F.lit(0)) + TEMPLATE_TOKENS).alias("tokens"),
     )
-    order = ["place", "role", "opened", "tokens"]
+    long = turns.groupBy("conv_id").count().where(f"count > {TURNS_PER_STRETCH}").select(conversation, "count")
+    marked = attach(rows, lookup(long, "conversation"), row_id=("conv_id", "place"))
+    return marked.withColumn("is_long", F.isnotnull("count")).drop("count")
+
+
+def _positioned_in_one_task(rows: DataFrame) -> DataFrame:
+    """Add ``start``, the tokens before each turn, and its conversation's ``total`` and ``system`` turn."""
+    in_order = Window.partitionBy("conv_id").orderBy(*TURN_ORDER)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.select("conv_id", *TURN_ORDER).repartition("conv_id").select(
+        "*",
+        (F.sum("tokens").over(so_far) - F.col("tokens")).alias("start"),
+        F.sum("tokens").over(whole).alias("total"),
+        F.first(F.when(F.col("role") == "system", _turn(F.lit(-1)))).over(whole).alias("system"),
+    )
+
+
+def _positioned_by_stretch(rows: DataFrame) -> DataFrame:
+    """The same for conversations of any length."""
     # The order among other roles doesn't matter here, so their texts needn't travel.
-    candidate = F.struct("place", "role", *(F.when(F.col("role") == "system", F.col(c)).alias(c) for c in order[2:]))
-    openers = rows.groupBy("conversation").agg(F.min(candidate).alias("first")).select("conversation", "first.*")
+    of_system = (F.when(F.col("role") == "system", F.col(name)).alias(name) for name in ("text", "tokens"))
+    first = F.min(F.struct("place", "role", *of_system)).alias("first")
+    openers = rows.groupBy("conversation").agg(first).select("conversation", "first.*")
     systems = openers.where("role = 'system'").select("conversation", _turn(F.lit(-1)).alias("system"))
-    return prefix_sums(rows, "conversation", F.expr(f"place div {TURNS_PER_STRETCH}"), order, "tokens", systems)
+    return prefix_sums(rows, "conversation", F.expr(f"place div {TURNS_PER_STRETCH}"), TURN_ORDER, "tokens", systems)
 
 
 def _turn(start: Column) -> Column:
-    written = F.concat("opened", F.lit(TURN_END)).alias("written")
+    written = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"), "text", F.lit(TURN_END)).alias("written")
     return F.struct(start.cast("long").alias("start"), "tokens", F.expr("role = 'assistant' AS target"), written)
 
 
@@ -138,7 +167,7 @@ def _cells(rows: DataFrame, budget: int, history: int) -> DataFrame:
         .withColumn("cell", F.expr(f"explode(if({serves_next}, array(own, own + 1), array(own)))"))
     )
     turns = F.sort_array(F.collect_list(F.when(F.col("start") >= 0, _turn(F.col("start")))))
-    cells = placed.groupBy("conversation", "cell", "room", "history")
+    cells = placed.groupBy("conv_id", "cell", "room", "history")
     return cells.agg(turns.alias("turns"), F.first("system").alias("system"))
 
 

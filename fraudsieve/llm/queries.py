@@ -93,13 +93,19 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
     spelled = F.transform(new_turns(), lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     read = windows.select(
         "conv_id",
+        "is_long",
         "position",
         spelled.alias("turns"),
         F.array_join(loss_texts(), "").alias("loss"),
         F.length("text").alias("chars"),
     )
     ordered = F.sort_array(F.collect_list(F.struct("position", "turns", "loss"))).alias("windows")
-    return read.groupBy("conv_id").agg(ordered, F.sum("chars").alias("formatted_chars")).selectExpr(
+    # Apart from the long ones, conversations are digested in the task that formatted them, without a shuffle.
+    ordinary, long = (
+        read.where(kind).groupBy("conv_id").agg(ordered, F.sum("chars").alias("formatted_chars"))
+        for kind in ("NOT is_long", "is_long")
+    )
+    return ordinary.union(long).selectExpr(
         "conv_id",
         "bigint(size(flatten(windows.turns))) AS n_turns",
         "sha2(array_join(flatten(windows.turns), ''), 256) AS turns_sha256",

@@ -62,6 +62,26 @@ def test_windows_keep_the_budget_the_system_turn_and_each_target_once(spark, mon
     assert not any(node in physical_plan(windows) for node in ("Python", "Arrow", "Pandas"))
 
 
+def test_a_conversation_gets_the_same_windows_in_one_task_and_in_many(spark, monkeypatch, as_if_large):
+    pick = random.Random(0)
+    rows = [(number, -20, "system", "Be brief.") for number in (None, 1)]
+    for seed in range(240):
+        place, role = pick.choice([None, *range(-9, 40)]), pick.choice(["system", "user", "assistant"])
+        rows.append((pick.choice([None, 1, 2]), place, role, prose(seed, seed % 9)))
+    turns = small_frame(spark, rows, SCHEMA)
+    together = format_conversations(turns, budget=80, history=30).sort("conv_id", "position").toArrow()
+    monkeypatch.setattr(chat, "TURNS_PER_STRETCH", 5)
+    spread = format_conversations(turns, budget=80, history=30).sort("conv_id", "position").toArrow()
+    assert all(spread["is_long"].to_pylist()) and not any(together["is_long"].to_pylist())
+    assert spread.drop_columns("is_long").to_pylist() == together.drop_columns("is_long").to_pylist()
+
+
+def test_ordinary_conversations_are_formatted_and_digested_with_one_shuffle(spark):
+    windows = format_conversations(small_frame(spark, [(1, 0, "user", "Hello")], SCHEMA))
+    tree = physical_plan(conversation_digests(windows.where("NOT is_long"))).split("\n\n")[0]
+    assert tree.count("- Exchange") == 1
+
+
 def test_odd_turns_read_back_unchanged(spark):
     texts = [*TRICKS, *ODD_TEXTS, prose(0, 30_000)]
     rows = [(1, at, "assistant", text) for at, text in enumerate(texts)]
