@@ -10,7 +10,8 @@ from __future__ import annotations
 import math
 import re
 from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -48,8 +49,10 @@ class Boosting:
     Trees are fitted on about ``max_rows`` training rows at most; the history and the stop are measured on
     all rows. A pass searches the splits of ``trees_per_pass`` trees together, in ``shards`` tasks, on up to
     ``search_rows`` of the fitted rows, drawn anew with a preference for those that are still scored badly.
-    The trees' leaf values are then fitted one after another, on all fitted rows. The searches of up to
-    ``passes_ahead`` later passes run meanwhile, on gradients that are that many passes old.
+    The trees' leaf values are then fitted one after another, on all fitted rows.
+
+    With ``passes_ahead``, the searches of up to that many later passes run meanwhile. That is faster on idle
+    cores, but gives another model, since those searches see gradients that are as many passes old.
     """
 
     depth: int
@@ -64,7 +67,7 @@ class Boosting:
     min_leaf_rows: int = 20
     bins: int = 32
     trees_per_pass: int = 10
-    passes_ahead: int = 3
+    passes_ahead: int = 0
     max_rows: int = 100_000
     search_rows: int = 20_000
     shards: int = 2
@@ -119,14 +122,21 @@ class _Booster:
 
     def passes(self) -> Iterator[list[DecisionTree]]:
         """The trees of each pass. What a search sees depends on its number, never on how long another took."""
-        settings, searches = self.settings, deque()
+        settings = self.settings
         total = math.ceil(settings.max_rounds / settings.trees_per_pass)
         with in_background(self.spark, settings.passes_ahead + 1) as start:
-            for made in range(total):
+            searches = deque([start(self._next_search())])
+            for made in range(1, total + 1):
+                trees = [self._fit_leaves(tree, leaves) for tree, leaves in searches.popleft().result()]
+                # Started before the trees are handed over, the searches run while those are measured.
                 while len(searches) <= min(settings.passes_ahead, made // PASSES_PER_LEAD, total - made - 1):
-                    seed = int(self.random.integers(2**31))
-                    searches.append(start(partial(self._search, self._search_rows(), seed)))
-                yield [self._fit_leaves(tree, leaves) for tree, leaves in searches.popleft().result()]
+                    searches.append(start(self._next_search()))
+                yield trees
+
+    def _next_search(self) -> Callable[[], list[tuple[DecisionTree, np.ndarray]]]:
+        """A search on the present gradients, with all its random draws made, to be run at any later time."""
+        seed = int(self.random.integers(2**31))
+        return partial(self._search, self._search_rows(), seed)
 
     def _search(self, rows: pa.Table, seed: int) -> list[tuple[DecisionTree, np.ndarray]]:
         """Trees without leaf values, each with the leaf that every fitted row reaches."""
@@ -145,7 +155,9 @@ class _Booster:
         # The learner resamples by position, so a fixed layout is what makes training repeatable.
         shards = self.spark.createDataFrame(rows).repartition(settings.shards, "row").sortWithinPartitions("row")
         forest = learner.fit(shards.withColumn("features", array_to_vector("bins")))
-        return [(tree, tree.leaves(self.x)) for tree in splits_of(forest, settings.depth, self.borders)]
+        with ThreadPoolExecutor() as pool:
+            trees = splits_of(forest, settings.depth, self.borders)
+            return list(pool.map(lambda tree: (tree, tree.leaves(self.x)), trees))
 
     def _search_rows(self) -> pa.Table:
         """Rows whose weighted least squares approximate the log loss around the present margins."""

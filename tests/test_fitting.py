@@ -64,7 +64,7 @@ def test_every_round_is_a_newton_step_from_the_round_before(toy_rows, output):
 
 def test_searches_that_run_ahead_give_the_same_trees_as_in_single_file(toy_rows, output, monkeypatch):
     monkeypatch.setattr(boosting, "PASSES_PER_LEAD", 1)
-    settings, x = replace(BRIEFLY, max_rounds=12), np.random.default_rng(0).random((200, 3))
+    settings, x = replace(BRIEFLY, max_rounds=12, passes_ahead=3), np.random.default_rng(0).random((200, 3))
     side_by_side = fit_boosted(toy_rows, INPUTS, settings, output / "side_by_side")
     monkeypatch.setattr(boosting, "in_background", lambda spark, threads: in_background(spark, 1))
     single_file = fit_boosted(toy_rows, INPUTS, settings, output / "single_file")
