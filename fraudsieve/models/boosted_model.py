@@ -56,8 +56,13 @@ class DecisionTree(NamedTuple):
     def leaves(self, x: np.ndarray) -> np.ndarray:
         """The leaf that each row of ``x`` reaches."""
         cells, starts, nodes = x.ravel(), np.arange(len(x)) * x.shape[1], np.ones(len(x), np.int64)
+        # No index is out of range, and "wrap" is NumPy's cheapest way to treat one.
         for _ in range(len(self.values).bit_length() - 1):
-            nodes += nodes + (cells.take(starts + self.features.take(nodes)) > self.borders.take(nodes))
+            tested = self.features.take(nodes, mode="wrap")
+            tested += starts
+            goes_right = cells.take(tested, mode="wrap") > self.borders.take(nodes, mode="wrap")
+            nodes += nodes
+            nodes += goes_right
         return nodes - len(self.values)
 
     def paths(self, names: Sequence[str], scale: float) -> Iterator[Tree]:
