@@ -7,7 +7,6 @@ and each round then takes a Newton step in the leaves of its tree.
 
 from __future__ import annotations
 
-import math
 import re
 from collections import deque
 from collections.abc import Callable, Iterator, Sequence
@@ -49,7 +48,9 @@ class Boosting:
     Trees are fitted on about ``max_rows`` training rows at most; the history and the stop are measured on
     all rows. A pass searches the splits of ``trees_per_pass`` trees together, in ``shards`` tasks, on up to
     ``search_rows`` of the fitted rows, drawn anew with a preference for those that are still scored badly.
-    The trees' leaf values are then fitted one after another, on all fitted rows.
+    The trees' leaf values are then fitted one after another, on all fitted rows. Gradients change ever more
+    slowly, so passes grow to ``pass_growth`` times the rounds before them, though not beyond the patience.
+    With one tree per pass and no growth, every split is searched on fresh gradients.
 
     With ``passes_ahead``, the searches of up to that many later passes run meanwhile. That is faster on idle
     cores, but gives another model, since those searches see gradients that are as many passes old.
@@ -67,6 +68,7 @@ class Boosting:
     min_leaf_rows: int = 20
     bins: int = 32
     trees_per_pass: int = 10
+    pass_growth: float = 0.1
     passes_ahead: int = 0
     max_rows: int = 100_000
     search_rows: int = 20_000
@@ -77,8 +79,15 @@ class Boosting:
             raise ValueError(f"the depth must lie between 1 and {MAX_DEPTH}")
         if min(self.learning_rate, self.max_rounds, self.patience, self.l2, self.trees_per_pass, self.shards) <= 0:
             raise ValueError("rate, rounds, patience, l2, trees per pass and shards must be positive")
-        if self.passes_ahead < 0:
-            raise ValueError("passes_ahead must not be negative")
+        if min(self.pass_growth, self.passes_ahead) < 0:
+            raise ValueError("pass_growth and passes_ahead must not be negative")
+
+    def pass_sizes(self) -> list[int]:
+        """The number of trees in each pass, until they make up ``max_rounds``."""
+        sizes = []
+        while (made := sum(sizes)) < self.max_rounds:
+            sizes.append(max(self.trees_per_pass, min(int(made * self.pass_growth), self.patience)))
+        return sizes
 
 
 def fit_boosted(rows: DataFrame, features: Sequence[str], settings: Boosting, folder: Folder) -> BoostedModel:
@@ -122,28 +131,28 @@ class _Booster:
 
     def passes(self) -> Iterator[list[DecisionTree]]:
         """The trees of each pass. What a search sees depends on its number, never on how long another took."""
-        settings = self.settings
-        total = math.ceil(settings.max_rounds / settings.trees_per_pass)
+        settings, sizes = self.settings, deque(self.settings.pass_sizes())
+        total = len(sizes)
         with in_background(self.spark, settings.passes_ahead + 1) as start:
-            searches = deque([start(self._next_search())])
+            searches = deque([start(self._next_search(sizes.popleft()))])
             for made in range(1, total + 1):
                 trees = [self._fit_leaves(tree, leaves) for tree, leaves in searches.popleft().result()]
                 # Started before the trees are handed over, the searches run while those are measured.
-                while len(searches) <= min(settings.passes_ahead, made // PASSES_PER_LEAD, total - made - 1):
-                    searches.append(start(self._next_search()))
+                while sizes and len(searches) <= min(settings.passes_ahead, made // PASSES_PER_LEAD):
+                    searches.append(start(self._next_search(sizes.popleft())))
                 yield trees
 
-    def _next_search(self) -> Callable[[], list[tuple[DecisionTree, np.ndarray]]]:
+    def _next_search(self, size: int) -> Callable[[], list[tuple[DecisionTree, np.ndarray]]]:
         """A search on the present gradients, with all its random draws made, to be run at any later time."""
         seed = int(self.random.integers(2**31))
-        return partial(self._search, self._search_rows(), seed)
+        return partial(self._search, self._search_rows(), size, seed)
 
-    def _search(self, rows: pa.Table, seed: int) -> list[tuple[DecisionTree, np.ndarray]]:
+    def _search(self, rows: pa.Table, size: int, seed: int) -> list[tuple[DecisionTree, np.ndarray]]:
         """Trees without leaf values, each with the leaf that every fitted row reaches."""
         settings = self.settings
         learner = RandomForestRegressor(
             weightCol="weight",
-            numTrees=settings.trees_per_pass,
+            numTrees=size,
             maxDepth=settings.depth,
             maxBins=settings.bins,
             subsamplingRate=settings.row_share,

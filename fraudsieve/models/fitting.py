@@ -21,6 +21,7 @@ from fraudsieve.storage.scratch import checkpointed
 
 # The margins of up to this many frauds are sent to the tasks that measure a model.
 KNOWN_FRAUDS = 10_000
+TOTALS = ("frauds", "cleans", "fraud_loss", "clean_loss", "tp", "fp")
 
 # Given the steps of a training, how many of them to skip, and a matrix of inputs: the margins after each other step.
 Margins = Callable[[Sequence[Any], int, np.ndarray], Iterator[np.ndarray]]
@@ -110,25 +111,20 @@ class _Gauge:
     def measure(self, margins: Callable[[np.ndarray], Iterator[np.ndarray]], count: int) -> list[Quality]:
         ranked = self.ranked
         ladders = None if self.frauds is None else [np.unique(margin) for margin in margins(self.frauds)]
-        names = ("frauds", "cleans", "fraud_loss", "clean_loss", "tp", "fp")
+        if not ranked:
+            ladders = [np.empty(0)] * count
 
         def totals_by_score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                fraud = batch["target"].to_numpy() == 1
+                is_fraud = batch["target"].to_numpy() == 1
                 for step, margin in enumerate(margins(to_matrix(batch["x"]))):
-                    score = margin * ranked
-                    if ladders:
-                        score = ladders[step].searchsorted(margin) + ladders[step].searchsorted(margin, "right")
-                    scores, place = np.unique(score, return_inverse=True)
-                    loss = np.logaddexp(0, np.where(fraud, -margin, margin))
-                    values = (value * of_class for value in (1, loss, margin >= 0) for of_class in (fraud, ~fraud))
-                    totals = {name: np.bincount(place, value) for name, value in zip(names, values)}
-                    yield pa.record_batch({"step": np.full(len(scores), step), "score": scores.astype(float)} | totals)
-
-        schema = f"step long, score double, {', '.join(f'{name} double' for name in names)}"
-        counts = self.examples.mapInArrow(totals_by_score, schema).groupBy("step", "score").agg(*sums(*names))
+                    totals = _totals(margin[is_fraud], margin[~is_fraud], ladders[step] if ladders else None)
+                    yield pa.record_batch([np.full(totals.shape[1], step), *totals], ["step", "score", *TOTALS])
+
+        schema = f"step long, score double, {', '.join(f'{name} double' for name in TOTALS)}"
+        counts = self.examples.mapInArrow(totals_by_score, schema).groupBy("step", "score").agg(*sums(*TOTALS))
         by_class = "try_divide(fraud_loss, frauds)", "try_divide(clean_loss, cleans)"
-        figures = roc_auc(counts, ["step"], *names[2:], bounded=bool(ladders) or not ranked).select(
+        figures = roc_auc(counts, ["step"], *TOTALS[2:], bounded=bool(ladders)).select(
             "step",
             F.expr("(fraud_loss + clean_loss) / (frauds + cleans)"),
             F.expr(f"coalesce(({' + '.join(by_class)}) / 2, {', '.join(by_class)})"),
@@ -138,3 +134,25 @@ class _Gauge:
         )
         found = {step: Quality(*values) for step, *values in figures.collect()}
         return [found.get(step, Quality()) for step in range(count)]
+
+
+def _totals(fraud: np.ndarray, clean: np.ndarray, ladder: np.ndarray | None) -> np.ndarray:
+    """The scores of both classes' margins, above their ``TOTALS``. Losses and alerts stand with the first score.
+
+    A score is the margin itself, or its place on or between the rungs of ``ladder``.
+    """
+    rungs = np.union1d(fraud, clean) if ladder is None else ladder
+    frauds, cleans = _count_by_place(fraud, rungs), _count_by_place(clean, rungs)
+    places = np.flatnonzero(frauds + cleans)
+    totals = np.zeros((1 + len(TOTALS), len(places)))
+    totals[:3] = rungs[places // 2] if ladder is None else places, frauds[places], cleans[places]
+    losses = [np.maximum(wrong, 0).sum() + np.log1p(np.exp(-np.abs(wrong))).sum() for wrong in (-fraud, clean)]
+    totals[3:, 0] = *losses, np.count_nonzero(fraud >= 0), np.count_nonzero(clean >= 0)
+    return totals
+
+
+def _count_by_place(margins: np.ndarray, rungs: np.ndarray) -> np.ndarray:
+    """How many margins lie below the first rung, on it, below the second, and so on to those above the last."""
+    ordered = np.sort(margins) if len(rungs) else margins
+    edges = np.column_stack([ordered.searchsorted(rungs, side) for side in ("left", "right")])
+    return np.diff(edges.ravel(), prepend=0, append=len(margins))

@@ -71,6 +71,13 @@ def test_searches_that_run_ahead_give_the_same_trees_as_in_single_file(toy_rows,
     assert len(side_by_side.trees) > 4 and side_by_side.margins(x).tolist() == single_file.margins(x).tolist()
 
 
+def test_passes_grow_with_the_rounds_before_them_up_to_the_patience(toy_rows):
+    settings = replace(BRIEFLY, max_rounds=20, patience=5, pass_growth=0.5)
+    passes = boosting._Booster(toy_rows, INPUTS, settings).passes()
+    assert [len(trees) for trees in passes] == settings.pass_sizes() == [2, 2, 2, 3, 4, 5, 5]
+    assert replace(settings, trees_per_pass=1, pass_growth=0).pass_sizes() == [1] * 20
+
+
 def test_the_splits_read_from_a_forest_send_rows_to_its_leaves(toy_rows):
     rows = toy_rows.withColumn("bins", vector(f"floor({name} * 10)" for name in INPUTS))
     rows = rows.withColumn("features", array_to_vector("bins"))
@@ -98,6 +105,24 @@ def test_training_ends_with_its_patience_even_if_a_later_step_was_made_and_is_be
     np.testing.assert_allclose([quality.auc for quality in history.val], expected, rtol=0, atol=1e-12)
 
 
+@pytest.mark.parametrize("known_frauds", [0, 10_000])
+def test_losses_precision_and_recall_of_a_step_follow_their_definitions(toy_rows, monkeypatch, known_frauds):
+    monkeypatch.setattr(fitting, "KNOWN_FRAUDS", known_frauds)
+
+    def margins(scales, skip, x):
+        return (scale * np.round(x[:, 0] - 0.7, 1) for scale in scales[skip:])
+
+    history = fitting.train_with_patience(toy_rows, vector(INPUTS), lambda: [1, 5000], margins, patience=2, limit=2)
+    for split, qualities in (("train", history.train), ("val", history.val)):
+        rows = toy_rows.where(F.col("split") == split).toPandas()
+        is_fraud = rows.target.to_numpy() == 1
+        for quality, margin in zip(qualities, margins([1, 5000], 0, rows[INPUTS].to_numpy()), strict=True):
+            loss, flagged = np.logaddexp(0, np.where(is_fraud, -margin, margin)), margin >= 0
+            assert quality.loss == pytest.approx(loss.mean())
+            assert quality.balanced_loss == pytest.approx((loss[is_fraud].mean() + loss[~is_fraud].mean()) / 2)
+            assert quality[3:] == pytest.approx((is_fraud[flagged].mean(), flagged[is_fraud].mean()))
+
+
 @pytest.mark.parametrize("balanced", [True, False])
 def test_a_bounded_sample_keeps_the_rare_class_and_the_weight_of_both(toy_rows, balanced):
     sample = fitting.training_sample(toy_rows, vector(INPUTS), 2500, balanced).toPandas()
