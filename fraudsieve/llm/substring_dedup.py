@@ -2,13 +2,15 @@
 
 A gear hash rolls over each text, and a chunk starts at every word whose hash is the least among its
 neighbours'. Where the cuts fall depends only on the few words around them, so a passage is cut the same
-way wherever it stands, and an insertion disturbs only the chunks next to it. Chunks meet by
-their digests, and the texts are shuffled once, to be cut.
+way wherever it stands, and an insertion disturbs only the chunks next to it. Any run of white space
+is read as one space, so rewrapping disturbs none. Chunks meet by their digests, and the texts are
+shuffled once, to be cut.
 """
 
 from __future__ import annotations
 
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -43,20 +45,25 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def chunk_edges(text: bytes, radius: int) -> tuple[list[int], list[int]]:
-    """Where the chunks begin and the last one ends, in bytes and in words."""
+def word_starts(text: bytes) -> np.ndarray:
+    """The byte at which each word begins."""
     data = np.frombuffer(text, np.uint8)
-    space = IS_SPACE.take(data)
-    begins = data >= UNSPACED_LEAD
-    begins[1:] |= space[:-1] & ~space[1:]
-    begins[:1] = True
-    words = np.flatnonzero(begins)
-    hashes, cut = gear_hashes(data)[words], np.ones(len(words), bool)
+    begins = ~IS_SPACE.take(data)
+    begins[1:] &= ~begins[:-1]
+    return np.flatnonzero(begins | (data >= UNSPACED_LEAD))
+
+
+def chunked(text: bytes, radius: int) -> tuple[list[bytes], list[int]]:
+    """The chunks, with one space after each word, and the words at which they begin and the last one ends."""
+    plain = b" ".join([*text.split(), b""])
+    words = word_starts(plain)
+    hashes, cut = gear_hashes(np.frombuffer(plain, np.uint8))[words], np.ones(len(words), bool)
     for step in range(1, radius + 1):
         cut[step:] &= hashes[step:] <= hashes[:-step]
         cut[:-step] &= hashes[:-step] <= hashes[step:]
     cut[:1] = True
-    return [*words[cut].tolist(), len(text)], [*np.flatnonzero(cut).tolist(), len(words)]
+    chunks = [plain[start:end] for start, end in pairwise([*words[cut].tolist(), len(plain)])]
+    return chunks, [*np.flatnonzero(cut).tolist(), len(words)]
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 20, radius: int = 3) -> DataFrame:
@@ -65,6 +72,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 20, radius: int =
     Before means in a document with a smaller id, or earlier in the same one, so every chunk stays at
     least once. Chunks have about 2 * ``radius`` + 1 words, and about one chunk's worth stays at either end
     of a passage; the defaults are meant for passages of 50 words and more, and spare stock phrases.
+    Chunks are equal if their words are; a passage goes with the white space after it.
 
     Returns ``doc_id``, the remaining ``text``, ``n_chunks``, ``removed_chunks``, ``removed_chars`` and
     ``removed_spans``, the code points of the original from ``start`` up to ``end``. Every document has a
@@ -98,24 +106,24 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 20, radius: int =
     return marked.select("doc_id", outcome.alias("outcome")).select("doc_id", "outcome.*")
 
 
-def _new_chunks(text: bytes, edges: list[int]) -> list[bytes | None]:
+def _new_chunks(chunks: list[bytes]) -> list[bytes | None]:
     """The chunks of a text, with None for those that it has had before."""
     first = {}
-    chunks = (text[start:end] for start, end in zip(edges, edges[1:]))
     return [chunk if first.setdefault(chunk, place) == place else None for place, chunk in enumerate(chunks)]
 
 
 def _digests(text: bytes, radius: int) -> list[bytes | None]:
-    edges, _ = chunk_edges(text, radius)
-    return [chunk and xxh3_128_digest(chunk)[:DIGEST_BYTES] for chunk in _new_chunks(text, edges)]
+    chunks, _ = chunked(text, radius)
+    return [chunk and xxh3_128_digest(chunk)[:DIGEST_BYTES] for chunk in _new_chunks(chunks)]
 
 
 def _cut(text: bytes, borrowed: list[int] | None, min_words: int, radius: int) -> tuple:
-    edges, words = chunk_edges(text, radius)
-    repeated = np.array([chunk is None for chunk in _new_chunks(text, edges)], bool)
+    chunks, words = chunked(text, radius)
+    repeated = np.array([chunk is None for chunk in _new_chunks(chunks)], bool)
     repeated[borrowed or []] = True
     runs = np.flatnonzero(np.diff(repeated, prepend=False, append=False)).reshape(-1, 2) if repeated.any() else ()
     runs = [(first, end) for first, end in runs if words[end] - words[first] >= min_words]
+    edges = [0, *word_starts(text)[words[1:-1]].tolist(), len(text)] if runs else []
     kept, spans, read_bytes, read_chars = [], [], 0, 0
     for first, end in runs:
         kept.append(text[read_bytes : edges[first]].decode())

@@ -1,23 +1,30 @@
+import re
+import textwrap
 from itertools import groupby, pairwise
 
 import numpy as np
 
-from fraudsieve.llm.substring_dedup import GEAR, chunk_edges, gear_hashes, remove_repeated_passages
+from fraudsieve.llm.substring_dedup import GEAR, chunked, gear_hashes, remove_repeated_passages
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
 
 def chunks_of(text):
-    edges, words = chunk_edges(text.encode(), 3)
-    return [(text.encode()[a:b].decode(), d - c) for (a, b), (c, d) in zip(pairwise(edges), pairwise(words))]
+    """Each chunk as it stands in the text, with its number of words."""
+    _, words = chunked(text.encode(), 3)
+    starts = [word.start() for word in re.finditer(r"(?<!\S)\S|[^\x00-\u2fff]", text, re.ASCII)]
+    edges = [0, *(starts[word] for word in words[1:-1]), len(text)]
+    return [(text[a:b], d - c) for (a, b), (c, d) in zip(pairwise(edges), pairwise(words))] or [(text, 0)]
 
 
 def one_after_another(texts):
     seen = set()
     for text in texts:
         marked = []
-        for chunk, words in chunks_of(text or ""):
-            marked.append((chunk in seen, chunk, words))
-            seen.add(chunk)
+        chunks = chunks_of(text or "")
+        for number, (chunk, words) in enumerate(chunks, start=1):
+            plain = re.sub(r"\s+", " ", chunk + " " * (number == len(chunks)), flags=re.ASCII).lstrip(" ")
+            marked.append((plain in seen, chunk, words))
+            seen.add(plain)
         runs = [(repeated, list(run)) for repeated, run in groupby(marked, key=lambda part: part[0])]
         yield "".join(part[1] for repeated, run in runs if not repeated or sum(p[2] for p in run) < 20 for part in run)
 
@@ -61,5 +68,16 @@ def test_the_result_is_that_of_reading_the_documents_in_order(spark, as_if_large
     assert found[9].text == long and found[12].removed_chars > 150 and found[len(texts) - 1].text == ""
 
 
+def test_a_rewrapped_and_indented_passage_is_cut_like_a_verbatim_one(spark):
+    passage = prose("passage", 60, "fr")
+    wrapped = textwrap.indent("\r\n".join(textwrap.wrap(passage, 40)), "\t ")
+    texts = [passage, wrapped, f"{prose(1)}\n\n{wrapped}\n\n{prose(2)}"]
+    found = by_id(remove_repeated_passages(documents(spark, texts)))
+    assert [found[number].text for number in range(3)] == list(one_after_another(texts))
+    ((start, end),) = found[2].removed_spans
+    assert (found[0].text, found[1].text) == (passage, "")
+    assert texts[2][start:end].strip() in wrapped and len(texts[2][start:end].split()) >= 35
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
