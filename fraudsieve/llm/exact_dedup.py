@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
@@ -56,6 +56,18 @@ class DigestIndex:
         winners = digests.groupBy("digest").agg(F.max("doc_id").alias("winner")).withColumn("shard", _shard(count))
         return cls(stored(winners.groupBy("shard").applyInArrow(_build_shard, SHARD_SCHEMA)), count, corpus)
 
+    def extended(self, load: DataFrame) -> DigestIndex:
+        """The index of the corpus together with a later ``load``, whose ids must be new to the corpus.
+
+        Only the load's texts are read; the earlier digests come out of their slots.
+        """
+        load = one_row_per_id(load)
+        if self.corpus.select(doc_id()).join(load.select(doc_id()), "doc_id", "semi").count():
+            raise ValueError("the load has ids that the corpus already uses")
+        known = self.shards.mapInArrow(_slots, "doc_id long, digest binary")
+        before, after = (docs.select(doc_id(), text_of().alias("text")) for docs in (self.corpus, load))
+        return self.from_digests(known.union(_digests(load, sha256)), before.union(after))
+
     def save(self, folder: Folder) -> None:
         """Store the index, so that later loads can be checked against the corpus without hashing it again."""
         folder.write_table("shards", self.shards)
@@ -164,6 +176,14 @@ def _build_shard(winners: pa.Table) -> pa.Table:
     )
 
 
+def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for digests, winners in zip(batch["digests"], batch["winners"]):
+            ids = np.frombuffer(winners.as_py(), "<i8")
+            keys = pa.Array.from_buffers(pa.binary(8 * DIGEST_WORDS), len(ids), [None, digests.as_buffer()])
+            yield pa.record_batch({"doc_id": ids, "digest": keys.cast(pa.binary())})
+
+
 def _probe_shard(probes: pa.Table, shards: pa.Table) -> pa.Table:
     winners = pa.nulls(len(probes), pa.int64())
     for shard in shards.to_pylist():

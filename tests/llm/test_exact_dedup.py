@@ -60,5 +60,18 @@ def test_a_saved_history_removes_its_repeats_and_the_others_group_among_themselv
     ]
 
 
+def test_an_extended_index_is_that_of_both_loads(spark):
+    first, second = [*ODD_TEXTS, "old"], [(100, "OLD"), (101, "new"), (101, "new"), (102, None), (None, "no id")]
+    index = DigestIndex.build(documents(spark, first))
+    extended = index.extended(documents(spark, second))
+    rebuilt = DigestIndex.build(documents(spark, first + second))
+    assert sorted(extended.shards.collect()) == sorted(rebuilt.shards.collect())
+
+    third = documents(spark, [(200, "New"), (201, "ONE"), (202, "newer")])
+    assert groups(exact_duplicates(third, extended)) == {200: (101, 1, False), 201: (3, 1, False), 202: (202, 1, True)}
+    with pytest.raises(ValueError, match="already uses"):
+        index.extended(documents(spark, ["a text under a taken id"]))
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert exact_duplicates(documents(spark, [])).collect() == []
