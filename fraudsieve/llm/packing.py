@@ -104,16 +104,17 @@ class _ShardPacker:
         # The index is built by NumPy, which can't reuse the memory that Arrow holds on to.
         pa.default_memory_pool().release_unused()
 
-        seen, pools = Counter(), defaultdict(list)
+        # The n-th copies of all documents are packed together. Rows without an id aren't copies of each other.
+        seen, pools, copies = Counter(), defaultdict(list), np.zeros(len(rows), np.int64)
         for row, document in enumerate(rows["doc_id"].to_pylist()):
-            pools[seen[document]].append(row)
+            pools[0 if document is None else seen[document]].append(row)
+            copies[row] = seen[document]
             seen[document] += 1
         order, filled = [], 0
         for pool in pools.values():
             index = InvertedIndex(rows["text"].take(pool).to_pylist(), self.statistics.value)
             order += [pool[place] for place in self._retrieval_order(index, lengths[pool].tolist(), filled)]
             filled = (filled + int(lengths[pool].sum())) % self.window
-        copies = np.repeat(list(pools), [len(pool) for pool in pools.values()])
 
         edges = np.append(0, np.cumsum(lengths[order]))
         cuts = np.union1d(edges, np.arange(0, edges[-1], self.window))
@@ -123,7 +124,7 @@ class _ShardPacker:
         return pa.table(
             {
                 "doc_id": rows["doc_id"].take(owner),
-                "copy": copies[place],
+                "copy": copies[owner],
                 "start": cuts[:-1] - edges[place],
                 "length": np.diff(cuts),
                 "doc_tokens": lengths[owner],

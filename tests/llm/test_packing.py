@@ -42,6 +42,13 @@ def test_windows_are_filled_with_documents_on_their_seeds_topic(spark):
     assert {len(ids_of(row)) for row in sequences} == {120} and set(ids_of(last)[last.length :]) == {7}
 
 
+def test_rows_without_an_id_retrieve_each_other(spark, tokenizer):
+    texts = [f"{letter} {topic}" for letter, topic in zip("abcdef", ["red fox", "blue sea"] * 3)]
+    pieces = pack_documents(documents(spark, [(None, text) for text in texts]), window=12)
+    windows = [tokenizer.decode(ids_of(row)) for row in assemble_sequences(pieces, 12).collect()]
+    assert sorted((window.count("fox"), window.count("sea")) for window in windows) == [(0, 3), (3, 0)]
+
+
 def test_scores_are_bm25_with_the_statistics_of_the_whole_corpus(spark):
     texts = ["Red fox, red hen", "a RED barn", "hen and fox and hen", "unrelated", "red elsewhere", None]
     terms = [(text or "").lower().replace(",", "").split() for text in texts]
