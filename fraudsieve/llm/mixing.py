@@ -48,6 +48,21 @@ class Mix:
             "doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "source", "first_slot"
         )
 
+    def blocks(self) -> DataFrame:
+        """The mix as text, to be read in the order of ``slot``: ``source``, ``words``, ``doc_ids`` and ``texts``.
+
+        A text is the part of its document that lies in the block, with the white space before each word.
+        """
+        piece = F.struct("slot", "source", "offset", "first_word", "words")
+        by_document = self.pieces.groupBy("doc_id").agg(F.collect_list(piece).alias("pieces"))
+        texts = self.docs.select(doc_id(), text_of().alias("text")).join(by_document.hint("merge"), "doc_id")
+        split = texts.select("doc_id", "pieces", _spaced_words(F.col("text")).alias("all_words"))
+        parts = split.select("doc_id", "all_words", F.inline("pieces"))
+        text = F.expr("array_join(slice(all_words, int(first_word + 1), int(words)), '') AS text")
+        in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", text))).alias("parts")
+        blocks = parts.groupBy("slot", "source").agg(F.sum("words").alias("words"), in_order)
+        return blocks.selectExpr("slot", "source", "words", "parts.doc_id AS doc_ids", "parts.text AS texts")
+
     def documents(self) -> DataFrame:
         """One row, with all its columns, for each use of a document; their order is in ``pieces``.
 
@@ -57,8 +72,7 @@ class Mix:
         uses = uses.groupBy("doc_id").agg(F.collect_list(F.coalesce("cut", F.lit(0))).alias("cuts"))
         whole = self.docs.select(doc_id(), F.struct("*").alias("row"))
         used = whole.join(uses.hint("merge"), "doc_id").select("row", F.explode("cuts").alias("cut"))
-        words = F.split(text_of("row.text"), f"(?<={NOT_SPACE})(?={SPACE})")
-        shortened = F.array_join(F.slice(words, F.lit(1), F.col("cut").cast("int")), "")
+        shortened = F.array_join(F.slice(_spaced_words(text_of("row.text")), F.lit(1), F.col("cut").cast("int")), "")
         cut_row = F.col("row").withField("text", shortened)
         if "n_chars" in self.docs.columns:
             cut_row = cut_row.withField("n_chars", F.length(shortened).cast(self.docs.schema["n_chars"].dataType))
@@ -126,6 +140,10 @@ def golden_step(slots: int) -> int:
     return min(range(max(1, nearest - 100), nearest + 101), key=lambda step: (unevenness(step), abs(step - nearest)))
 
 
+def _spaced_words(text: Column) -> Column:
+    return F.split(text, f"(?<={NOT_SPACE})(?={SPACE})")
+
+
 def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
     if isinstance(weights, Mapping):
         streams = F.array(*(F.lit("1" if name is None else f"0{name}") for name in weights))

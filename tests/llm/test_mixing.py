@@ -1,4 +1,5 @@
 import math
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -86,3 +87,17 @@ def test_an_empty_table_gives_an_empty_mix(spark):
     assert mix_sources(documents(spark, []), [1]).usage().collect() == []
     with pytest.raises(ValueError, match="negative"):
         mix_sources(documents(spark, []), [-1])
+
+
+def test_blocks_hold_the_words_of_their_pieces_in_the_order_of_the_schedule(spark):
+    texts = [*ODD_TEXTS, f" \n{prose(0, 700)}\n", *(prose(seed, seed).replace(" ", " \t", 2) for seed in range(30))]
+    docs = documents(spark, [(number, text, None, [None, "web"][number % 2]) for number, text in enumerate(texts)])
+    mix = mix_sources(docs, (1, 2), budget=1.5, block_words=50)
+    expected = {}
+    for piece in mix.pieces.sort("slot", "offset").collect():
+        words = re.findall(r"\s*\S+", texts[piece.doc_id], re.ASCII)[piece.first_word :][: piece.words]
+        expected.setdefault((piece.slot, piece.source), []).append((piece.doc_id, "".join(words)))
+    blocks = mix.blocks().collect()
+    assert {(row.slot, row.source): list(zip(row.doc_ids, row.texts)) for row in blocks} == expected
+    assert all(row.words == len(" ".join(row.texts).encode().split()) for row in blocks)
+    assert len(blocks) > 30 and sum(row.words != 50 for row in blocks) <= 2
