@@ -62,14 +62,16 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the table ``documents`` in ``sf_dir`` and return the packed pieces.
 
-    Each stage is written as Parquet and read by the next. A stopped run with the same ``output`` resumes
-    after its last complete stage.
+    Each stage is written as Parquet and read by the next, and reports how many rows it read and wrote.
+    A stopped run with the same ``output`` resumes after its last complete stage.
     """
     root, rows = output_folder(spark, output), Folder(spark, table_path(sf_dir, "documents"))
     for name, stage in STAGES:
 
         def build(folder: Folder, source: Folder, stage=stage) -> None:
-            folder.write_table("table", stage(spark, spark.read.parquet(source.path), sf_dir))
+            docs = spark.read.parquet(source.path)
+            written = folder.write_table("table", stage(spark, docs, sf_dir))
+            folder.report("rows", {"read": docs.count(), "written": written.count()})
 
         rows = root.stage(name, build, rows) / "table"
     return spark.read.parquet(rows.path)

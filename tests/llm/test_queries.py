@@ -2,6 +2,7 @@
 
 import zlib
 from collections import Counter
+from itertools import pairwise
 
 import duckdb
 import pytest
@@ -58,6 +59,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tokenizer, tmp_path,
     assert sum(len(row.text.split()) for row in mixed) == 1.5 * sum(len(row.text.split()) for row in distant)
     assert sum(piece.length for piece in pieces) == sum(len(tokenizer.encode(row.text).ids) + 1 for row in mixed)
     assert all(piece.ids_crc32 == zlib.crc32(piece.ids) for piece in pieces)
+    sizes = pairwise(map(len, (rows, identified, distinct, distant, mixed, pieces)))
+    reports = [output.latest(name).read_json("rows.json") for name in STAGE_NAMES]
+    assert reports == [{"read": read, "written": written} for read, written in sizes]
 
     assert corpus_pipeline.run(spark, data_dir, output.path).count() == len(pieces)
     assert [len(output.versions(name)) for name in STAGE_NAMES] == [1] * 5
