@@ -102,14 +102,26 @@ class Ledger:
         Each row gets one entry, also if it is repeated or has no id. A null text has no words. A rule
         that is null for a document doesn't fail. An empty table gives an empty ledger. Other columns are ignored.
         """
-        if not 0 < len(rules) <= MOST_RULES:
-            raise ValueError(f"a ledger holds 1 to {MOST_RULES} rules")
         schema = ", ".join(f"{name} long" for name in measure(b""))
         measured = docs.select(doc_id(), per_row(measure, schema, text_bytes()).alias("measures"))
+        return cls._judged(measured.select("doc_id", "measures.*"), rules, folder)
+
+    def with_rules(self, rules: Mapping[str, str], folder: Folder | None = None) -> Ledger:
+        """A new ledger with further ``rules``, evaluated on the stored measurements without reading a text.
+
+        Their names must be new, so that every bit, and with it every policy, keeps its meaning.
+        """
+        if taken := rules.keys() & self.rules.keys():
+            raise ValueError(f"the ledger already has a rule called {', '.join(sorted(taken))}")
+        return self._judged(self.table, {**self.rules, **rules}, folder)
+
+    @classmethod
+    def _judged(cls, measured: DataFrame, rules: Mapping[str, str], folder: Folder | None) -> Ledger:
+        if not 0 < len(rules) <= MOST_RULES:
+            raise ValueError(f"a ledger holds 1 to {MOST_RULES} rules")
         bits = " | ".join(f"if({failure}, {1 << bit}L, 0L)" for bit, failure in enumerate(rules.values()))
-        entries = measured.select("doc_id", "measures.*").withColumn("failure_bits", F.expr(bits))
-        folder = folder or scratch_folder(docs.sparkSession)
-        table = folder.write_table("ledger", entries)
+        folder = folder or scratch_folder(measured.sparkSession)
+        table = folder.write_table("ledger", measured.withColumn("failure_bits", F.expr(bits)))
         folder.write_json("rules.json", dict(rules))
         return cls(table, rules)
 

@@ -1,7 +1,7 @@
 import pytest
 
 from fraudsieve.llm.quality import POLICIES, RULES, Ledger, Policy, measure
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
 # Made-up texts, each spoiled in the way that its rule looks for.
 SPOILED = {
@@ -47,3 +47,15 @@ def test_every_odd_row_gets_an_entry(spark):
     assert len(entries) == len(rows)
     assert sorted(row.doc_id or 0 for row in entries if row.kept) == [0, 50, 51, 51]
     assert Ledger.record(documents(spark, [])).ablations(POLICIES["v2"]).collect() == []
+
+
+def test_a_later_rule_takes_the_next_bit_and_changes_no_other(spark, output):
+    ledger = Ledger.record(documents(spark, [None, prose(0, 60), prose(1, 200)]))
+    ledger.with_rules({"under_100_words": "n_words < 100"}, output)
+    wider, before = Ledger.load(output), by_id(ledger.table)
+    after = by_id(wider.apply(Policy(hard=("under_100_words",))))
+    bit = 1 << len(ledger.rules)
+    assert [after[number].failure_bits - before[number].failure_bits for number in range(3)] == [bit, bit, 0]
+    assert [after[number].kept for number in range(3)] == [False, False, True]
+    with pytest.raises(ValueError, match="too_short"):
+        ledger.with_rules({"too_short": "n_words < 10"})
