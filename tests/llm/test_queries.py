@@ -41,6 +41,23 @@ def test_held_out_languages_are_predicted_well(spark, data_root):
     assert len(rows) == len(truth) and sum(right) > 0.98 * len(right)
 
 
+def test_documents_that_repeat_over_fifty_words_are_cut_and_those_without_repeats_stay_whole(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    texts = dict(sorted(read_documents(spark, data_dir).select("doc_id", "text").collect()))
+
+    def repeating(length):
+        seen = set()
+        for number, text in texts.items():
+            words = text.split()
+            passages, before = list(zip(*(words[skip:] for skip in range(length)))), len(seen)
+            seen.update(map(hash, passages))
+            if len(seen) - before < len(passages):
+                yield number
+
+    cut = {row.doc_id for row in queries.deduplicated_passages(spark, data_dir).collect() if row.removed_spans}
+    assert set() < set(repeating(51)) <= cut <= set(repeating(10))
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tokenizer, tmp_path, output):
     long = prose(0, 20_000)
     rows = [(n, prose(n, 80, lang), lang, [None, "web"][n % 2]) for n, lang in enumerate(["en", "fr", "ru"] * 10)]
