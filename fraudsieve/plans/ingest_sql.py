@@ -78,10 +78,16 @@ INGEST_PATTERN_FILES = pattern_lines(_latest_deliveries("patterns"))
 MERGE_EXPORT_FILES = merged_lines(INGEST_TRANSACTION_FILES, INGEST_PATTERN_FILES)
 
 TABLES_FROM_EXPORTS = f"""
-SELECT file_id * {2**32} + line_no AS txn_id, cst_dim_id,
+SELECT short_id * {2**32} + line_no AS txn_id, cst_dim_id,
     strftime(transdate, '%Y-%m-%d 00:00:00.000') AS transdate,
     strftime(transdatetime, '%Y-%m-%d %H:%M:%S.%g') AS transdatetime, amount, direction, target
 FROM ({INGEST_TRANSACTION_FILES})
 JOIN (SELECT file_name, max(file_id) AS file_id FROM export_files WHERE feed = 'transactions' GROUP BY file_name)
     USING (file_name)
+JOIN (
+    SELECT file_id, CASE
+        WHEN file_id >= {2**30} THEN {2**30 - 1} + count(*) FILTER (file_id >= {2**30}) OVER (ORDER BY file_id)
+        WHEN file_id < -{2**30} THEN -{2**31 + 1} + count(*) OVER (ORDER BY file_id)
+        ELSE file_id END AS short_id
+    FROM (SELECT DISTINCT file_id FROM export_files)) USING (file_id)
 WHERE status = 'ok'"""
