@@ -16,7 +16,7 @@ from fraudsieve.operators.feature_table import FEATURE_LIST
 from fraudsieve.operators.neighbours import CELL_ROWS, as_points, nearest_neighbours, pair_keys
 from fraudsieve.operators.scaling import Scaler, anova_scores, selected_names
 from fraudsieve.operators.splitting import logged_training_rows, sample_exactly, split_sizes, with_logged_holdout
-from fraudsieve.plans.inputs import feature_rows, read_score_log, read_transfers
+from fraudsieve.plans.inputs import logged_feature_rows, read_score_log, read_transfers, training_feature_rows
 from fraudsieve.plans.stages import write_split
 from fraudsieve.sources.tables import table_path
 from fraudsieve.storage.folder import Folder
@@ -45,8 +45,7 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Scale all rows so that every feature has mean 0 and variance 1 on the training rows."""
-    rows = with_logged_holdout(feature_rows(spark, data_dir, output), read_score_log(spark, data_dir))
-    rows = stored(rows.selectExpr(*ROW_KEY, "is_train", *FEATURES))
+    rows = stored(logged_feature_rows(spark, data_dir, output).selectExpr(*ROW_KEY, "is_train", *FEATURES))
     scaler = Scaler.fit(rows.where("is_train"), FEATURES)
     with output_folder(spark, output).publish("scaling") as folder:
         scaler.save(folder)
@@ -88,8 +87,7 @@ def sample_test_rows(spark: SparkSession, data_dir: str, count: int = 500) -> Da
 
 
 def _training_features(spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
-    features = feature_rows(spark, data_dir, output).drop("cst_dim_id", "direction")
-    return logged_training_rows(features, read_score_log(spark, data_dir))
+    return training_feature_rows(spark, data_dir, output).drop("cst_dim_id", "direction")
 
 
 def _fraud_neighbours(training: DataFrame, **search: int) -> DataFrame:

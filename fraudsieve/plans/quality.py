@@ -12,9 +12,8 @@ from fraudsieve.models.replay import boosting_history
 from fraudsieve.models.trees import load_trees
 from fraudsieve.operators import evaluation
 from fraudsieve.operators.score_log import ensemble_members, labelled_part, model_scores, stored_recall
-from fraudsieve.operators.splitting import with_logged_holdout
 from fraudsieve.plans.ensembling import compare, pair_scores
-from fraudsieve.plans.inputs import feature_rows, logged_pairs, read_score_log, read_transfers
+from fraudsieve.plans.inputs import logged_feature_rows, logged_pairs, read_score_log, read_transfers
 from fraudsieve.session import concurrently
 from fraudsieve.sources.tables import read_table
 from fraudsieve.storage.scratch import output_folder
@@ -89,9 +88,8 @@ def estimate_fraud_catch(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_boosting_rounds(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Trace the saved main model's loss and validation ROC area tree by tree; save it cut to its best."""
     saved_trees = read_table(spark, data_dir, "saved_trees").where("model = 'main'")
-    labelled = feature_rows(spark, data_dir, output).where(is_labelled())
-    rows = with_logged_holdout(labelled, read_score_log(spark, data_dir))
-    rows = rows.withColumn("split", F.expr("if(is_train, 'train', 'val')")).where("is_train OR holdout = 'val'")
+    rows = logged_feature_rows(spark, data_dir, output, is_labelled() & F.expr("is_train OR holdout = 'val'"))
+    rows = rows.withColumn("split", F.expr("if(is_train, 'train', 'val')"))
     history = boosting_history(rows, load_trees(saved_trees, ["main"])["main"])
     with output_folder(spark, output).publish("replay") as folder:
         kept = history.where("kept").select("round_no")
