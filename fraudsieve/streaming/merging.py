@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fraudsieve.columns import MEASURES, PATTERN_CONTENT, ROW_KEY
 from fraudsieve.functions.parsing import read_date, with_numbers
-from fraudsieve.operators.joins import is_small, row_bytes
+from fraudsieve.operators.joins import has_many_keys, is_small, row_bytes
 from fraudsieve.operators.merge import DAY_KEY, join_patterns, typed_merged_rows, with_day_text
 from fraudsieve.session import concurrently
 from fraudsieve.sources.tables import stream_table
@@ -30,10 +30,12 @@ def matching(stored: DataFrame, batch: DataFrame) -> DataFrame:
     Only the batch's days are read, which the calendar bounds. If its keys measure small, they are sent
     to the stored rows, and only the rows with one of them go on.
     """
-    keys = checkpointed(batch.select("day_no", *DAY_KEY).dropna().distinct())
+    keys = batch.select("day_no", *DAY_KEY).dropna()
+    many = has_many_keys(keys, keys.columns)
+    keys = keys if many else checkpointed(keys.distinct())
     sizes = dict(keys.groupBy("day_no").agg(F.sum(row_bytes(keys))).collect())
     on_days = stored.where(f"day_no IN ({', '.join(map(str, sizes)) or 'NULL'})").drop("day_no")
-    if is_small(stored.sparkSession, sum(sizes.values())):
+    if not many and is_small(stored.sparkSession, sum(sizes.values())):
         return on_days.join(F.broadcast(keys.drop("day_no")), list(DAY_KEY), "semi")
     return on_days
 
