@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from fraudsieve.functions.vectors import from_bytes, to_matrix
+from fraudsieve.functions.vectors import from_bytes, to_matrix, vector
+from fraudsieve.models import fitting
 from fraudsieve.models.binning import Binning
 from fraudsieve.models.boosted_model import DecisionTree, running_margins
 
@@ -23,3 +24,19 @@ def test_packed_rows_are_smaller_and_get_the_same_margins_also_on_a_border(bins)
     packed = to_matrix(from_bytes(binning.pack(x))[7:])
     assert packed.nbytes < 0.6 * x.nbytes
     np.testing.assert_array_equal(list(binning.margins(trees, 2, packed)), list(running_margins(trees, 2, x[7:])))
+
+
+@pytest.mark.parametrize("known_frauds, sent_margins", [(10_000, 10**6), (0, 1000), (0, 10)])
+def test_later_passes_go_on_from_stored_margins(spark, monkeypatch, known_frauds, sent_margins):
+    x = vector(f"pmod(xxhash64(id, {column}), 20) / 20" for column in range(3))
+    examples = spark.range(0, 900, 1, 2).withColumn("x", x).selectExpr("x", "int(id % 3 = 0) AS target")
+    borders = np.arange(1, 10) / 10
+    trees = trees_on(borders, 12)
+    expected = fitting.Gauge(examples, running_margins, ranked=True).measure(trees, 0)
+    monkeypatch.setattr(fitting, "REPEATED_TREES", 4)
+    monkeypatch.setattr(fitting, "KNOWN_FRAUDS", known_frauds)
+    monkeypatch.setattr(fitting, "SENT_MARGINS", sent_margins)
+    gauge = fitting.Gauge(examples, running_margins, ranked=True, binning=Binning([borders] * 3), keep=True)
+    found = [quality for made in (4, 8, 12) for quality in gauge.measure(trees[:made], made - 4)]
+    assert gauge.stored_steps == 8
+    np.testing.assert_allclose(found, expected, rtol=1e-12)
