@@ -20,3 +20,15 @@ def test_units_without_a_path_to_the_output_are_skipped_and_change_nothing(live)
     parts, base = dense.contributions(weights, x), dense.margins(weights, np.zeros((1, 4)))
     np.testing.assert_allclose(parts[:, 0], expected[:, 0], rtol=0, atol=1e-12)
     np.testing.assert_allclose(base + parts[:, 1:].sum(axis=1), expected[:, 0], rtol=0, atol=1e-10)
+
+
+@pytest.mark.parametrize("firing", [0, 9])
+def test_units_that_no_row_can_switch_on_are_skipped_until_an_outlier_does(firing):
+    random = np.random.default_rng(0)
+    weights, x = random.normal(0, 0.3, len(dense.initial_weights(4, 0))), random.normal(size=(700, 4))
+    network = dense.layers(weights, 4)
+    for _, bias in network[:-1]:
+        bias[:firing], bias[firing:] = 1, -1000
+    assert [len(bias) for _, bias in dense.firing_layers(network, x)] == [firing] * 4 + [1]
+    for rows in (x, np.vstack([x, 1e5 * x[:3]])):
+        np.testing.assert_allclose(dense.margins(weights, rows), dense.forward(network, rows)[-1][:, 0], rtol=1e-10)
