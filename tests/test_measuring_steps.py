@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark import SparkContext, TaskContext
 
 from fraudsieve.functions.vectors import to_matrix, vector
 from fraudsieve.models import fitting
@@ -30,3 +31,13 @@ def test_roc_areas_are_exact_and_rows_move_only_if_no_ladder_fits(spark, monkeyp
         part = rows.where(f"split = '{split}'").select(vector("xy").alias("x"), "target").toArrow()
         expected = [pairwise_roc_auc(part["target"], margin) for margin in margins(STEPS, 0, to_matrix(part["x"]))]
         np.testing.assert_allclose([quality.auc for quality in qualities], expected, rtol=0, atol=1e-12)
+
+
+def test_the_margins_of_many_frauds_are_worked_out_on_all_cores(spark, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 4)
+    frauds = spark.range(0, 12_000, 1, 8).selectExpr("array(id / 1) AS x", "1 AS target")
+
+    def task_numbers(x):
+        yield np.full(len(x), TaskContext.get().partitionId())
+
+    assert set(fitting.Gauge(frauds, None, ranked=True)._ladders(task_numbers, 1)[0]) == {0, 1, 2, 3}
