@@ -9,7 +9,7 @@ from fraudsieve.operators.balancing import oversample
 from fraudsieve.operators.neighbours import as_points, nearest_neighbours
 from fraudsieve.plans import preparation, preparation_sql
 from fraudsieve.session import small_frame
-from tests.comparing import assert_matches_sql, run_sql
+from tests.comparing import assert_matches_sql, physical_plan, run_sql
 
 AXES = ["u", "v", "w", "x"]
 
@@ -115,3 +115,10 @@ def test_oversampling_uses_only_training_frauds_and_their_true_neighbours(spark,
     keys = ["txn_id", "profile_id", "neighbour_txn_id", "neighbour_profile_id"]
     allowed = run_sql(preparation_sql.MINORITY_NEIGHBOURS, small_data).select(keys).to_pylist()
     assert all(pair in allowed for pair in result.filter(result["is_synthetic"]).select(keys).to_pylist())
+
+
+def test_rows_for_rereading_are_the_same_and_need_no_further_shuffle(spark, as_if_large):
+    rows = rows_of(spark, np.random.default_rng(5).normal(size=(4003, 4)), [1] * 3 + [0] * 4000)
+    kept = oversample(rows, AXES, reread=True)
+    assert "Exchange" not in physical_plan(kept)
+    assert Counter(kept.collect()) == Counter(oversample(rows, AXES).collect())
