@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from fraudsieve.operators.joins import SMALL_TABLE_SETTING, Lookup, attach, join_all_matches
+from fraudsieve.operators.joins import SMALL_TABLE_SETTING, Lookup, attach, join_all_matches, split_by_possible_match
 from tests.comparing import assert_same_rows, largest_task_share, physical_plan
 
 
@@ -54,3 +54,12 @@ def test_a_key_that_is_hot_on_both_sides_gives_every_pair_once(spark, as_if_larg
     joined = join_all_matches(left, right, ["key"], ["a"], ["b"])
     digest = [F.count("*"), F.bit_xor(F.xxhash64("a", "b"))]
     assert joined.agg(*digest).first() == left.join(right, "key", "left").agg(*digest).first()
+
+
+@pytest.mark.parametrize("wanted", ["true", "false"])
+def test_most_rows_without_a_match_are_set_aside_and_none_with_one(rows, table, wanted):
+    table = table.where(wanted)
+    possible, absent = split_by_possible_match(rows, table, "key")
+    assert_same_rows(possible.union(absent).toArrow(), rows.toArrow())
+    assert absent.join(table, "key", "semi").isEmpty()
+    assert absent.dropna().count() > 0.9 * rows.dropna().join(table, "key", "anti").count()
