@@ -4,7 +4,7 @@ import pytest
 
 from fraudsieve.operators.splitting import logged_training_rows, with_logged_holdout
 from fraudsieve.plans.inputs import feature_rows, logged_feature_rows, read_score_log, training_feature_rows
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, physical_plan
 from tests.made_up import awkward_tables, write_tables
 from tests.test_feature_joins import shuffled_columns
 
@@ -24,3 +24,10 @@ def test_the_log_is_joined_without_moving_feature_rows_or_changing_statistics(sp
         rows = read(spark, twice_logged)
         assert not shuffled_columns(rows)
         assert_same_rows(rows.toArrow(), join(features, log).toArrow())
+
+
+def test_the_log_is_shuffled_once(spark, twice_logged, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    transfers = spark.range(10).selectExpr("id AS txn_id", "0 AS target")
+    joined = with_logged_holdout(transfers, read_score_log(spark, twice_logged), "holdout_no")
+    assert physical_plan(joined).count("Arguments: hashpartitioning") == 2
