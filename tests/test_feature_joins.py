@@ -2,7 +2,10 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from fraudsieve.operators.joins import SMALL_TABLE_SETTING, Lookup, attach
+from fraudsieve.operators.parties import client_activity, client_statistics
 from fraudsieve.plans.inputs import feature_rows
 from tests.comparing import assert_same_rows, physical_plan
 
@@ -25,3 +28,17 @@ def test_the_most_frequent_keys_of_a_large_lookup_are_sent_to_their_rows(spark,
     lookup = Lookup.measure(table, "key", frequency="count")
     assert not lookup.is_small and {row.key for row in lookup.most_frequent().collect()} == set("02468")
     assert_same_rows(attach(rows, lookup).toArrow(), rows.join(table, "key", "left").toArrow())
+
+
+def test_only_the_rows_of_hot_clients_are_shuffled_with_running_aggregates(spark, as_if_large):
+    rows = spark.range(40_000).selectExpr(
+        "id AS txn_id",
+        "if(id % 2 = 0, 0, nullif(id % 999, 5)) AS cst_dim_id",
+        "string(nullif(id % 31, 3)) AS direction",
+        "nullif(id % 101, 7) / 4 AS amount",
+    )
+    expected = rows.dropna(subset="cst_dim_id").groupBy("cst_dim_id")
+    expected = expected.agg(*client_activity(), F.count_distinct("direction").alias("client_unique_recipients"))
+    assert_same_rows(client_statistics(rows).toArrow(), expected.toArrow())
+    assert "m2" in shuffled_columns(client_statistics(rows))
+    assert shuffled_columns(client_statistics(rows.where("cst_dim_id > 0"))) == {"cst_dim_id", "direction", "amount"}
