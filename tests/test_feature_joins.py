@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from fraudsieve.operators.joins import SMALL_TABLE_SETTING, Lookup, attach
 from fraudsieve.operators.parties import client_activity, client_statistics
-from fraudsieve.plans.inputs import feature_rows
+from fraudsieve.plans.inputs import feature_rows, merged_rows
 from tests.comparing import assert_same_rows, physical_plan
 
 
@@ -42,3 +42,8 @@ def test_only_the_rows_of_hot_clients_are_shuffled_with_running_aggregates(spark
     assert_same_rows(client_statistics(rows).toArrow(), expected.toArrow())
     assert "m2" in shuffled_columns(client_statistics(rows))
     assert shuffled_columns(client_statistics(rows.where("cst_dim_id > 0"))) == {"cst_dim_id", "direction", "amount"}
+
+
+def test_large_tables_are_parsed_before_they_are_merged(spark, awkward_data, as_if_large):
+    plan = physical_plan(merged_rows(spark, awkward_data).select("trans_datetime", "monthly_os_changes"))
+    assert plan.rindex("RLIKE") < plan.rindex(") SortMergeJoin")
