@@ -47,3 +47,11 @@ def test_only_the_rows_of_hot_clients_are_shuffled_with_running_aggregates(spark
 def test_large_tables_are_parsed_before_they_are_merged(spark, awkward_data, as_if_large):
     plan = physical_plan(merged_rows(spark, awkward_data).select("trans_datetime", "monthly_os_changes"))
     assert plan.rindex("RLIKE") < plan.rindex(") SortMergeJoin")
+
+
+def test_fitting_features_checkpoints_no_value_per_row(spark, awkward_data, monkeypatch):
+    frame, kept = type(spark.range(0)), set()
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda table: kept.update(table.columns) or checkpoint(table))
+    feature_rows(spark, awkward_data)
+    assert kept == {"column_name", "category", "n_rows"}
