@@ -1,6 +1,9 @@
 """What the reports on attributions store and compute. The rows are made up."""
 
+from fraudsieve.columns import FEATURES
+from fraudsieve.models import shapley
 from fraudsieve.operators import attribution
+from fraudsieve.plans import explanation
 
 
 def test_only_values_and_attributions_are_stored_for_a_summary(spark):
@@ -8,3 +11,10 @@ def test_only_values_and_attributions_are_stored_for_a_summary(spark):
     table, ranking = attribution.store_and_rank(explained, ["a"])
     assert table.columns == ["a", "attribution_a"]
     assert attribution.summary(table, ranking).first()[:8] == ("a", 1, 1, -2, -1.5, -1, -0.5, 0)
+
+
+def test_dependence_data_works_out_only_the_leading_features_again(spark, awkward_data, monkeypatch):
+    widths, unpack = [], shapley.unpack_explanation
+    monkeypatch.setattr(shapley, "unpack_explanation", lambda *parts: widths.append(len(parts[2])) or unpack(*parts))
+    explanation.attribution_dependence(spark, awkward_data)
+    assert widths == [len(FEATURES), attribution.DEPENDENCE_FEATURES]
