@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from fraudsieve.operators.joins import SMALL_TABLE_SETTING, Lookup, attach
+from fraudsieve.operators.joins import SMALL_TABLE_SETTING, HotKeys, Lookup, attach
 from fraudsieve.operators.parties import client_activity, client_statistics
 from fraudsieve.plans.inputs import feature_rows, merged_rows
 from tests.comparing import assert_same_rows, physical_plan
@@ -55,3 +55,11 @@ def test_fitting_features_checkpoints_no_value_per_row(spark, awkward_data, monk
     monkeypatch.setattr(frame, "checkpoint", lambda table: kept.update(table.columns) or checkpoint(table))
     feature_rows(spark, awkward_data)
     assert kept == {"column_name", "category", "n_rows"}
+
+
+def test_entries_that_are_broadcast_are_not_shuffled_as_well(spark, configure, monkeypatch):
+    configure({SMALL_TABLE_SETTING: "1000"})
+    table, shuffled, copy = spark.range(200).selectExpr("id AS key", "if(id < 5, 50, 1) AS n"), [], HotKeys.copy
+    monkeypatch.setattr(HotKeys, "copy", lambda hot, rows, name: shuffled.append(rows.count()) or copy(hot, rows, name))
+    joined = attach(table.selectExpr("key AS txn_id", "key"), Lookup.measure(table, "key", frequency="n"))
+    assert shuffled == [195] and joined.dropna().count() == 200
