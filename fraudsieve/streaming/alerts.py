@@ -12,12 +12,12 @@ from fraudsieve.functions.scores import BLEND_SLACK, decide, risk_band
 from fraudsieve.models.saved_run import SavedRun
 from fraudsieve.models.trees import SavedEnsemble
 from fraudsieve.operators.feature_table import FeatureBuilder
-from fraudsieve.operators.merge import join_patterns, merge, typed_merged_rows
+from fraudsieve.operators.merge import join_patterns, stored_merge, typed_merged_rows
 from fraudsieve.session import concurrently
 from fraudsieve.sources.tables import read_table, stream_table
 from fraudsieve.storage.changelog import ChangeLog, clustered
 from fraudsieve.storage.folder import Folder
-from fraudsieve.storage.scratch import output_folder, stored
+from fraudsieve.storage.scratch import output_folder
 from fraudsieve.streaming.batches import process_available
 from fraudsieve.streaming.merging import BY_DAY, matching, with_day_number
 
@@ -56,7 +56,7 @@ def frozen_statistics(folder: Folder, data_dir: str) -> FeatureBuilder:
     if not folder.versions("statistics"):
         raw = (read_table(folder.spark, data_dir, name) for name in ("transfers", "login_patterns"))
         with folder.publish("statistics") as statistics:
-            FeatureBuilder.fit(stored(merge(*raw)), statistics)
+            FeatureBuilder.fit(stored_merge(*raw), statistics)
     return FeatureBuilder.load(folder.latest("statistics"))
 
 
